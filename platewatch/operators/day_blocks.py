@@ -1,0 +1,64 @@
+"""Turn "is this day within that period?" into an equality, as a segment tree does.
+
+The calendar is divided into aligned blocks of 1, 4, 16, ... days. A period is tiled by a few
+blocks and a day lies in one block of each size, so the two share a block, and then exactly
+one, just when the period holds the day.
+"""
+
+from dataclasses import dataclass
+from datetime import date
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from platewatch.schemas import LONG
+
+_STEP_BITS = 2
+_SIZES_PER_NUMBER = 32
+
+
+@dataclass(frozen=True)
+class DayBlocks:
+    """The blocks that cover the days from ``first`` to ``last``."""
+
+    first: date
+    last: date
+
+    @property
+    def _shifts(self) -> list[int]:
+        return list(range(0, (self.last - self.first).days.bit_length() + _STEP_BITS, _STEP_BITS))
+
+    def _offset(self, day: Column) -> Column:
+        return F.datediff(day, F.lit(self.first)).cast(LONG)
+
+    def holding(self, day: Column) -> Column:
+        """The numbers of the blocks that hold ``day``, as an array."""
+        offset = self._offset(day)
+        return F.array(*(_number(F.shiftright(offset, shift), shift) for shift in self._shifts))
+
+    def tile(self, periods: DataFrame, start: str, end: str, name: str) -> DataFrame:
+        """One row for each block of each period, with the block's number in column ``name``.
+
+        A period includes ``start`` and ends before ``end``; a null end is open.
+        """
+        begin = F.greatest(self._offset(F.col(start)), F.lit(0))
+        is_open = F.col(end).isNull() | (F.col(end) > F.lit(self.last))
+        finish = F.when(is_open, 2 ** self._shifts[-1]).otherwise(self._offset(F.col(end)))
+        size, fan = F.pow(F.lit(2), "_shift"), 2**_STEP_BITS
+        low, high, block = F.col("_low"), F.col("_high"), F.col("_block")
+        # Of the blocks that fit in the period, only those at its ends can lack a fitting parent.
+        ends = F.array_union(F.sequence(low, low + fan - 2), F.sequence(high - fan + 1, high - 1))
+        eldest = block - F.pmod(block, fan)
+        return (
+            periods.where(F.col(start) <= F.lit(self.last))
+            .withColumn("_shift", F.explode(F.lit(self._shifts)))
+            .withColumns({"_low": F.ceil(begin / size), "_high": F.floor(finish / size)})
+            .where(low < high)
+            .withColumn("_block", F.explode(ends))
+            .where((block >= low) & (block < high) & ((eldest < low) | (eldest + fan > high)))
+            .select(*periods.columns, _number(block, F.col("_shift")).alias(name))
+        )
+
+
+def _number(block: Column, shift: Column | int) -> Column:
+    return block * _SIZES_PER_NUMBER + shift
