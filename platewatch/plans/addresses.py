@@ -76,12 +76,19 @@ def coverage(inspections: DataFrame) -> DataFrame:
     places = inspections.groupBy(*LOCATION_KEY).agg(
         F.count("*").alias("rows"), F.count_if(is_located()).alias("located")
     )
+    # A place without rows keeps the overall line in the report of an empty table.
+    nothing = inspections.sparkSession.sql("SELECT 0L AS rows, 0L AS located")
     level = F.get(F.lit(["zipcode", "city", "state", "all"]), F.bit_count(F.grouping_id()))
-    totals = places.rollup(*_AREA).agg(
-        level.alias("level"),
-        F.sum("rows").alias("inspection_count"),
-        F.sum("located").alias("located_count"),
-        (F.sum("located") / F.sum("rows")).alias("located_share"),
-        F.count_if(F.col("located") < F.col("rows")).alias("pending_places"),
+    figures = {
+        "inspection_count": F.sum("rows"),
+        "located_count": F.sum("located"),
+        "located_share": F.try_divide(F.sum("located"), F.sum("rows")),
+        "pending_places": F.count_if(F.col("located") < F.col("rows")),
+    }
+    return (
+        union_all([places, nothing])
+        .rollup(*_AREA)
+        .agg(level.alias("level"), *(value.alias(name) for name, value in figures.items()))
+        .where((F.col("inspection_count") > 0) | (F.col("level") == "all"))
+        .select("level", *_AREA, *figures)
     )
-    return totals.select("level", *(name for name in totals.columns if name != "level"))

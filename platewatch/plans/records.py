@@ -28,7 +28,7 @@ EARLIER_SCORES = ["last_inspection_score", "prior_inspection_score"]
 
 def as_raw(kind: RecordKind, records: DataFrame, *carried: str) -> DataFrame:
     """Records in the raw layout: curated names, missing fields null, unknown fields dropped."""
-    fields = {curated_name(field): field for field in records.columns}
+    fields = {curated_name(name) if name in kind.fields else name: name for name in records.columns}
 
     def column(name: str) -> Column:
         return (F.col(fields[name]) if name in fields else F.lit(None).cast(TEXT)).alias(name)
