@@ -18,6 +18,8 @@ EARTH_RADIUS_METERS = 6378168
 MILES_PER_METER = 0.0006213712
 
 EARTH_RADIUS_MILES = EARTH_RADIUS_METERS * MILES_PER_METER
+# The distance to the antipode, in hundredths of a mile.
+FARTHEST = round(100 * math.pi * EARTH_RADIUS_MILES)
 
 _CURVE_STEPS = 2**30
 
@@ -37,6 +39,11 @@ def hundredths_apart(lat1: Column, lon1: Column, lat2: Column, lon2: Column) ->
     return F.floor(great_circle_meters(lat1, lon1, lat2, lon2) * MILES_PER_METER * 100 + 0.5)
 
 
+def whole_hundredths(miles: float) -> int:
+    """The greatest rounded distance that does not exceed ``miles``."""
+    return math.floor(miles * 100 + 1e-9)
+
+
 def as_miles(hundredths: Column) -> Column:
     return (hundredths.cast("decimal(10,0)") * F.lit(Decimal("0.01"))).cast(MILES)
 
@@ -66,10 +73,11 @@ def chord_of(miles: float) -> float:
     return 2 * math.sin(min(miles / EARTH_RADIUS_MILES, math.pi) / 2)
 
 
-def chord_miles(chord: Column) -> Column:
-    """The inverse of ``chord_of``. Anything longer than a diameter is a whole lap away."""
-    angle = F.when(chord > 2, 2 * math.pi).otherwise(F.asin(F.greatest(chord, F.lit(0.0)) / 2) * 2)
-    return angle * EARTH_RADIUS_MILES
+def chord_hundredths(chord: Column) -> Column:
+    """The rounded distance that a chord spans. Off the globe, it is beyond ``FARTHEST``."""
+    half = F.greatest(chord / 2, F.lit(0.0))
+    angle = F.asin(F.least(half, F.lit(1.0))) + (half > 1.5).cast(DOUBLE)
+    return F.floor(angle * (200 * EARTH_RADIUS_MILES) + 0.5)
 
 
 def curve_code(latitude: Column, longitude: Column) -> Column:

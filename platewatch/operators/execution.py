@@ -1,6 +1,5 @@
 """Control over when and how widely a DataFrame is computed."""
 
-import re
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -10,12 +9,12 @@ from pyspark import inheritable_thread_target
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import ArrayType, DataType, StringType, StructType
+from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
 from platewatch.session import shared_folder
 
 _ROWS_PER_TASK = "spark.platewatch.rowsPerTask"
-_SMALL_INPUT_BYTES_PER_CORE = 16 * 1024**2
+_BROADCAST_BYTES = "spark.platewatch.broadcastBytes"
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -29,47 +28,36 @@ def rows_per_task(spark: SparkSession) -> int:
     return int(spark.conf.get(_ROWS_PER_TASK, "100000"))
 
 
-def row_bytes(rows: DataFrame) -> Column:
-    """About how many bytes a row of ``rows`` takes in memory."""
-    sizes = [_bytes(F.col(field.name), field.dataType) for field in rows.schema]
-    return sum(sizes, F.lit(8).cast("long"))
-
-
-def _bytes(value: Column, data_type: DataType) -> Column | int:
-    if isinstance(data_type, StructType):
-        return 16 + sum(_bytes(value[field.name], field.dataType) for field in data_type)
-    if isinstance(data_type, ArrayType):
-        size = F.aggregate(value, F.lit(0), lambda n, item: n + _bytes(item, data_type.elementType))
-    elif isinstance(data_type, StringType):
-        size = F.octet_length(value)
-    else:
-        return 8
-    return F.coalesce(size, F.lit(0)) + 16
-
+def fits_broadcast(rows: DataFrame) -> bool:
+    """Measure ``rows``, which should be materialized, against the limit for broadcasts.
 
-def broadcast_limit(spark: SparkSession) -> int:
-    """The session's broadcast threshold in bytes; negative if broadcasts are turned off."""
-    setting = spark.conf.get("spark.sql.autoBroadcastJoinThreshold").strip().lower()
-    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", setting).groups()
-    return int(number) * 1024 ** "bkmgtp".index(unit or "b")
+    Spark's own threshold applies to estimates of compressed files, so it is lower than this
+    limit on bytes in memory. Setting either to -1 turns these broadcasts off.
+    """
+    settings = rows.sparkSession.conf
+    limit = int(settings.get(_BROADCAST_BYTES, str(64 * 1024**2)))
+    if limit < 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return False
+    row = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
+    return rows.selectExpr(f"coalesce(sum(8L + {row}), 0)").first()[0] <= limit
 
 
-def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, which should be materialized, against the broadcast threshold."""
-    limit = broadcast_limit(rows.sparkSession)
-    return limit >= 0 and (rows.agg(F.sum(row_bytes(rows))).first()[0] or 0) <= limit
+def _bytes(value: str, data_type: DataType) -> str:
+    """SQL for about how many bytes a value takes in memory."""
+    if isinstance(data_type, StructType):
+        return " + ".join(["16", *(_bytes(f"{value}.`{f.name}`", f.dataType) for f in data_type)])
+    if isinstance(data_type, (StringType, ArrayType, MapType)):
+        return f"12 + coalesce(octet_length(CAST({value} AS STRING)), 0)"
+    return "8"
 
 
-def spread(rows: DataFrame, *keys: str) -> DataFrame:
-    """Give every core a share of a small input ahead of costly per-row work.
+def spread(rows: DataFrame) -> DataFrame:
+    """Give every core a share of a small scan or checkpoint, ahead of costly per-row work.
 
     A large input has enough splits already and is not shuffled.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    estimate = int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
-    if estimate > cores * _SMALL_INPUT_BYTES_PER_CORE:
-        return rows
-    return rows.repartition(cores, *keys)
+    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:

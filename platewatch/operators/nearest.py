@@ -1,201 +1,174 @@
 """The k-nearest-neighbour join: the nearest sites of every search, each with its own k.
 
-1. A search looks at the sites next to it on the index's curve. The k-th nearest of those gives
+1. A search visits the block that holds its place on the curve. The k-th site found there gives
    its *reach*: no answer can lie farther away.
-2. It goes down the index and keeps the boxes within reach. Where a few boxes are sure to hold k
-   sites, the reach shrinks to them, which keeps a search far from every town as cheap as any.
-3. The sites of the remaining leaves are ranked by their exact distance.
+2. It goes down the index to the other blocks within reach, and visits those. Mostly there are
+   none, or one or two.
+3. Where there are many, as for a search far from every town, it visits only the nearest few,
+   which shortens its reach, and then looks again with a wider allowance until none is left.
 
-The work per search grows with k and the logarithm of the number of sites.
+The answer is exact, and no search is paired with sites or boxes that lie beyond its reach.
 """
 
+import math
+from collections.abc import Iterator
 from dataclasses import dataclass
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from platewatch.functions.geo import as_miles, chord_miles, chord_of, curve_code, hundredths_apart
-from platewatch.operators.execution import rows_per_task, spread
+from platewatch.functions.geo import FARTHEST, as_miles, whole_hundredths
+from platewatch.operators.execution import materialize, rows_per_task, union_all
+from platewatch.operators.joins import join_lookup
 from platewatch.operators.ordering import rank_within
-from platewatch.operators.site_index import (
-    LEAF_BITS,
-    Level,
-    SiteIndex,
-    greatest_chord,
-    least_chord,
-    site_chord,
-    with_origin,
-)
-from platewatch.schemas import INT, LONG
-
-# Sites this much beyond the reach may round to the same distance and win on their key.
-_TIE_CHORD = chord_of(0.0101)
-_UNBOUNDED = float("inf")
-# A search for more sites than this starts without a reach and finds one on its way down.
-_MOST_NEIGHBOURS = 1024
+from platewatch.operators.site_block import SiteBlock
+from platewatch.operators.site_index import SiteIndex, holds_origin, least_distance, open_boxes
+from platewatch.schemas import INT, LONG, columns
+
+_EVERY_SITE = 2**40
+_UNLIMITED_REACH = 4 * FARTHEST
+_WIDENING = 8
+_ROWS_PER_BATCH = 20_000
 
 
 @dataclass(frozen=True)
 class Tolerance:
     """At every rank, the distance may be up to ``factor`` times the best one, plus ``miles``."""
 
-    factor: float
-    miles: float
+    factor: float = 1.0
+    miles: float = 0.0
 
     def __post_init__(self):
         if self.factor < 1 or self.miles < 0:
             raise ValueError("A tolerance needs a factor of at least 1 and miles of at least 0")
 
-    def forgives(self, missed: Column, found: Column) -> Column:
-        """Whether a site at chord ``found`` may stand in for one at chord ``missed``."""
-        rounding = 0.0051 * (1 + self.factor)
-        return chord_miles(found) <= chord_miles(missed) * self.factor + (self.miles - rounding)
+
+EXACT = Tolerance()
 
 
 def nearest_sites(
     index: SiteIndex,
     searches: DataFrame,
     search_id: str,
-    within_miles: float | None = None,
-    tolerance: Tolerance | None = None,
+    within_miles: float = math.inf,
+    tolerance: Tolerance = EXACT,
 ) -> DataFrame:
     """The first sites of each search by rounded distance and then key, nulls last in both.
 
-    A search has a unique ``search_id``, a ``latitude``, a ``longitude``, and the positive number
-    of sites ``wanted``, null for all. On a layered index it lists its ``layers`` in an array.
-    The result has the search's other columns, ``rank`` from 1, the site's columns and the
-    ``distance`` in miles.
+    A search has a unique ``search_id``, a ``latitude``, a ``longitude``, the positive number of
+    sites ``wanted`` (null for all), and ``at`` if the index has periods. The result has the
+    search's other columns, ``rank`` from 1, the site's columns and the ``distance`` in miles.
     """
-    carried = [
-        name
-        for name in searches.columns
-        if name not in ("latitude", "longitude", "wanted", "layers")
-    ]
-    if "layers" not in searches.columns:
-        searches = searches.withColumn("layers", F.array(F.lit(0).cast(LONG)))
-    limit = _UNBOUNDED if within_miles is None else chord_of(within_miles)
-    searches = with_origin(searches).withColumns(
-        {"wanted": F.least("wanted", F.lit(max(index.sites.count, 1))), "_reach": F.lit(limit)}
+    carried = searches.drop("latitude", "longitude", "wanted", "at").columns
+    reach = whole_hundredths(min(within_miles, _UNLIMITED_REACH / 100))
+    limits = {"wanted": F.coalesce("wanted", F.lit(_EVERY_SITE)), "_reach": F.lit(reach).cast(LONG)}
+    origins = index.origins(searches.withColumns(limits))
+    join = _Join(index, search_id, carried, tolerance)
+    answers = join.visit(origins) if index.shared else join.across_blocks(origins)
+    hundredths = F.when(F.col("_hundredths") <= FARTHEST, F.col("_hundredths"))
+    return answers.select(
+        *carried, F.col("rank").cast(INT), *index.columns.names, as_miles(hundredths).alias("distance")
     )
-    descent = _Descent(index, search_id, tolerance)
-    order = [F.asc_nulls_last("_hundredths"), F.asc_nulls_last(index.key)]
-
-    task_rows = rows_per_task(searches.sparkSession)
-    is_long = F.col("wanted") > task_rows
-    short = descent.candidates(searches.where(~is_long), carried, widest_window=None)
-    per_search = Window.partitionBy(search_id).orderBy(*order)
-    ranked = short.withColumn("rank", F.row_number().over(per_search))
-    if index.sites.count > task_rows and not searches.where(is_long).isEmpty():
-        # These answers are too long for one task, so they are ranked by a distributed sort.
-        long = descent.candidates(searches.where(is_long), carried, widest_window=task_rows)
-        ranked = ranked.unionByName(rank_within(long, search_id, order, "rank"))
-
-    answers = ranked.where(F.col("rank") <= F.col("wanted")).select(
-        *carried,
-        F.col("rank").cast(INT),
-        *index.columns,
-        as_miles(F.col("_hundredths")).alias("distance"),
-    )
-    return answers if within_miles is None else answers.where(F.col("distance") <= within_miles)
 
 
 @dataclass(frozen=True)
-class _Descent:
+class _Join:
     index: SiteIndex
     search_id: str
-    tolerance: Tolerance | None
-
-    def candidates(
-        self, searches: DataFrame, carried: list[str], widest_window: int | None
-    ) -> DataFrame:
-        """Each search with a few more sites than it needs, all of its answers among them.
-
-        The reach is not tightened on levels with more than ``widest_window`` boxes.
-        """
-        frontier = _at_top(self._with_reach(spread(searches, self.search_id))).drop("layers")
-        state = [name for name in frontier.columns if name != "_parent"]
-        for level in self.index.boxes:
-            boxes = level.under(frontier).withColumn("_least", least_chord())
-            boxes = boxes.where(_in_reach(F.col("_least")))
-            if widest_window is None or level.count <= widest_window:
-                boxes = self._tighten(boxes, level)
-            frontier = boxes.select(*state, F.col("_box").alias("_parent"))
-        distance = hundredths_apart(*map(F.col, ("_lat", "_lon", "_site_lat", "_site_lon")))
-        return (
-            self.index.sites.under(frontier)
-            .where(_in_reach(site_chord()))
-            .select(*carried, "wanted", *self.index.columns, distance.alias("_hundredths"))
-        )
-
-    def _with_reach(self, searches: DataFrame) -> DataFrame:
-        """Bound each search by its neighbours on the curve, and note the leaves that hold them."""
-        state = searches.columns
-        code = curve_code(F.col("_lat"), F.col("_lon"))
-        homes = _at_top(searches.withColumn("_code", code))
-        for level in self.index.boxes:
-            begun = F.when(F.col("_first_code") <= F.col("_code"), F.col("_box"))
-            homes = (
-                level.under(homes, "_box", "_first_code")
-                .groupBy(*state, "layer", "_code")
-                .agg(F.coalesce(F.max(begun), F.min("_box")).alias("_parent"))
-            )
-        home, wanted = F.col("_parent"), F.col("wanted")
-        beside = F.when(wanted <= _MOST_NEIGHBOURS, F.shiftright(wanted + 7, LEAF_BITS)).otherwise(0)
-        leaves = homes.withColumn("_parent", F.explode(F.sequence(home - beside, home + beside)))
-        neighbours = self.index.sites.under(leaves, "_site_x", "_site_y", "_site_z")
-        kth_chord = F.get(F.sort_array(F.collect_list(site_chord())), (wanted - 1).try_cast(INT))
-        return (
-            neighbours.groupBy(*state)
-            .agg(
-                kth_chord.alias("_kth_chord"),
-                F.min("_parent").alias("_first_leaf"),
-                F.max("_parent").alias("_last_leaf"),
-            )
-            .withColumn("_reach", F.least("_reach", "_kth_chord"))
-            .drop("_kth_chord")
-        )
-
-    def _tighten(self, boxes: DataFrame, level: Level) -> DataFrame:
-        """Shrink each reach to the boxes that surely hold enough sites; drop what cannot count."""
-        search = Window.partitionBy(self.search_id)
-        surest_first = search.orderBy("_at_most", F.asc_nulls_last("_first_key"))
-        sites_so_far = F.sum("_sites").over(surest_first.rowsBetween(Window.unboundedPreceding, 0))
-        enough_within = F.max(F.when(F.col("_needed"), F.col("_greatest"))).over(search)
-        boxes = (
-            boxes.withColumn("_greatest", greatest_chord())
-            .withColumn("_at_most", _hundredths(F.col("_greatest")))
-            .withColumns(
-                {
-                    "_needed": sites_so_far - F.col("_sites") < F.col("wanted"),
-                    "_place": F.row_number().over(surest_first),
-                }
-            )
-            .withColumn("_reach", F.least("_reach", enough_within))
-        )
-        # Where a crowd stands at one rounded distance, only keys decide. A box wholly at that
-        # distance loses to the first site of each box ahead of it.
-        outranked = (F.col("_place") > F.col("wanted")) & (
-            _hundredths(F.col("_least")) == F.col("_at_most")
+    carried: list[str]
+    tolerance: Tolerance
+
+    def visit(self, visits: DataFrame) -> DataFrame:
+        """The best sites of each visited block within the search's reach, ranked in the block."""
+        passed, shown = [*self.carried, "wanted"], self.index.columns.names
+        fields = [*visits.select(*passed).schema, *self.index.columns]
+        schema = columns(**{f.name: f.dataType for f in fields}, rank=LONG, _hundredths=LONG)
+        layout = to_arrow_schema(schema)
+        leeway = self.tolerance.factor, whole_hundredths(self.tolerance.miles)
+
+        def work(block: SiteBlock, searches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+            for search, site, *figures in _in_batches(block.nearest(searches, *leeway)):
+                sides = searches.select(passed).take(search), block.rows.select(shown).take(site)
+                arrays = [*sides[0].columns, *sides[1].columns, *figures]
+                yield from pa.table(arrays, schema=layout).to_batches()
+
+        return self.index.search(visits, work, schema, cost=F.col("wanted"))
+
+    def across_blocks(self, searches: DataFrame) -> DataFrame:
+        one, visit = [self.search_id], [self.search_id, "_box"]
+        homes = searches
+        for level in self.index.levels:
+            homes = open_boxes(homes, level).where(holds_origin()).select(*searches.columns)
+        visited = materialize(homes)
+        found = ranked = materialize(self.visit(visited))
+
+        width = _WIDENING
+        while True:
+            blocks, unfinished = self._nearest_blocks(self._with_reach(searches, ranked), width)
+            blocks = materialize(blocks.join(visited, visit, "left_anti"))
+            found = found.unionByName(materialize(self.visit(blocks)))
+            if unfinished.isEmpty():
+                return self._rank(found)
+            visited = visited.select(*visit).unionByName(blocks.select(*visit))
+            searches = materialize(searches.join(unfinished, one, "left_semi"))
+            ranked = self._rank(join_lookup(found, searches.select(*one), one, "left_semi"))
+            width *= _WIDENING
+
+    def _with_reach(self, searches: DataFrame, ranked: DataFrame) -> DataFrame:
+        """Add ``_last``, the site to beat, to the searches that have found as many as they want."""
+        last = _precedence(F.col("_hundredths"), F.col(self.index.key)).alias("_last")
+        full = ranked.where(F.col("rank") == F.col("wanted")).select(self.search_id, last)
+        bounded = searches.join(full, self.search_id, "left")
+        return bounded.withColumn("_reach", F.least("_reach", "_last.distance"))
+
+    def _nearest_blocks(self, searches: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
+        """Each search's most promising blocks, and the searches that had more than they may take."""
+        factor, spare = self.tolerance.factor, whole_hundredths(self.tolerance.miles)
+        promise = _precedence(F.floor(least_distance() * factor) + spare, F.col("_first_key"))
+        could_count = (
+            (F.col("_promise.distance") <= F.col("_reach"))
+            & (F.col("_last").isNull() | (F.col("_promise") < F.col("_last")))
+            & (F.col("_earliest") <= F.col("_at"))
+            & (F.col("_at") < F.col("_latest"))
         )
-        useful = _in_reach(F.col("_least")) & ~outranked
-        if self.tolerance is None:
-            return boxes.where(useful)
-        gave_first_reach = F.col("_box").between(
-            F.shiftright("_first_leaf", level.leaf_shift),
-            F.shiftright("_last_leaf", level.leaf_shift),
-        )
-        worth_opening = useful & ~self.tolerance.forgives(F.col("_least"), F.col("_reach"))
-        return boxes.where(F.col("_needed") | gave_first_reach | worth_opening)
-
-
-def _at_top(searches: DataFrame) -> DataFrame:
-    top = F.lit(0).cast(LONG).alias("_parent")
-    return searches.select("*", F.explode("layers").alias("layer"), top)
-
-
-def _in_reach(chord: Column) -> Column:
-    return chord <= F.col("_reach") + _TIE_CHORD
-
-
-def _hundredths(chord: Column) -> Column:
-    return F.floor(chord_miles(chord) * 100 + 0.5)
+        place = F.row_number().over(Window.partitionBy(self.search_id).orderBy("_promise", "_box"))
+        allowed = F.floor((F.col("wanted") / self.index.block_size + 1) * width)
+        frontier, unfinished = searches, []
+        for level in self.index.levels:
+            boxes = open_boxes(frontier, level).withColumn("_promise", promise).where(could_count)
+            boxes = boxes.select(*searches.columns, (place - allowed).alias("_excess"))
+            boxes = materialize(boxes.where(F.col("_excess") <= 1))
+            frontier = boxes.where(F.col("_excess") < 1).drop("_excess")
+            unfinished.append(boxes.where(F.col("_excess") == 1).select(self.search_id))
+        return frontier.drop("_last"), union_all(unfinished)
+
+    def _rank(self, found: DataFrame) -> DataFrame:
+        """Rank each search's sites from all blocks. Long answers take a distributed sort."""
+        order = ["_hundredths", F.asc_nulls_last(self.index.key)]
+        is_long = F.col("wanted") > rows_per_task(found.sparkSession)
+        place = F.row_number().over(Window.partitionBy(self.search_id).orderBy(*order))
+        ranked = found.where(~is_long).withColumn("rank", place)
+        if not found.where(is_long).isEmpty():
+            long = rank_within(found.where(is_long), self.search_id, order, "rank")
+            ranked = ranked.unionByName(long)
+        return ranked.where(F.col("rank") <= F.col("wanted"))
+
+
+def _precedence(distance: Column, key: Column) -> Column:
+    return F.struct(distance.alias("distance"), key.isNull().alias("no_key"), key.alias("key"))
+
+
+def _in_batches(groups: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
+    """Join up the short arrays of successive groups."""
+    waiting, rows = [], 0
+    for group in groups:
+        waiting.append(group)
+        rows += len(group[0])
+        if rows >= _ROWS_PER_BATCH:
+            yield [np.concatenate(parts) for parts in zip(*waiting)]
+            waiting, rows = [], 0
+    if rows:
+        yield [np.concatenate(parts) for parts in zip(*waiting)]

@@ -1,39 +1,36 @@
 """Summaries of the sites within a radius, and groups of sites chained by short distances."""
 
+import json
 import math
+from collections.abc import Iterator
 from itertools import product
 
+import numpy as np
+import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
 
-from platewatch.functions.geo import chord_of, hundredths_apart, unit_vector
+from platewatch.functions.geo import chord_of, unit_vector, whole_hundredths
 from platewatch.operators.components import connected_components
-from platewatch.operators.execution import materialize, spread, union_all
+from platewatch.operators.execution import materialize, union_all
 from platewatch.operators.joins import join_lookup
 from platewatch.operators.nearest import nearest_sites
+from platewatch.operators.site_block import SiteBlock
 from platewatch.operators.site_index import (
     CHORD_ERROR,
-    greatest_chord,
+    Period,
+    greatest_distance,
     index_sites,
-    least_chord,
-    site_chord,
-    with_origin,
+    least_distance,
+    open_boxes,
 )
-from platewatch.schemas import LONG, POSITION
+from platewatch.schemas import DOUBLE, LONG, POSITION, columns
 
 # A cube's number packs its three grid coordinates, 21 bits each.
 _CUBE_WEIGHTS = (2**42, 2**21, 1)
 
 
-def _whole_hundredths(miles: float) -> int:
-    return math.floor(miles * 100 + 1e-9)
-
-
-def _edge_chord(miles: float) -> float:
-    """The chord at which a rounded distance first exceeds ``miles``."""
-    return chord_of((_whole_hundredths(miles) + 0.5) / 100)
-
-
 def summarize_within(
     sites: DataFrame, value: str, points: DataFrame, point_id: str, miles: float
 ) -> DataFrame:
@@ -43,39 +40,40 @@ def summarize_within(
     are opened, so a point is never paired with all the sites of a crowd.
     """
     summary = {
+        "_sites": F.count("*"),
         "_values": F.count(value),
         "_sum": F.sum(value),
         "_min": F.min(value),
         "_max": F.max(value),
     }
-    index = index_sites(sites.select(value, *POSITION), value, summary)
-    edge = _edge_chord(miles)
-    origins = with_origin(spread(points.select(point_id, *POSITION), point_id))
-    frontier = origins.withColumns(dict.fromkeys(("layer", "_parent"), F.lit(0).cast(LONG)))
-    found = [origins.select(point_id, F.lit(0).cast(LONG).alias("_sites"))]
-    for level in index.boxes:
-        boxes = level.under(frontier).where(least_chord() <= edge)
-        inside = greatest_chord() < edge
-        found.append(boxes.where(inside).select(point_id, "_sites", *summary))
-        frontier = boxes.where(~inside).select(
-            *origins.columns, "layer", F.col("_box").alias("_parent")
-        )
-    distance = hundredths_apart(*map(F.col, ("_lat", "_lon", "_site_lat", "_site_lon")))
-    is_near = (site_chord() <= edge + CHORD_ERROR) & (distance <= _whole_hundredths(miles))
-    found.append(
-        index.sites.under(frontier)
-        .where(is_near)
-        .groupBy(point_id)
-        .agg(F.count("*").alias("_sites"), *(part.alias(name) for name, part in summary.items()))
-    )
+    index = index_sites(sites, value, summaries=summary, shown=[value])
+    radius = whole_hundredths(miles)
+    schema = columns(**{point_id: points.schema[point_id].dataType}, **dict.fromkeys(summary, DOUBLE))
+    layout = to_arrow_schema(schema)
+
+    def work(block: SiteBlock, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
+        if visits.num_rows:
+            point, *figures = map(np.concatenate, zip(*block.summarize(visits, value, radius)))
+            figures = [pa.array(figure, mask=np.isnan(figure)) for figure in figures]
+            yield pa.record_batch([visits[point_id].take(point), *figures], schema=layout)
+
+    frontier = index.origins(points.select(point_id, *POSITION))
+    found = [points.select(point_id, F.lit(0).alias("_sites"))]
+    for level in index.levels:
+        boxes = materialize(open_boxes(frontier, level).where(least_distance() <= radius))
+        inside = greatest_distance() <= radius
+        found.append(boxes.where(inside).select(point_id, *summary))
+        frontier = boxes.where(~inside).select(*frontier.columns)
+    found.append(index.search(frontier, work, schema, cost=F.lit(1)))
+    value_type = sites.schema[value].dataType
     return (
         union_all(found)
         .groupBy(point_id)
         .agg(
-            F.sum("_sites").alias("site_count"),
+            F.sum("_sites").cast(LONG).alias("site_count"),
             F.try_divide(F.sum("_sum"), F.sum("_values")).alias("mean"),
-            F.min("_min").alias("min"),
-            F.max("_max").alias("max"),
+            F.min("_min").cast(value_type).alias("min"),
+            F.max("_max").cast(value_type).alias("max"),
         )
     )
 
@@ -89,43 +87,38 @@ def chain_within(sites: DataFrame, miles: float) -> DataFrame:
     """
     if miles < 0.01:
         raise ValueError("The linking distance must be at least 0.01 miles")
-    side = (_edge_chord(miles) - CHORD_ERROR) / math.sqrt(3)
+    longest_link = chord_of((whole_hundredths(miles) + 0.5) / 100) - CHORD_ERROR
+    side = longest_link / math.sqrt(3)
     vector = unit_vector(F.col("latitude"), F.col("longitude"))
     cube = sum(F.floor(axis / side) * weight for axis, weight in zip(vector, _CUBE_WEIGHTS))
     placed = materialize(sites.withColumn("_cube", cube))
-    positions = materialize(
-        placed.select("_cube", *POSITION)
-        .distinct()
-        .withColumn("_position", F.monotonically_increasing_id())
-    )
-
-    targets = positions.select(
-        F.col("_cube").alias("layer"),
-        F.col("_cube").alias("b"),
-        F.col("_position").alias("_target"),
-        *POSITION,
-    )
-    searches = join_lookup(positions, _nearby_cubes(positions), ["_cube"]).select(
-        F.concat_ws(" ", "_position", "_other").alias("_search"),
-        F.col("_cube").alias("a"),
-        *POSITION,
-        F.lit(1).alias("wanted"),
-        F.array("_other").alias("layers"),
+    positions = placed.select("_cube", *POSITION).distinct()
+
+    own_cube = Period(F.col("_cube"), F.col("_cube") + 1, disjoint=True)
+    index = index_sites(positions, "_cube", own_cube, shown=["_cube"])
+    searches = materialize(
+        join_lookup(positions, _nearby_cubes(placed), ["_cube"]).select(
+            F.monotonically_increasing_id().alias("_search"),
+            F.col("_cube").alias("a"),
+            "at",
+            *POSITION,
+            F.lit(1).alias("wanted"),
+        )
     )
-    links = nearest_sites(index_sites(targets, "_target"), searches, "_search", within_miles=miles)
-    components = connected_components(links.select("a", "b")).withColumnRenamed("node", "_cube")
+    links = nearest_sites(index, searches, "_search", miles).select("a", F.col("_cube").alias("b"))
+    components = connected_components(links).withColumnRenamed("node", "_cube")
     labelled = join_lookup(placed, components, ["_cube"], "left")
     return labelled.select(*sites.columns, F.coalesce("component", "_cube").alias("chain"))
 
 
-def _nearby_cubes(positions: DataFrame) -> DataFrame:
-    """Each pair of occupied cubes that a link could span, once: ``_cube`` and ``_other``."""
+def _nearby_cubes(placed: DataFrame) -> DataFrame:
+    """Each pair of occupied cubes that a link could span, once: ``_cube`` and ``at``."""
     offsets = [
         sum(step * weight for step, weight in zip(steps, _CUBE_WEIGHTS))
         for steps in product(range(-2, 3), repeat=3)
         if steps > (0, 0, 0)
     ]
-    cubes = positions.select("_cube").distinct()
-    around = cubes.select("_cube", F.explode(F.lit(offsets)).alias("_offset"))
-    around = around.select("_cube", (F.col("_cube") + F.col("_offset")).alias("_other"))
-    return around.join(cubes.select(F.col("_cube").alias("_other")), "_other", "left_semi")
+    cubes = placed.select("_cube").distinct()
+    around = cubes.select("_cube", F.explode(F.from_json(F.lit(json.dumps(offsets)), "array<long>")))
+    around = around.select("_cube", (F.col("_cube") + F.col("col")).alias("at"))
+    return around.join(cubes.select(F.col("_cube").alias("at")), "at", "left_semi")

@@ -1,156 +1,198 @@
-"""Bounding boxes over a table of positions, so that a search meets only the sites near it.
+"""A table of positions arranged so that a search meets only the sites near it.
 
-Sites are sorted along a space-filling curve and numbered. Every 16 of them form a leaf, every
-32 leaves a box of the next level, and so on. Each level is a DataFrame, and a search goes down
-one level with an equi-join on the parent's number. Boxes hold equal numbers of sites rather
-than equal areas, so a crowded town or a single crowded address costs no more than open country.
+Sites are sorted along a space-filling curve and cut into blocks of equal size, so a crowded
+town or a single crowded address fills many blocks rather than one large one. Each block has a
+bounding box, every few boxes a larger one, and so on. Each level of boxes is a DataFrame, and a
+search goes down one level with an equi-join on the parent's number. At the bottom, the searches
+of a block meet its sites in a task.
+
+A table that is measured to be small skips all that and is broadcast as a single block.
 """
 
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
+import pyarrow as pa
+from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
 
-from platewatch.functions.geo import curve_code, is_located, unit_vector
-from platewatch.operators.execution import broadcast_limit, materialize, row_bytes
-from platewatch.operators.joins import join_salted
+from platewatch.functions.geo import chord_hundredths, curve_code, unit_vector
+from platewatch.operators.execution import fits_broadcast, materialize, rows_per_task, spread
+from platewatch.operators.joins import join_lookup
 from platewatch.operators.ordering import number_rows
-from platewatch.schemas import DOUBLE, LONG
-
-LEAF_BITS = 4
-BRANCH_BITS = 5
-AXES = ("x", "y", "z")
+from platewatch.operators.site_block import AXES, SiteBlock
+from platewatch.schemas import LONG
+from platewatch.session import ship_package
 
 # Allowance for floating-point error in a chord; about six micrometres on the ground.
 CHORD_ERROR = 1e-12
 
-_MOST_TOP_BOXES = 2 << BRANCH_BITS
-_LAST_CODE = 2**62
+_BOXES_PER_PARENT = 64
+_BLOCKS_PER_TASK = 4
+_LARGEST = 2**62
 # Unlocated sites sit at this coordinate on every axis, farther than any place on the globe.
 _OFF_GLOBE = 4.0
 
+Work = Callable[[SiteBlock, pa.RecordBatch], Iterator[pa.RecordBatch]]
 
-@dataclass(frozen=True)
-class Level:
-    """The boxes of one size, or the sites themselves, with their measured number and size."""
 
-    rows: DataFrame
-    count: int
-    size: int
-    leaf_shift: int = 0
+@dataclass(frozen=True)
+class Period:
+    """A site counts only for searches whose number ``at`` is from ``since`` up to before
+    ``until``; a null end is open. If periods are equal or ``disjoint``, each is kept together.
+    """
 
-    def under(self, parents: DataFrame, *names: str, how: str = "inner") -> DataFrame:
-        """Pair rows that name a ``layer`` and a ``_parent`` with its children on this level."""
-        on = ["layer", "_parent"]
-        children = self.rows.select(*on, *names) if names else self.rows
-        if self.size <= broadcast_limit(parents.sparkSession):
-            return parents.join(F.broadcast(children), on, how)
-        return join_salted(materialize(parents), children, on, how)
+    since: Column
+    until: Column
+    disjoint: bool = False
 
 
 @dataclass(frozen=True)
 class SiteIndex:
-    """``boxes`` run from the largest to the leaves. ``columns`` are the sites' own."""
+    """Either ``shared`` holds all sites, or ``levels`` holds the boxes, largest first."""
 
-    boxes: list[Level]
-    sites: Level
+    sites: DataFrame
     key: str
-    columns: list[str]
+    columns: StructType
+    layered: bool
+    shared: Broadcast | None = None
+    levels: tuple[DataFrame, ...] = ()
+    block_size: int = 0
+
+    def origins(self, searches: DataFrame) -> DataFrame:
+        """Replace ``latitude``, ``longitude`` and any ``at`` with a search's working columns."""
+        at = (F.col("at") if "at" in searches.columns else F.lit(0)).cast(LONG)
+        working = {**_geometry(), "_at": at, "_layer": at if self.layered else F.lit(0).cast(LONG)}
+        placed = searches.withColumns(working).drop("latitude", "longitude", "at")
+        return spread(placed) if self.shared else materialize(placed.withColumn("_box", F.lit(0)))
+
+    def search(self, visits: DataFrame, work: Work, schema: StructType, cost: Column) -> DataFrame:
+        """Run ``work`` on each visit and the block that its ``_box`` names.
+
+        ``cost`` is the most rows that a visit yields. A popular block is copied to as many tasks
+        as its visits need.
+        """
+        spark, shared, key = visits.sparkSession, self.shared, self.key
+        ship_package(spark)
+
+        def with_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            if shared.value.num_rows:
+                block = SiteBlock(shared.value, key)
+                for batch in batches:
+                    yield from work(block, batch)
+
+        def with_own(searches: pa.Table, sites: pa.Table) -> pa.Table:
+            block = SiteBlock(sites, key)
+            batches = searches.combine_chunks().to_batches()
+            results = [result for batch in batches for result in work(block, batch)]
+            return pa.Table.from_batches(results, to_arrow_schema(schema))
+
+        if shared:
+            return visits.mapInArrow(with_shared, schema)
+        tasks = F.ceil(F.sum(F.least(cost, F.lit(self.block_size))) / rows_per_task(spark))
+        demand = materialize(visits.groupBy("_box").agg(tasks.alias("_tasks")))
+        shares = join_lookup(visits, demand, ["_box"]).withColumn(
+            "_task", F.pmod(F.xxhash64(*visits.columns), "_tasks")
+        )
+        copies = join_lookup(self.sites, demand, ["_box"]).withColumn(
+            "_task", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
+        )
+        paired = shares.groupBy("_box", "_task").cogroup(copies.groupBy("_box", "_task"))
+        return paired.applyInArrow(with_own, schema)
 
 
 def index_sites(
-    sites: DataFrame, key: str, summaries: dict[str, Column] | None = None
+    sites: DataFrame,
+    key: str,
+    period: Period | None = None,
+    summaries: dict[str, Column] | None = None,
+    shown: list[str] | None = None,
 ) -> SiteIndex:
     """Index rows with a ``latitude`` and a ``longitude``, either of which may be null.
 
-    ``key`` orders sites at the same distance. An optional bigint column ``layer`` divides the
-    sites into sets that are searched apart. Each box also carries the ``summaries`` of its sites.
+    ``key`` orders sites at the same distance. Searches return the ``shown`` columns, by default
+    all, which must include the key. Each box also carries the ``summaries`` of its sites.
     """
-    own_columns = [name for name in sites.columns if name != "layer"]
-    if "layer" not in sites.columns:
-        sites = sites.withColumn("layer", F.lit(0).cast(LONG))
-    order = ["layer", "_code", F.asc_nulls_last(key)]
-    numbered, total = number_rows(_with_site_geometry(sites), order, "_slot")
-
-    boxes = materialize(_boxes(numbered, total, key, summaries or {}))
-    measures = (
-        boxes.groupBy("_shift", "layer")
-        .agg(
-            F.count("*").alias("boxes"),
-            F.sum(row_bytes(boxes)).alias("size"),
-            F.sum("_site_bytes").alias("site_size"),
-        )
-        .groupBy("_shift")
-        .agg(F.max("boxes"), F.sum("boxes"), F.sum("size"), F.sum("site_size"))
-        .collect()
-    )
-    levels = []
-    for shift, widest, count, size, site_size in sorted(measures) or [(LEAF_BITS, 0, 0, 0, 0)]:
-        is_top = widest <= _MOST_TOP_BOXES
-        parent = F.lit(0).cast(LONG) if is_top else F.shiftright("_box", BRANCH_BITS)
-        rows = boxes.where(F.col("_shift") == shift).withColumn("_parent", parent)
-        levels.insert(0, Level(rows.drop("_shift", "_site_bytes"), count, size, shift - LEAF_BITS))
-        if is_top:
-            break
-    in_leaves = numbered.withColumn("_parent", F.shiftright("_slot", LEAF_BITS))
-    site_level = Level(in_leaves.drop("_slot", "_code"), total, site_size)
-    return SiteIndex(levels, site_level, key, own_columns)
-
-
-def _with_site_geometry(sites: DataFrame) -> DataFrame:
-    degrees = {"_site_lat": F.col("latitude"), "_site_lon": F.col("longitude")}
-    position = [F.col(name) for name in degrees]
-    vector = {
-        f"_site_{axis}": F.when(is_located(), value).otherwise(_OFF_GLOBE)
-        for axis, value in zip(AXES, unit_vector(*position))
+    spark = sites.sparkSession
+    period = period or Period(F.lit(0), F.lit(None))
+    own = sites.select(*(shown or sites.columns)).schema
+    since = period.since.cast(LONG)
+    working = {
+        **_geometry(),
+        "_since": since,
+        "_until": F.coalesce(period.until.cast(LONG), F.lit(_LARGEST)),
+        "_layer": since if period.disjoint else F.lit(0).cast(LONG),
     }
-    return sites.withColumns(
-        {name: value.cast(DOUBLE) for name, value in degrees.items()}
-    ).withColumns({**vector, "_code": F.coalesce(curve_code(*position), F.lit(_LAST_CODE))})
-
-
-def _boxes(numbered: DataFrame, total: int, key: str, summaries: dict[str, Column]) -> DataFrame:
-    """The boxes of all levels. A box's number is that of its sites, less the last bits."""
-    shifts = [LEAF_BITS]
-    while total >> shifts[-1] >= _MOST_TOP_BOXES:
-        shifts.append(shifts[-1] + BRANCH_BITS)
-    return (
-        numbered.withColumn("_bytes", row_bytes(numbered))
-        .withColumn("_shift", F.explode(F.lit(shifts)))
-        .groupBy("_shift", "layer", F.expr("shiftright(_slot, _shift)").alias("_box"))
+    placed = materialize(sites.withColumns(working).select(*own.names, *working))
+    if fits_broadcast(placed):
+        shared = spark.sparkContext.broadcast(placed.toArrow())
+        return SiteIndex(placed, key, own, period.disjoint, shared)
+
+    size = max(rows_per_task(spark) // _BLOCKS_PER_TASK, 2)
+    numbered, total = number_rows(placed, ["_layer", "_code", F.asc_nulls_last(key)], "_box")
+    blocks = numbered.withColumn("_box", F.expr(f"_box div {size}"))
+    levels = _levels(blocks, key, summaries or {}, total // size, min(_BOXES_PER_PARENT, 3 * size))
+    return SiteIndex(blocks, key, own, period.disjoint, None, levels, size)
+
+
+def _geometry() -> dict[str, Column]:
+    position = F.col("latitude"), F.col("longitude")
+    off_globe = position[0].isNull() | position[1].isNull()
+    vector = (F.when(off_globe, _OFF_GLOBE).otherwise(axis) for axis in unit_vector(*position))
+    return {**dict(zip(AXES, vector)), "_code": F.coalesce(curve_code(*position), F.lit(_LARGEST))}
+
+
+def _levels(
+    blocks: DataFrame, key: str, summaries: dict[str, Column], last_block: int, fan_out: int
+) -> tuple[DataFrame, ...]:
+    """The boxes of each size. A box has the curve from its ``_start`` to the next box's."""
+    spans = [1]
+    while last_block // spans[0] >= fan_out:
+        spans.insert(0, spans[0] * fan_out)
+    boxes = materialize(
+        blocks.withColumn("_span", F.explode(F.lit(spans)))
+        .groupBy("_span", F.expr("_box div _span").alias("_child"))
         .agg(
-            F.count("*").alias("_sites"),
-            F.sum("_bytes").alias("_site_bytes"),
             F.min(key).alias("_first_key"),
-            F.min("_code").alias("_first_code"),
-            *(F.min(f"_site_{axis}").alias(f"_low_{axis}") for axis in AXES),
-            *(F.max(f"_site_{axis}").alias(f"_high_{axis}") for axis in AXES),
+            F.min(F.struct("_layer", "_code")).alias("_start"),
+            F.min("_since").alias("_earliest"),
+            F.max("_until").alias("_latest"),
+            *(F.min(axis).alias(f"_low{axis}") for axis in AXES),
+            *(F.max(axis).alias(f"_high{axis}") for axis in AXES),
             *(value.alias(name) for name, value in summaries.items()),
         )
     )
+    ends = boxes.selectExpr("_span", "_child - 1 AS _child", "_start AS _end")
+    linked = boxes.join(ends, ["_span", "_child"], "left")
+    linked = materialize(linked.withColumn("_box", F.expr(f"_child div {fan_out}")))
+    return tuple(linked.where(F.col("_span") == span).drop("_span") for span in spans)
 
 
-def with_origin(searches: DataFrame) -> DataFrame:
-    """Replace a search's ``latitude`` and ``longitude`` with the working columns of a descent."""
-    position = F.col("latitude").cast(DOUBLE), F.col("longitude").cast(DOUBLE)
-    vector = {f"_{axis}": value for axis, value in zip(AXES, unit_vector(*position))}
-    origin = {"_lat": position[0], "_lon": position[1], **vector}
-    return searches.withColumns(origin).drop("latitude", "longitude")
+def open_boxes(frontier: DataFrame, level: DataFrame) -> DataFrame:
+    """Pair each search with the boxes of ``level`` inside its ``_box``, which they replace."""
+    children = join_lookup(frontier, level, ["_box"], costly_rows=True)
+    return children.drop("_box").withColumnRenamed("_child", "_box")
 
 
-def _length(side: str) -> Column:
-    return F.expr("sqrt(" + " + ".join(f"pow({side.format(axis)}, 2)" for axis in AXES) + ")")
+def holds_origin() -> Column:
+    """True for the one box of a level whose stretch of the curve holds the search."""
+    place = F.struct("_layer", "_code")
+    begun = (F.col("_box") == 0) | (F.col("_start") < place)
+    return begun & (F.col("_end").isNull() | (place <= F.col("_end")))
 
 
-def least_chord() -> Column:
-    """No site in the row's box is nearer to the search than this."""
-    return _length("greatest(_low_{0} - _{0}, _{0} - _high_{0}, 0D)") - CHORD_ERROR
+def _chord(side: str) -> Column:
+    return F.expr("sqrt(" + " + ".join(f"pow({side.format(axis)}, 2)" for axis in AXES) + ")")
 
 
-def greatest_chord() -> Column:
-    """No site in the row's box is farther from the search than this."""
-    return _length("greatest(_{0} - _low_{0}, _high_{0} - _{0})") + CHORD_ERROR
+def least_distance() -> Column:
+    """No site in the row's box is fewer hundredths of a mile from the search than this."""
+    return chord_hundredths(_chord("greatest(_low{0} - {0}, {0} - _high{0}, 0D)") - CHORD_ERROR)
 
 
-def site_chord() -> Column:
-    return _length("_site_{0} - _{0}")
+def greatest_distance() -> Column:
+    """No site in the row's box is more hundredths of a mile from the search than this."""
+    return chord_hundredths(_chord("greatest({0} - _low{0}, _high{0} - {0})") + CHORD_ERROR)

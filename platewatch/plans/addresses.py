@@ -43,7 +43,7 @@ def suggest_spellings(inspections: DataFrame) -> DataFrame:
 
     key = [*_AREA, "spelling"]
     exact = known.withColumnRenamed("known", "spelling").withColumn("edits", F.lit(0))
-    unknown = unlocated.select(*key).join(exact, key, "left_anti").distinct()
+    unknown = materialize(unlocated.select(*key).distinct().join(exact, key, "left_anti"))
     close = close_spellings(spread(unknown), spread(known), _AREA, "spelling", "known")
     closest = greatest_per_key(close.drop("known"), key, [-F.col("edits"), "inspection_id"])
     suggestions = join_lookup(unlocated, exact.unionByName(closest), key, "left")

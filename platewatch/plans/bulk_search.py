@@ -1,23 +1,22 @@
 """Searches from every row of a table of points, and comparisons among neighbouring restaurants."""
 
-from datetime import date
-
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.geo import is_located, is_on_globe
 from platewatch.operators.best import greatest_per_key
-from platewatch.operators.day_blocks import DayBlocks
 from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
 from platewatch.operators.nearest import Tolerance, nearest_sites
 from platewatch.operators.radius import chain_within, summarize_within
-from platewatch.operators.site_index import index_sites
+from platewatch.operators.site_index import Period, index_sites
 from platewatch.plans.search import latest_per_permit, restaurants
 from platewatch.schemas import INT, POSITION
 
+_SCORE = ["permit_number", "score"]
+
 
-def _searches(points: DataFrame, *carried: str) -> DataFrame:
+def _searches(points: DataFrame, *carried: Column) -> DataFrame:
     """The points that can be answered: on the globe, and wanting some results or all."""
     wanted = F.col("num_scores")
     valid = points.where(is_on_globe() & (wanted.isNull() | (wanted > 0)))
@@ -25,7 +24,7 @@ def _searches(points: DataFrame, *carried: str) -> DataFrame:
 
 
 def _located_scores(inspections: DataFrame) -> DataFrame:
-    return latest_per_permit(inspections, "permit_number", "score", *POSITION).where(is_located())
+    return latest_per_permit(inspections, *_SCORE, *POSITION).where(is_located())
 
 
 def nearest_for_points(inspections: DataFrame, points: DataFrame) -> DataFrame:
@@ -38,66 +37,29 @@ def nearly_nearest_for_points(
     inspections: DataFrame, points: DataFrame, tolerance: Tolerance
 ) -> DataFrame:
     """Located restaurants whose distances are within ``tolerance`` of the nearest ones'."""
-    index = index_sites(_located_scores(inspections), "permit_number")
+    index = index_sites(_located_scores(inspections), "permit_number", shown=_SCORE)
     limited = _searches(points).where(F.col("wanted").isNotNull())
-    return nearest_sites(index, limited, "point_id", tolerance=tolerance).drop(*POSITION)
+    return nearest_sites(index, limited, "point_id", tolerance=tolerance)
 
 
 def nearest_as_of_date(inspections: DataFrame, points: DataFrame) -> DataFrame:
     """The nearest restaurants of each point as they stood on its ``asked_on`` day.
 
-    The index holds *stays*, the periods that a restaurant spent at one position, in one layer
-    per block of days. A search opens only the layers of its day.
+    A permit's last inspection of a day stands for it from that day until its next visit.
     """
-    searches = _searches(points, "asked_on").dropna(subset=["asked_on"])
-    first, last = searches.agg(F.min("asked_on"), F.max("asked_on")).first()
-    blocks = DayBlocks(first or date.today(), last or date.today())
-
-    visits = materialize(_visits(inspections))
-    stays = visits.where(F.col("stay") == F.col("inspection_id")).select(
-        "permit_number",
-        "stay",
-        *POSITION,
-        F.col("inspection_date").alias("since"),
-        F.lead("inspection_date").over(_by_day()).alias("until"),
-    )
-    sites = blocks.tile(stays, "since", "until", "layer").drop("since", "until")
-    searches = searches.withColumn("layers", blocks.holding(F.col("asked_on")))
-    answers = nearest_sites(index_sites(sites, "permit_number"), searches, "point_id")
-
-    results = visits.select("stay", "restaurant", "inspection_date", "next_date", "score")
-    day = F.col("asked_on")
-    applied = (F.col("inspection_date") <= day) & F.coalesce(day < F.col("next_date"), F.lit(True))
-    dated = join_lookup(answers, results, ["stay"], costly_rows=True).where(applied)
-    return dated.select(
-        "point_id", "rank", "permit_number", "restaurant", "inspection_date", "score", "distance"
-    )
-
-
-def _by_day():
-    """A permit's visits in order. With one per day, even the busiest permit has few."""
-    return Window.partitionBy("permit_number").orderBy("inspection_date")
-
-
-def _visits(inspections: DataFrame) -> DataFrame:
-    """A permit's last inspection of each day. ``stay`` is the id of the first at its position."""
-    dated = inspections.dropna(subset=["inspection_date"]).select(
-        "permit_number",
-        "inspection_date",
-        "inspection_id",
-        F.col("facility").alias("restaurant"),
-        "score",
-        *POSITION,
+    shown = ["permit_number", "restaurant", "inspection_date", "score"]
+    dated = inspections.dropna(subset="inspection_date").withColumnRenamed("facility", "restaurant")
+    daily = greatest_per_key(
+        dated.select(*shown, *POSITION, "inspection_id"),
+        ["permit_number", "inspection_date"],
+        ["inspection_id"],
     )
-    daily = greatest_per_key(dated, ["permit_number", "inspection_date"], ["inspection_id"])
-    position = F.struct(*POSITION)
-    moved = ~position.eqNullSafe(F.lag(position).over(_by_day()))
-    return daily.withColumns(
-        {
-            "stay": F.when(moved, F.col("inspection_id")),
-            "next_date": F.lead("inspection_date").over(_by_day()),
-        }
-    ).withColumn("stay", F.last("stay", ignorenulls=True).over(_by_day()))
+    # With one row per permit and day, the window is bounded by the calendar.
+    day = F.unix_date("inspection_date")
+    next_day = F.lead(day).over(Window.partitionBy("permit_number").orderBy("inspection_date"))
+    index = index_sites(daily, "permit_number", Period(day, next_day), shown=shown)
+    searches = _searches(points, F.unix_date("asked_on").alias("at")).dropna(subset="at")
+    return nearest_sites(index, searches, "point_id")
 
 
 def scores_within_radius(inspections: DataFrame, points: DataFrame, miles: float) -> DataFrame:
@@ -117,7 +79,8 @@ def neighbour_score_gap(inspections: DataFrame, neighbours: int) -> DataFrame:
         *POSITION,
         F.lit(neighbours + 1).alias("wanted"),
     )
-    found = nearest_sites(index_sites(scored, "permit_number"), searches, "own_permit")
+    index = index_sites(scored, "permit_number", shown=_SCORE)
+    found = nearest_sites(index, searches, "own_permit")
     # In a crowd at one position, a restaurant need not be among its own nearest.
     is_other = F.col("permit_number") != F.col("own_permit")
     place = F.count_if(is_other).over(Window.partitionBy("own_permit").orderBy("rank"))

@@ -72,9 +72,10 @@ def validate(requests: DataFrame, tokens: DataFrame) -> DataFrame:
 
 def score_index(inspections: DataFrame) -> SiteIndex:
     """What ``answer`` searches. One index serves any number of requests."""
-    shown = ["permit_number", "facility", "inspection_date", "score", *POSITION]
-    latest = latest_per_permit(inspections, *shown).withColumnRenamed("facility", "restaurant")
-    return index_sites(latest, "permit_number")
+    shown = ["permit_number", "inspection_date", "score"]
+    latest = latest_per_permit(inspections, *shown, "facility", *POSITION)
+    named = latest.withColumnRenamed("facility", "restaurant")
+    return index_sites(named, "permit_number", shown=[*shown, "restaurant"])
 
 
 def answerable(judged: DataFrame) -> DataFrame:
