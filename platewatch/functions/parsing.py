@@ -13,11 +13,14 @@ from platewatch.schemas import DATE, FLAG, INT, TIME
 _YEAR = r"(?!0000)(\d{4})"
 _DAY = rf"(?:{_YEAR}-(\d\d)-(\d\d)|(\d\d?)/(\d\d?)/{_YEAR})"
 _AFTER_HOUR = r":[0-5]\d(?::[0-5]\d(?:\.\d{1,6})?)?"
-_CLOCK_24 = rf"((?:[01]?\d|2[0-3]){_AFTER_HOUR})(?:Z|[+-]\d\d:\d\d)?"
+_TIME_OF_DAY = rf"(?:[01]?\d|2[0-3]){_AFTER_HOUR}"
+_CLOCK_24 = rf"({_TIME_OF_DAY})(?:Z|[+-]\d\d:\d\d)?"
 _CLOCK_12 = rf"((?:0?[1-9]|1[0-2]){_AFTER_HOUR}) [AP]M"
 # The last branch swallows any other text, which leaves all groups empty and fails the cast.
 _MOMENT = rf"(?s)\A(?:\s*{_DAY}(?:[T ](?:{_CLOCK_24}|{_CLOCK_12}))?\s*|.*)\z"
 _ISO_DAY = "$1$6-$2$4-$3$5"
+# The form that the feed nearly always uses. Spark casts it as it is, several times faster.
+_PLAIN_ISO = rf"\A{_YEAR}-\d\d-\d\d(?:[T ]{_TIME_OF_DAY})?\z"
 
 # Accepted spellings of the two truth values.
 TRUE_WORDS = ["1", "on", "t", "tr", "tru", "true", "y", "ye", "yes"]
@@ -31,7 +34,8 @@ def parse_int(text: Column) -> Column:
 
 def parse_date(text: Column) -> Column:
     """The day of anything that ``parse_timestamp`` reads."""
-    return F.regexp_replace(text, _MOMENT, _ISO_DAY).try_cast(DATE)
+    rewritten = F.regexp_replace(text, _MOMENT, _ISO_DAY)
+    return F.when(text.rlike(_PLAIN_ISO), text).otherwise(rewritten).try_cast(DATE)
 
 
 def parse_timestamp(text: Column) -> Column:
@@ -39,7 +43,8 @@ def parse_timestamp(text: Column) -> Column:
     as_written = F.regexp_replace(text, _MOMENT, f"{_ISO_DAY} $7$8").try_cast(TIME)
     half_days = text.contains(" PM").cast(INT) - text.rlike("[T ]12:").cast(INT)
     hours = F.when(text.contains("M"), half_days * 12).otherwise(0)
-    return as_written + F.make_dt_interval(hours=hours)
+    adjusted = as_written + F.make_dt_interval(hours=hours)
+    return F.when(text.rlike(_PLAIN_ISO), text.try_cast(TIME)).otherwise(adjusted)
 
 
 def parse_boolean(text: Column) -> Column:

@@ -3,7 +3,13 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_OUTER_WHITE_SPACE = r"\A\p{IsWhite_Space}+|(?<!\p{IsWhite_Space})\p{IsWhite_Space}++\z"
+from platewatch.schemas import ADDRESS
+
+# The characters with Unicode's White_Space property.
+_WHITE_SPACE = (
+    "\t\n\v\f\r \x85\xa0\u1680\u2000\u2001\u2002\u2003\u2004\u2005\u2006\u2007\u2008\u2009\u200a"
+    "\u2028\u2029\u202f\u205f\u3000"
+)
 
 
 def address_query() -> Column:
@@ -11,11 +17,8 @@ def address_query() -> Column:
 
     It is null unless ``address``, ``city``, ``state`` and ``zipcode`` are all set.
     """
-    address, city, state, zipcode = (
-        F.regexp_replace(name, _OUTER_WHITE_SPACE, "")
-        for name in ("address", "city", "state", "zipcode")
-    )
-    plus = F.lit("+")
+    space, plus = F.lit(_WHITE_SPACE), F.lit("+")
+    address, city, state, zipcode = (F.btrim(name, space) for name in ADDRESS)
     words = F.replace(F.concat(address, plus, city, plus, state), F.lit(" "), plus)
     return F.concat(words, plus, zipcode)
 

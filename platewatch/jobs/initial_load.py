@@ -43,12 +43,8 @@ def initial_load(
             return []
         history = read_history(warehouse.spark, kind, folder, exports.line_end)
         staged = StagedBatches(warehouse, kind, batches.from_history(kind, history))
-        rows = batches.net_changes(kind, staged.curated(), time_literal(run_time))
-        if kind is INSPECTIONS:
-            staged.publish(geocoding.retag(rows, warehouse.saved_geocodes.read()))
-            list_unlocated(warehouse)
-        else:
-            staged.publish(rows)
+        rows = batches.net_changes(kind, staged.sound, time_literal(run_time))
+        staged.finish(lambda: _publish(warehouse, kind, rows))
         return staged.verdicts
 
     if exports.geocodes is not None:
@@ -61,6 +57,14 @@ def initial_load(
     return {INSPECTIONS.name: inspections, VIOLATIONS.name: violations}
 
 
+def _publish(warehouse: Warehouse, kind: RecordKind, rows: DataFrame) -> None:
+    if kind is INSPECTIONS:
+        warehouse.inspections.publish(geocoding.retag(rows, warehouse.saved_geocodes.read()))
+        list_unlocated(warehouse)
+    else:
+        warehouse.violations.publish(rows)
+
+
 def rebuild(
     warehouse: Warehouse, exports: Exports, load_time: datetime, pages: DataFrame, geocoder: Geocoder
 ) -> None:

@@ -5,7 +5,8 @@ running the same load again is all that is needed.
 """
 
 import logging
-from collections.abc import Iterable
+from collections.abc import Callable, Iterable
+from typing import TypeVar
 from urllib.parse import unquote
 
 from pyspark.sql import DataFrame
@@ -13,56 +14,48 @@ from pyspark.sql import functions as F
 
 from platewatch.operators.execution import side_by_side, small_frame
 from platewatch.plans import batches, quarantine
-from platewatch.plans.batches import FAILURE, SUCCESS, Verdict
+from platewatch.plans.batches import SUCCESS, Verdict
 from platewatch.schemas import INSPECTIONS, TEXT, RecordKind, columns
 from platewatch.sources.warehouse import BATCH_LOG, Warehouse
 
 log = logging.getLogger(__name__)
 
+Result = TypeVar("Result")
 
-class StagedBatches:
-    """Raw batches that have passed through the raw table, with the verdict on each."""
+
+class StagedBatches(batches.Checked):
+    """Raw batches that have passed through the raw table and have been checked."""
 
     def __init__(
         self, warehouse: Warehouse, kind: RecordKind, raw: DataFrame, expected: Iterable[str] = ()
     ):
         self.warehouse, self.kind = warehouse, kind
-        self.rows, names = stage(warehouse, kind, raw, expected)
-        self.verdicts = batches.verdicts(kind, self.rows, names)
-        self.accepted = batches.named(self.verdicts, SUCCESS)
-
-    def curated(self) -> DataFrame:
-        """The typed rows of the accepted batches."""
-        return batches.curate(self.kind, batches.only(self.rows, self.accepted))
+        self.raw, self.names = stage(warehouse, kind, raw, expected)
+        super().__init__(kind, self.raw, self.names)
 
     def merge(self) -> None:
-        """Upsert the accepted extracts into the curated table, and report on all of them."""
-        changes = batches.net_changes(self.kind, self.curated(), batches.batch_time())
-        stored = self.warehouse.curated(self.kind).read()
-        self.publish(batches.apply_changes(self.kind, stored, changes) if self.accepted else None)
-
-    def publish(self, table_rows: DataFrame | None, note: dict | None = None) -> None:
-        """Publish the curated table, unless None, and the offending rows; then log the verdicts."""
-        spark = self.warehouse.spark
-        reported = F.col("batch").isin([verdict.batch for verdict in self.verdicts])
-        rejected = batches.named(self.verdicts, FAILURE)
+        """Upsert the accepted extracts into the curated table."""
+        if self.accepted:
+            changes = batches.net_changes(self.kind, self.sound, batches.batch_time())
+            self.warehouse.curated(self.kind).merge(changes, keep=batches.KEPT)
 
-        def publish_table() -> None:
-            if table_rows is not None:
-                self.warehouse.curated(self.kind).publish(table_rows, note)
+    def finish(self, publish: Callable[[], Result]) -> Result:
+        """Call ``publish`` while the offending rows are written, and then log the verdicts."""
+        spark, reported = self.warehouse.spark, F.col("batch").isin(self.names)
 
         def report_offenders() -> None:
             table = self.warehouse.offending_rows(self.kind)
-            if rejected or table.exists():
-                found = batches.offending_rows(self.kind, batches.only(self.rows, rejected))
+            if self.rejected or table.exists():
+                found = batches.offending_rows(self.kind, batches.only(self.raw, self.rejected))
                 table.replace_where(reported, found)
 
-        side_by_side(spark, publish_table, report_offenders)
+        result, _ = side_by_side(spark, publish, report_offenders)
         entries = small_frame(spark, self.verdicts, BATCH_LOG)
         self.warehouse.batch_log(self.kind).replace_where(reported, entries)
         for verdict in self.verdicts:
             level = logging.INFO if verdict.status == SUCCESS else logging.WARNING
             log.log(level, "%s batch %s: %s, %d rows, %d offending", self.kind.name, *verdict)
+        return result
 
 
 def stage(
@@ -95,7 +88,7 @@ def load_extracts(
     entries and corrections inside the window land and older ones do not.
     """
     staged = StagedBatches(warehouse, kind, batches.from_extracts(kind, extracts, windowed))
-    staged.merge()
+    staged.finish(staged.merge)
     return staged.verdicts
 
 
@@ -104,9 +97,8 @@ def load_with_quarantine(warehouse: Warehouse, extracts: DataFrame) -> None:
     rows, names = stage(warehouse, INSPECTIONS, batches.from_extracts(INSPECTIONS, extracts))
     curated, quarantined = quarantine.split(rows)
     changes = batches.net_changes(INSPECTIONS, curated, batches.batch_time())
-    merged = batches.apply_changes(INSPECTIONS, warehouse.inspections.read(), changes)
     side_by_side(
         warehouse.spark,
         lambda: warehouse.quarantine.replace_where(F.col("batch").isin(names), quarantined),
-        lambda: warehouse.inspections.publish(merged),
+        lambda: warehouse.inspections.merge(changes, keep=batches.KEPT),
     )

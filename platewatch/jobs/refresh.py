@@ -2,6 +2,7 @@
 
 import logging
 from datetime import datetime
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.times import time_literal
 from platewatch.jobs.load import StagedBatches
 from platewatch.operators.execution import materialize, side_by_side, small_frame
-from platewatch.plans import batches, catch_up, geocoding
+from platewatch.plans import batches, catch_up
 from platewatch.plans.batches import FAILURE, SUCCESS, run_label
 from platewatch.schemas import INSPECTIONS, VIOLATIONS
 from platewatch.sources.feed_pages import broken_pages, page_records, parse_pages
@@ -63,10 +64,12 @@ def refresh(
         loads.append(staged)
         going = staged.accepted
 
+    inspections, violations = loads
+    merge_and_geocode = partial(_merge_and_geocode, warehouse, inspections, going, geocoder)
     geocoded, *_ = side_by_side(
         warehouse.spark,
-        lambda: _publish_inspections(warehouse, loads[0], going, geocoder),
-        loads[1].merge,
+        lambda: inspections.finish(merge_and_geocode),
+        lambda: violations.finish(violations.merge),
         lambda: warehouse.broken_pages.replace_where(run_label().isin(runs), broken),
     )
     outcomes.update({(run, GEOCODE): (SUCCESS, *counts) for run, counts in geocoded.items()})
@@ -98,7 +101,7 @@ def _due_runs(warehouse: Warehouse, pages: DataFrame, run_time: datetime | None)
     return [run for run in runs if run > last or (run == last and status != SUCCESS)]
 
 
-def _publish_inspections(
+def _merge_and_geocode(
     warehouse: Warehouse, staged: StagedBatches, runs: list[str], geocoder: Geocoder
 ) -> dict[str, tuple[int, int]]:
     """Merge, geocode after each of ``runs``, and publish once. Gives the counts of places.
@@ -111,15 +114,15 @@ def _publish_inspections(
     published = max(counts, default="")
     to_merge = [batch for batch in staged.accepted if batch > published]
     to_geocode = [run for run in runs if run > published]
+    if not to_merge:
+        return counts
 
-    stored = warehouse.inspections.read()
-    arrivals = batches.only(staged.curated(), to_merge)
-    changes = batches.net_changes(INSPECTIONS, arrivals, batches.batch_time())
+    arrivals = batches.only(staged.sound, to_merge)
+    changes = [batches.net_changes(INSPECTIONS, arrivals, batches.batch_time())]
     if to_geocode:
+        stored = warehouse.inspections.read()
         geocoded = catch_up.geocode_runs(stored, arrivals, to_geocode, geocoder)
-        stored = geocoded.place(stored)
-        changes = geocoded.place(geocoding.clear_coordinates(changes))
+        changes.append(geocoded.positions)
         counts |= geocoded.counts
-    merged = batches.apply_changes(INSPECTIONS, stored, changes)
-    staged.publish(merged if to_merge else None, {GEOCODE: counts})
+    warehouse.inspections.merge(*changes, keep=batches.KEPT, note={GEOCODE: counts})
     return counts

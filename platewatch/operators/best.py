@@ -15,15 +15,17 @@ def nulls_high(name: str) -> list[Column]:
 
 def greatest_per_key(rows: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:
     """For each key, nulls equal, the row that comes last in ``order``."""
-    return _one_per_key(rows, key, order, F.max_by)
+    return _one_per_key(rows, key, order, F.max)
 
 
 def least_per_key(rows: DataFrame, key: list[str], order: list[Column | str]) -> DataFrame:
     """For each key, nulls equal, the row that comes first in ``order``."""
-    return _one_per_key(rows, key, order, F.min_by)
+    return _one_per_key(rows, key, order, F.min)
 
 
 def _one_per_key(rows: DataFrame, key: list[str], order: list, choose) -> DataFrame:
-    others = F.struct(*(name for name in rows.columns if name not in key))
-    chosen = rows.groupBy(*key).agg(choose(others, F.struct(*order)).alias("_row"))
+    # The other columns settle any tie, so a repeated task chooses the same row.
+    others = [name for name in rows.columns if name not in key]
+    candidate = F.struct(F.struct(*order).alias("_order"), *others)
+    chosen = rows.groupBy(*key).agg(choose(candidate).alias("_row"))
     return chosen.select(*(name if name in key else f"_row.{name}" for name in rows.columns))

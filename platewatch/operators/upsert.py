@@ -1,38 +1,61 @@
 """Insert-or-update as a join, and the key check that makes it safe."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.operators.execution import fits_broadcast, materialize
+
 
 def any_null(names: list[str]) -> Column:
     return reduce(or_, (F.col(name).isNull() for name in names))
 
 
 def upsert(
-    target: DataFrame, changes: DataFrame, key: list[str], keep: Collection[str] = ()
+    target: DataFrame,
+    key: list[str],
+    changes: Sequence[DataFrame],
+    keep: Collection[str] = (),
+    buckets: int = 0,
 ) -> DataFrame:
-    """``target`` with ``changes`` applied. Nothing is deleted.
+    """``target`` after sets of ``changes``, each to its own columns. Nothing is deleted.
 
     A matched row takes every value of its change, nulls too, except in the ``keep`` columns.
-    Columns that ``changes`` lacks are kept as well, and are null in new rows. Both sides must
-    hold each key once and without nulls, which also means that the join cannot be skewed.
+    Columns that no change has are kept as well, and are null in new rows. Each input must hold
+    a key once and without nulls, which also means that the join cannot be skewed.
+
+    The target is not shuffled if it is stored in ``buckets`` by the key. Otherwise, if the
+    changed keys are measured to be few, only the rows that they touch are.
     """
-    old = target.withColumn("_present", F.lit(True)).alias("old")
-    new = changes.withColumn("_present", F.lit(True)).alias("new")
+    packed = (
+        rows.select(*key, F.struct(*rows.drop(*key).columns).alias(f"_set{number}"))
+        for number, rows in enumerate(changes)
+    )
+    new = reduce(lambda left, right: left.join(right, key, "full"), packed)
+    if buckets:
+        return _apply(target, new.repartition(buckets, *key), key, keep)
+    new = materialize(new)
+    keys = new.select(*key)
+    if not fits_broadcast(keys):
+        return _apply(target, new, key, keep)
+    untouched, touched = (target.join(F.broadcast(keys), key, how) for how in ("anti", "semi"))
+    return _apply(touched, new, key, keep).unionByName(untouched)
+
+
+def _apply(target: DataFrame, new: DataFrame, key: list[str], keep: Collection[str]) -> DataFrame:
+    source = {name: part.name for part in new.drop(*key).schema for name in part.dataType.names}
 
     def value(name: str) -> str:
-        if name in key:
+        if name not in source:
             return name
-        if name not in changes.columns:
-            return f"old.{name}"
-        first, second = ("old", "new") if name in keep else ("new", "old")
-        return f"if({first}._present, {first}.{name}, {second}.{name}) AS {name}"
+        stays = "_stored" if name in keep else f"{source[name]} IS NULL"
+        return f"if({stays}, {name}, {source[name]}.{name}) AS {name}"
 
-    return old.join(new, key, "full").selectExpr(*map(value, target.columns))
+    joined = target.withColumn("_stored", F.lit(True)).join(new, key, "full")
+    return joined.selectExpr(*map(value, target.columns))
 
 
 def broken_keys(rows: DataFrame, key: list[str]) -> DataFrame:

@@ -11,14 +11,18 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
-from platewatch.operators.upsert import upsert
+from platewatch.operators.upsert import any_null
 from platewatch.plans import records
-from platewatch.schemas import AUDIT, POSITION, TEXT, TIME, RecordKind
+from platewatch.schemas import AUDIT, TEXT, TIME, RecordKind
 
 SUCCESS, FAILURE = "success", "failure"
 REPEATED_KEY = "repeated_key"
 
+# What a stored row keeps when a batch overwrites it, besides the coordinates, which no batch has.
+KEPT = ["created_ymd"]
+
 
 class Verdict(NamedTuple):
     batch: str
@@ -50,40 +54,44 @@ def from_history(kind: RecordKind, history: DataFrame) -> DataFrame:
     return raw.withColumnRenamed("source_file", "batch")
 
 
-def check(kind: RecordKind, raw: DataFrame) -> DataFrame:
-    """One ``Verdict`` row per batch. A single offending row fails its batch."""
-    bad = records.row_problem(kind).isNotNull()
-    counts = raw.select("batch", "inspection_id", F.lit(1).alias("rows"), bad.cast("int").alias("bad"))
-    if kind.one_per_id:
-        copies = F.count("*")
-        counts = counts.groupBy("batch", "inspection_id").agg(
-            copies.alias("rows"), F.when(copies > 1, copies).otherwise(F.sum("bad")).alias("bad")
-        )
-    return counts.groupBy("batch").agg(
-        F.when(F.sum("bad") == 0, SUCCESS).otherwise(FAILURE).alias("status"),
-        F.sum("rows").alias("row_count"),
-        F.sum("bad").alias("offending_count"),
-    )
-
-
-def verdicts(kind: RecordKind, raw: DataFrame, expected: Iterable[str] = ()) -> list[Verdict]:
-    """Run ``check``, in batch order. An ``expected`` batch without rows is an empty success."""
-    empty = {batch: Verdict(batch, SUCCESS, 0, 0) for batch in expected}
-    found = {row.batch: Verdict(*row) for row in check(kind, raw).collect()}
-    return sorted((empty | found).values())
+def only(rows: DataFrame, names: list[str]) -> DataFrame:
+    return rows.where(F.col("batch").isin(names))
 
 
-def named(outcomes: list[Verdict], status: str) -> list[str]:
-    return [verdict.batch for verdict in outcomes if verdict.status == status]
+class Checked:
+    """Raw batches, typed once and judged. A single offending row fails its batch.
 
+    ``verdicts`` are in batch order; an ``expected`` batch without rows is an empty success.
+    ``sound`` has the typed rows of the ``accepted`` batches, one per ``batch`` and key.
+    """
 
-def only(raw: DataFrame, names: list[str]) -> DataFrame:
-    return raw.where(F.col("batch").isin(names))
+    def __init__(self, kind: RecordKind, raw: DataFrame, expected: Iterable[str] = ()):
+        shape = records.type_and_count_unreadable if kind.one_per_id else records.count_violations
+        typed = materialize(shape(raw, "batch"))
+        empty = {batch: Verdict(batch, SUCCESS, 0, 0) for batch in expected}
+        found = {
+            batch: Verdict(batch, FAILURE if offending else SUCCESS, rows, offending)
+            for batch, rows, offending in _tally(kind, typed).collect()
+        }
+        self.verdicts = sorted((empty | found).values())
+        self.accepted = [verdict.batch for verdict in self.verdicts if verdict.status == SUCCESS]
+        self.rejected = [verdict.batch for verdict in self.verdicts if verdict.status == FAILURE]
+        self.sound = only(typed, self.accepted).drop("unreadable_count")
 
 
-def sound(kind: RecordKind, raw: DataFrame) -> DataFrame:
-    """The rows of the batches that pass the check."""
-    return only(raw, named(verdicts(kind, raw), SUCCESS))
+def _tally(kind: RecordKind, typed: DataFrame) -> DataFrame:
+    """Each batch with the number of its raw rows and of the offending ones."""
+    if kind.one_per_id:
+        bad = any_null(kind.key) | (F.col("unreadable_count") > 0)
+        typed = typed.groupBy("batch", *kind.key).agg(
+            F.count("*").alias("copies"), F.count_if(bad).alias("bad")
+        )
+        rows = F.col("copies")
+        offending = F.when(rows > 1, rows).otherwise(F.col("bad"))
+    else:
+        rows = F.col("num_item_violations")
+        offending = F.when(any_null(kind.key), rows).otherwise(0)
+    return typed.groupBy("batch").agg(F.sum(rows), F.sum(offending))
 
 
 def offending_rows(kind: RecordKind, raw: DataFrame) -> DataFrame:
@@ -97,12 +105,6 @@ def offending_rows(kind: RecordKind, raw: DataFrame) -> DataFrame:
     return judged.where(F.col("reason").isNotNull())
 
 
-def curate(kind: RecordKind, raw: DataFrame) -> DataFrame:
-    """The typed rows of sound batches, one per ``batch`` and key."""
-    shape = records.type_inspections if kind.one_per_id else records.count_violations
-    return shape(raw, "batch")
-
-
 def net_changes(kind: RecordKind, curated: DataFrame, loaded_at: Column) -> DataFrame:
     """Per key, the values of its newest batch and the times of its first and newest load."""
     values = [name for name in curated.columns if name not in ("batch", *kind.key)]
@@ -115,8 +117,3 @@ def net_changes(kind: RecordKind, curated: DataFrame, loaded_at: Column) -> Data
         )
         .select(*kind.key, "newest.*", *AUDIT)
     )
-
-
-def apply_changes(kind: RecordKind, target: DataFrame, changes: DataFrame) -> DataFrame:
-    """Upsert ``changes``. Stored rows keep their creation time and their coordinates."""
-    return upsert(target, changes, kind.key, keep=["created_ymd", *POSITION])

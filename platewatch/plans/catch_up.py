@@ -18,6 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from platewatch.functions.geo import is_located
+from platewatch.functions.text import address_query
 from platewatch.operators.best import greatest_per_key
 from platewatch.operators.execution import materialize, union_all
 from platewatch.operators.joins import join_lookup
@@ -34,11 +35,6 @@ class Geocoded(NamedTuple):
     counts: dict[str, tuple[int, int]]
     positions: DataFrame
 
-    def place(self, rows: DataFrame) -> DataFrame:
-        """Move ``rows`` to their new positions. The merge that follows reuses the shuffle."""
-        joined = rows.join(geocoding.as_update(self.positions, _ID), _ID, "left")
-        return geocoding.take_update(joined, rows.columns)
-
 
 def geocode_runs(
     stored: DataFrame, arrivals: DataFrame, runs: list[str], geocoder: Geocoder
@@ -55,7 +51,7 @@ def geocode_runs(
         F.col("step").between(F.col("first_step"), F.col("last_step"))
     )
     positions = greatest_per_key(reached.select(*_ID, "step", *POSITION), _ID, ["step"])
-    return Geocoded(counts, materialize(positions))
+    return Geocoded(counts, positions.drop("step"))
 
 
 def _stays(stored: DataFrame, arrivals: DataFrame, runs: list[str]) -> DataFrame:
@@ -79,8 +75,10 @@ def _stays(stored: DataFrame, arrivals: DataFrame, runs: list[str]) -> DataFrame
 
 def _pending_places(unlocated: DataFrame, geocoder: Geocoder) -> DataFrame:
     """One row per ``step`` and pending location key, with a position if the step fixes it."""
-    places = geocoding.locate(unlocated.select(*LOCATION_KEY).distinct(), geocoder)
-    tried = join_lookup(unlocated, geocoding.usable(places), LOCATION_KEY, "left")
+    # A key without a permit matches no row, so its address is not worth a call.
+    query = F.when(F.col("permit_number").isNotNull(), address_query())
+    asked = unlocated.withColumn("address_query", query)
+    tried = join_lookup(asked, geocoding.look_up(asked, geocoder), ["address_query"], "left")
     first, last = F.col("first_step"), F.col("last_step")
     located_at = F.min(F.when(is_located(), first)).over(Window.partitionBy(*_ID))
     return (

@@ -1,18 +1,23 @@
 """What the extracts do to the curated tables, and what merging them hides."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platewatch.functions.parsing import parse_date
 from platewatch.functions.times import DAYS_AHEAD, DAYS_BACK
 from platewatch.operators.best import greatest_per_key, least_per_key
-from platewatch.operators.execution import materialize, spread, union_all
+from platewatch.operators.execution import small_frame, spread, union_all
 from platewatch.operators.joins import join_lookup
 from platewatch.plans import batches
-from platewatch.schemas import DATE, INSPECTIONS, REPORTED, VIOLATION_KEY, VIOLATIONS
+from platewatch.schemas import DATE, INSPECTIONS, REPORTED, VIOLATION_KEY, VIOLATIONS, RecordKind
+from platewatch.sources.warehouse import BATCH_LOG
 
 
-def _life():
+def _checked(kind: RecordKind, extracts: DataFrame) -> batches.Checked:
+    return batches.Checked(kind, batches.from_extracts(kind, spread(extracts)))
+
+
+def _life() -> WindowSpec:
     """An id's stored row and then its sound batches, each of which holds the id at most once."""
     return Window.partitionBy("inspection_id").orderBy(F.asc_nulls_first("batch"))
 
@@ -22,7 +27,7 @@ def _readings(stored: DataFrame, sound: DataFrame) -> DataFrame:
     rows = union_all(
         [
             stored.select("inspection_id", *REPORTED, F.col("created_ymd").alias("valid_from")),
-            batches.curate(INSPECTIONS, sound).withColumn("valid_from", batches.batch_time()),
+            sound.withColumn("valid_from", batches.batch_time()),
         ]
     ).select("inspection_id", "batch", "valid_from", F.struct(*REPORTED).alias("values"))
     before = F.lag("values").over(_life())
@@ -32,9 +37,8 @@ def _readings(stored: DataFrame, sound: DataFrame) -> DataFrame:
 
 def inspection_versions(inspections: DataFrame, extracts: DataFrame) -> DataFrame:
     """The successive values of each inspection, with the times between which they were valid."""
-    sound = batches.sound(INSPECTIONS, batches.from_extracts(INSPECTIONS, spread(extracts)))
     return (
-        _readings(inspections, sound)
+        _readings(inspections, _checked(INSPECTIONS, extracts).sound)
         .where(F.col("effect") != "unchanged")
         .select(
             "inspection_id",
@@ -48,17 +52,16 @@ def inspection_versions(inspections: DataFrame, extracts: DataFrame) -> DataFram
 
 def merge_change_counts(inspections: DataFrame, extracts: DataFrame) -> DataFrame:
     """Per extract, how many of its rows are new, really changed, or only read again."""
-    raw = batches.from_extracts(INSPECTIONS, spread(extracts))
-    checked = materialize(batches.check(INSPECTIONS, raw))
-    sound = batches.only(raw, batches.named(checked.collect(), batches.SUCCESS))
+    checked = _checked(INSPECTIONS, extracts)
     effects = ["inserted", "changed", "unchanged"]
     counts = (
-        _readings(inspections, sound)
+        _readings(inspections, checked.sound)
         .groupBy("batch")
         .agg(*(F.count_if(F.col("effect") == name).alias(name) for name in effects))
     )
     return (
-        checked.join(counts, "batch", "left")
+        small_frame(extracts.sparkSession, checked.verdicts, BATCH_LOG)
+        .join(counts, "batch", "left")
         .select(batches.batch_time().alias("extracted_at"), "status", "row_count", *effects)
         .fillna(0, effects)
     )
@@ -66,9 +69,8 @@ def merge_change_counts(inspections: DataFrame, extracts: DataFrame) -> DataFram
 
 def withdrawn_violations(violations: DataFrame, extracts: DataFrame) -> DataFrame:
     """Violations missing from the newest sound extract that mentions their inspection."""
-    sound = batches.sound(VIOLATIONS, batches.from_extracts(VIOLATIONS, extracts))
-    counted = batches.curate(VIOLATIONS, sound).withColumn("seen_at", batches.batch_time())
-    counted = materialize(counted.drop("batch"))
+    sound = _checked(VIOLATIONS, extracts).sound
+    counted = sound.withColumn("seen_at", batches.batch_time()).drop("batch")
     checks = counted.groupBy("inspection_id").agg(F.max("seen_at").alias("checked_at"))
     known = union_all([counted, violations.select(*VIOLATION_KEY, "num_item_violations")])
     newest = greatest_per_key(join_lookup(known, checks, ["inspection_id"]), VIOLATION_KEY, ["seen_at"])

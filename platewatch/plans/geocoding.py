@@ -73,21 +73,12 @@ def usable(located: DataFrame) -> DataFrame:
     return located.select(*LOCATION_KEY, *POSITION).dropna()
 
 
-def as_update(positions: DataFrame, key: list[str]) -> DataFrame:
-    return positions.select(*key, F.struct(*POSITION).alias("_position"))
-
-
-def take_update(joined: DataFrame, layout: list[str]) -> DataFrame:
-    """After a left join to ``as_update``, move matched rows to their new position, even if null."""
-    matched = F.col("_position").isNotNull()
-    moved = {name: F.when(matched, F.col(f"_position.{name}")).otherwise(F.col(name)) for name in POSITION}
-    return joined.withColumns(moved).select(*layout)
-
-
 def apply_positions(inspections: DataFrame, positions: DataFrame) -> DataFrame:
     """Give every row of a location key that key's position. ``positions`` holds a key once."""
-    joined = join_lookup(inspections, as_update(positions, LOCATION_KEY), LOCATION_KEY, "left")
-    return take_update(joined, inspections.columns)
+    updates = positions.select(*LOCATION_KEY, F.struct(*POSITION).alias("_new"))
+    moved = {name: F.expr(f"if(_new IS NULL, {name}, _new.{name})") for name in POSITION}
+    joined = join_lookup(inspections, updates, LOCATION_KEY, "left")
+    return joined.withColumns(moved).select(*inspections.columns)
 
 
 def clear_coordinates(inspections: DataFrame) -> DataFrame:

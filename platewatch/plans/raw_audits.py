@@ -65,24 +65,20 @@ def bad_keys(inputs: list[RawInput]) -> DataFrame:
     return counted.where((F.col("problem") != REPEATED_KEY) | (F.col("row_count") > 1))
 
 
-def column_profile(histories: dict[str, DataFrame]) -> DataFrame:
+def column_profile(history: DataFrame) -> DataFrame:
     """Nulls, blanks, padding, distinct values and length for each column of each export."""
-    file = ["source_table", "source_file"]
-    cells = union_all(
-        spread(rows)
-        .withColumn("source_table", F.lit(name))
-        .unpivot(file, None, "column_name", "value")
-        for name, rows in histories.items()
-    )
+    names = history.drop("source_file").columns
     value = F.col("value")
 
     def rows_where(condition: Column) -> Column:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        cells.groupBy(*file, "column_name", "value")
+        spread(history)
+        .select("source_file", F.posexplode(F.array(*names)).alias("place", "value"))
+        .groupBy("source_file", "place", "value")
         .count()
-        .groupBy(*file, "column_name")
+        .groupBy("source_file", F.get(F.lit(names), "place").alias("column_name"))
         .agg(
             F.sum("count").alias("row_count"),
             rows_where(value.isNull()).alias("null_count"),

@@ -7,3 +7,19 @@ returns the table as the job wrote it.
 Beside each module, ``NAME_sql`` states the same results in plain DuckDB SQL, without regard for
 speed. The tests compare the two.
 """
+
+import inspect
+from collections.abc import Callable
+from importlib import import_module
+
+MODULES = ("loading", "intake", "coordinates", "searches", "quality", "reports", "streams")
+
+
+def by_name() -> dict[str, Callable]:
+    """Every query, which is every public function of the ``MODULES``."""
+    return {
+        name: function
+        for module in (import_module(f"{__name__}.{module}") for module in MODULES)
+        for name, function in inspect.getmembers(module, inspect.isfunction)
+        if function.__module__ == module.__name__ and not name.startswith("_")
+    }

@@ -4,6 +4,7 @@ from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewatch.jobs.quality import scan_pages
 from platewatch.operators.execution import side_by_side, spread, union_all
@@ -101,8 +102,12 @@ def bad_keys(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     """A profile of each column of each history export."""
-    histories = {name: read(spark, data_dir, name) for name in HISTORY_TABLES.values()}
-    return raw_audits.column_profile(histories)
+    return union_all(
+        raw_audits.column_profile(read(spark, data_dir, name)).select(
+            F.lit(name).alias("source_table"), "*"
+        )
+        for name in HISTORY_TABLES.values()
+    )
 
 
 def feed_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:

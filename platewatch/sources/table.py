@@ -7,19 +7,31 @@ A job that stops earlier leaves the table as it was. A table has one writer at a
 
 import json
 import uuid
-from collections.abc import Iterable
+from collections.abc import Collection, Iterable, Iterator, Sequence
+from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewatch.operators.execution import small_frame
+from platewatch.operators.upsert import upsert
 from platewatch.sources.files import Files
 
 
 class Table:
-    def __init__(self, spark: SparkSession, path: str, schema: StructType):
-        self.spark = spark
-        self.schema = schema
+    """With a ``key`` and a number of ``buckets``, rows are written bucketed and sorted by the
+    key, so that merges into the table and joins on the key need not shuffle it.
+    """
+
+    def __init__(
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: StructType,
+        key: Sequence[str] = (),
+        buckets: int = 0,
+    ):
+        self.spark, self.schema, self.key, self.buckets = spark, schema, list(key), buckets
         self.files = Files(spark, path)
         self.path = self.files.absolute(path)
 
@@ -28,10 +40,21 @@ class Table:
 
     def read(self) -> DataFrame:
         """The current rows; none before the first version. Later versions do not affect them."""
-        folders = self._current()["folders"]
-        if not folders:
+        version = self._current()
+        if not version["folders"]:
             return small_frame(self.spark, [], self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        if not version["buckets"]:
+            return self.spark.read.schema(self.schema).parquet(*version["folders"])
+        key, location = ", ".join(self.key), json.dumps(version["folders"][0])
+        with self._catalog_entry() as name:
+            self.spark.sql(
+                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet LOCATION {location}"
+                f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {version['buckets']} BUCKETS"
+            )
+            return self.spark.table(name)
+
+    def folders(self) -> list[str]:
+        return self._current()["folders"]
 
     def note(self) -> dict:
         """What the writer of the current version recorded with it, such as its progress."""
@@ -39,20 +62,32 @@ class Table:
 
     def publish(self, rows: DataFrame, note: dict | None = None) -> None:
         """Replace the table's rows. ``rows`` may be derived from the table itself."""
-        self.point_to([self._write(rows)], note)
+        rows = rows.repartition(self.buckets, *self.key) if self.buckets else rows
+        self.point_to([self._write(rows, self.buckets)], note, self.buckets)
+
+    def merge(
+        self, *changes: DataFrame, keep: Collection[str] = (), note: dict | None = None
+    ) -> None:
+        """Publish the table after an ``upsert`` of ``changes`` on its key."""
+        if self.buckets and self._current()["buckets"] == self.buckets:
+            # Each task of the join holds one bucket, so its rows are written as they come.
+            merged = upsert(self.read(), self.key, changes, keep, self.buckets)
+            self.point_to([self._write(merged, self.buckets)], note, self.buckets)
+        else:
+            self.publish(upsert(self.read(), self.key, changes, keep), note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows without rewriting those that the table has."""
-        self.point_to([*self._current()["folders"], self._write(rows)], note)
+        self.point_to([*self.folders(), self._write(rows, buckets=0)], note)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of those that meet ``condition``; doing it twice is harmless."""
         self.publish(self.read().where(~condition).unionByName(rows) if self.exists() else rows)
 
-    def point_to(self, folders: Iterable[str], note: dict | None = None) -> None:
+    def point_to(self, folders: Iterable[str], note: dict | None = None, buckets: int = 0) -> None:
         """Make Parquet data that is already written the table's next version, without a copy."""
         number = int(max(self._versions(), default="0").removesuffix(".json")) + 1
-        version = {"folders": list(folders), "note": note or {}}
+        version = {"folders": list(folders), "buckets": buckets, "note": note or {}}
         self.files.write(f"{self.path}/versions/{number:010}.json", json.dumps(version).encode())
 
     def new_folder(self) -> str:
@@ -60,20 +95,37 @@ class Table:
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and stopped writes. Removing them is left to the operator."""
-        used = self._current()["folders"]
+        used = self.folders()
         folders = (f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data"))
         return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
 
-    def _write(self, rows: DataFrame) -> str:
+    def _write(self, rows: DataFrame, buckets: int) -> str:
         folder = self.new_folder()
-        rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
+        writer = rows.select(*self.schema.names).to(self.schema).write.format("parquet")
+        if buckets:
+            with self._catalog_entry() as name:
+                writer.bucketBy(buckets, *self.key).sortBy(*self.key).saveAsTable(name, path=folder)
+        else:
+            writer.save(folder)
         return folder
 
+    @contextmanager
+    def _catalog_entry(self) -> Iterator[str]:
+        """A short-lived name: Spark knows of buckets only through its catalog.
+
+        The entry is for an external table, so dropping it leaves the files alone.
+        """
+        name = f"platewatch_{uuid.uuid4().hex}"
+        try:
+            yield name
+        finally:
+            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+
     def _versions(self) -> list[str]:
         return self.files.names(f"{self.path}/versions")
 
     def _current(self) -> dict:
         versions = self._versions()
         if not versions:
-            return {"folders": [], "note": {}}
+            return {"folders": [], "buckets": 0, "note": {}}
         return json.loads(self.files.read(f"{self.path}/versions/{versions[-1]}"))

@@ -4,6 +4,8 @@
 ``curated`` the tables that people query, and ``reports`` what quality checks write.
 """
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -24,15 +26,16 @@ def register_view(inspections: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    def __init__(self, spark: SparkSession, root: str):
-        self.spark = spark
-        self.root = root
+    """Give large curated tables ``buckets``, about one per gigabyte, to merge without shuffling."""
+
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 0):
+        self.spark, self.root, self.buckets = spark, root, buckets
         self.inspections = self.curated(INSPECTIONS)
         self.violations = self.curated(VIOLATIONS)
 
-    def table(self, name: str, schema: StructType) -> Table:
-        """The table called ``AREA/NAME``."""
-        return Table(self.spark, f"{self.root}/{name}", schema)
+    def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
+        """The table called ``AREA/NAME``. One with a ``key`` can be merged into."""
+        return Table(self.spark, f"{self.root}/{name}", schema, key, self.buckets if key else 0)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a derived result as the table ``AREA/NAME`` and return it as written."""
@@ -44,7 +47,7 @@ class Warehouse:
         return self.table(f"raw/{kind.name}", kind.raw)
 
     def curated(self, kind: RecordKind) -> Table:
-        return self.table(f"curated/{kind.name}", kind.curated)
+        return self.table(f"curated/{kind.name}", kind.curated, kind.key)
 
     def batch_log(self, kind: RecordKind) -> Table:
         """Whether each batch was loaded."""

@@ -14,8 +14,7 @@ from platewatch.functions.text import address_query, bare_id
 from platewatch.functions.times import DAYS_BACK
 from platewatch.jobs.load import load_extracts
 from platewatch.operators.best import greatest_per_key
-from platewatch.operators.execution import materialize
-from platewatch.operators.upsert import upsert
+from platewatch.operators.execution import materialize, side_by_side
 from platewatch.plans import batches, geocoding
 from platewatch.plans.search import latest_per_permit
 from platewatch.schemas import (
@@ -62,29 +61,28 @@ def track_latest_scores(
     A correction can give an inspection an earlier date or another permit, and any older visit
     may then be the latest again. So the job keeps six columns of every inspection as its state.
     """
-    scores = warehouse.table("stage/inspection_scores", _SCORE)
-
-    def current() -> DataFrame:
-        return (scores if scores.exists() else warehouse.inspections).read().select(*_SCORE.names)
-
-    def publish_latest() -> None:
-        latest_scores(warehouse).publish(latest_per_permit(current(), *_SCORE.names))
+    scores = warehouse.table("stage/inspection_scores", _SCORE, INSPECTIONS.key)
+    latest = latest_scores(warehouse)
 
     def handle(increment: DataFrame, _number: int) -> None:
-        raw = materialize(batches.from_extracts(INSPECTIONS, increment))
-        typed = batches.curate(INSPECTIONS, batches.sound(INSPECTIONS, raw))
-        changes = greatest_per_key(typed.select("batch", *_SCORE.names), INSPECTIONS.key, ["batch"])
-        scores.publish(upsert(current(), changes, INSPECTIONS.key))
-        publish_latest()
-
-    if not latest_scores(warehouse).exists():
-        publish_latest()
+        typed = batches.Checked(INSPECTIONS, batches.from_extracts(INSPECTIONS, increment)).sound
+        scores.merge(greatest_per_key(typed.select("batch", *_SCORE.names), scores.key, ["batch"]))
+        latest.publish(latest_per_permit(scores.read(), *_SCORE.names))
+
+    if not (scores.exists() and latest.exists()):
+        start = (scores if scores.exists() else warehouse.inspections).read()
+        side_by_side(
+            warehouse.spark,
+            lambda: scores.publish(start),
+            lambda: latest.publish(latest_per_permit(start, *_SCORE.names)),
+        )
     return increments.start(warehouse, "latest_scores", extracts, handle, every)
 
 
 def known_addresses(warehouse: Warehouse) -> Table:
     seen = columns(address_query=TEXT, first_seen=TIME, last_seen=TIME, row_count=LONG)
-    return warehouse.table("curated/known_addresses", columns(seen, pick(INSPECTION, POSITION)))
+    schema = columns(seen, pick(INSPECTION, POSITION))
+    return warehouse.table("curated/known_addresses", schema, key=["address_query"])
 
 
 def geocode_addresses(
@@ -95,7 +93,7 @@ def geocode_addresses(
     An address is looked up whenever it appears while it has no position, and never after.
     """
     table = known_addresses(warehouse)
-    key = ["address_query"]
+    key = table.key
     totals = (
         extracts.select(address_query().alias("address_query"), "extracted_at")
         .groupBy(*key)
@@ -107,12 +105,10 @@ def geocode_addresses(
     )
 
     def handle(updated: DataFrame, _number: int) -> None:
-        seen, known = materialize(updated.dropna(subset=key)), table.read()
-        pending = seen.join(known.where(is_located()), key, "left_anti")
+        seen = materialize(updated.dropna(subset=key))
+        pending = seen.join(table.read().where(is_located()), key, "left_anti")
         found = materialize(geocoding.look_up(pending, geocoder).select(*key, *POSITION))
-        counted = upsert(known, seen, key)
-        placed = counted.join(geocoding.as_update(found, key), key, "left")
-        table.publish(geocoding.take_update(placed, counted.columns))
+        table.merge(seen, found)
 
     return increments.start(warehouse, "known_addresses", totals, handle, every)
 

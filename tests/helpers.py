@@ -1,6 +1,5 @@
 """Build small inputs, find the queries and their SQL, and compare results."""
 
-import inspect
 import math
 import os
 from collections import Counter
@@ -10,31 +9,23 @@ from importlib import import_module
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from platewatch import queries
 from platewatch.sources import datasets
-
-_MODULES = ("coordinates", "intake", "loading", "quality", "reports", "searches", "streams")
+from platewatch.sources.table import Table
 
 # Settings under which tiny inputs take the paths meant for huge ones.
 AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.platewatch.rowsPerTask": "12"}
 
-
-def _find_queries():
-    queries, statements = {}, {}
-    for name in _MODULES:
-        module = import_module(f"platewatch.queries.{name}")
-        sql = vars(import_module(f"platewatch.queries.{name}_sql"))
-        for query, function in inspect.getmembers(module, inspect.isfunction):
-            if function.__module__ == module.__name__ and not query.startswith("_"):
-                queries[query] = function
-                if query.upper() in sql:
-                    statements[query] = sql[query.upper()]
-    return queries, statements
-
-
-QUERIES, STATEMENTS = _find_queries()
+QUERIES = queries.by_name()
+STATEMENTS = {
+    name: statement
+    for name, query in QUERIES.items()
+    if (statement := getattr(import_module(f"{query.__module__}_sql"), name.upper(), None))
+}
 
 
 def sample_dir(scale):
@@ -107,5 +98,35 @@ def settings(spark, values):
                 spark.conf.set(key, value)
 
 
+class Stop(Exception):
+    """Stands in for a crash."""
+
+
+@contextmanager
+def stop_before_publishing(monkeypatch, table_name):
+    """Fail any attempt to give the named table a new version, after its data is written."""
+    publish = Table.point_to
+
+    def point_to(table, *arguments):
+        if table.path.endswith(table_name):
+            raise Stop(table_name)
+        publish(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(Exception, match=table_name):
+        patch.setattr(Table, "point_to", point_to)
+        yield
+
+
+class CountingGeocoder:
+    """Answers like the geocoder that it wraps, and keeps every query that it was asked."""
+
+    def __init__(self, geocoder):
+        self.geocoder, self.asked = geocoder, []
+
+    def lookup(self, addresses):
+        self.asked += [row.address_query for row in addresses.collect()]
+        return self.geocoder.lookup(addresses)
+
+
 def plan_of(result):
     return result._jdf.queryExecution().executedPlan().toString()

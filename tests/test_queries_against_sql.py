@@ -11,12 +11,6 @@ from tests.helpers import (
     settings,
     write_inputs,
 )
-from tests.odd_inputs import write_odd_inputs
-
-
-@pytest.fixture(scope="module")
-def odd_dir(tmp_path_factory):
-    return write_odd_inputs(tmp_path_factory.mktemp("odd"), seed=1)
 
 
 @pytest.fixture(scope="module")
