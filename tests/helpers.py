@@ -73,16 +73,20 @@ def _same(left, right):
     return left == right
 
 
-def assert_matches_sql(spark, name, data_dir, **arguments):
-    """The query and its SQL give the same columns, types and rows."""
-    actual = QUERIES[name](spark, data_dir, **arguments).toArrow()
-    expected = duck(data_dir).sql(STATEMENTS[name]).to_arrow_table()
+def assert_same_rows(actual, expected):
+    """Two Arrow tables have the same columns, types and rows, in any order of rows."""
     assert [(f.name, f.type) for f in actual.schema] == [(f.name, f.type) for f in expected.schema]
     for got, wanted in zip(_ordered(actual), _ordered(expected)):
         assert all(map(_same, got, wanted)), f"{got} != {wanted}"
     assert actual.num_rows == expected.num_rows
 
 
+def assert_matches_sql(spark, name, data_dir, **arguments):
+    """The query and its SQL give the same result."""
+    actual = QUERIES[name](spark, data_dir, **arguments).toArrow()
+    assert_same_rows(actual, duck(data_dir).sql(STATEMENTS[name]).to_arrow_table())
+
+
 @contextmanager
 def settings(spark, values):
     before = {key: spark.conf.get(key, None) for key in values}
