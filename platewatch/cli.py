@@ -1,8 +1,13 @@
-"""The command line: ``python -m platewatch COMMAND``. The exit status is 1 if a load failed."""
+"""Load, geocode, audit and search restaurant health inspections.
+
+The exit status is 1 if a batch or a run failed, so that a scheduler can raise an alarm.
+"""
 
 import argparse
+import inspect
 import logging
 import os
+from collections.abc import Callable
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
@@ -11,14 +16,25 @@ from pyspark.sql.types import StructType
 from platewatch import queries
 from platewatch.jobs import geocode, initial_load, load, quality, refresh, setup
 from platewatch.operators.execution import materialize, union_all
-from platewatch.plans import search
-from platewatch.plans.batches import FAILURE
-from platewatch.schemas import FEED_PAGE, GEOCODER_REPLY, INSPECTIONS, KINDS, VIOLATIONS
+from platewatch.plans import bulk_search, search
+from platewatch.plans.batches import FAILURE, Verdict
+from platewatch.plans.requests import score_index
+from platewatch.schemas import (
+    API_TOKEN,
+    FEED_PAGE,
+    GEOCODER_REPLY,
+    INSPECTIONS,
+    KINDS,
+    SCORE_REQUEST,
+    SEARCH_POINT,
+    VIOLATIONS,
+    RecordKind,
+)
 from platewatch.session import build_session
 from platewatch.sources import feed_service
 from platewatch.sources.geocoders import Geocoder, HttpGeocoder, RecordedGeocoder
 from platewatch.sources.warehouse import Warehouse
-from platewatch.streaming import feeds
+from platewatch.streaming import feeds, requests
 from platewatch.streaming.landing import Landing
 
 # Secrets come from the environment, so that they show in no process list.
@@ -29,171 +45,255 @@ _ROWS_SHOWN = 50
 
 
 class _Commands:
-    """One method per command. Those that load give outcomes with a ``status``."""
-
-    def __init__(self, spark: SparkSession, options: argparse.Namespace):
-        self.spark, self.options = spark, options
-
-    @property
-    def warehouse(self) -> Warehouse:
-        return Warehouse(self.spark, self.options.warehouse, self.options.buckets)
-
-    def _parquet(self, path: str | None, schema: StructType) -> DataFrame | None:
-        return self.spark.read.schema(schema).parquet(path) if path else None
+    """One method per command, whose docstring is its help. Loads give their outcomes."""
 
-    def _geocoder(self) -> Geocoder:
-        if self.options.replies:
-            return RecordedGeocoder(self._parquet(self.options.replies, GEOCODER_REPLY))
-        return HttpGeocoder(self.options.geocoder_url, os.environ[GEOCODER_KEY])
+    def __init__(self, options: argparse.Namespace):
+        self.options = options
 
-    def setup(self):
+    def setup(self) -> None:
         """Create the tables, and move in the rows of an earlier system."""
         inspections = self._parquet(self.options.inspections, INSPECTIONS.curated)
         violations = self._parquet(self.options.violations, VIOLATIONS.curated)
-        setup.set_up(self.warehouse, inspections, violations)
+        setup.set_up(self._warehouse, inspections, violations)
 
-    def initial_load(self):
+    def initial_load(self) -> list[Verdict]:
         """Build the curated tables from CSV exports."""
         given = self.options
-        line_end = "\r\n" if given.crlf else "\n"
-        exports = initial_load.Exports(given.inspections, given.violations, given.geocodes, line_end)
-        verdicts = initial_load.initial_load(self.warehouse, exports, given.run_time)
+        folders = given.inspections, given.violations, given.geocodes
+        exports = initial_load.Exports(*folders, line_end="\r\n" if given.crlf else "\n")
+        verdicts = initial_load.initial_load(self._warehouse, exports, given.run_time)
         return [verdict for table in verdicts.values() for verdict in table]
 
-    def refresh(self):
-        """Load the trailing window of both feeds, then geocode."""
-        given = self.options
-        if given.pages:
-            pages = self._parquet(given.pages, FEED_PAGE)
-        else:
-            token = os.environ.get(FEED_TOKEN, "")
-            fetched = (
-                feed_service.read_pages(self.spark, feed, given.run_time, token, url=url)
-                for feed, url in zip(KINDS, given.feed_urls)
-            )
-            pages = materialize(union_all(fetched))
-        return refresh.refresh(self.warehouse, pages, self._geocoder(), given.run_time)
-
-    def load(self):
+    def refresh(self) -> list:
+        """Load the trailing window of both feeds, then geocode. This is the job to schedule."""
+        saved = self.options.pages
+        pages = self._parquet(saved, FEED_PAGE) if saved else self._live_pages()
+        return refresh.refresh(self._warehouse, pages, self._geocoder(), self.options.run_time)
+
+    def load(self) -> list[Verdict]:
         """Merge saved extracts of one feed; a faulty extract is rejected whole."""
         kind = KINDS[self.options.feed]
         extracts = self._parquet(self.options.extracts, kind.extract)
-        return load.load_extracts(self.warehouse, kind, extracts, self.options.windowed)
+        return load.load_extracts(self._warehouse, kind, extracts, self.options.windowed)
 
-    def load_leniently(self):
+    def load_leniently(self) -> None:
         """Merge saved inspection extracts, and put their bad rows in quarantine."""
         extracts = self._parquet(self.options.extracts, INSPECTIONS.extract)
-        load.load_with_quarantine(self.warehouse, extracts)
+        load.load_with_quarantine(self._warehouse, extracts)
 
-    def ingest(self):
-        """Merge the JSON extracts that arrive in a landing folder."""
-        kind = KINDS[self.options.feed]
-        extracts = Landing(self.spark, self.options.landing, kind.extract).stream()
-        feeds.ingest(self.warehouse, kind, extracts, self.options.every).awaitTermination()
+    def compact(self) -> None:
+        """Combine the curated tables' small files, and print the folders no longer in use."""
+        for table in (self._warehouse.inspections, self._warehouse.violations):
+            table.compact()
+            print(*table.unused_folders(), sep="\n")
 
-    def geocode(self):
+    def geocode(self) -> None:
         """Look up the places without coordinates."""
         job = geocode.regeocode if self.options.all else geocode.backfill
-        job(self.warehouse, self._geocoder())
+        job(self._warehouse, self._geocoder())
 
-    def retag(self):
+    def retag(self) -> None:
         """Replace all coordinates with those of a saved geocode file."""
-        geocode.retag(self.warehouse, self.options.path)
+        geocode.retag(self._warehouse, self.options.path)
 
-    def export_geocodes(self):
+    def export_geocodes(self) -> None:
         """Save the known coordinates as CSV."""
-        geocode.export(self.warehouse, self.options.folder)
+        geocode.export(self._warehouse, self.options.folder)
 
-    def check(self):
+    def ingest(self) -> None:
+        """Stream: merge the extracts that arrive in a landing folder."""
+        kind = KINDS[self.options.feed]
+        extracts = self._extracts(self.options.landing, kind)
+        feeds.ingest(self._warehouse, kind, extracts, self.options.every).awaitTermination()
+
+    def track_scores(self) -> None:
+        """Stream: keep each restaurant's latest score current."""
+        extracts = self._extracts(self.options.landing, INSPECTIONS)
+        feeds.track_latest_scores(self._warehouse, extracts, self.options.every).awaitTermination()
+
+    def track_addresses(self) -> None:
+        """Stream: geocode addresses as they first appear."""
+        inputs = self._extracts(self.options.landing, INSPECTIONS), self._geocoder()
+        feeds.geocode_addresses(self._warehouse, *inputs, self.options.every).awaitTermination()
+
+    def watch_orphans(self) -> None:
+        """Stream: list the violations whose inspection has not arrived."""
+        violations = self._extracts(self.options.violation_landing, VIOLATIONS)
+        inspections = self._extracts(self.options.inspection_landing, INSPECTIONS)
+        job = feeds.watch_for_orphans(self._warehouse, violations, inspections, self.options.every)
+        job.awaitTermination()
+
+    def answer_requests(self) -> None:
+        """Stream: answer each good score request once."""
+        inputs = *self._requests_and_tokens(), score_index(self._warehouse.inspections.read())
+        requests.answer_requests(self._warehouse, *inputs, self.options.every).awaitTermination()
+
+    def count_traffic(self) -> None:
+        """Stream: count the accepted and refused score requests per hour."""
+        inputs = self._requests_and_tokens()
+        requests.count_traffic(self._warehouse, *inputs, self.options.every).awaitTermination()
+
+    def check(self) -> None:
         """Run the quality checks and write their findings."""
-        quality.run_checks(self.warehouse).show(truncate=False)
+        quality.run_checks(self._warehouse).show(truncate=False)
 
-    def nearest(self):
+    def nearest(self) -> None:
         """Show the restaurants nearest a point with their latest scores."""
-        given, inspections = self.options, self.warehouse.inspections.read()
+        given, inspections = self.options, self._warehouse.inspections.read()
         found = search.nearest_restaurants(inspections, given.latitude, given.longitude, given.k)
         found.show(given.k, truncate=False)
 
-    def query(self):
+    def nearest_batch(self) -> None:
+        """Write the nearest restaurants of every point of a table."""
+        points = self._parquet(self.options.points, SEARCH_POINT)
+        found = bulk_search.nearest_for_points(self._warehouse.inspections.read(), points)
+        found.write.parquet(self.options.output)
+
+    def query(self) -> None:
         """Run a ready-made query over a folder of Parquet inputs."""
-        result = queries.by_name()[self.options.name](self.spark, self.options.data_dir)
+        result = queries.by_name()[self.options.name](self._spark, self.options.data_dir)
         if self.options.output:
             result.write.parquet(self.options.output)
         else:
             result.show(_ROWS_SHOWN)
 
+    def list_queries(self) -> None:
+        """Describe the ready-made queries."""
+        for name, query in queries.by_name().items():
+            description = filter(None, inspect.getdoc(query).splitlines())
+            print(name, *description, sep="\n    ")
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="platewatch")
-    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    @property
+    def _spark(self) -> SparkSession:
+        return SparkSession.getActiveSession() or build_session()
+
+    @property
+    def _warehouse(self) -> Warehouse:
+        return Warehouse(self._spark, self.options.warehouse)
+
+    def _parquet(self, path: str | None, schema: StructType) -> DataFrame | None:
+        return self._spark.read.schema(schema).parquet(path) if path else None
+
+    def _geocoder(self) -> Geocoder:
+        if self.options.replies:
+            return RecordedGeocoder(self._parquet(self.options.replies, GEOCODER_REPLY))
+        return HttpGeocoder(self.options.geocoder_url, os.environ[GEOCODER_KEY])
+
+    def _live_pages(self) -> DataFrame:
+        """Both feeds' pages, saved at once so that the service is asked for each only once."""
+        token = os.environ.get(FEED_TOKEN, "")
+        fetched = (
+            feed_service.read_pages(self._spark, feed, self.options.run_time, token, url=url)
+            for feed, url in zip(KINDS, self.options.feed_urls)
+        )
+        return materialize(union_all(fetched))
+
+    def _extracts(self, landing: str, kind: RecordKind) -> DataFrame:
+        return Landing(self._spark, landing, kind.extract).stream()
+
+    def _requests_and_tokens(self) -> tuple[DataFrame, DataFrame]:
+        landing = Landing(self._spark, self.options.landing, SCORE_REQUEST)
+        return landing.stream("DROPMALFORMED"), self._parquet(self.options.tokens, API_TOKEN)
+
+
+def _command(commands, method: Callable, *positionals: str) -> argparse.ArgumentParser:
+    """Add the command that a method of ``_Commands`` carries out."""
+    name = method.__name__.replace("_", "-")
+    parser = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
+    parser.set_defaults(run=method)
+    for positional in positionals:
+        parser.add_argument(positional, choices=KINDS if positional == "feed" else None)
+    return parser
+
+
+def _add_run_time(parser: argparse.ArgumentParser) -> None:
+    parser.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
+
+
+def _add_geocoder(parser: argparse.ArgumentParser) -> None:
+    choice = parser.add_mutually_exclusive_group(required=True)
+    choice.add_argument("--geocoder-url", help=f"a live service; set {GEOCODER_KEY}")
+    choice.add_argument("--replies", metavar="PARQUET", help="saved geocoder replies")
+
+
+def _add_loads(commands) -> None:
+    parser = _command(commands, _Commands.setup, "warehouse")
+    parser.add_argument("--inspections", metavar="PARQUET")
+    parser.add_argument("--violations", metavar="PARQUET")
 
-    def command(method, warehouse=True, run_time=False, geocoder=False) -> argparse.ArgumentParser:
-        name = method.__name__.replace("_", "-")
-        own = commands.add_parser(name, help=method.__doc__, description=method.__doc__)
-        own.set_defaults(run=method)
-        if warehouse:
-            own.add_argument("warehouse", help="the root folder of the tables")
-            own.add_argument("--buckets", type=int, default=0, help="bucket the curated tables")
-        if run_time:
-            own.add_argument("--run-time", type=datetime.fromisoformat, default=datetime.now())
-        if geocoder:
-            choice = own.add_mutually_exclusive_group(required=True)
-            choice.add_argument("--geocoder-url", help=f"a live service; set {GEOCODER_KEY}")
-            choice.add_argument("--replies", metavar="PARQUET", help="saved geocoder replies")
-        return own
-
-    own = command(_Commands.setup)
-    own.add_argument("--inspections", metavar="PARQUET")
-    own.add_argument("--violations", metavar="PARQUET")
-
-    own = command(_Commands.initial_load, run_time=True)
-    own.add_argument("--inspections", metavar="FOLDER")
-    own.add_argument("--violations", metavar="FOLDER")
-    own.add_argument("--geocodes", metavar="CSV")
-    own.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
-
-    source = command(_Commands.refresh, run_time=True, geocoder=True)
-    source = source.add_mutually_exclusive_group(required=True)
+    parser = _command(commands, _Commands.initial_load, "warehouse")
+    parser.add_argument("--inspections", metavar="FOLDER")
+    parser.add_argument("--violations", metavar="FOLDER")
+    parser.add_argument("--geocodes", metavar="CSV")
+    parser.add_argument("--crlf", action="store_true", help="the files have Windows line ends")
+    _add_run_time(parser)
+
+    parser = _command(commands, _Commands.refresh, "warehouse")
+    source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed-urls", nargs=2, metavar=("INSPECTIONS", "VIOLATIONS"))
     source.add_argument("--pages", metavar="PARQUET", help="saved feed pages")
+    _add_run_time(parser)
+    _add_geocoder(parser)
 
-    own = command(_Commands.load)
-    own.add_argument("feed", choices=KINDS)
-    own.add_argument("extracts")
-    own.add_argument("--windowed", action="store_true", help="only each run's trailing window")
+    parser = _command(commands, _Commands.load, "warehouse", "feed", "extracts")
+    parser.add_argument("--windowed", action="store_true", help="only each run's trailing window")
 
-    command(_Commands.load_leniently).add_argument("extracts")
+    _command(commands, _Commands.load_leniently, "warehouse", "extracts")
+    _command(commands, _Commands.compact, "warehouse")
 
-    own = command(_Commands.ingest)
-    own.add_argument("feed", choices=KINDS)
-    own.add_argument("landing")
-    own.add_argument("--every", help='keep running and look at this interval, like "5 minutes"')
 
-    own = command(_Commands.geocode, geocoder=True)
-    own.add_argument("--all", action="store_true", help="clear all coordinates first")
+def _add_geocoding(commands) -> None:
+    parser = _command(commands, _Commands.geocode, "warehouse")
+    parser.add_argument("--all", action="store_true", help="clear all coordinates first")
+    _add_geocoder(parser)
 
-    command(_Commands.retag).add_argument("path")
-    command(_Commands.export_geocodes).add_argument("folder")
-    command(_Commands.check)
+    _command(commands, _Commands.retag, "warehouse", "path")
+    _command(commands, _Commands.export_geocodes, "warehouse", "folder")
 
-    own = command(_Commands.nearest)
-    own.add_argument("latitude", type=float)
-    own.add_argument("longitude", type=float)
-    own.add_argument("-k", type=int, default=10)
 
-    own = command(_Commands.query, warehouse=False)
-    own.add_argument("name", choices=sorted(queries.by_name()), metavar="NAME", help="%(choices)s")
-    own.add_argument("data_dir")
-    own.add_argument("--output", metavar="FOLDER", help="write Parquet instead of showing rows")
-    return parser
+def _add_streams(commands) -> None:
+    def stream(method: Callable, *positionals: str) -> argparse.ArgumentParser:
+        parser = _command(commands, method, "warehouse", *positionals)
+        parser.add_argument("--every", help='keep running and look at an interval like "5 minutes"')
+        return parser
+
+    stream(_Commands.ingest, "feed", "landing")
+    stream(_Commands.track_scores, "landing")
+    _add_geocoder(stream(_Commands.track_addresses, "landing"))
+    stream(_Commands.watch_orphans, "violation_landing", "inspection_landing")
+    stream(_Commands.answer_requests, "landing", "tokens")
+    stream(_Commands.count_traffic, "landing", "tokens")
+
+
+def _add_queries(commands) -> None:
+    _command(commands, _Commands.check, "warehouse")
+
+    parser = _command(commands, _Commands.nearest, "warehouse")
+    parser.add_argument("latitude", type=float)
+    parser.add_argument("longitude", type=float)
+    parser.add_argument("-k", type=int, default=10, help="the number of restaurants")
+
+    _command(commands, _Commands.nearest_batch, "warehouse", "points", "output")
+
+    parser = _command(commands, _Commands.query)
+    parser.add_argument("name", choices=queries.by_name(), metavar="NAME", help="see list-queries")
+    parser.add_argument("data_dir")
+    parser.add_argument("--output", metavar="FOLDER", help="write Parquet instead of showing rows")
+
+    _command(commands, _Commands.list_queries)
 
 
 def main(arguments: list[str] | None = None) -> int:
-    parser = _parser()
+    """Run one command and give the exit status."""
+    parser = argparse.ArgumentParser(prog="platewatch", description=__doc__)
+    commands = parser.add_subparsers(required=True, metavar="COMMAND")
+    for add in (_add_loads, _add_geocoding, _add_streams, _add_queries):
+        add(commands)
     options = parser.parse_args(arguments)
     if getattr(options, "geocoder_url", None) and GEOCODER_KEY not in os.environ:
         parser.error(f"--geocoder-url needs the key in {GEOCODER_KEY}")
+
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger("platewatch").setLevel(logging.INFO)
-    outcomes = options.run(_Commands(build_session(), options)) or []
+    outcomes = options.run(_Commands(options)) or []
     return int(any(outcome.status == FAILURE for outcome in outcomes))

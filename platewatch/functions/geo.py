@@ -45,6 +45,7 @@ def whole_hundredths(miles: float) -> int:
 
 
 def as_miles(hundredths: Column) -> Column:
+    """Whole hundredths of a mile as ``decimal(10,2)`` miles."""
     return (hundredths.cast("decimal(10,0)") * F.lit(Decimal("0.01"))).cast(MILES)
 
 
@@ -54,6 +55,7 @@ def miles_apart(lat1: Column, lon1: Column, lat2: Column, lon2: Column) -> Colum
 
 
 def is_located() -> Column:
+    """True where both ``latitude`` and ``longitude`` are set."""
     return F.col("latitude").isNotNull() & F.col("longitude").isNotNull()
 
 

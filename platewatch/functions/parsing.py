@@ -60,4 +60,5 @@ _PARSERS = {INT: parse_int, DATE: parse_date, TIME: parse_timestamp, FLAG: parse
 
 
 def parse_as(text: Column, data_type: DataType) -> Column:
+    """Apply the parser for the type that a curated column has."""
     return _PARSERS[data_type](text)

@@ -23,10 +23,12 @@ def in_window(day: Column, run_time: Column) -> Column:
 
 
 def time_literal(moment: datetime) -> Column:
+    """A ``timestamp_ntz`` constant; ``lit`` would give it a time zone."""
     return F.lit(moment.isoformat()).cast(TIME)
 
 
 def hour_start(moment: Column) -> Column:
+    """The beginning of the clock hour; ``date_trunc`` would apply daylight saving time."""
     return F.concat(F.substring_index(moment.cast("string"), ":", 1), F.lit(":00")).cast(TIME)
 
 

@@ -1,14 +1,14 @@
 """Jobs that set the coordinates of stored inspections. None touches any other column."""
 
 import logging
-from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
-from platewatch.operators.upsert import any_null
+from platewatch.operators.execution import materialize
+from platewatch.operators.joins import join_lookup
 from platewatch.plans import geocoding
-from platewatch.schemas import LOCATION_KEY, POSITION
+from platewatch.plans.geocoding import Places
+from platewatch.schemas import LOCATION_KEY
 from platewatch.sources.csv_files import read_geocodes, write_geocodes
 from platewatch.sources.geocoders import Geocoder
 from platewatch.sources.warehouse import Warehouse
@@ -16,19 +16,18 @@ from platewatch.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-class Places(NamedTuple):
-    pending: int
-    located: int
-
-
 def backfill(warehouse: Warehouse, geocoder: Geocoder) -> Places:
     """Look up the places that lack coordinates and write the positions to all their rows."""
-    stored = warehouse.inspections.read()
-    places = geocoding.locate(geocoding.pending_places(stored), geocoder)
-    counts = Places(*places.agg(F.count("*"), F.count_if(~any_null(LOCATION_KEY + POSITION))).first())
+    table = warehouse.inspections
+    places = materialize(geocoding.locate(geocoding.pending_places(table.read()), geocoder))
+    positions = geocoding.usable(places)
+    counts = Places(pending=places.count(), located=positions.count())
     log.info("%d places pending, %d located", *counts)
     if counts.located:
-        warehouse.inspections.publish(geocoding.apply_positions(stored, geocoding.usable(places)))
+        table.draft_update(
+            touched=lambda rows: join_lookup(rows, positions, LOCATION_KEY, "left_semi"),
+            updates=[lambda rows: geocoding.apply_positions(rows, positions)],
+        ).publish()
     return counts
 
 
@@ -58,8 +57,10 @@ def export(warehouse: Warehouse, folder: str) -> None:
 
 
 def stage_saved_geocodes(warehouse: Warehouse, path: str, line_end: str) -> None:
+    """Read a geocode file into the stage area, so that a malformed one fails early."""
     warehouse.saved_geocodes.publish(read_geocodes(warehouse.spark, path, line_end))
 
 
 def list_unlocated(warehouse: Warehouse) -> None:
+    """Write the places that still lack coordinates, by zip code."""
     warehouse.unlocated_places.publish(geocoding.worklist(warehouse.inspections.read()))

@@ -2,12 +2,13 @@
 
 from dataclasses import dataclass
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame
 
 from platewatch.functions.times import time_literal
 from platewatch.jobs.geocode import list_unlocated, stage_saved_geocodes
-from platewatch.jobs.load import StagedBatches
+from platewatch.jobs.load import start_load
 from platewatch.jobs.refresh import refresh
 from platewatch.operators.execution import side_by_side
 from platewatch.plans import batches, geocoding
@@ -37,36 +38,42 @@ def initial_load(
     A faulty file is rejected whole. Inspections get their coordinates from the saved geocodes,
     and the places left without any are listed for the geocoder.
     """
-
-    def load(kind: RecordKind, folder: str | None) -> list[Verdict]:
-        if folder is None:
-            return []
-        history = read_history(warehouse.spark, kind, folder, exports.line_end)
-        staged = StagedBatches(warehouse, kind, batches.from_history(kind, history))
-        rows = batches.net_changes(kind, staged.sound, time_literal(run_time))
-        staged.finish(lambda: _publish(warehouse, kind, rows))
-        return staged.verdicts
-
     if exports.geocodes is not None:
         stage_saved_geocodes(warehouse, exports.geocodes, exports.line_end)
-    inspections, violations = side_by_side(
-        warehouse.spark,
-        lambda: load(INSPECTIONS, exports.inspections),
-        lambda: load(VIOLATIONS, exports.violations),
-    )
-    return {INSPECTIONS.name: inspections, VIOLATIONS.name: violations}
-
-
-def _publish(warehouse: Warehouse, kind: RecordKind, rows: DataFrame) -> None:
-    if kind is INSPECTIONS:
-        warehouse.inspections.publish(geocoding.retag(rows, warehouse.saved_geocodes.read()))
-        list_unlocated(warehouse)
-    else:
-        warehouse.violations.publish(rows)
+    folders = [(INSPECTIONS, exports.inspections), (VIOLATIONS, exports.violations)]
+    loads = {
+        kind.name: partial(_load_table, warehouse, kind, folder, exports.line_end, run_time)
+        for kind, folder in folders
+        if folder is not None
+    }
+    return dict(zip(loads, side_by_side(warehouse.spark, *loads.values())))
+
+
+def _load_table(
+    warehouse: Warehouse, kind: RecordKind, folder: str, line_end: str, run_time: datetime
+) -> list[Verdict]:
+    history = read_history(warehouse.spark, kind, folder, line_end)
+    load = start_load(warehouse, kind, batches.from_history(kind, history))
+    rows = batches.net_changes(kind, load.checked.sound, time_literal(run_time))
+
+    def publish() -> None:
+        if kind is INSPECTIONS:
+            warehouse.inspections.publish(geocoding.retag(rows, warehouse.saved_geocodes.read()))
+            list_unlocated(warehouse)
+        else:
+            warehouse.violations.publish(rows)
+
+    side_by_side(warehouse.spark, publish, load.report_offenders)
+    load.log_verdicts()
+    return load.checked.verdicts
 
 
 def rebuild(
-    warehouse: Warehouse, exports: Exports, load_time: datetime, pages: DataFrame, geocoder: Geocoder
+    warehouse: Warehouse,
+    exports: Exports,
+    load_time: datetime,
+    pages: DataFrame,
+    geocoder: Geocoder,
 ) -> None:
     """Fill a new warehouse with the initial load and then every run of ``pages``.
 

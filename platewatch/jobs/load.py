@@ -5,63 +5,62 @@ running the same load again is all that is needed.
 """
 
 import logging
-from collections.abc import Callable, Iterable
-from typing import TypeVar
-from urllib.parse import unquote
+from collections.abc import Iterable
+from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from platewatch.operators.execution import side_by_side, small_frame
 from platewatch.plans import batches, quarantine
-from platewatch.plans.batches import SUCCESS, Verdict
-from platewatch.schemas import INSPECTIONS, TEXT, RecordKind, columns
-from platewatch.sources.warehouse import BATCH_LOG, Warehouse
+from platewatch.plans.batches import SUCCESS, Checked, Verdict
+from platewatch.schemas import BATCH_LOG, INSPECTIONS, TEXT, RecordKind, columns
+from platewatch.sources.files import literal_pattern
+from platewatch.sources.table import Draft
+from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
-Result = TypeVar("Result")
 
+def load_extracts(
+    warehouse: Warehouse, kind: RecordKind, extracts: DataFrame, windowed: bool = False
+) -> list[Verdict]:
+    """Merge feed extracts, oldest first. A faulty one is rejected whole and the others load.
 
-class StagedBatches(batches.Checked):
-    """Raw batches that have passed through the raw table and have been checked."""
+    With ``windowed``, each extract is cut to the trailing window of its own run time, so late
+    entries and corrections inside the window land and older ones do not.
+    """
+    load = start_load(warehouse, kind, batches.from_extracts(kind, extracts, windowed))
+    draft, _ = side_by_side(warehouse.spark, load.draft_merge, load.report_offenders)
+    if draft:
+        draft.publish()
+    load.log_verdicts()
+    return load.checked.verdicts
 
-    def __init__(
-        self, warehouse: Warehouse, kind: RecordKind, raw: DataFrame, expected: Iterable[str] = ()
-    ):
-        self.warehouse, self.kind = warehouse, kind
-        self.raw, self.names = stage(warehouse, kind, raw, expected)
-        super().__init__(kind, self.raw, self.names)
 
-    def merge(self) -> None:
-        """Upsert the accepted extracts into the curated table."""
-        if self.accepted:
-            changes = batches.net_changes(self.kind, self.sound, batches.batch_time())
-            self.warehouse.curated(self.kind).merge(changes, keep=batches.KEPT)
+def load_with_quarantine(warehouse: Warehouse, extracts: DataFrame) -> None:
+    """Merge inspection extracts, setting bad rows aside instead of rejecting their extract."""
+    staged = stage(warehouse, INSPECTIONS, batches.from_extracts(INSPECTIONS, extracts))
+    curated, quarantined = quarantine.split(staged.rows)
+    changes = batches.net_changes(INSPECTIONS, curated, batches.batch_time())
+    side_by_side(
+        warehouse.spark,
+        lambda: warehouse.quarantine.replace_where(batches.is_among(staged.names), quarantined),
+        lambda: warehouse.inspections.merge(changes, keep=batches.KEPT),
+    )
 
-    def finish(self, publish: Callable[[], Result]) -> Result:
-        """Call ``publish`` while the offending rows are written, and then log the verdicts."""
-        spark, reported = self.warehouse.spark, F.col("batch").isin(self.names)
 
-        def report_offenders() -> None:
-            table = self.warehouse.offending_rows(self.kind)
-            if self.rejected or table.exists():
-                found = batches.offending_rows(self.kind, batches.only(self.raw, self.rejected))
-                table.replace_where(reported, found)
+class Staged(NamedTuple):
+    """Raw ``rows`` as written, with their ``batch``, and the sorted ``names`` of the batches."""
 
-        result, _ = side_by_side(spark, publish, report_offenders)
-        entries = small_frame(spark, self.verdicts, BATCH_LOG)
-        self.warehouse.batch_log(self.kind).replace_where(reported, entries)
-        for verdict in self.verdicts:
-            level = logging.INFO if verdict.status == SUCCESS else logging.WARNING
-            log.log(level, "%s batch %s: %s, %d rows, %d offending", self.kind.name, *verdict)
-        return result
+    rows: DataFrame
+    names: list[str]
 
 
 def stage(
     warehouse: Warehouse, kind: RecordKind, raw: DataFrame, expected: Iterable[str] = ()
-) -> tuple[DataFrame, list[str]]:
-    """Overwrite the raw table with each batch in turn; give all staged rows and the batch names.
+) -> Staged:
+    """Overwrite the raw table with each batch in turn.
 
     One Spark job writes all batches, each to a folder that becomes a version of the raw table.
     An ``expected`` batch without rows empties the table.
@@ -69,36 +68,51 @@ def stage(
     table = warehouse.raw(kind)
     folder = table.new_folder()
     raw.select(*kind.raw.names, "batch").write.partitionBy("batch").parquet(folder)
-    written = {
-        unquote(name.removeprefix("batch=")): [f"{folder}/{name}"]
-        for name in table.files.names(folder)
-    }
+    written = table.files.partitions(folder, "batch")
     names = sorted({*written, *expected})
     for name in names:
-        table.point_to(written.get(name, []), {"batch": name})
-    return warehouse.spark.read.schema(columns(kind.raw, batch=TEXT)).parquet(folder), names
-
-
-def load_extracts(
-    warehouse: Warehouse, kind: RecordKind, extracts: DataFrame, windowed: bool = False
-) -> list[Verdict]:
-    """Merge feed extracts, oldest first. A faulty one is rejected whole and the others load.
-
-    With ``windowed``, each extract is cut to the trailing window of its own run time, so late
-    entries and corrections inside the window land and older ones do not.
-    """
-    staged = StagedBatches(warehouse, kind, batches.from_extracts(kind, extracts, windowed))
-    staged.finish(staged.merge)
-    return staged.verdicts
+        table.point_to([written[name]] if name in written else [], {"batch": name})
+    reader = warehouse.spark.read.schema(columns(kind.raw, batch=TEXT))
+    return Staged(reader.parquet(literal_pattern(folder)), names)
+
+
+@dataclass(frozen=True)
+class Load:
+    """A load whose batches are staged and checked. Its methods are the remaining steps."""
+
+    warehouse: Warehouse
+    kind: RecordKind
+    staged: Staged
+    checked: Checked
+
+    def draft_merge(self) -> Draft | None:
+        """Write the curated table with the accepted extracts merged in, if there are any."""
+        if not self.checked.accepted:
+            return None
+        changes = batches.net_changes(self.kind, self.checked.sound, batches.batch_time())
+        return self.warehouse.curated(self.kind).draft_merge(changes, keep=batches.KEPT)
+
+    def report_offenders(self) -> None:
+        """List the rows that failed a batch. A batch that is sound now loses its old entries."""
+        table = self.warehouse.offending_rows(self.kind)
+        if self.checked.rejected or table.exists():
+            rejected = self.staged.rows.where(batches.is_among(self.checked.rejected))
+            offenders = batches.offending_rows(self.kind, rejected)
+            table.replace_where(batches.is_among(self.staged.names), offenders)
+
+    def log_verdicts(self) -> None:
+        """Record each batch's outcome. Call this last, once the merged table is published."""
+        entries = small_frame(self.warehouse.spark, self.checked.verdicts, BATCH_LOG)
+        table = self.warehouse.batch_log(self.kind)
+        table.replace_where(batches.is_among(self.staged.names), entries)
+        for verdict in self.checked.verdicts:
+            level = logging.INFO if verdict.status == SUCCESS else logging.WARNING
+            log.log(level, "%s batch %s: %s, %d rows, %d offending", self.kind.name, *verdict)
 
 
-def load_with_quarantine(warehouse: Warehouse, extracts: DataFrame) -> None:
-    """Merge inspection extracts, setting bad rows aside instead of rejecting their extract."""
-    rows, names = stage(warehouse, INSPECTIONS, batches.from_extracts(INSPECTIONS, extracts))
-    curated, quarantined = quarantine.split(rows)
-    changes = batches.net_changes(INSPECTIONS, curated, batches.batch_time())
-    side_by_side(
-        warehouse.spark,
-        lambda: warehouse.quarantine.replace_where(F.col("batch").isin(names), quarantined),
-        lambda: warehouse.inspections.merge(changes, keep=batches.KEPT),
-    )
+def start_load(
+    warehouse: Warehouse, kind: RecordKind, raw: DataFrame, expected: Iterable[str] = ()
+) -> Load:
+    """``stage`` raw batches and check their types and keys. No curated table changes yet."""
+    staged = stage(warehouse, kind, raw, expected)
+    return Load(warehouse, kind, staged, batches.check(kind, staged.rows, staged.names))

@@ -1,28 +1,29 @@
 """The scheduled job: load inspections, load violations, then geocode what lacks coordinates."""
 
 import logging
+from collections.abc import Iterator
 from datetime import datetime
-from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.times import time_literal
-from platewatch.jobs.load import StagedBatches
+from platewatch.jobs.load import Load, start_load
 from platewatch.operators.execution import materialize, side_by_side, small_frame
 from platewatch.plans import batches, catch_up
 from platewatch.plans.batches import FAILURE, SUCCESS, run_label
-from platewatch.schemas import INSPECTIONS, VIOLATIONS
+from platewatch.plans.geocoding import Places
+from platewatch.schemas import INSPECTIONS, RUN_LOG, VIOLATIONS, RecordKind
 from platewatch.sources.feed_pages import broken_pages, page_records, parse_pages
 from platewatch.sources.geocoders import Geocoder
-from platewatch.sources.warehouse import RUN_LOG, Warehouse
+from platewatch.sources.table import Draft
+from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 GEOCODE = "geocode"
 SKIPPED = "skipped"
-STEPS = (INSPECTIONS.name, VIOLATIONS.name, GEOCODE)
 
 
 class Step(NamedTuple):
@@ -44,41 +45,32 @@ def refresh(
     failed load, which changes nothing, and later runs go on. A backlog gives the same tables and
     log as one call per run, for the price of one. The steps are logged and returned.
 
-    The log is written last, so a stopped job finds its runs still due when it is started again.
+    Both tables are written at the same time, but the inspections are published first, so no
+    reader sees violations ahead of their inspections. The log is written last, so a stopped job
+    finds its runs still due when it is started again.
     """
     runs = _due_runs(warehouse, pages, run_time)
     if not runs:
         return []
     parsed = materialize(parse_pages(pages.where(run_label().isin(runs))))
-    broken = broken_pages(parsed)
-    unreadable = {tuple(row) for row in broken.select(run_label(), "feed_name").distinct().collect()}
-
-    outcomes, loads, going = {}, [], runs
-    for kind in (INSPECTIONS, VIOLATIONS):
-        outcomes.update({(run, kind.name): (FAILURE,) for run in going})
-        readable = [run for run in going if (run, kind.name) not in unreadable]
-        own_pages = parsed.where((F.col("feed_name") == kind.name) & run_label().isin(readable))
-        raw = batches.from_extracts(kind, page_records(own_pages), windowed=True)
-        staged = StagedBatches(warehouse, kind, raw, expected=readable)
-        outcomes.update({(v.batch, kind.name): (v.status, v.row_count) for v in staged.verdicts})
-        loads.append(staged)
-        going = staged.accepted
-
-    inspections, violations = loads
-    merge_and_geocode = partial(_merge_and_geocode, warehouse, inspections, going, geocoder)
-    geocoded, *_ = side_by_side(
+    inspections = _start_load(warehouse, INSPECTIONS, parsed, runs)
+    violations = _start_load(warehouse, VIOLATIONS, parsed, inspections.checked.accepted)
+
+    (inspection_draft, places), violation_draft, *_ = side_by_side(
         warehouse.spark,
-        lambda: inspections.finish(merge_and_geocode),
-        lambda: violations.finish(violations.merge),
-        lambda: warehouse.broken_pages.replace_where(run_label().isin(runs), broken),
+        lambda: _draft_inspections(inspections, violations.checked.accepted, geocoder),
+        violations.draft_merge,
+        inspections.report_offenders,
+        violations.report_offenders,
+        lambda: warehouse.broken_pages.replace_where(run_label().isin(runs), broken_pages(parsed)),
     )
-    outcomes.update({(run, GEOCODE): (SUCCESS, *counts) for run, counts in geocoded.items()})
+    if inspection_draft:
+        inspection_draft.publish({GEOCODE: places})
+    if violation_draft:
+        violation_draft.publish()
+    side_by_side(warehouse.spark, inspections.log_verdicts, violations.log_verdicts)
 
-    steps = [
-        Step(datetime.fromisoformat(run), step, *outcomes.get((run, step), (SKIPPED,)))
-        for run in runs
-        for step in STEPS
-    ]
+    steps = [step for run in runs for step in _steps(run, [inspections, violations], places)]
     entries = small_frame(warehouse.spark, steps, RUN_LOG)
     warehouse.run_log.replace_where(run_label().isin(runs), entries)
     for step in steps:
@@ -89,10 +81,9 @@ def refresh(
 
 def _due_runs(warehouse: Warehouse, pages: DataFrame, run_time: datetime | None) -> list[str]:
     """The runs after the last one logged, and that one too if it failed."""
-    due = pages.select("extracted_at").distinct()
     if run_time is not None:
-        due = due.where(F.col("extracted_at") <= time_literal(run_time))
-    runs = sorted(row[0] for row in due.select(run_label()).collect())
+        pages = pages.where(F.col("extracted_at") <= time_literal(run_time))
+    runs = _runs_of(pages)
     if not warehouse.run_log.exists():
         return runs
     ends = warehouse.run_log.read().where(F.col("step") == GEOCODE)
@@ -101,28 +92,60 @@ def _due_runs(warehouse: Warehouse, pages: DataFrame, run_time: datetime | None)
     return [run for run in runs if run > last or (run == last and status != SUCCESS)]
 
 
-def _merge_and_geocode(
-    warehouse: Warehouse, staged: StagedBatches, runs: list[str], geocoder: Geocoder
-) -> dict[str, tuple[int, int]]:
-    """Merge, geocode after each of ``runs``, and publish once. Gives the counts of places.
+def _runs_of(pages: DataFrame) -> list[str]:
+    times = pages.select("extracted_at").distinct()
+    return sorted(run for (run,) in times.select(run_label()).collect())
+
+
+def _start_load(warehouse: Warehouse, kind: RecordKind, parsed: DataFrame, runs: list[str]) -> Load:
+    """Stage and check one feed's batch of each run. A run with a broken page has no batch."""
+    feed = parsed.where(F.col("feed_name") == kind.name)
+    whole = sorted(set(runs) - set(_runs_of(broken_pages(feed))))
+    records = page_records(feed.where(run_label().isin(whole)))
+    raw = batches.from_extracts(kind, records, windowed=True)
+    return start_load(warehouse, kind, raw, expected=whole)
+
+
+def _draft_inspections(
+    load: Load, geocoded_runs: list[str], geocoder: Geocoder
+) -> tuple[Draft | None, dict[str, Places]]:
+    """Merge the accepted batches, geocode after each of ``geocoded_runs``, and write once.
 
-    The counts are published with the table. If the job stops before it logs them, they could
-    not be worked out again, because the places are no longer pending.
+    Also gives each run's counts of places, to be published as the table's note. Should the job
+    stop before it logs them, they could not be worked out again, because the places are no
+    longer pending. The note then tells the restarted job which runs the table includes.
     """
-    noted = warehouse.inspections.note().get(GEOCODE, {})
-    counts = {run: tuple(noted[run]) for run in runs if run in noted}
-    published = max(counts, default="")
-    to_merge = [batch for batch in staged.accepted if batch > published]
-    to_geocode = [run for run in runs if run > published]
+    table = load.warehouse.inspections
+    noted = table.note().get(GEOCODE, {})
+    places = {run: Places(*noted[run]) for run in geocoded_runs if run in noted}
+    included_until = max(places, default="")
+    to_merge = [batch for batch in load.checked.accepted if batch > included_until]
+    to_geocode = [run for run in geocoded_runs if run > included_until]
     if not to_merge:
-        return counts
+        return None, places
 
-    arrivals = batches.only(staged.sound, to_merge)
+    arrivals = load.checked.sound.where(batches.is_among(to_merge))
     changes = [batches.net_changes(INSPECTIONS, arrivals, batches.batch_time())]
     if to_geocode:
-        stored = warehouse.inspections.read()
-        geocoded = catch_up.geocode_runs(stored, arrivals, to_geocode, geocoder)
+        geocoded = catch_up.geocode_runs(table.read(), arrivals, to_geocode, geocoder)
         changes.append(geocoded.positions)
-        counts |= geocoded.counts
-    warehouse.inspections.merge(*changes, keep=batches.KEPT, note={GEOCODE: counts})
-    return counts
+        places |= geocoded.counts
+    return table.draft_merge(*changes, keep=batches.KEPT), places
+
+
+def _steps(run: str, loads: list[Load], places: dict[str, Places]) -> Iterator[Step]:
+    """The log of one run. Whatever follows a failed load is skipped."""
+    moment, stopped = datetime.fromisoformat(run), False
+    for load in loads:
+        verdict = load.checked.verdict_on(run)
+        if stopped:
+            yield Step(moment, load.kind.name, SKIPPED)
+        elif verdict is None:
+            yield Step(moment, load.kind.name, FAILURE)
+        else:
+            yield Step(moment, load.kind.name, verdict.status, verdict.row_count)
+        stopped = verdict is None or verdict.status == FAILURE
+    if stopped:
+        yield Step(moment, GEOCODE, SKIPPED)
+    else:
+        yield Step(moment, GEOCODE, SUCCESS, *places[run])

@@ -46,8 +46,8 @@ def likely_items(
         own.union(common).groupBy("permit_number", "inspection_item").agg(F.sum("own").alias("own"))
     )
     expected = F.col("own") + F.col("overall") * weight
-    likeliest_first = Window.partitionBy("permit_number").orderBy(expected.desc(), "inspection_item")
-    rank = F.row_number().over(likeliest_first).alias("rank")
+    by_weight = Window.partitionBy("permit_number").orderBy(expected.desc(), "inspection_item")
+    rank = F.row_number().over(by_weight).alias("rank")
     return (
         join_lookup(candidates, overall, ["inspection_item"], costly_rows=True)
         .select("permit_number", rank, "inspection_item")

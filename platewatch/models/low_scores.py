@@ -30,8 +30,10 @@ def predict_low_scores(inspections: DataFrame, learn_before: date, below: int) -
         {"is_low": F.col("score") < below, "is_past": F.col("inspection_date") < learn_before}
     )
     label = F.col("is_low").cast(DOUBLE)
-    low_share, usual_score = visits.where("is_past").agg(F.avg(label), F.avg(_score("score"))).first()
+    means = visits.where("is_past").agg(F.avg(label), F.avg(_score("score")))
+    low_share, usual_score = means.first()
     if low_share in (None, 0, 1):
+        # Without examples of both outcomes there is nothing to learn.
         guess = F.lit(0.5 if low_share is None else low_share).alias("probability")
         return visits.where("NOT is_past").select("inspection_id", "is_low", guess)
 
@@ -49,6 +51,7 @@ def _score(name: str) -> Column:
 
 
 def _with_features(visits: DataFrame, low_share: float, usual_score: float) -> DataFrame:
+    """Each visit's ``features``. Numbers are differences from the usual, so unknown ones are 0."""
     excess = {
         "record_score": _score("score") - usual_score,
         "record_lows": F.col("is_low").cast(DOUBLE) - low_share,

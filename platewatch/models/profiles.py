@@ -1,6 +1,8 @@
 """Groups of restaurants that tend to have the same kinds of violations."""
 
-from pyspark.ml.clustering import KMeans
+from functools import partial
+
+from pyspark.ml.clustering import KMeans, KMeansModel
 from pyspark.ml.linalg import VectorUDT
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -40,15 +42,20 @@ def cluster_profiles(inspections: DataFrame, violations: DataFrame, clusters: in
     if items.total == 0:
         return profiles.drop("features").withColumn("cluster", F.lit(0))
 
-    def learner(seed: int):
-        kmeans = KMeans(k=clusters, seed=seed, initMode="random", tol=1e-3, predictionCol="cluster")
-        return lambda: kmeans.fit(profiles)
-
-    models = side_by_side(inspections.sparkSession, *map(learner, _SEEDS))
-    best = min(models, key=lambda m: (-sum(map(bool, m.summary.clusterSizes)), m.summary.trainingCost))
+    learners = (
+        KMeans(k=clusters, seed=seed, initMode="random", tol=1e-3, predictionCol="cluster")
+        for seed in _SEEDS
+    )
+    fits = (partial(learner.fit, profiles) for learner in learners)
+    best = min(side_by_side(inspections.sparkSession, *fits), key=_flaws)
     return best.transform(profiles).drop("features")
 
 
+def _flaws(model: KMeansModel) -> tuple[int, float]:
+    """The number of empty clusters, and then the sum of squared distances."""
+    return model.summary.clusterSizes.count(0), model.summary.trainingCost
+
+
 def _shares(entries: Column, total: Column, size: int) -> Column:
     """A sparse vector. Spark has no constructor for one in SQL, but it reads one from JSON."""
     sparse = F.struct(

@@ -9,9 +9,10 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.operators.execution import materialize, rows_per_task
+from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
 from platewatch.schemas import columns
+from platewatch.session import rows_per_task
 
 
 def connected_components(edges: DataFrame) -> DataFrame:

@@ -1,5 +1,6 @@
 """Control over when and how widely a DataFrame is computed."""
 
+import json
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -11,10 +12,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from platewatch.session import shared_folder
-
-_ROWS_PER_TASK = "spark.platewatch.rowsPerTask"
-_BROADCAST_BYTES = "spark.platewatch.broadcastBytes"
+from platewatch.session import broadcast_limit, shared_folder
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -23,20 +21,10 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
-def rows_per_task(spark: SparkSession) -> int:
-    """The largest counted group that an operator may hand to one task."""
-    return int(spark.conf.get(_ROWS_PER_TASK, "100000"))
-
-
 def fits_broadcast(rows: DataFrame) -> bool:
-    """Measure ``rows``, which should be materialized, against the limit for broadcasts.
-
-    Spark's own threshold applies to estimates of compressed files, so it is lower than this
-    limit on bytes in memory. Setting either to -1 turns these broadcasts off.
-    """
-    settings = rows.sparkSession.conf
-    limit = int(settings.get(_BROADCAST_BYTES, str(64 * 1024**2)))
-    if limit < 0 or settings.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+    """Measure ``rows``, which should be materialized, against the limit for broadcasts."""
+    limit = broadcast_limit(rows.sparkSession)
+    if limit < 0:
         return False
     row = " + ".join(_bytes(f"`{field.name}`", field.dataType) for field in rows.schema)
     return rows.selectExpr(f"coalesce(sum(8L + {row}), 0)").first()[0] <= limit
@@ -51,20 +39,37 @@ def _bytes(value: str, data_type: DataType) -> str:
     return "8"
 
 
-def spread(rows: DataFrame) -> DataFrame:
+def broadcast_if_small(rows: DataFrame) -> DataFrame:
+    """Mark materialized ``rows`` for a broadcast join if they fit, else for a sort-merge join."""
+    return F.broadcast(rows) if fits_broadcast(rows) else rows.hint("merge")
+
+
+def spread(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     """Give every core a share of a small scan or checkpoint, ahead of costly per-row work.
 
-    A large input has enough splits already and is not shuffled.
+    A large input has enough splits already and is not shuffled. With ``large_rows``, a single
+    Parquet row group can span many splits and leave all but one empty, so more are required.
     """
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if 2 * rows.rdd.getNumPartitions() < cores else rows
+    splits = rows.rdd.getNumPartitions()
+    if splits > cores or (2 * splits >= cores and not large_rows):
+        return rows
+    return rows.repartition(cores)
 
 
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
-    """Like ``withColumn``, but later filters on the column do not evaluate it again."""
+    """Like ``withColumn``, but later filters on the column do not evaluate it again.
+
+    Spark copies a projection into the filters above it, but never the input of a generator.
+    """
     return rows.select("*", F.explode(F.array(costly)).alias(name))
 
 
+def constant(values: list, data_type: str) -> Column:
+    """A list as one literal of the DDL type; ``lit`` would make an expression of each element."""
+    return F.from_json(F.lit(json.dumps(values)), data_type)
+
+
 def union_all(parts: Iterable[DataFrame]) -> DataFrame:
     """Stack DataFrames by column name; columns that a part lacks are null there."""
     return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
@@ -80,7 +85,7 @@ def small_frame(spark: SparkSession, rows: Iterable[tuple], schema: StructType)
 def side_by_side(spark: SparkSession, *actions: Callable) -> list:
     """Run independent Spark actions at the same time, so that none leaves the cluster idle.
 
-    All of them end before the first error, if any, is raised.
+    Gives their results in order. All of them end before the first error, if any, is raised.
     """
     with ThreadPoolExecutor(max(len(actions), 1)) as pool:
         running = [pool.submit(inheritable_thread_target(spark)(action)) for action in actions]

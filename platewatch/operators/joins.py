@@ -1,18 +1,38 @@
 """Joins from many rows to a table with few rows per key, where single keys may be very common."""
 
 import math
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.operators.execution import fits_broadcast, materialize
+from platewatch.operators.execution import broadcast_if_small, fits_broadcast, materialize
 
+# Common keys are found in a sample. Rarer keys than these are left to Spark's own skew handling.
 _SAMPLE_SHARE = 0.01
 _LEAST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
+# A stream cannot be sampled beforehand, so all its keys are split this many ways.
 _STREAM_SALTS = 32
 
 
+class Split(NamedTuple):
+    """The rows whose key another table has, and the rest."""
+
+    matched: DataFrame
+    others: DataFrame
+
+
+def split_by_key(rows: DataFrame, table: DataFrame, key: list[str]) -> Split:
+    """Part ``rows``, which hold each key once, by whether ``table`` has their key.
+
+    This keeps the bulk of a large table out of work that concerns only a few of its rows. It
+    takes no shuffle of ``rows`` as long as the keys of ``table`` fit a broadcast.
+    """
+    keys = broadcast_if_small(materialize(table.select(*key).distinct()))
+    return Split(rows.join(keys, key, "left_semi"), rows.join(keys, key, "left_anti"))
+
+
 def join_lookup(
     rows: DataFrame, table: DataFrame, on: list[str], how: str = "inner", costly_rows: bool = False
 ) -> DataFrame:
@@ -41,6 +61,7 @@ def join_salted(rows: DataFrame, table: DataFrame, on: list[str], how: str = "in
 
 
 def _salts_per_key(rows: DataFrame, on: list[str]) -> Column:
+    """Into how many parts a row's key is split: enough for each to be a quarter of a task."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     counts = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=1).rollup("key").count()

@@ -21,15 +21,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 
 from platewatch.functions.geo import FARTHEST, as_miles, whole_hundredths
-from platewatch.operators.execution import materialize, rows_per_task, union_all
+from platewatch.operators.execution import materialize, union_all
 from platewatch.operators.joins import join_lookup
 from platewatch.operators.ordering import rank_within
-from platewatch.operators.site_block import SiteBlock
+from platewatch.operators.site_block import Matches, SiteBlock
 from platewatch.operators.site_index import SiteIndex, holds_origin, least_distance, open_boxes
 from platewatch.schemas import INT, LONG, columns
+from platewatch.session import rows_per_task
 
 _EVERY_SITE = 2**40
+# Far enough to take in the unlocated sites, which lie off the globe.
 _UNLIMITED_REACH = 4 * FARTHEST
+# A search may open this many boxes per level at first, and this many times more in each pass.
 _WIDENING = 8
 _ROWS_PER_BATCH = 20_000
 
@@ -68,14 +71,15 @@ def nearest_sites(
     origins = index.origins(searches.withColumns(limits))
     join = _Join(index, search_id, carried, tolerance)
     answers = join.visit(origins) if index.shared else join.across_blocks(origins)
-    hundredths = F.when(F.col("_hundredths") <= FARTHEST, F.col("_hundredths"))
-    return answers.select(
-        *carried, F.col("rank").cast(INT), *index.columns.names, as_miles(hundredths).alias("distance")
-    )
+    hundredths = F.col("_hundredths")
+    distance = as_miles(F.when(hundredths <= FARTHEST, hundredths)).alias("distance")
+    return answers.select(*carried, F.col("rank").cast(INT), *index.columns.names, distance)
 
 
 @dataclass(frozen=True)
 class _Join:
+    """The steps of one join. A *visit* is a search together with a block's number, ``_box``."""
+
     index: SiteIndex
     search_id: str
     carried: list[str]
@@ -83,40 +87,50 @@ class _Join:
 
     def visit(self, visits: DataFrame) -> DataFrame:
         """The best sites of each visited block within the search's reach, ranked in the block."""
-        passed, shown = [*self.carried, "wanted"], self.index.columns.names
-        fields = [*visits.select(*passed).schema, *self.index.columns]
+        of_search, of_site = [*self.carried, "wanted"], self.index.columns.names
+        fields = [*visits.select(*of_search).schema, *self.index.columns]
         schema = columns(**{f.name: f.dataType for f in fields}, rank=LONG, _hundredths=LONG)
         layout = to_arrow_schema(schema)
-        leeway = self.tolerance.factor, whole_hundredths(self.tolerance.miles)
+        factor, spare = self.tolerance.factor, whole_hundredths(self.tolerance.miles)
 
         def work(block: SiteBlock, searches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for search, site, *figures in _in_batches(block.nearest(searches, *leeway)):
-                sides = searches.select(passed).take(search), block.rows.select(shown).take(site)
-                arrays = [*sides[0].columns, *sides[1].columns, *figures]
+            for matches in _in_batches(block.nearest(searches, factor, spare)):
+                arrays = [
+                    *searches.select(of_search).take(matches.search).columns,
+                    *block.rows.select(of_site).take(matches.site).columns,
+                    matches.rank,
+                    matches.hundredths,
+                ]
                 yield from pa.table(arrays, schema=layout).to_batches()
 
         return self.index.search(visits, work, schema, cost=F.col("wanted"))
 
     def across_blocks(self, searches: DataFrame) -> DataFrame:
-        one, visit = [self.search_id], [self.search_id, "_box"]
-        homes = searches
-        for level in self.index.levels:
-            homes = open_boxes(homes, level).where(holds_origin()).select(*searches.columns)
-        visited = materialize(homes)
+        """Visit the home blocks, and then further ones until no search has any left in reach."""
+        search_key, visit_key = [self.search_id], [self.search_id, "_box"]
+        visited = materialize(self._home_blocks(searches))
         found = ranked = materialize(self.visit(visited))
 
         width = _WIDENING
         while True:
-            blocks, unfinished = self._nearest_blocks(self._with_reach(searches, ranked), width)
-            blocks = materialize(blocks.join(visited, visit, "left_anti"))
-            found = found.unionByName(materialize(self.visit(blocks)))
+            visits, unfinished = self._nearest_blocks(self._with_reach(searches, ranked), width)
+            visits = materialize(visits.join(visited, visit_key, "left_anti"))
+            found = found.unionByName(materialize(self.visit(visits)))
             if unfinished.isEmpty():
                 return self._rank(found)
-            visited = visited.select(*visit).unionByName(blocks.select(*visit))
-            searches = materialize(searches.join(unfinished, one, "left_semi"))
-            ranked = self._rank(join_lookup(found, searches.select(*one), one, "left_semi"))
+            visited = visited.select(*visit_key).unionByName(visits.select(*visit_key))
+            searches = materialize(searches.join(unfinished, search_key, "left_semi"))
+            ids = searches.select(*search_key)
+            ranked = self._rank(join_lookup(found, ids, search_key, "left_semi"))
             width *= _WIDENING
 
+    def _home_blocks(self, searches: DataFrame) -> DataFrame:
+        """Each search's visit to the block that holds its place on the curve."""
+        names = searches.columns
+        for level in self.index.levels:
+            searches = open_boxes(searches, level).where(holds_origin()).select(*names)
+        return searches
+
     def _with_reach(self, searches: DataFrame, ranked: DataFrame) -> DataFrame:
         """Add ``_last``, the site to beat, to the searches that have found as many as they want."""
         last = _precedence(F.col("_hundredths"), F.col(self.index.key)).alias("_last")
@@ -125,7 +139,7 @@ class _Join:
         return bounded.withColumn("_reach", F.least("_reach", "_last.distance"))
 
     def _nearest_blocks(self, searches: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-        """Each search's most promising blocks, and the searches that had more than they may take."""
+        """Visits to each search's most promising blocks, and the searches that have more."""
         factor, spare = self.tolerance.factor, whole_hundredths(self.tolerance.miles)
         promise = _precedence(F.floor(least_distance() * factor) + spare, F.col("_first_key"))
         could_count = (
@@ -140,6 +154,7 @@ class _Join:
         for level in self.index.levels:
             boxes = open_boxes(frontier, level).withColumn("_promise", promise).where(could_count)
             boxes = boxes.select(*searches.columns, (place - allowed).alias("_excess"))
+            # The first box beyond the allowance is kept only to mark its search as unfinished.
             boxes = materialize(boxes.where(F.col("_excess") <= 1))
             frontier = boxes.where(F.col("_excess") < 1).drop("_excess")
             unfinished.append(boxes.where(F.col("_excess") == 1).select(self.search_id))
@@ -158,17 +173,18 @@ class _Join:
 
 
 def _precedence(distance: Column, key: Column) -> Column:
+    """A value that sorts as an answer does: by distance and then by key, nulls last."""
     return F.struct(distance.alias("distance"), key.isNull().alias("no_key"), key.alias("key"))
 
 
-def _in_batches(groups: Iterator[tuple]) -> Iterator[list[np.ndarray]]:
+def _in_batches(groups: Iterator[Matches]) -> Iterator[Matches]:
     """Join up the short arrays of successive groups."""
     waiting, rows = [], 0
     for group in groups:
         waiting.append(group)
-        rows += len(group[0])
+        rows += len(group.search)
         if rows >= _ROWS_PER_BATCH:
-            yield [np.concatenate(parts) for parts in zip(*waiting)]
+            yield Matches(*map(np.concatenate, zip(*waiting)))
             waiting, rows = [], 0
     if rows:
-        yield [np.concatenate(parts) for parts in zip(*waiting)]
+        yield Matches(*map(np.concatenate, zip(*waiting)))

@@ -4,32 +4,37 @@ A window function sends a whole group to one task. These operators sort by range
 large group spans as many tasks as it needs.
 """
 
-import json
 from itertools import accumulate
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.operators.execution import materialize, rows_per_task
+from platewatch.operators.execution import constant, materialize
 from platewatch.operators.joins import join_lookup
+from platewatch.session import rows_per_task
 
 # monotonically_increasing_id keeps a row's place in its partition in this many low bits.
 _PLACE_BITS = 33
 
 
 class Numbered(NamedTuple):
+    """Rows with their numbers, and how many there are."""
+
     rows: DataFrame
     total: int
 
 
 def number_rows(rows: DataFrame, order: list[Column | str], name: str) -> Numbered:
-    """Add the column ``name``, which counts all rows from 0 in ``order``."""
+    """Add the column ``name``, which counts all rows from 0 in ``order``.
+
+    A row's number is its place in its sorted partition plus the sizes of the partitions before.
+    """
     ordered = materialize(rows.orderBy(*order).withColumn(name, F.monotonically_increasing_id()))
     partition = F.shiftright(name, _PLACE_BITS).cast("int")
     sizes = dict(ordered.groupBy(partition).count().collect())
     starts = [0, *accumulate(sizes.get(index, 0) for index in range(max(sizes, default=0)))]
-    start = F.get(F.from_json(F.lit(json.dumps(starts)), "array<bigint>"), partition)
+    start = F.get(constant(starts, "array<bigint>"), partition)
     number = start + F.col(name).bitwiseAND(2**_PLACE_BITS - 1)
     return Numbered(ordered.withColumn(name, number), sum(sizes.values()))
 
@@ -63,38 +68,42 @@ def look_back(
     )
 
 
-def consecutive_runs(rows: DataFrame, group: list[str], place: str, value: Column) -> DataFrame:
+def consecutive_runs(
+    rows: DataFrame, group: list[str], place: str, value: Column, shortest: int = 1
+) -> DataFrame:
     """The unbroken runs of the integer ``place`` in each group; a group holds a place once.
 
-    Gives the group's columns, ``length``, and ``value`` at the ``first`` and ``last`` place.
-    Runs are found within blocks of places. Only those that touch a block's edge, at most two
-    per block, meet in a second pass to be joined up.
+    Gives the group's columns, ``value`` at the ``first`` and ``last`` place, and the ``length``,
+    which is at least ``shortest``. Runs are found within blocks of places. Only those that touch
+    a block's edge, at most two per block, meet in a second pass to be joined up.
     """
     size = max(rows_per_task(rows.sparkSession), 1)
-    single = rows.select(
+    singles = rows.select(
         *group,
-        F.expr(f"{place} div {size}").alias("_part"),
-        F.col(place).alias("_start"),
-        F.lit(1).alias("length"),
+        F.expr(f"{place} div {size}").alias("_block"),
+        F.col(place).alias("_from"),
+        F.col(place).alias("_to"),
         value.alias("first"),
         value.alias("last"),
     )
-    start, length = F.col("_start"), F.col("length")
-    inside_block = (start % size != 0) & ((start + length) % size != 0)
-    pieces = _join_adjacent(single, group).withColumn("_part", F.when(inside_block, F.col("_part")))
-    return _join_adjacent(pieces, group).select(*group, "first", "last", "length")
+    length = F.col("_to") - F.col("_from") + 1
+    at_edge = (F.col("_from") % size == 0) | (F.col("_to") % size == size - 1)
+    pieces = _join_adjacent(singles, group).where(at_edge | (length >= shortest))
+    runs = _join_adjacent(pieces.withColumn("_block", F.when(~at_edge, F.col("_block"))), group)
+    return runs.where(length >= shortest).select(*group, "first", "last", length.alias("length"))
 
 
 def _join_adjacent(pieces: DataFrame, group: list[str]) -> DataFrame:
-    so_far = Window.partitionBy(*group, "_part").orderBy("_start")
-    covered = F.sum("length").over(so_far.rowsBetween(Window.unboundedPreceding, 0))
-    return (
-        pieces.withColumn("_skipped", F.col("_start") + F.col("length") - covered)
-        .groupBy(*group, "_part", "_skipped")
-        .agg(
-            F.min_by("first", "_start").alias("first"),
-            F.max_by("last", "_start").alias("last"),
-            F.sum("length").alias("length"),
-            F.min("_start").alias("_start"),
-        )
-    )
+    """Merge the pieces of a group and block that follow each other without a gap."""
+    in_order = Window.partitionBy(*group, "_block").orderBy("_from")
+    marks = {
+        "_opens": ~F.lag("_to").over(in_order).eqNullSafe(F.col("_from") - 1),
+        "_closes": ~F.lead("_from").over(in_order).eqNullSafe(F.col("_to") + 1),
+    }
+    # Without the pieces in the middle, a run's closing piece comes right after its opening one.
+    ends = pieces.withColumns(marks).where("_opens OR _closes")
+    closing = {
+        name: F.when(F.col("_closes"), F.col(name)).otherwise(F.lead(name).over(in_order))
+        for name in ("_to", "last")
+    }
+    return ends.withColumns(closing).where("_opens").drop(*marks)

@@ -1,6 +1,5 @@
 """Summaries of the sites within a radius, and groups of sites chained by short distances."""
 
-import json
 import math
 from collections.abc import Iterator
 from itertools import product
@@ -13,7 +12,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from platewatch.functions.geo import chord_of, unit_vector, whole_hundredths
 from platewatch.operators.components import connected_components
-from platewatch.operators.execution import materialize, union_all
+from platewatch.operators.execution import constant, materialize, union_all
 from platewatch.operators.joins import join_lookup
 from platewatch.operators.nearest import nearest_sites
 from platewatch.operators.site_block import SiteBlock
@@ -25,7 +24,7 @@ from platewatch.operators.site_index import (
     least_distance,
     open_boxes,
 )
-from platewatch.schemas import DOUBLE, LONG, POSITION, columns
+from platewatch.schemas import DOUBLE, LONG, POSITION, columns, pick
 
 # A cube's number packs its three grid coordinates, 21 bits each.
 _CUBE_WEIGHTS = (2**42, 2**21, 1)
@@ -48,14 +47,14 @@ def summarize_within(
     }
     index = index_sites(sites, value, summaries=summary, shown=[value])
     radius = whole_hundredths(miles)
-    schema = columns(**{point_id: points.schema[point_id].dataType}, **dict.fromkeys(summary, DOUBLE))
+    schema = columns(pick(points.schema, [point_id]), **dict.fromkeys(summary, DOUBLE))
     layout = to_arrow_schema(schema)
 
     def work(block: SiteBlock, visits: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
         if visits.num_rows:
-            point, *figures = map(np.concatenate, zip(*block.summarize(visits, value, radius)))
-            figures = [pa.array(figure, mask=np.isnan(figure)) for figure in figures]
-            yield pa.record_batch([visits[point_id].take(point), *figures], schema=layout)
+            figures = block.summarize(visits, value, radius)
+            arrays = [pa.array(figure, mask=np.isnan(figure)) for figure in figures]
+            yield pa.record_batch([visits[point_id], *arrays], schema=layout)
 
     frontier = index.origins(points.select(point_id, *POSITION))
     found = [points.select(point_id, F.lit(0).alias("_sites"))]
@@ -119,6 +118,6 @@ def _nearby_cubes(placed: DataFrame) -> DataFrame:
         if steps > (0, 0, 0)
     ]
     cubes = placed.select("_cube").distinct()
-    around = cubes.select("_cube", F.explode(F.from_json(F.lit(json.dumps(offsets)), "array<long>")))
-    around = around.select("_cube", (F.col("_cube") + F.col("col")).alias("at"))
+    around = cubes.withColumn("_offset", F.explode(constant(offsets, "array<long>")))
+    around = around.select("_cube", (F.col("_cube") + F.col("_offset")).alias("at"))
     return around.join(cubes.select(F.col("_cube").alias("at")), "at", "left_semi")

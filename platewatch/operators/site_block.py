@@ -1,130 +1,253 @@
-"""The arithmetic that a task does on one bounded block of sites and the searches routed to it."""
+"""The arithmetic that a task does on one bounded block of sites and the searches routed to it.
+
+Searches are handled in small groups of neighbours, as a matrix with one row per search and one
+column per site. Bounding boxes around stretches of sites keep that matrix narrow.
+
+Distances are whole hundredths of a mile. The block's rows are sorted by the key that breaks
+ties, so the single number ``distance * block size + row``, a site's *precedence*, puts the
+sites in the order of an answer.
+"""
 
 from collections.abc import Iterator
+from dataclasses import dataclass
+from typing import NamedTuple
 
 import numpy as np
 import pyarrow as pa
-import pyarrow.compute as pc
 
 from platewatch.functions.geo import EARTH_RADIUS_MILES
 
 AXES = ("_x", "_y", "_z")
 
-_LEAF_SITES = 128
-_GROUP_SEARCHES = 64
+_FAN_OUT = 64
+_SEARCHES_PER_GROUP = 64
+# No matrix has more cells than this, which bounds a task's memory.
 _MOST_CELLS = 2**20
 _NEVER = np.iinfo(np.int64).max
+# How the five figures of a summary combine, and what each is for no sites at all.
+_SUMMARY = [(np.add, 0.0), (np.add, 0.0), (np.add, 0.0), (np.fmin, np.nan), (np.fmax, np.nan)]
 
 
-def _columns(rows: pa.Table | pa.RecordBatch, *names: str) -> list[np.ndarray]:
-    return [rows[name].to_numpy(zero_copy_only=False) for name in names]
-
-
-def _hundredths(sides) -> np.ndarray:
-    """The rounded distance for a chord with these sides; one constant for any off the globe."""
-    half = np.sqrt(sum(side * side for side in sides)) / 2
-    angle = np.arcsin(np.minimum(half, 1)) + (half > 1.5)
-    return (angle * (200 * EARTH_RADIUS_MILES) + 0.5).astype(np.int64)
+class Matches(NamedTuple):
+    """Parallel arrays. ``search`` and ``site`` are row numbers, and ``rank`` counts from 1."""
 
-
-def _groups(searches: pa.RecordBatch, wanted: np.ndarray) -> Iterator[np.ndarray]:
-    """Searches that lie together and want about as much, as lists of row numbers."""
-    order = np.lexsort(_columns(searches, "_code", "_layer"))
-    size_class = np.log2(wanted[order]).astype(int) // 6
-    for size in np.unique(size_class):
-        alike = order[size_class == size]
-        step = int(np.clip(_MOST_CELLS // wanted[alike].max(), 1, _GROUP_SEARCHES))
-        yield from np.split(alike, range(step, len(alike), step))
+    search: np.ndarray
+    site: np.ndarray
+    rank: np.ndarray
+    hundredths: np.ndarray
 
 
 class SiteBlock:
-    """Sites in curve order, cut into leaves with bounding boxes so that most can be skipped."""
+    """Sites with the working columns that ``site_index`` gives them, ready to be searched."""
 
     def __init__(self, sites: pa.Table, key: str):
         self.rows = sites.sort_by(key).combine_chunks()
-        self.size = sites.num_rows
-        # ``ties`` gives each site's row, which is also its place among sites at one distance.
-        self.ties = np.lexsort(_columns(self.rows, "_code", "_layer"))
-        *self.axes, self.since, self.until = (
-            column[self.ties] for column in _columns(self.rows, *AXES, "_since", "_until")
+        along_curve = _along_curve(self.rows)
+        position = _matrix(self.rows, *AXES)[:, along_curve]
+        since, until = _matrix(self.rows, "_since", "_until")[:, along_curve]
+        self.sites = _Boxes(position, position, along_curve, since, until, inner=None)
+        self.top = self.sites.enclosed()
+        while self.top.count > _FAN_OUT:
+            self.top = self.top.enclosed()
+
+    def nearest(self, searches: pa.RecordBatch, factor: float, spare: int) -> Iterator[Matches]:
+        """The ``wanted`` first sites of each search that lie within its ``_reach``.
+
+        A box is skipped once the sites found are within ``factor`` times its distance plus
+        ``spare``; with 1 and 0 the answer is exact.
+        """
+        size = self.sites.count
+        origin = _matrix(searches, *AXES)
+        at, reach, wanted = _matrix(searches, "_at", "_reach", "wanted")
+        wanted = np.minimum(wanted, size)
+        for group in _neighbour_groups(searches, wanted):
+            ranking = _Ranking(
+                origin=origin[:, group, None],
+                at=at[group, None],
+                wanted=wanted[group],
+                best=np.full((len(group), wanted[group].max()), _NEVER),
+                bound=(reach[group] + 1) * size - 1,
+                block_size=size,
+                factor=factor,
+                spare=spare,
+            )
+            ranking.explore(np.arange(len(group)), self.top, np.arange(self.top.count))
+            member, place = np.nonzero(ranking.best <= ranking.bound[:, None])
+            hundredths, site = np.divmod(ranking.best[member, place], size)
+            yield Matches(group[member], site, place + 1, hundredths)
+
+    def summarize(self, points: pa.RecordBatch, value: str, radius: int) -> np.ndarray:
+        """Five rows with a column per point: the number of sites within ``radius``, and the
+        count, sum, minimum and maximum of their ``value``. The last two are NaN without values.
+        """
+        values = _matrix(self.rows, value)[0, self.sites.first_row].astype(float)
+        ones = np.ones_like(values)
+        per_site = np.stack([ones, ones - np.isnan(values), np.nan_to_num(values), values, values])
+        summaries = self.top.summaries(per_site)
+        origin = _matrix(points, *AXES)
+        totals = np.empty((len(_SUMMARY), points.num_rows))
+        for group in _neighbour_groups(points, np.ones(points.num_rows, int)):
+            everything = np.arange(self.top.count)
+            parts = self.top.within(origin[:, group, None], radius, everything, summaries)
+            totals[:, group] = _combine(np.stack(list(parts), axis=-1), counts=True)
+        return totals
+
+
+@dataclass(frozen=True)
+class _Boxes:
+    """One level of boxes, each around ``_FAN_OUT`` successive boxes of the ``inner`` level.
+
+    At the innermost level a box is a single site. ``low`` and ``high`` have a row per axis.
+    """
+
+    low: np.ndarray
+    high: np.ndarray
+    first_row: np.ndarray
+    since: np.ndarray
+    until: np.ndarray
+    inner: "_Boxes | None"
+
+    @property
+    def count(self) -> int:
+        return len(self.first_row)
+
+    def enclosed(self) -> "_Boxes":
+        """The next larger level."""
+        return _Boxes(
+            low=_per_box(np.minimum, self.low),
+            high=_per_box(np.maximum, self.high),
+            first_row=_per_box(np.minimum, self.first_row),
+            since=_per_box(np.minimum, self.since),
+            until=_per_box(np.maximum, self.until),
+            inner=self,
         )
-        self.low = [self._per_leaf(np.minimum, axis) for axis in self.axes]
-        self.high = [self._per_leaf(np.maximum, axis) for axis in self.axes]
-        self.first_tie = self._per_leaf(np.minimum, self.ties)
-        self.earliest = self._per_leaf(np.minimum, self.since)
-        self.latest = self._per_leaf(np.maximum, self.until)
 
-    def _per_leaf(self, combine: np.ufunc, values: np.ndarray) -> np.ndarray:
-        return combine.reduceat(values, np.arange(0, self.size, _LEAF_SITES))
+    def contents(self, boxes: np.ndarray, searches: int) -> Iterator[np.ndarray]:
+        """The inner boxes of ``boxes``, in portions that fit a matrix with so many searches."""
+        inner = (boxes[:, None] * _FAN_OUT + np.arange(_FAN_OUT)).ravel()
+        yield from _portions(inner[inner < self.inner.count], _MOST_CELLS // searches)
+
+    def least_distance(self, origin: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        nearest = self.low[:, None, boxes]
+        if self.inner:
+            nearest = np.minimum(np.maximum(origin, nearest), self.high[:, None, boxes])
+        return _hundredths(nearest - origin)
+
+    def greatest_distance(self, origin: np.ndarray, boxes: np.ndarray) -> np.ndarray:
+        low, high = self.low[:, None, boxes], self.high[:, None, boxes]
+        return _hundredths(np.maximum(origin - low, high - origin))
+
+    def summaries(self, per_site: np.ndarray) -> list[np.ndarray]:
+        """The summary of each box, for this level and then for each inner one."""
+        if self.inner is None:
+            return [per_site]
+        inner = self.inner.summaries(per_site)
+        own = [_per_box(combine, figure) for (combine, _), figure in zip(_SUMMARY, inner[0])]
+        return [np.stack(own), *inner]
+
+    def within(
+        self, origin: np.ndarray, radius: int, boxes: np.ndarray, summaries: list[np.ndarray]
+    ) -> Iterator[np.ndarray]:
+        """Partial summaries of the sites in ``boxes`` that lie within ``radius`` of each origin.
+
+        Only a box that the edge of some circle crosses is opened.
+        """
+        near = self.least_distance(origin, boxes) <= radius
+        crossed = np.zeros(len(boxes), bool)
+        if self.inner:
+            crossed = (near & (self.greatest_distance(origin, boxes) > radius)).any(axis=0)
+            for inner in self.contents(boxes[crossed], len(near)):
+                yield from self.inner.within(origin, radius, inner, summaries[1:])
+        whole = near.any(axis=0) & ~crossed
+        yield _combine(summaries[0][:, None, boxes[whole]], counts=near[:, whole])
+
+
+@dataclass
+class _Ranking:
+    """The state of a group of searches: the precedences of the ``best`` sites so far, in order,
+    and the ``bound`` that a site must not exceed to belong to the answer.
+    """
+
+    origin: np.ndarray
+    at: np.ndarray
+    wanted: np.ndarray
+    best: np.ndarray
+    bound: np.ndarray
+    block_size: int
+    factor: float
+    spare: int
+
+    def explore(self, members: np.ndarray, level: _Boxes, boxes: np.ndarray) -> None:
+        """Open the most promising ``boxes``, more each time, until none can help the members."""
+        promise = self._promise(members, level, boxes)
+        if level.inner is None:
+            self._admit(members, promise)
+            return
+        width = 1 + self.best.shape[1] * level.count // self.block_size
+        while (hopeful := promise.min(axis=1) <= self.bound[members]).any():
+            members, promise = members[hopeful], promise[hopeful]
+            last = min(width, len(boxes)) - 1
+            cut = np.minimum(np.partition(promise, last)[:, last], self.bound[members])
+            opened = (promise <= cut[:, None]).any(axis=0)
+            promise[:, opened] = _NEVER
+            for inner in level.contents(boxes[opened], len(members)):
+                self.explore(members, level.inner, inner)
+            width *= 4
+
+    def _promise(self, members: np.ndarray, level: _Boxes, boxes: np.ndarray) -> np.ndarray:
+        """A site's precedence, or the best one that a site in a box is taken to have."""
+        distance = level.least_distance(self.origin[:, members], boxes)
+        if level.inner:
+            distance = (distance * self.factor + self.spare).astype(np.int64)
+        at = self.at[members]
+        current = (level.since[boxes] <= at) & (at < level.until[boxes])
+        return np.where(current, distance * self.block_size + level.first_row[boxes], _NEVER)
+
+    def _admit(self, members: np.ndarray, precedences: np.ndarray) -> None:
+        places = self.best.shape[1]
+        candidates = np.hstack([self.best[members], precedences])
+        self.best[members] = np.sort(np.partition(candidates, places)[:, :places])
+        last_wanted = self.best[members, self.wanted[members] - 1]
+        self.bound[members] = np.minimum(self.bound[members], last_wanted)
+
+
+def _neighbour_groups(searches: pa.RecordBatch, wanted: np.ndarray) -> Iterator[np.ndarray]:
+    """Searches that lie together and want about as many sites, as arrays of row numbers."""
+    order = _along_curve(searches)
+    magnitude = np.emath.logn(_FAN_OUT, wanted[order]).astype(int)
+    for value in np.unique(magnitude):
+        alike = order[magnitude == value]
+        yield from _portions(alike, min(_MOST_CELLS // wanted[alike].max(), _SEARCHES_PER_GROUP))
+
+
+def _hundredths(chord: np.ndarray) -> np.ndarray:
+    """``geo.chord_hundredths`` for chords that have their three sides along the first axis."""
+    half = np.sqrt(np.einsum("ijk,ijk->jk", chord, chord)) / 2
+    angle = np.arcsin(np.minimum(half, 1)) + (half > 1.5)
+    return (angle * (200 * EARTH_RADIUS_MILES) + 0.5).astype(np.int64)
 
-    def _to_sites(self, origin: list[np.ndarray], sites: np.ndarray) -> np.ndarray:
-        return _hundredths(axis[sites] - at for axis, at in zip(self.axes, origin))
 
-    def _to_leaves(self, origin: list[np.ndarray]) -> np.ndarray:
-        boxes = zip(origin, self.low, self.high)
-        return _hundredths(np.clip(at, low, high) - at for at, low, high in boxes)
+def _combine(summaries: np.ndarray, counts: np.ndarray | bool) -> np.ndarray:
+    """Merge summaries along their last axis, leaving out those where ``counts`` is false."""
+    figures = [
+        combine.reduce(np.where(counts, figure, nothing), axis=-1, initial=nothing)
+        for (combine, nothing), figure in zip(_SUMMARY, summaries)
+    ]
+    return np.stack(figures)
 
-    def _sites_in(self, leaves: np.ndarray) -> np.ndarray:
-        sites = (leaves[:, None] * _LEAF_SITES + np.arange(_LEAF_SITES)).ravel()
-        return sites[sites < self.size]
 
-    def nearest(self, searches: pa.RecordBatch, factor: float, spare: int) -> Iterator[tuple]:
-        """Arrays of search row, site row, rank and hundredths of a mile, group by group.
+def _per_box(combine: np.ufunc, values: np.ndarray) -> np.ndarray:
+    return combine.reduceat(values, np.arange(0, values.shape[-1], _FAN_OUT), axis=-1)
 
-        A leaf is skipped if the sites found are within ``factor`` times its distance plus
-        ``spare``; with 1 and 0 the answer is exact.
-        """
-        *axes, moment, reach, wanted = _columns(searches, *AXES, "_at", "_reach", "wanted")
-        wanted = np.minimum(wanted, self.size)
-        for group in _groups(searches, wanted):
-            origin, at = [axis[group, None] for axis in axes], moment[group, None]
-            # A distance and a tie make one number, so one comparison orders sites completely.
-            floor = (self._to_leaves(origin) * factor + spare).astype(np.int64) * self.size
-            floor += self.first_tie
-            floor[(at < self.earliest) | (at >= self.latest)] = _NEVER
-            bound = (reach[group] + 1) * self.size - 1
-            best = self._best(origin, at, wanted[group], floor, bound)
-            search, place = np.nonzero(best <= bound[:, None])
-            hundredths, site = np.divmod(best[search, place], self.size)
-            yield group[search], site, place + 1, hundredths
-
-    def _best(self, origin, at, wanted, floor, bound) -> np.ndarray:
-        """Open the nearest leaves, more each time, and lower ``bound`` until none is under it."""
-        best = np.full((len(wanted), wanted.max()), _NEVER)
-        width = 1 + wanted.max() // _LEAF_SITES
-        while len(busy := np.flatnonzero(floor.min(axis=1) <= bound)):
-            floors, last = floor[busy], min(width, floor.shape[1]) - 1
-            cut = np.minimum(np.partition(floors, last)[:, last], bound[busy])
-            leaves = np.flatnonzero((floors <= cut[:, None]).any(axis=0))
-            leaves = leaves[: _MOST_CELLS // (len(busy) * _LEAF_SITES)]
-            floor[np.ix_(busy, leaves)] = _NEVER
-            sites = self._sites_in(leaves)
-            found = self._to_sites([axis[busy] for axis in origin], sites) * self.size
-            found += self.ties[sites]
-            found[(at[busy] < self.since[sites]) | (at[busy] >= self.until[sites])] = _NEVER
-            keep = best.shape[1]
-            best[busy] = np.sort(np.partition(np.hstack([best[busy], found]), keep)[:, :keep])
-            bound[busy] = np.minimum(bound[busy], best[busy, wanted[busy] - 1])
-            width = (last + 1) * 4
-        return best
-
-    def summarize(self, points: pa.RecordBatch, value: str, radius: int) -> Iterator[tuple]:
-        """Arrays of point row, sites within ``radius``, and count, sum, min and max of values."""
-        values = _columns(self.rows, value)[0][self.ties].astype(float)
-        per_site = [np.ones(self.size), 1.0 - np.isnan(values), np.nan_to_num(values), values, values]
-        ways = [(np.add, 0.0)] * 3 + [(np.fmin, np.nan), (np.fmax, np.nan)]
-        per_leaf = [self._per_leaf(way, part) for (way, _), part in zip(ways, per_site)]
-        axes = _columns(points, *AXES)
-        for group in _groups(points, np.ones(points.num_rows, int)):
-            origin = [axis[group, None] for axis in axes]
-            boxes = zip(origin, self.low, self.high)
-            inside = _hundredths(np.maximum(at - low, high - at) for at, low, high in boxes) <= radius
-            on_edge = ((self._to_leaves(origin) <= radius) & ~inside).any(axis=0)
-            whole = np.flatnonzero(inside.any(axis=0) & ~on_edge)
-            sites = self._sites_in(np.flatnonzero(on_edge))
-            near = np.hstack([inside[:, whole], self._to_sites(origin, sites) <= radius])
-            parts = (np.append(leaf[whole], site[sites]) for leaf, site in zip(per_leaf, per_site))
-            yield group, *(
-                way.reduce(np.where(near, part, nothing), axis=1, initial=nothing)
-                for (way, nothing), part in zip(ways, parts)
-            )
+
+def _portions(values: np.ndarray, size: int) -> Iterator[np.ndarray]:
+    size = max(size, 1)
+    return (values[start : start + size] for start in range(0, len(values), size))
+
+
+def _along_curve(rows: pa.Table | pa.RecordBatch) -> np.ndarray:
+    return np.lexsort(_matrix(rows, "_code", "_layer"))
+
+
+def _matrix(rows: pa.Table | pa.RecordBatch, *names: str) -> np.ndarray:
+    return np.stack([rows[name].to_numpy(zero_copy_only=False) for name in names])

@@ -7,6 +7,14 @@ search goes down one level with an equi-join on the parent's number. At the bott
 of a block meet its sites in a task.
 
 A table that is measured to be small skips all that and is broadcast as a single block.
+
+Working columns begin with an underscore:
+
+* ``_x``, ``_y``, ``_z``: a position on the unit sphere; ``_low_x`` to ``_high_z`` bound a box.
+* ``_layer``, ``_code``: the place on the curve. Each layer has a whole curve to itself.
+* ``_since``, ``_until``: a site's period; ``_earliest`` and ``_latest`` bound those in a box.
+* ``_at``: the moment of a search.
+* ``_box``: the block of a site, the box that a search is about to open, or a box's parent.
 """
 
 from collections.abc import Callable, Iterator
@@ -20,12 +28,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platewatch.functions.geo import chord_hundredths, curve_code, unit_vector
-from platewatch.operators.execution import fits_broadcast, materialize, rows_per_task, spread
+from platewatch.operators.execution import fits_broadcast, materialize, spread
 from platewatch.operators.joins import join_lookup
 from platewatch.operators.ordering import number_rows
 from platewatch.operators.site_block import AXES, SiteBlock
 from platewatch.schemas import LONG
-from platewatch.session import ship_package
+from platewatch.session import rows_per_task, ship_package
 
 # Allowance for floating-point error in a chord; about six micrometres on the ground.
 CHORD_ERROR = 1e-12
@@ -52,7 +60,10 @@ class Period:
 
 @dataclass(frozen=True)
 class SiteIndex:
-    """Either ``shared`` holds all sites, or ``levels`` holds the boxes, largest first."""
+    """What ``index_sites`` builds. Searches return the ``columns`` of the ``sites``.
+
+    Either ``shared`` holds all sites, or ``levels`` holds the boxes, largest first.
+    """
 
     sites: DataFrame
     key: str
@@ -67,7 +78,10 @@ class SiteIndex:
         at = (F.col("at") if "at" in searches.columns else F.lit(0)).cast(LONG)
         working = {**_geometry(), "_at": at, "_layer": at if self.layered else F.lit(0).cast(LONG)}
         placed = searches.withColumns(working).drop("latitude", "longitude", "at")
-        return spread(placed) if self.shared else materialize(placed.withColumn("_box", F.lit(0)))
+        if self.shared:
+            # In curve order, the searches of one Arrow batch share most of their candidates.
+            return spread(placed).sortWithinPartitions("_layer", "_code")
+        return materialize(placed.withColumn("_box", F.lit(0)))
 
     def search(self, visits: DataFrame, work: Work, schema: StructType, cost: Column) -> DataFrame:
         """Run ``work`` on each visit and the block that its ``_box`` names.
@@ -75,25 +89,36 @@ class SiteIndex:
         ``cost`` is the most rows that a visit yields. A popular block is copied to as many tasks
         as its visits need.
         """
-        spark, shared, key = visits.sparkSession, self.shared, self.key
-        ship_package(spark)
+        ship_package(visits.sparkSession)
+        if self.shared:
+            return self._search_shared(visits, work, schema)
+        return self._search_blocks(visits, work, schema, cost)
 
-        def with_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    def _search_shared(self, visits: DataFrame, work: Work, schema: StructType) -> DataFrame:
+        shared, key = self.shared, self.key
+
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             if shared.value.num_rows:
                 block = SiteBlock(shared.value, key)
                 for batch in batches:
                     yield from work(block, batch)
 
-        def with_own(searches: pa.Table, sites: pa.Table) -> pa.Table:
+        return visits.mapInArrow(run, schema)
+
+    def _search_blocks(
+        self, visits: DataFrame, work: Work, schema: StructType, cost: Column
+    ) -> DataFrame:
+        key = self.key
+
+        def run(searches: pa.Table, sites: pa.Table) -> pa.Table:
             block = SiteBlock(sites, key)
             batches = searches.combine_chunks().to_batches()
             results = [result for batch in batches for result in work(block, batch)]
             return pa.Table.from_batches(results, to_arrow_schema(schema))
 
-        if shared:
-            return visits.mapInArrow(with_shared, schema)
-        tasks = F.ceil(F.sum(F.least(cost, F.lit(self.block_size))) / rows_per_task(spark))
-        demand = materialize(visits.groupBy("_box").agg(tasks.alias("_tasks")))
+        rows_out = F.sum(F.least(cost, F.lit(self.block_size)))
+        tasks = F.ceil(rows_out / rows_per_task(visits.sparkSession)).alias("_tasks")
+        demand = materialize(visits.groupBy("_box").agg(tasks))
         shares = join_lookup(visits, demand, ["_box"]).withColumn(
             "_task", F.pmod(F.xxhash64(*visits.columns), "_tasks")
         )
@@ -101,7 +126,7 @@ class SiteIndex:
             "_task", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
         )
         paired = shares.groupBy("_box", "_task").cogroup(copies.groupBy("_box", "_task"))
-        return paired.applyInArrow(with_own, schema)
+        return paired.applyInArrow(run, schema)
 
 
 def index_sites(
@@ -129,16 +154,17 @@ def index_sites(
     placed = materialize(sites.withColumns(working).select(*own.names, *working))
     if fits_broadcast(placed):
         shared = spark.sparkContext.broadcast(placed.toArrow())
-        return SiteIndex(placed, key, own, period.disjoint, shared)
+        return SiteIndex(placed, key, own, period.disjoint, shared=shared)
 
     size = max(rows_per_task(spark) // _BLOCKS_PER_TASK, 2)
     numbered, total = number_rows(placed, ["_layer", "_code", F.asc_nulls_last(key)], "_box")
     blocks = numbered.withColumn("_box", F.expr(f"_box div {size}"))
     levels = _levels(blocks, key, summaries or {}, total // size, min(_BOXES_PER_PARENT, 3 * size))
-    return SiteIndex(blocks, key, own, period.disjoint, None, levels, size)
+    return SiteIndex(blocks, key, own, period.disjoint, levels=levels, block_size=size)
 
 
 def _geometry() -> dict[str, Column]:
+    """The working columns that follow from a row's ``latitude`` and ``longitude``."""
     position = F.col("latitude"), F.col("longitude")
     off_globe = position[0].isNull() | position[1].isNull()
     vector = (F.when(off_globe, _OFF_GLOBE).otherwise(axis) for axis in unit_vector(*position))
@@ -185,6 +211,7 @@ def holds_origin() -> Column:
 
 
 def _chord(side: str) -> Column:
+    """The length of a chord, given SQL for its extent along the axis ``{0}``."""
     return F.expr("sqrt(" + " + ".join(f"pow({side.format(axis)}, 2)" for axis in AXES) + ")")
 
 

@@ -4,65 +4,112 @@ A known text is cut into ``_SEGMENTS`` segments. Two edits damage at most two of
 close text still has the other segments intact: before, between and after the damaged ones.
 Each choice of two segments gives a signature of the rest, and only texts with a signature in
 common are compared. The number of signatures does not depend on the length of a text.
+
+Many texts can share a signature, as the houses of a long street do when the damaged segments
+hold the house number. For such a crowd the damaged segments are cut again in the same way.
 """
 
-import json
 from itertools import combinations, product
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from platewatch.operators.execution import constant, materialize, union_all
+from platewatch.operators.joins import join_lookup
+
 MOST_EDITS = 2
+
 _SEGMENTS = 6
-_GAP = "array<struct<first:int,second:int,first_growth:int,second_growth:int>>"
+_DAMAGE = "array<struct<first:int,second:int,first_growth:int,second_growth:int>>"
+_SIGNATURE = ["_signature"]
+# Crowds are found in a sample that holds this many texts of the smallest one.
+_SAMPLED_PER_CROWD = 16
 
 
 def close_spellings(
-    wanted: DataFrame, known: DataFrame, group: list[str], wanted_text: str, known_text: str
+    wanted: DataFrame,
+    known: DataFrame,
+    group: list[str],
+    wanted_text: str,
+    known_text: str,
+    crowd: int = 256,
 ) -> DataFrame:
     """Pairs of rows with equal ``group`` whose texts are at most two ``edits`` apart.
 
-    A pair can come several times. Reduce both sides to distinct texts first.
+    A pair can come several times. Reduce both sides to distinct texts first. ``crowd`` is about
+    how many known texts may share a signature; it affects the cost but never the pairs found.
     """
-    probes = _with_signatures(wanted, group, wanted_text, growths=(-1, 0, 1))
-    entries = _with_signatures(known, group, known_text, growths=(0,))
+    start = F.xxhash64(*group)
+    probes = wanted.withColumns({"_signature": start, "_damaged": F.col(wanted_text)})
+    entries = known.withColumns({"_signature": start, "_damaged": F.col(known_text)})
     return (
-        probes.join(entries.hint("merge"), ["_signature", *group])
+        _candidates(probes, entries, group, crowd)
         .withColumn("edits", F.levenshtein(wanted_text, known_text, MOST_EDITS))
         .where(F.col("edits") >= 0)
-        .drop("_signature")
     )
 
 
-def _with_signatures(rows: DataFrame, group: list[str], text: str, growths: tuple) -> DataFrame:
-    """One row for each pair of damaged segments and each way that their lengths changed."""
-    gaps = [
+def _candidates(probes: DataFrame, entries: DataFrame, group: list[str], crowd: int) -> DataFrame:
+    """The pairs that share a signature after cutting their ``_damaged`` text often enough."""
+    crowded = materialize(_crowded_signatures(entries, crowd))
+    sides = _cut(probes, growths=(-1, 0, 1)), _cut(entries, growths=(0,))
+    if crowded.isEmpty():
+        return _pairs(*sides, group)
+    sparse = (join_lookup(side, crowded, _SIGNATURE, "left_anti") for side in sides)
+    dense = (materialize(join_lookup(side, crowded, _SIGNATURE, "left_semi")) for side in sides)
+    return union_all([_pairs(*sparse, group), _candidates(*dense, group, crowd)])
+
+
+def _pairs(probes: DataFrame, entries: DataFrame, group: list[str]) -> DataFrame:
+    probes, entries = probes.drop("_damaged"), entries.drop("_damaged")
+    return probes.join(entries.hint("merge"), [*_SIGNATURE, *group]).drop(*_SIGNATURE)
+
+
+def _crowded_signatures(entries: DataFrame, crowd: int) -> DataFrame:
+    """The signatures that too many entries will get, unless nothing is left to cut."""
+    share = min(_SAMPLED_PER_CROWD / crowd, 1.0)
+    sample = _cut(entries.sample(share, seed=1), growths=(0,))
+    counts = sample.where(F.length("_damaged") > MOST_EDITS).groupBy(*_SIGNATURE).count()
+    return counts.where(F.col("count") > crowd * share).select(*_SIGNATURE)
+
+
+def _cut(rows: DataFrame, growths: tuple[int, ...]) -> DataFrame:
+    """One row for each pair of segments of ``_damaged`` and each way that their lengths changed.
+
+    The other segments go into ``_signature``, and the pair becomes the new ``_damaged``.
+    """
+    damages = [
         {"first": first, "second": second, "first_growth": one, "second_growth": other}
         for first, second in combinations(range(_SEGMENTS), 2)
         for one, other in product(growths, repeat=2)
         # For segments that touch, only the growth of both together matters.
         if second > first + 1 or other in (0, one)
     ]
-    gap, length = F.col("_gap"), F.col("_length")
-    growth = gap["first_growth"] + gap["second_growth"]
+    damage, length = F.col("_damage"), F.col("_length")
+    first, second = damage["first"], damage["second"]
+    growth = damage["first_growth"] + damage["second_growth"]
     known_length = length - growth
 
-    def border(segment):
+    def border(segment: Column) -> Column:
+        """How many characters of the known text come before a segment."""
         return F.floor(known_length * segment / _SEGMENTS).cast("int")
 
-    middle = border(gap["first"] + 1)
-    signature = F.xxhash64(
-        *group,
-        known_length,
-        gap["first"],
-        gap["second"],
-        F.substring(text, F.lit(1), border(gap["first"])),
-        F.substring(text, middle + gap["first_growth"] + 1, border(gap["second"]) - middle),
-        F.substring(text, border(gap["second"] + 1) + growth + 1, length),
-    )
+    def part(start: Column, end: Column) -> Column:
+        return F.substring("_damaged", start + 1, end - start)
+
+    start, end = border(first), border(second + 1) + growth
+    middle_start = border(first + 1) + damage["first_growth"]
+    middle_end = border(second) + damage["first_growth"]
+    intact = [part(F.lit(0), start), part(middle_start, middle_end), part(end, length)]
+    around_middle = F.concat(part(start, middle_start), part(middle_end, end))
+    cut = {
+        "_signature": F.xxhash64("_signature", known_length, first, second, *intact),
+        "_damaged": F.when(second == first + 1, part(start, end)).otherwise(around_middle),
+    }
     return (
-        rows.withColumn("_length", F.length(text))
-        .withColumn("_gap", F.explode(F.from_json(F.lit(json.dumps(gaps)), _GAP)))
+        rows.withColumn("_length", F.length("_damaged"))
+        .withColumn("_damage", F.explode(constant(damages, _DAMAGE)))
         .where(known_length >= 0)
-        .select(*rows.columns, signature.alias("_signature"))
+        .withColumns(cut)
+        .select(*rows.columns)
     )

@@ -1,64 +1,79 @@
 """Insert-or-update as a join, and the key check that makes it safe."""
 
 from collections.abc import Collection, Sequence
+from dataclasses import dataclass
 from functools import reduce
 from operator import or_
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.operators.execution import fits_broadcast, materialize
+from platewatch.operators.execution import broadcast_if_small, materialize
 
 
 def any_null(names: list[str]) -> Column:
+    """True where at least one of the named columns is null."""
     return reduce(or_, (F.col(name).isNull() for name in names))
 
 
-def upsert(
-    target: DataFrame,
-    key: list[str],
-    changes: Sequence[DataFrame],
-    keep: Collection[str] = (),
-    buckets: int = 0,
-) -> DataFrame:
-    """``target`` after sets of ``changes``, each to its own columns. Nothing is deleted.
+def broken_keys(rows: DataFrame, key: list[str]) -> DataFrame:
+    """The values of ``key`` that are repeated or hold a null, with their ``row_count``."""
+    counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
+    return counts.where((F.col("row_count") > 1) | any_null(key))
 
-    A matched row takes every value of its change, nulls too, except in the ``keep`` columns.
-    Columns that no change has are kept as well, and are null in new rows. Each input must hold
-    a key once and without nulls, which also means that the join cannot be skewed.
 
-    The target is not shuffled if it is stored in ``buckets`` by the key. Otherwise, if the
-    changed keys are measured to be few, only the rows that they touch are.
+@dataclass(frozen=True)
+class Upsert:
+    """Changes that are computed and measured, ready for a target. See ``prepare_upsert``.
+
+    ``changes`` has the key and one struct per set of changes, null where that set lacks the key.
+    If the changed keys fit a broadcast, only the target rows that they touch are shuffled.
     """
-    packed = (
-        rows.select(*key, F.struct(*rows.drop(*key).columns).alias(f"_set{number}"))
-        for number, rows in enumerate(changes)
-    )
-    new = reduce(lambda left, right: left.join(right, key, "full"), packed)
-    if buckets:
-        return _apply(target, new.repartition(buckets, *key), key, keep)
-    new = materialize(new)
-    keys = new.select(*key)
-    if not fits_broadcast(keys):
-        return _apply(target, new, key, keep)
-    untouched, touched = (target.join(F.broadcast(keys), key, how) for how in ("anti", "semi"))
-    return _apply(touched, new, key, keep).unionByName(untouched)
 
+    key: list[str]
+    changes: DataFrame
+    changed_keys: DataFrame
+    keep: Collection[str]
 
-def _apply(target: DataFrame, new: DataFrame, key: list[str], keep: Collection[str]) -> DataFrame:
-    source = {name: part.name for part in new.drop(*key).schema for name in part.dataType.names}
+    def touched(self, target: DataFrame) -> DataFrame:
+        """The rows of ``target`` that will be updated."""
+        return target.join(self.changed_keys, self.key, "left_semi")
 
-    def value(name: str) -> str:
-        if name not in source:
-            return name
-        stays = "_stored" if name in keep else f"{source[name]} IS NULL"
-        return f"if({stays}, {name}, {source[name]}.{name}) AS {name}"
+    def unchanged(self, target: DataFrame) -> DataFrame:
+        """The rows of ``target`` that stay as they are."""
+        return target.join(self.changed_keys, self.key, "left_anti")
 
-    joined = target.withColumn("_stored", F.lit(True)).join(new, key, "full")
-    return joined.selectExpr(*map(value, target.columns))
+    def changed(self, target: DataFrame) -> DataFrame:
+        """The updated and the inserted rows. With ``unchanged``, they make up the new target."""
+        stored = self.touched(target).withColumn("_stored", F.lit(True))
+        joined = self.changes.join(stored, self.key, "left")
+        return joined.selectExpr(*self._new_values(target.columns))
 
+    def _new_values(self, names: list[str]) -> list[str]:
+        sets = self.changes.drop(*self.key).schema
+        set_of = {name: field.name for field in sets for name in field.dataType.names}
 
-def broken_keys(rows: DataFrame, key: list[str]) -> DataFrame:
-    """The values of ``key`` that are repeated or hold a null, with their ``row_count``."""
-    counts = rows.groupBy(*key).agg(F.count("*").alias("row_count"))
-    return counts.where((F.col("row_count") > 1) | any_null(key))
+        def new_value(name: str) -> str:
+            if name not in set_of:
+                return name
+            stays = "_stored" if name in self.keep else f"{set_of[name]} IS NULL"
+            return f"if({stays}, {name}, {set_of[name]}.{name}) AS {name}"
+
+        return [new_value(name) for name in names]
+
+
+def prepare_upsert(
+    key: list[str], changes: Sequence[DataFrame], keep: Collection[str] = ()
+) -> Upsert:
+    """Combine sets of ``changes``, each with the ``key`` and its own other columns.
+
+    A matched row takes every value of its change, nulls too, except in the ``keep`` columns.
+    Columns that no change has are kept as well, and are null in new rows. Nothing is deleted.
+    The target and each set must hold a key once and without nulls, so no join can be skewed.
+    """
+    packed = (
+        rows.select(*key, F.struct(*rows.drop(*key).columns).alias(f"_set{number}"))
+        for number, rows in enumerate(changes)
+    )
+    combined = materialize(reduce(lambda left, right: left.join(right, key, "full"), packed))
+    return Upsert(key, combined, broadcast_if_small(combined.select(*key)), keep)

@@ -28,7 +28,11 @@ def borrow_coordinates(inspections: DataFrame) -> DataFrame:
 
 
 def suggest_spellings(inspections: DataFrame) -> DataFrame:
-    """For each unlocated address, the located one in its area that is fewest edits away, up to 2."""
+    """For each unlocated address, the located one in its area that is fewest edits away.
+
+    Case and outer spaces are ignored, and more than two edits are too many. Of equally close
+    addresses, that of the greatest ``inspection_id`` wins.
+    """
     complete = inspections.dropna(subset=ADDRESS)
     unlocated = complete.where(~is_located()).select(*ADDRESS).distinct()
     unlocated = materialize(unlocated.withColumn("spelling", folded("address")))
@@ -64,7 +68,8 @@ def coordinate_conflicts(inspections: DataFrame) -> DataFrame:
         counts.groupBy(*LOCATION_KEY)
         .agg(commonest.alias("usual"), F.count("*").alias("positions"))
         .where(F.col("positions") > 1)
-        .select(*LOCATION_KEY, *(F.col(f"usual.{name}").alias(f"usual_{name}") for name in POSITION))
+        .select(*LOCATION_KEY, "usual.latitude", "usual.longitude")
+        .toDF(*LOCATION_KEY, *usual_names)
     )
     is_usual = F.struct(*POSITION) == F.struct(*usual_names)
     others = join_lookup(counts, usual, LOCATION_KEY).where(~is_usual)

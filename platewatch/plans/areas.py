@@ -25,8 +25,9 @@ def monthly_scores(inspections: DataFrame) -> DataFrame:
             F.count("score").alias("scores"),
         )
     )
-    quarter = Window.partitionBy(*_CITY).orderBy(F.year(month) * 12 + F.month(month))
-    points, scores = (F.sum(name).over(quarter.rangeBetween(-2, 0)) for name in ("points", "scores"))
+    by_month = Window.partitionBy(*_CITY).orderBy(F.year(month) * 12 + F.month(month))
+    quarter = by_month.rangeBetween(-2, 0)
+    points, scores = F.sum("points").over(quarter), F.sum("scores").over(quarter)
     return months.withColumns(
         {
             "mean_score": F.try_divide("points", "scores"),

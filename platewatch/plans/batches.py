@@ -6,6 +6,7 @@ the outcome for a key depends on just its first and its newest batch, and one me
 """
 
 from collections.abc import Iterable
+from dataclasses import dataclass
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -25,6 +26,8 @@ KEPT = ["created_ymd"]
 
 
 class Verdict(NamedTuple):
+    """A row of the batch log. Both counts are of raw rows."""
+
     batch: str
     status: str
     row_count: int
@@ -54,29 +57,49 @@ def from_history(kind: RecordKind, history: DataFrame) -> DataFrame:
     return raw.withColumnRenamed("source_file", "batch")
 
 
-def only(rows: DataFrame, names: list[str]) -> DataFrame:
-    return rows.where(F.col("batch").isin(names))
+def is_among(names: list[str]) -> Column:
+    """True for the rows of the named batches."""
+    return F.col("batch").isin(names)
 
 
+@dataclass(frozen=True)
 class Checked:
-    """Raw batches, typed once and judged. A single offending row fails its batch.
+    """The ``typed`` rows of some batches, and the ``verdicts`` on those in batch order."""
 
-    ``verdicts`` are in batch order; an ``expected`` batch without rows is an empty success.
-    ``sound`` has the typed rows of the ``accepted`` batches, one per ``batch`` and key.
-    """
+    typed: DataFrame
+    verdicts: list[Verdict]
+
+    @property
+    def accepted(self) -> list[str]:
+        """The names of the batches that may be merged."""
+        return [verdict.batch for verdict in self.verdicts if verdict.status == SUCCESS]
+
+    @property
+    def rejected(self) -> list[str]:
+        """The names of the faulty batches."""
+        return [verdict.batch for verdict in self.verdicts if verdict.status == FAILURE]
+
+    @property
+    def sound(self) -> DataFrame:
+        """The typed rows of the accepted batches, one per ``batch`` and key."""
+        return self.typed.where(is_among(self.accepted)).drop("unreadable_count")
 
-    def __init__(self, kind: RecordKind, raw: DataFrame, expected: Iterable[str] = ()):
-        shape = records.type_and_count_unreadable if kind.one_per_id else records.count_violations
-        typed = materialize(shape(raw, "batch"))
-        empty = {batch: Verdict(batch, SUCCESS, 0, 0) for batch in expected}
-        found = {
-            batch: Verdict(batch, FAILURE if offending else SUCCESS, rows, offending)
-            for batch, rows, offending in _tally(kind, typed).collect()
-        }
-        self.verdicts = sorted((empty | found).values())
-        self.accepted = [verdict.batch for verdict in self.verdicts if verdict.status == SUCCESS]
-        self.rejected = [verdict.batch for verdict in self.verdicts if verdict.status == FAILURE]
-        self.sound = only(typed, self.accepted).drop("unreadable_count")
+    def verdict_on(self, batch: str) -> Verdict | None:
+        """The verdict on a batch, or None if it was not among those checked."""
+        return next((verdict for verdict in self.verdicts if verdict.batch == batch), None)
+
+
+def check(kind: RecordKind, raw: DataFrame, expected: Iterable[str] = ()) -> Checked:
+    """Type raw batches once and judge them. A single offending row fails its batch.
+
+    An ``expected`` batch without rows is an empty success.
+    """
+    to_typed = records.type_and_count_unreadable if kind.one_per_id else records.count_violations
+    typed = materialize(to_typed(raw, "batch"))
+    verdicts = {batch: Verdict(batch, SUCCESS, 0, 0) for batch in expected}
+    for batch, rows, offending in _tally(kind, typed).collect():
+        verdicts[batch] = Verdict(batch, FAILURE if offending else SUCCESS, rows, offending)
+    return Checked(typed, sorted(verdicts.values()))
 
 
 def _tally(kind: RecordKind, typed: DataFrame) -> DataFrame:

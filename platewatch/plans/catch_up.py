@@ -21,8 +21,9 @@ from platewatch.functions.geo import is_located
 from platewatch.functions.text import address_query
 from platewatch.operators.best import greatest_per_key
 from platewatch.operators.execution import materialize, union_all
-from platewatch.operators.joins import join_lookup
+from platewatch.operators.joins import join_lookup, split_by_key
 from platewatch.plans import geocoding
+from platewatch.plans.geocoding import Places
 from platewatch.schemas import LOCATION_KEY, POSITION
 from platewatch.sources.geocoders import Geocoder
 
@@ -32,7 +33,7 @@ _ID = ["inspection_id"]
 class Geocoded(NamedTuple):
     """``counts`` has the places pending and located per run; ``positions`` is per inspection."""
 
-    counts: dict[str, tuple[int, int]]
+    counts: dict[str, Places]
     positions: DataFrame
 
 
@@ -40,14 +41,15 @@ def geocode_runs(
     stored: DataFrame, arrivals: DataFrame, runs: list[str], geocoder: Geocoder
 ) -> Geocoded:
     """Geocode after each of the sorted ``runs``, as the batches in ``arrivals`` are merged."""
-    stays = materialize(_stays(stored, arrivals, runs))
+    stays = _stays(stored, arrivals, runs)
     pending = materialize(_pending_places(stays.where(~F.col("was_located")), geocoder))
 
-    per_step = pending.groupBy("step").agg(F.count("*"), F.count("latitude")).collect()
-    counts = dict.fromkeys(runs, (0, 0))
-    counts.update({runs[step]: (places, located) for step, places, located in per_step})
+    counts = dict.fromkeys(runs, Places(0, 0))
+    for step, *figures in pending.groupBy("step").agg(F.count("*"), F.count("latitude")).collect():
+        counts[runs[step]] = Places(*figures)
 
-    reached = join_lookup(stays, pending.where(is_located()), LOCATION_KEY).where(
+    fixes = pending.where(is_located())
+    reached = join_lookup(stays, fixes, LOCATION_KEY).where(
         F.col("step").between(F.col("first_step"), F.col("last_step"))
     )
     positions = greatest_per_key(reached.select(*_ID, "step", *POSITION), _ID, ["step"])
@@ -55,29 +57,33 @@ def geocode_runs(
 
 
 def _stays(stored: DataFrame, arrivals: DataFrame, runs: list[str]) -> DataFrame:
-    """An id has at most one row per batch, so the window is as short as the backlog."""
-    steps_before = F.size(F.filter(F.lit(runs), lambda run: run < F.col("batch")))
+    """Each inspection's location keys, with the ``first_step`` and ``last_step`` at each.
+
+    Most stored inspections are in no batch. They stay where they are, and are only scanned.
+    The others have at most one row per batch, so their window is as short as the backlog.
+    """
     place = [*_ID, *LOCATION_KEY]
-    versions = union_all(
-        [
-            stored.select(*place, F.lit(0).alias("first_step"), is_located().alias("was_located")),
-            arrivals.select(*place, steps_before.alias("first_step"), "batch"),
-        ]
-    )
+    starts = stored.select(*place, F.lit(0).alias("first_step"), is_located().alias("was_located"))
+    revised, untouched = split_by_key(starts, arrivals, _ID)
+
+    steps_before = F.size(F.filter(F.lit(runs), lambda run: run < F.col("batch")))
+    moves = arrivals.select(*place, steps_before.alias("first_step"), "batch")
     life = Window.partitionBy(*_ID).orderBy(F.asc_nulls_first("batch"))
-    return versions.select(
+    spans = union_all([revised, moves]).select(
         *place,
         "first_step",
         (F.lead("first_step", 1, len(runs)).over(life) - 1).alias("last_step"),
         F.coalesce(F.first("was_located").over(life), F.lit(False)).alias("was_located"),
-    ).where(F.col("first_step") <= F.col("last_step"))
+    )
+    changing = materialize(spans.where(F.col("first_step") <= F.col("last_step")))
+    return changing.unionByName(untouched.withColumn("last_step", F.lit(len(runs) - 1)))
 
 
 def _pending_places(unlocated: DataFrame, geocoder: Geocoder) -> DataFrame:
     """One row per ``step`` and pending location key, with a position if the step fixes it."""
     # A key without a permit matches no row, so its address is not worth a call.
     query = F.when(F.col("permit_number").isNotNull(), address_query())
-    asked = unlocated.withColumn("address_query", query)
+    asked = materialize(unlocated.withColumn("address_query", query))
     tried = join_lookup(asked, geocoding.look_up(asked, geocoder), ["address_query"], "left")
     first, last = F.col("first_step"), F.col("last_step")
     located_at = F.min(F.when(is_located(), first)).over(Window.partitionBy(*_ID))

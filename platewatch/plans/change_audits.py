@@ -6,15 +6,22 @@ from pyspark.sql import functions as F
 from platewatch.functions.parsing import parse_date
 from platewatch.functions.times import DAYS_AHEAD, DAYS_BACK
 from platewatch.operators.best import greatest_per_key, least_per_key
-from platewatch.operators.execution import small_frame, spread, union_all
-from platewatch.operators.joins import join_lookup
+from platewatch.operators.execution import small_frame, union_all
+from platewatch.operators.joins import join_lookup, split_by_key
 from platewatch.plans import batches
-from platewatch.schemas import DATE, INSPECTIONS, REPORTED, VIOLATION_KEY, VIOLATIONS, RecordKind
-from platewatch.sources.warehouse import BATCH_LOG
+from platewatch.schemas import (
+    BATCH_LOG,
+    DATE,
+    INSPECTIONS,
+    REPORTED,
+    VIOLATION_KEY,
+    VIOLATIONS,
+    RecordKind,
+)
 
 
 def _checked(kind: RecordKind, extracts: DataFrame) -> batches.Checked:
-    return batches.Checked(kind, batches.from_extracts(kind, spread(extracts)))
+    return batches.check(kind, batches.from_extracts(kind, extracts))
 
 
 def _life() -> WindowSpec:
@@ -36,9 +43,14 @@ def _readings(stored: DataFrame, sound: DataFrame) -> DataFrame:
 
 
 def inspection_versions(inspections: DataFrame, extracts: DataFrame) -> DataFrame:
-    """The successive values of each inspection, with the times between which they were valid."""
-    return (
-        _readings(inspections, _checked(INSPECTIONS, extracts).sound)
+    """The successive values of each inspection, with the times between which they were valid.
+
+    Inspections that no extract mentions have one version and are not shuffled.
+    """
+    sound = _checked(INSPECTIONS, extracts).sound
+    revised, untouched = split_by_key(inspections, sound, INSPECTIONS.key)
+    versions = (
+        _readings(revised, sound)
         .where(F.col("effect") != "unchanged")
         .select(
             "inspection_id",
@@ -48,14 +60,22 @@ def inspection_versions(inspections: DataFrame, extracts: DataFrame) -> DataFram
             "values.*",
         )
     )
+    only_versions = untouched.select(
+        "inspection_id",
+        F.lit(1).alias("version"),
+        F.col("created_ymd").alias("valid_from"),
+        *REPORTED,
+    )
+    return union_all([versions, only_versions])
 
 
 def merge_change_counts(inspections: DataFrame, extracts: DataFrame) -> DataFrame:
     """Per extract, how many of its rows are new, really changed, or only read again."""
     checked = _checked(INSPECTIONS, extracts)
+    revised = split_by_key(inspections, checked.sound, INSPECTIONS.key).matched
     effects = ["inserted", "changed", "unchanged"]
     counts = (
-        _readings(inspections, checked.sound)
+        _readings(revised, checked.sound)
         .groupBy("batch")
         .agg(*(F.count_if(F.col("effect") == name).alias(name) for name in effects))
     )
@@ -73,7 +93,8 @@ def withdrawn_violations(violations: DataFrame, extracts: DataFrame) -> DataFram
     counted = sound.withColumn("seen_at", batches.batch_time()).drop("batch")
     checks = counted.groupBy("inspection_id").agg(F.max("seen_at").alias("checked_at"))
     known = union_all([counted, violations.select(*VIOLATION_KEY, "num_item_violations")])
-    newest = greatest_per_key(join_lookup(known, checks, ["inspection_id"]), VIOLATION_KEY, ["seen_at"])
+    checked = join_lookup(known, checks, ["inspection_id"])
+    newest = greatest_per_key(checked, VIOLATION_KEY, ["seen_at"])
     return newest.where(~F.col("seen_at").eqNullSafe(F.col("checked_at"))).drop("seen_at")
 
 

@@ -1,5 +1,7 @@
 """Find the places without coordinates, ask a geocoder about them, and apply the answers."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,6 +17,13 @@ from platewatch.sources.geocoders import Geocoder
 LOCATED = "located"
 
 
+class Places(NamedTuple):
+    """How many places lacked coordinates, and how many of those the geocoder could place."""
+
+    pending: int
+    located: int
+
+
 def pending_places(inspections: DataFrame) -> DataFrame:
     """The distinct location keys that have an unlocated inspection."""
     return inspections.where(~is_located()).select(*LOCATION_KEY).distinct()
@@ -82,6 +91,7 @@ def apply_positions(inspections: DataFrame, positions: DataFrame) -> DataFrame:
 
 
 def clear_coordinates(inspections: DataFrame) -> DataFrame:
+    """The inspections with both coordinates null."""
     return inspections.withColumns(dict.fromkeys(POSITION, F.lit(None).cast(DEGREES)))
 
 

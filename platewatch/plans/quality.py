@@ -42,10 +42,12 @@ def ungeocoded_facilities(inspections: DataFrame) -> DataFrame:
 
 
 def repeat_violations(violations: DataFrame) -> DataFrame:
+    """The violations counted more than once. Counts of different keys are not added up."""
     return violations.where(F.col("num_item_violations") > 1)
 
 
 def violations_of(violations: DataFrame, inspection_id: str) -> DataFrame:
+    """The violations with exactly this id, which is not trimmed."""
     return violations.where(F.col("inspection_id") == inspection_id)
 
 

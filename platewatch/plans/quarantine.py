@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
 from platewatch.plans import records
-from platewatch.schemas import INSPECTIONS, REPORTED
+from platewatch.schemas import REPORTED
 
 CONFLICTING_ROWS = "conflicting_rows"
 
@@ -16,6 +16,8 @@ _KEY = ["batch", "inspection_id"]
 
 
 class Split(NamedTuple):
+    """The typed rows to merge, and the raw rows to set aside."""
+
     curated: DataFrame
     quarantined: DataFrame
 
@@ -30,6 +32,7 @@ def split(raw: DataFrame) -> Split:
     typed = materialize(records.type_and_count_unreadable(cleared, "batch", "original"))
     readable = typed.where(F.col("inspection_id").isNotNull() & (F.col("unreadable_count") == 0))
 
+    # The rows of an id agree if the least equals the greatest, however many there are.
     values = F.struct(*REPORTED)
     per_id = readable.groupBy(*_KEY).agg(F.min(values).alias("low"), F.max(values).alias("high"))
     per_id = materialize(
@@ -42,5 +45,8 @@ def split(raw: DataFrame) -> Split:
         .when(F.col("unreadable_count") > 0, "unreadable_value")
         .when(~F.col("agreed"), CONFLICTING_ROWS)
     )
-    judged = join_lookup(typed, conflicts, _KEY, "left").select("original.*", reason.alias("reason"))
-    return Split(per_id.where("agreed").drop("agreed"), judged.where(F.col("reason").isNotNull()))
+    judged = join_lookup(typed, conflicts, _KEY, "left").withColumn("reason", reason)
+    return Split(
+        curated=per_id.where("agreed").drop("agreed"),
+        quarantined=judged.select("original.*", "reason").dropna(subset="reason"),
+    )

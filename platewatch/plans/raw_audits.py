@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.text import declared_fields
-from platewatch.operators.execution import materialize, spread, union_all
+from platewatch.operators.execution import materialize, union_all
 from platewatch.operators.joins import join_lookup
 from platewatch.operators.upsert import any_null
 from platewatch.plans import records
@@ -25,6 +25,7 @@ class RawInput(NamedTuple):
 
     @classmethod
     def of_feed(cls, name: str, kind: RecordKind, extracts: DataFrame) -> "RawInput":
+        """Feed records under their curated column names."""
         origin = {"source_table": F.lit(name), "source_file": F.lit(None).cast(TEXT)}
         return cls(kind, records.as_raw(kind, extracts, "extracted_at").withColumns(origin))
 
@@ -39,15 +40,12 @@ def unreadable_values(inputs: list[RawInput]) -> DataFrame:
     """The values that cannot be typed, counted by batch, inspection and column."""
 
     def findings(kind: RecordKind, rows: DataFrame) -> DataFrame:
-        values = (
-            F.when(records.is_unreadable(kind, name), F.col(name)).alias(name)
-            for name in kind.typed
-        )
-        checked = rows.select(*_ORIGIN, "inspection_id", *kind.typed)
-        unreadable = spread(checked).select(*_ORIGIN, "inspection_id", *values)
-        return unreadable.unpivot([*_ORIGIN, "inspection_id"], kind.typed, "column_name", "raw_value")
+        unreadable = (F.when(records.is_unreadable(kind, name), F.col(name)) for name in kind.typed)
+        by_column = F.map_from_arrays(F.lit(kind.typed), F.array(*unreadable))
+        cells = F.explode(by_column).alias("column_name", "raw_value")
+        return rows.select(*_ORIGIN, "inspection_id", cells).dropna(subset="raw_value")
 
-    found = union_all(findings(*source) for source in inputs).where(F.col("raw_value").isNotNull())
+    found = union_all(findings(*source) for source in inputs)
     return found.groupBy(*found.columns).agg(F.count("*").alias("row_count"))
 
 
@@ -74,8 +72,7 @@ def column_profile(history: DataFrame) -> DataFrame:
         return F.sum(F.when(condition, F.col("count")).otherwise(0))
 
     return (
-        spread(history)
-        .select("source_file", F.posexplode(F.array(*names)).alias("place", "value"))
+        history.select("source_file", F.posexplode(F.array(*names)).alias("place", "value"))
         .groupBy("source_file", "place", "value")
         .count()
         .groupBy("source_file", F.get(F.lit(names), "place").alias("column_name"))

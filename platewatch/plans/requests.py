@@ -79,6 +79,7 @@ def score_index(inspections: DataFrame) -> SiteIndex:
 
 
 def answerable(judged: DataFrame) -> DataFrame:
+    """The accepted requests with a point on the globe and a positive or null ``num_scores``."""
     return judged.where("answerable").select("request_id", *SEARCH_KEYS)
 
 

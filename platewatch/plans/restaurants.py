@@ -53,10 +53,11 @@ def overdue(inspections: DataFrame, as_of: date, limit_days: int) -> DataFrame:
 
 
 def follow_up_compliance(inspections: DataFrame, as_of: date) -> DataFrame:
-    """For each inspection that called for a follow-up, the next visit and whether it was in time."""
+    """For each inspection that called for a follow-up, the next visit and if it was in time."""
     visits = inspections.dropna(subset=_VISIT)
     # After this a permit has one row per day, so its window is bounded by the calendar.
-    days = least_per_key(visits.select(*_VISIT, "inspection_id", "score"), _VISIT, ["inspection_id"])
+    results = visits.select(*_VISIT, "inspection_id", "score")
+    days = least_per_key(results, _VISIT, ["inspection_id"])
     by_day = Window.partitionBy("permit_number").orderBy("inspection_date")
     following = F.lead(F.struct("inspection_id", "inspection_date", "score")).over(by_day)
     called_for = visits.where("follow_up_needed").select(
@@ -116,10 +117,9 @@ def violation_streaks(inspections: DataFrame, violations: DataFrame) -> DataFram
     visits = number_rows(inspections.select(*order).dropna(), order, "place").rows
     citations = visits.join(cited_items(violations), bare_id() == F.col("_id"))
     visit = F.struct("inspection_id", "inspection_date")
-    runs = consecutive_runs(citations, ["permit_number", "inspection_item"], "place", visit)
-    return runs.where(F.col("length") > 1).select(
-        "permit_number",
-        "inspection_item",
+    habit = ["permit_number", "inspection_item"]
+    return consecutive_runs(citations, habit, "place", visit, shortest=2).select(
+        *habit,
         F.col("first.inspection_id").alias("first_id"),
         F.col("first.inspection_date").alias("first_date"),
         F.col("last.inspection_date").alias("last_date"),

@@ -1,14 +1,16 @@
-"""The restaurants nearest to one point, each with its latest score, in Python and in SQL."""
+"""The restaurants nearest to one point, each with its latest score."""
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from platewatch.functions.geo import EARTH_RADIUS_METERS, MILES_PER_METER, miles_apart
+from platewatch.functions.geo import miles_apart
 from platewatch.functions.times import short_date
 from platewatch.operators.best import greatest_per_key, nulls_high
-from platewatch.operators.execution import rows_per_task
+from platewatch.operators.execution import broadcast_if_small, materialize, union_all
+from platewatch.operators.joins import join_lookup
 from platewatch.operators.ordering import number_rows
 from platewatch.schemas import ADDRESS, INT, POSITION, VIEW_COLUMNS
+from platewatch.session import rows_per_task
 
 RESTAURANT = ["restaurant", *ADDRESS, "inspection_date", "score", *POSITION]
 
@@ -21,7 +23,25 @@ def recency() -> list[Column | str]:
 def latest_per_permit(inspections: DataFrame, *names: str) -> DataFrame:
     """The named columns of each permit's latest inspection. Null permits form one group."""
     needed = dict.fromkeys(["permit_number", "inspection_id", "inspection_date", *names])
-    return greatest_per_key(inspections.select(*needed), ["permit_number"], recency()).select(*names)
+    latest = greatest_per_key(inspections.select(*needed), ["permit_number"], recency())
+    return latest.select(*names)
+
+
+def update_latest(latest: DataFrame, changes: DataFrame, inspections: DataFrame) -> DataFrame:
+    """Bring ``latest_per_permit`` up to date after ``changes`` were merged into ``inspections``.
+
+    Usually a permit's new latest row is its old one or among the changes. Its other inspections
+    are consulted only if a correction gave the old one another date or permit.
+    """
+    names, key = latest.columns, ["inspection_id"]
+    # Inside a struct, null equals null.
+    permit, visit = F.struct("permit_number"), F.struct("permit_number", "inspection_date")
+    corrections = broadcast_if_small(changes.select(*key, visit.alias("_corrected")))
+    compared = materialize(latest.join(corrections, key, "left"))
+    reopened = compared.where(F.col("_corrected") != visit).select(permit.alias("_permit"))
+    rivals = join_lookup(inspections.withColumn("_permit", permit), reopened, ["_permit"], "semi")
+    candidates = [compared.where(F.col("_corrected").isNull()), changes, rivals]
+    return latest_per_permit(union_all(rows.select(*names) for rows in candidates), *names)
 
 
 def restaurants(inspections: DataFrame) -> DataFrame:
@@ -54,69 +74,3 @@ def as_scores(answers: DataFrame, *carried: str) -> DataFrame:
     """Search results as an app shows them: name, short date and score."""
     shown_date = short_date(F.col("inspection_date")).alias("inspection_date")
     return answers.select(*carried, "rank", "restaurant", shown_date, "score")
-
-
-# LIMIT takes no function parameter, so there is a branch for each size of answer. Spark drops
-# those that a call does not need, and turns the short one into a top-k without a full sort.
-_NEAREST_FUNCTION = """
-CREATE OR REPLACE TEMPORARY FUNCTION {name}(from_lat DOUBLE, from_lon DOUBLE, wanted INT)
-RETURNS TABLE (
-  restaurant STRING, address STRING, city STRING, state STRING, zipcode STRING,
-  inspection_date DATE, score INT, latitude DECIMAL(12,7), longitude DECIMAL(12,7),
-  distance DECIMAL(10,2)
-)
-RETURN
-WITH half_chords AS (
-  SELECT *, sqrt(abs(
-    pow(sin((radians(latitude) - radians(from_lat)) / 2), 2)
-    + pow(sin((radians(longitude) - radians(from_lon)) / 2), 2)
-      * cos(radians(from_lat)) * cos(radians(latitude))
-  )) AS half_chord
-  FROM {view}
-), measured AS (
-  SELECT permit_number, {columns}, CAST(
-    asin(if(half_chord > 1, 1, half_chord)) * {diameter}D * {miles_per_meter}D AS DECIMAL(10,2)
-  ) AS distance
-  FROM half_chords
-), rings AS (
-  SELECT distance AS ring, sum(count(*)) OVER (ORDER BY distance NULLS LAST) - count(*) AS nearer
-  FROM measured GROUP BY distance
-), chosen AS (
-  SELECT *, 0 AS place FROM measured WHERE wanted IS NULL
-  UNION ALL
-  SELECT * FROM (
-    SELECT *, row_number() OVER (ORDER BY distance NULLS LAST, permit_number NULLS LAST) AS place
-    FROM measured
-  ) WHERE wanted <= {short} AND place <= wanted
-  UNION ALL
-  SELECT * FROM (
-    SELECT measured.*,
-      nearer + row_number() OVER (PARTITION BY ring ORDER BY permit_number NULLS LAST) AS place
-    FROM measured JOIN rings ON distance <=> ring AND nearer < wanted
-  ) WHERE wanted > {short} AND place <= wanted
-  UNION ALL
-  SELECT {nulls} WHERE if(wanted < 0, raise_error('The number of results is negative'), false)
-)
-SELECT {columns}, distance FROM chosen
-ORDER BY distance NULLS LAST, permit_number NULLS LAST
-"""
-
-
-def register_nearest_function(inspections: DataFrame, name: str = "nearest_restaurants") -> None:
-    """Let SQL call ``SELECT * FROM name(latitude, longitude, k)`` over ``inspections``.
-
-    A null k gives every restaurant, and a negative one is an error.
-    """
-    view = f"{name}_candidates"
-    restaurants(inspections).createOrReplaceTempView(view)
-    inspections.sparkSession.sql(
-        _NEAREST_FUNCTION.format(
-            name=name,
-            view=view,
-            columns=", ".join(RESTAURANT),
-            nulls=", ".join(["NULL"] * (len(RESTAURANT) + 3)),
-            diameter=2 * EARTH_RADIUS_METERS,
-            miles_per_meter=MILES_PER_METER,
-            short=inspections.sparkSession.conf.get("spark.sql.optimizer.windowGroupLimitThreshold"),
-        )
-    )

@@ -59,10 +59,9 @@ def item_pairs(violations: DataFrame) -> DataFrame:
         F.sort_array(F.collect_set("inspection_item")).alias("items")
     )
     starts = F.explode(F.sequence(F.lit(1), F.size(items), F.lit(_ITEMS_PER_SLICE)))
-    slices = materialize(baskets.select(items, starts.alias("start")).groupBy(items, "start").count())
-    firsts = slices.select(
-        "*", F.posexplode(F.slice(items, F.col("start"), _ITEMS_PER_SLICE)).alias("offset", "item_a")
-    )
+    slices = materialize(baskets.withColumn("start", starts).groupBy(items, "start").count())
+    own_items = F.slice(items, F.col("start"), _ITEMS_PER_SLICE)
+    firsts = slices.select("*", F.posexplode(own_items).alias("offset", "item_a"))
     later_items = F.slice(items, F.col("start") + F.col("offset") + 1, F.size(items))
     pairs = (
         firsts.select("item_a", F.explode(later_items).alias("item_b"), "count")

@@ -16,26 +16,38 @@ def geocode_worklist(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_enrich(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Each unlocated place with the geocoder's position, or the reason why there is none."""
+    """Each unlocated place with the geocoder's position, or the reason why there is none.
+
+    ``outcome`` is located, incomplete_address, no_reply, http_error or no_result.
+    """
     places = geocoding.pending_places(read(spark, data_dir, "inspections"))
     return geocoding.locate(places, workspace.recorded_geocoder(spark, data_dir))
 
 
 def geocode_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspections after looking up every place that lacks coordinates."""
+    """The inspections after looking up every place that lacks coordinates.
+
+    A position goes to all rows of its place, located ones too. No other column changes.
+    """
     warehouse = workspace.stored_warehouse(spark, data_dir)
     geocode.backfill(warehouse, workspace.recorded_geocoder(spark, data_dir))
     return warehouse.inspections.read()
 
 
 def regeocode_all(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Look every place up again, and show how far each inspection moved."""
+    """Look every place up again, and show how far each inspection moved.
+
+    Old coordinates never stand in, so a place that the geocoder cannot find loses them.
+    """
     warehouse = workspace.stored_warehouse(spark, data_dir)
     return geocode.regeocode(warehouse, workspace.recorded_geocoder(spark, data_dir))
 
 
 def retag_coordinates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspections with all coordinates replaced from the saved geocode file."""
+    """The inspections with all coordinates replaced from the saved geocode file.
+
+    Of several saved positions for a place the smallest wins. Without one, a row is unlocated.
+    """
     warehouse = workspace.stored_warehouse(spark, data_dir)
     geocode.retag(warehouse, workspace.geocodes_as_csv(spark, data_dir))
     return warehouse.inspections.read()
@@ -54,17 +66,28 @@ def geocode_seed_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def geocode_from_known_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unlocated inspection, the coordinates already known for its address."""
+    """For each unlocated inspection, the coordinates already known for its address.
+
+    The donor is the newest located inspection of any permit with the same address query, in any
+    case. Taking its position saves a geocoder call.
+    """
     return addresses.borrow_coordinates(read(spark, data_dir, "inspections"))
 
 
 def match_misspelt_addresses(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unlocated address, a located one that is spelt almost the same."""
+    """For each unlocated address, a located one that is spelt almost the same.
+
+    Suggestions come from the same city, state and zip code, and are at most two edits away.
+    """
     return addresses.suggest_spellings(read(spark, data_dir, "inspections"))
 
 
 def coordinate_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The places that are stored with more than one position."""
+    """The places that are stored with more than one position.
+
+    Each row is a position other than the one that most inspections of the place have. Such
+    places make the exported geocode file ambiguous.
+    """
     return addresses.coordinate_conflicts(read(spark, data_dir, "inspections"))
 
 

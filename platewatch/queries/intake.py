@@ -20,7 +20,10 @@ from platewatch.sources.transports import ArchiveTransport
 
 
 def feed_page_scan(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every record of the sound feed pages as a raw row. Broken pages are reported."""
+    """Every record of the sound feed pages as a raw row. Broken pages are reported.
+
+    Omitted fields are null and unknown ones are dropped. No date window applies.
+    """
     return scan_pages(workspace.empty_warehouse(spark), read(spark, data_dir, "feed_pages"))
 
 
@@ -32,14 +35,18 @@ def broken_feed_pages(spark: SparkSession, data_dir: str) -> DataFrame:
 def feed_window_scan(
     spark: SparkSession, data_dir: str, as_of: date = date(2024, 1, 31)
 ) -> DataFrame:
-    """The trailing window of both feeds, read through the feed source from an archive."""
+    """The trailing window of both feeds, read through the feed source from an archive.
+
+    The window runs from 21 days before ``as_of`` to the day after it. The stored extracts stand
+    in for the service, which is asked for those days only.
+    """
     archive = scratch_folder(spark, "feed-archive")
 
     def save(kind: RecordKind) -> None:
-        extracts = spread(read(spark, data_dir, FEED_TABLES[kind.name]))
-        feed_service.write_archive(extracts, kind, archive)
+        feed_service.write_archive(workspace.extracts(spark, data_dir, kind), kind, archive)
 
-    side_by_side(spark, *(partial(save, kind) for kind in KINDS.values()))
+    saves = (partial(save, kind) for kind in KINDS.values())
+    side_by_side(spark, partial(feed_service.register, spark), *saves)
     windows = union_all(
         feed_service.read_window(spark, feed, as_of, transport=ArchiveTransport, archive=archive)
         for feed in KINDS
@@ -60,7 +67,10 @@ def violation_file_scan(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def type_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every inspection record in its types, with the number of its unreadable values."""
+    """Every inspection record in its types, with the number of its unreadable values.
+
+    An unreadable value becomes null. An empty last or prior score is null too, but no fault.
+    """
     extracts = spread(read(spark, data_dir, "inspection_feed"))
     raw = records.as_raw(INSPECTIONS, extracts, "extracted_at")
     return records.type_and_count_unreadable(raw, "extracted_at")
@@ -111,35 +121,55 @@ def raw_column_profile(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def feed_field_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The fields that page headers declare against those that records carry."""
+    """The fields that page headers declare against those that records carry.
+
+    A record is *padded* in a field that it lacks although its own page declares it.
+    """
     return raw_audits.field_audit(read(spark, data_dir, "feed_pages"))
 
 
 def feed_disagreements(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Where violation records contradict the inspection feed of the same extract."""
+    """Where violation records contradict the inspection feed of the same extract.
+
+    Raw text is compared, and null equals only null. A record whose inspection is not in the
+    extract is skipped.
+    """
     feeds = read_each(spark, data_dir, "violation_feed", "inspection_feed")
     return raw_audits.feed_disagreements(*feeds)
 
 
 def feed_arrival_lag(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How late new inspections reach the feed, to judge the length of the trailing window."""
+    """How late new inspections reach the feed, to judge the length of the trailing window.
+
+    An id that is not stored yet counts once, with the days from its date to its first extract.
+    """
     return change_audits.arrival_lag(*read_each(spark, data_dir, "inspections", "inspection_feed"))
 
 
 def merge_change_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The rows that each extract inserts, changes or only repeats."""
+    """The rows that each extract inserts, changes or only repeats.
+
+    Typed values are compared with the id's previous row. A faulty extract has no effect.
+    """
     tables = read_each(spark, data_dir, "inspections", "inspection_feed")
     return change_audits.merge_change_counts(*tables)
 
 
 def inspection_versions(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The table of each inspection's versions, which keeps what merges overwrite."""
+    """The table of each inspection's versions, which keeps what merges overwrite.
+
+    The stored row is version 1, and each sound extract that changes a reported value starts the
+    next. The current version has no ``valid_to``.
+    """
     tables = read_each(spark, data_dir, "inspections", "inspection_feed")
     versions = change_audits.inspection_versions(*tables)
     return workspace.empty_warehouse(spark).save("curated/inspection_versions", versions)
 
 
 def withdrawn_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations that the source has withdrawn but that merges keep."""
+    """The violations that the source has withdrawn but that merges keep.
+
+    These are the known keys that the newest sound extract with their inspection lacks.
+    """
     tables = read_each(spark, data_dir, "violations", "violation_feed")
     return change_audits.withdrawn_violations(*tables)

@@ -5,7 +5,7 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.jobs import initial_load, load, refresh, setup
-from platewatch.plans import quality
+from platewatch.plans import batches, quality
 from platewatch.queries import workspace
 from platewatch.schemas import INSPECTIONS, KINDS, VIOLATIONS, RecordKind
 from platewatch.sources.datasets import read, read_each
@@ -25,26 +25,61 @@ def setup_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.describe_columns(objects)
 
 
-def _loaded(spark: SparkSession, data_dir: str, kind: RecordKind, windowed: bool) -> DataFrame:
+def _loaded(
+    spark: SparkSession, data_dir: str, kind: RecordKind, windowed: bool = False
+) -> Warehouse:
     warehouse = workspace.stored_warehouse(spark, data_dir)
-    extracts = read(spark, data_dir, workspace.FEED_TABLES[kind.name])
-    load.load_extracts(warehouse, kind, extracts, windowed)
-    return warehouse.curated(kind).read()
+    load.load_extracts(warehouse, kind, workspace.extracts(spark, data_dir, kind), windowed)
+    return warehouse
 
 
 def load_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspections after merging every sound extract of the feed."""
-    return _loaded(spark, data_dir, INSPECTIONS, windowed=False)
+    """The inspections after merging every sound extract of the feed.
+
+    An extract with an unreadable value or a null or repeated id is rejected whole. A match
+    takes all reported values, nulls too, and keeps its coordinates and ``created_ymd``.
+    """
+    return _loaded(spark, data_dir, INSPECTIONS).inspections.read()
 
 
 def load_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations after merging the counts of every sound extract of the feed."""
-    return _loaded(spark, data_dir, VIOLATIONS, windowed=False)
+    """The violations after merging the counts of every sound extract of the feed.
+
+    Extracts overlap, so a key's count replaces the stored one and is never added to it.
+    """
+    return _loaded(spark, data_dir, VIOLATIONS).violations.read()
 
 
 def late_data_replay(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspections after merging only the trailing window of each extract."""
-    return _loaded(spark, data_dir, INSPECTIONS, windowed=True)
+    """The inspections after merging only the trailing window of each extract.
+
+    Late entries and corrections land if they are dated within the window. Other rows are
+    ignored and cannot fail their extract.
+    """
+    return _loaded(spark, data_dir, INSPECTIONS, windowed=True).inspections.read()
+
+
+def offending_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw rows for which a load rejects their extract, with their batch and reason."""
+    raw = batches.from_extracts(INSPECTIONS, workspace.extracts(spark, data_dir, INSPECTIONS))
+    return batches.offending_rows(INSPECTIONS, raw)
+
+
+def _staged(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
+    warehouse = workspace.empty_warehouse(spark)
+    raw = batches.from_extracts(kind, workspace.extracts(spark, data_dir, kind))
+    load.stage(warehouse, kind, raw)
+    return warehouse.raw(kind).read()
+
+
+def staged_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw inspections table after staging every extract: the newest one, as text."""
+    return _staged(spark, data_dir, INSPECTIONS)
+
+
+def staged_violations(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The raw violations table after staging every extract: the newest one, as text."""
+    return _staged(spark, data_dir, VIOLATIONS)
 
 
 def _leniently_loaded(spark: SparkSession, data_dir: str) -> Warehouse:
@@ -54,7 +89,11 @@ def _leniently_loaded(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def load_inspections_with_quarantine(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspections after merging the good rows of every extract."""
+    """The inspections after merging the good rows of every extract.
+
+    Rows with a null id or an unreadable value, and rows that contradict another of their id,
+    are set aside, so that one bad value does not hold back a large extract.
+    """
     return _leniently_loaded(spark, data_dir).inspections.read()
 
 
@@ -74,14 +113,21 @@ def _initially_loaded(
 def initial_load_inspections(
     spark: SparkSession, data_dir: str, run_time: datetime = INITIAL_LOAD_TIME
 ) -> DataFrame:
-    """The inspections built from the history exports and the saved coordinates."""
+    """The inspections built from the history exports and the saved coordinates.
+
+    Files apply in name order, and a faulty one is rejected whole. The placeholder in last and
+    prior scores is cleared first.
+    """
     return _initially_loaded(spark, data_dir, INSPECTIONS, run_time)
 
 
 def initial_load_violations(
     spark: SparkSession, data_dir: str, run_time: datetime = INITIAL_LOAD_TIME
 ) -> DataFrame:
-    """The violations counted from the history exports."""
+    """The violations counted from the history exports.
+
+    Files overlap, so a key has the count of the last sound file that holds it.
+    """
     return _initially_loaded(spark, data_dir, VIOLATIONS, run_time)
 
 
@@ -93,17 +139,28 @@ def _refreshed(spark: SparkSession, data_dir: str) -> Warehouse:
 
 
 def refresh_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspections after every run of the scheduled job."""
+    """The inspections after every run of the scheduled job.
+
+    A run merges the trailing window of inspections, then that of violations, and then geocodes.
+    A broken page or a faulty batch ends it at that step, and later runs go on.
+    """
     return _refreshed(spark, data_dir).inspections.read()
 
 
 def refresh_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations after every run of the scheduled job."""
+    """The violations after every run of the scheduled job.
+
+    A run merges its violations only if its inspections have loaded.
+    """
     return _refreshed(spark, data_dir).violations.read()
 
 
 def refresh_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The scheduled job's log: status and counts of each step of each run."""
+    """The scheduled job's log: status and counts of each step of each run.
+
+    A load counts the records in its window, unless a page was broken. Geocoding counts the
+    places pending and located; a place that stays pending counts again in every run.
+    """
     return _refreshed(spark, data_dir).run_log.read()
 
 

@@ -40,6 +40,26 @@ LATE_DATA_REPLAY = f"""
 WITH {sql.sound_inspections(sql.windowed(sql.INSPECTION_FEED))}, {sql.merged(INSPECTIONS)}
 FROM merged"""
 
+STAGED_INSPECTIONS = f"""
+SELECT * EXCLUDE (batch), NULL::VARCHAR AS lat_long FROM {sql.INSPECTION_FEED}
+QUALIFY batch = max(batch) OVER ()"""
+
+STAGED_VIOLATIONS = f"""
+SELECT * EXCLUDE (batch) FROM {sql.VIOLATION_FEED} QUALIFY batch = max(batch) OVER ()"""
+
+_UNREADABLE_CASES = "\n".join(
+    f"WHEN {sql.unreadable(INSPECTIONS, name)} THEN 'unreadable_{name}'"
+    for name in INSPECTIONS.typed
+)
+
+OFFENDING_INSPECTIONS = f"""
+SELECT * EXCLUDE (batch), NULL::VARCHAR AS lat_long, raw.batch::VARCHAR AS batch, CASE
+    WHEN inspection_id IS NULL THEN 'null_key'
+    {_UNREADABLE_CASES}
+    WHEN count(*) OVER (PARTITION BY raw.batch, inspection_id) > 1 THEN 'repeated_key'
+  END AS reason
+FROM {sql.INSPECTION_FEED} raw QUALIFY reason IS NOT NULL"""
+
 _JUDGED = f"""numbered AS MATERIALIZED (
   SELECT *, row_number() OVER () AS row_no FROM {sql.INSPECTION_FEED}
 ), {sql.sound_inspections(sql.without_placeholders("numbered"))},
@@ -118,7 +138,8 @@ def _states(start: str) -> str:
     states AS (
       SELECT 0::BIGINT AS run, stored.inspection_id IS NOT NULL AS present, false AS pending,
         false AS fixed, {_INSPECTION_COLUMNS}
-      FROM {start} stored FULL JOIN (SELECT DISTINCT inspection_id FROM arrivals) USING (inspection_id)
+      FROM {start} stored
+      FULL JOIN (SELECT DISTINCT inspection_id FROM arrivals) USING (inspection_id)
       UNION ALL
       SELECT run, present, pending, fixed, {_INSPECTION_COLUMNS}
       FROM (

@@ -10,18 +10,27 @@ from platewatch.sources.datasets import read, read_each
 
 
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Sizes, freshness, orphans and missing coordinates, one row per check."""
+    """Sizes, freshness, orphans and missing coordinates, one row per check.
+
+    The rows behind the figures are written to the warehouse's ``reports`` area.
+    """
     return run_checks(workspace.stored_warehouse(spark, data_dir))
 
 
 def inspections_without_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The inspections that have no violation record, newest first."""
+    """The inspections that have no violation record, newest first.
+
+    Ids are compared without their outer spaces.
+    """
     tables = read_each(spark, data_dir, "inspections", "violations")
     return quality.inspections_without_violations(*tables)
 
 
 def orphan_violations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations whose inspection is missing."""
+    """The violations whose inspection is missing.
+
+    Ids are compared without their outer spaces. Rows come by id, descending.
+    """
     return quality.orphan_violations(*read_each(spark, data_dir, "violations", "inspections"))
 
 

@@ -24,32 +24,52 @@ def restaurant_report_card(spark: SparkSession, data_dir: str) -> DataFrame:
 def overdue_restaurants(
     spark: SparkSession, data_dir: str, as_of: date = AS_OF, limit_days: int = 365
 ) -> DataFrame:
-    """The restaurants that need a new inspection because their latest one is old."""
+    """The restaurants that need a new inspection because their latest one is old.
+
+    Inspections that are undated or later than ``as_of`` are ignored.
+    """
     return restaurants.overdue(read(spark, data_dir, "inspections"), as_of, limit_days)
 
 
 def follow_up_compliance(spark: SparkSession, data_dir: str, as_of: date = AS_OF) -> DataFrame:
-    """Whether each follow-up that was called for came in time, and how the score moved."""
+    """Whether each follow-up that was called for came in time, and how the score moved.
+
+    The follow-up is the permit's first visit on a later day. ``status`` is on_time or late if
+    there was one, overdue or open by ``as_of`` if not, and no_due_date if none was set.
+    """
     return restaurants.follow_up_compliance(read(spark, data_dir, "inspections"), as_of)
 
 
 def reported_history_audit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Reported last and prior results that differ from the inspections stored."""
+    """Reported last and prior results that differ from the inspections stored.
+
+    A difference in date or score points to a missing inspection or a missed correction.
+    """
     return restaurants.reported_history_audit(read(spark, data_dir, "inspections"))
 
 
 def recurring_violation_streaks(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The violations that a restaurant repeats from one inspection to the next."""
+    """The violations that a restaurant repeats from one inspection to the next.
+
+    Each row is a run of two or more consecutive inspections of a permit that all cite one item.
+    """
     return restaurants.violation_streaks(*_curated(spark, data_dir))
 
 
 def link_reissued_permits(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The permits that belong to one restaurant across reissues, moves and name changes."""
+    """The permits that belong to one restaurant across reissues, moves and name changes.
+
+    Permits are linked if they ever had the same name, address and zip code, ignoring case and
+    outer spaces. Links form chains, and ``restaurant_key`` is a chain's least permit.
+    """
     return restaurants.link_permits(read(spark, data_dir, "inspections"))
 
 
 def monthly_area_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Inspection volume and scores per city and month."""
+    """Inspection volume and scores per city and month.
+
+    ``trailing_mean_score`` covers the month and the two calendar months before it.
+    """
     return areas.monthly_scores(read(spark, data_dir, "inspections"))
 
 
@@ -64,7 +84,10 @@ def top_violation_items(spark: SparkSession, data_dir: str, count: int = 5) -> D
 
 
 def violation_item_pairs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Which violation items are found together in one inspection."""
+    """Which violation items are found together in one inspection.
+
+    A ``lift`` above 1 means that two items meet more often than they would by chance.
+    """
     return violation_items.item_pairs(read(spark, data_dir, "violations"))
 
 
@@ -76,14 +99,20 @@ def approx_restaurants_per_item(spark: SparkSession, data_dir: str) -> DataFrame
 def predict_low_score(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE, below: int = 80
 ) -> DataFrame:
-    """The probability that a visit ends in a low score, to decide whom to inspect first."""
+    """The probability that a visit ends in a low score, to decide whom to inspect first.
+
+    The model learns from the visits before ``learn_before`` and predicts all later ones.
+    """
     return low_scores.predict_low_scores(read(spark, data_dir, "inspections"), learn_before, below)
 
 
 def likely_violation_items(
     spark: SparkSession, data_dir: str, learn_before: date = LEARN_BEFORE, count: int = 5
 ) -> DataFrame:
-    """A checklist per restaurant: the items that it is most likely to be cited for next."""
+    """A checklist per restaurant: the items that it is most likely to be cited for next.
+
+    Only inspections before ``learn_before`` affect it.
+    """
     return checklists.likely_items(*_curated(spark, data_dir), learn_before, count)
 
 

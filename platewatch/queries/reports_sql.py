@@ -3,7 +3,9 @@
 from platewatch.queries import common_sql as sql
 from platewatch.queries.common_sql import SAME_ID, each, latest
 
-_VISITS = "visits AS (FROM inspections WHERE permit_number IS NOT NULL AND inspection_date IS NOT NULL)"
+_VISITS = """visits AS (
+  FROM inspections WHERE permit_number IS NOT NULL AND inspection_date IS NOT NULL
+)"""
 
 
 def _occurrences(condition: str = "true") -> str:
@@ -52,11 +54,13 @@ _SLOTS = " UNION ALL ".join(
 REPORTED_HISTORY_AUDIT = f"""
 WITH {_VISITS} SELECT * FROM ({_SLOTS})
 WHERE earlier_id IS NOT NULL
-  AND (reported_date IS DISTINCT FROM stored_date OR reported_score IS DISTINCT FROM stored_score)"""
+  AND (reported_date IS DISTINCT FROM stored_date OR reported_score IS DISTINCT FROM stored_score)
+"""
 
 RECURRING_VIOLATION_STREAKS = f"""
 WITH {_VISITS}, numbered AS (
-  SELECT *, row_number() OVER (PARTITION BY permit_number ORDER BY inspection_date, inspection_id) AS n
+  SELECT *,
+    row_number() OVER (PARTITION BY permit_number ORDER BY inspection_date, inspection_id) AS n
   FROM visits
 ), cited AS (
   SELECT DISTINCT permit_number, inspection_item, i.inspection_id, inspection_date, n

@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.operators.nearest import Tolerance
 from platewatch.plans import bulk_search, requests, search
+from platewatch.plans.search_function import register_nearest_function
 from platewatch.schemas import VIEW_COLUMNS
 from platewatch.sources.datasets import read, read_each
 from platewatch.sources.warehouse import register_view
@@ -18,7 +19,11 @@ def inspection_view(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def latest_per_permit(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The latest inspection of every restaurant."""
+    """The latest inspection of every restaurant.
+
+    An undated inspection counts as the latest, and ties go to the greatest id as text. All
+    inspections without a permit count as one restaurant.
+    """
     names = ["permit_number", "inspection_id", *VIEW_COLUMNS[1:]]
     return search.latest_per_permit(read(spark, data_dir, "inspections"), *names)
 
@@ -30,7 +35,11 @@ def nearest_restaurants(
     longitude: float = LONGITUDE,
     k: int | None = 10,
 ) -> DataFrame:
-    """The restaurants nearest a point, each with its latest score."""
+    """The restaurants nearest a point, each with its latest score.
+
+    They are ranked by miles rounded to hundredths, and then by permit. A restaurant whose
+    latest inspection is unlocated comes last. A ``k`` of None gives all of them.
+    """
     return search.nearest_restaurants(read(spark, data_dir, "inspections"), latitude, longitude, k)
 
 
@@ -49,7 +58,7 @@ def nearest_table_function(
     spark: SparkSession, data_dir: str, sizes: tuple[int | None, ...] = (0, 5, 10, 50, None)
 ) -> DataFrame:
     """The answers of the SQL search function to one call for each number of results."""
-    search.register_nearest_function(read(spark, data_dir, "inspections"))
+    register_nearest_function(read(spark, data_dir, "inspections"))
     calls = (
         f"SELECT CAST({k} AS INT) AS num_results, *"
         f" FROM nearest_restaurants({LATITUDE}, {LONGITUDE}, {k})"
@@ -63,19 +72,30 @@ def _with_points(spark: SparkSession, data_dir: str) -> list[DataFrame]:
 
 
 def nearest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest restaurants of every search point."""
+    """The nearest restaurants of every search point.
+
+    Each point gets its own ``num_scores``, or all restaurants for null, ranked as in
+    ``nearest_restaurants``. Points off the globe or wanting nothing give no rows.
+    """
     return bulk_search.nearest_for_points(*_with_points(spark, data_dir))
 
 
 def approx_nearest_batch(
     spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance(factor=1.1, miles=0.05)
 ) -> DataFrame:
-    """Nearly the nearest restaurants of every search point, with a bounded distance error."""
+    """Nearly the nearest restaurants of every search point, with a bounded distance error.
+
+    Only located restaurants count, and a point must ask for a positive number of them.
+    """
     return bulk_search.nearly_nearest_for_points(*_with_points(spark, data_dir), tolerance)
 
 
 def nearest_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest restaurants of every search point, as they were on the day it was asked."""
+    """The nearest restaurants of every search point, as they were on the day it was asked.
+
+    A restaurant has the score and position of its last inspection up to ``asked_on``. Undated
+    inspections and points are left out.
+    """
     return bulk_search.nearest_as_of_date(*_with_points(spark, data_dir))
 
 
@@ -85,23 +105,39 @@ def scores_within_radius(spark: SparkSession, data_dir: str, miles: float = 0.5)
 
 
 def neighbour_score_gap(spark: SparkSession, data_dir: str, neighbours: int = 10) -> DataFrame:
-    """Each restaurant's latest score against those of its nearest neighbours."""
+    """Each restaurant's latest score against those of its nearest neighbours.
+
+    Only restaurants with a permit, a position and a score take part.
+    """
     return bulk_search.neighbour_score_gap(read(spark, data_dir, "inspections"), neighbours)
 
 
 def low_score_hot_spots(
     spark: SparkSession, data_dir: str, below: int = 80, miles: float = 0.25
 ) -> DataFrame:
-    """The connected areas where restaurants with low latest scores stand close together."""
+    """The connected areas where restaurants with low latest scores stand close together.
+
+    Restaurants scoring ``below`` the limit belong together if steps of at most ``miles`` lead
+    from one to the other. A hot spot has two members or more and is named after its least
+    permit.
+    """
     return bulk_search.low_score_hot_spots(read(spark, data_dir, "inspections"), below, miles)
 
 
 def validate_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The verdict on each raw request, and the values of the accepted ones."""
+    """The verdict on each raw request, and the values of the accepted ones.
+
+    ``verdict`` is the first that applies of not_object, missing_token, unknown_kind,
+    wrong_keys, unknown_token and accepted. An unusable value is null but does not change the
+    verdict.
+    """
     return requests.validate(*read_each(spark, data_dir, "score_requests", "api_tokens"))
 
 
 def answer_score_requests(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The nearest scores for every raw request that is well formed and authorised."""
+    """The nearest scores for every raw request that is well formed and authorised.
+
+    Copies of a request count once. A request with unusable values gives no rows.
+    """
     tables = read_each(spark, data_dir, "score_requests", "api_tokens", "inspections")
     return requests.answer_all(*tables)

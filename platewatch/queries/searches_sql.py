@@ -14,7 +14,8 @@ WITH {latest()} SELECT permit_number, inspection_id, {each("{}", VIEW_COLUMNS[1:
 
 
 def _from_default_point(sizes: str) -> str:
-    calls = f"(SELECT k, 33.749 AS latitude, -84.388 AS longitude, k AS num_scores FROM unnest({sizes}) t (k))"
+    point = "33.749 AS latitude, -84.388 AS longitude"
+    calls = f"(SELECT k, {point}, k AS num_scores FROM unnest({sizes}) t (k))"
     return f"WITH {latest()}, {sql.ranked(calls, 'k')}"
 
 

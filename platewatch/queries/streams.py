@@ -26,7 +26,7 @@ def _extracts(
     spark: SparkSession, data_dir: str, kind: RecordKind
 ) -> tuple[DataFrame, list[Delivery]]:
     landing = Landing(spark, scratch_folder(spark, f"{kind.name}-landing"), kind.extract)
-    stored = read(spark, data_dir, workspace.FEED_TABLES[kind.name])
+    stored = workspace.extracts(spark, data_dir, kind)
     return landing.stream(), landing.prepare(stored, F.col("extracted_at"))
 
 
@@ -40,7 +40,10 @@ def _ingested(spark: SparkSession, data_dir: str, kind: RecordKind, increments:
 def stream_ingest_inspections(
     spark: SparkSession, data_dir: str, increments: int = INCREMENTS
 ) -> DataFrame:
-    """The inspections, kept current from a stream of extracts."""
+    """The inspections, kept current from a stream of extracts.
+
+    The result is that of ``late_data_replay``, however the extracts are grouped.
+    """
     return _ingested(spark, data_dir, INSPECTIONS, increments)
 
 
@@ -54,7 +57,11 @@ def stream_ingest_violations(
 def stream_latest_scores(
     spark: SparkSession, data_dir: str, increments: int = INCREMENTS
 ) -> DataFrame:
-    """Each restaurant's latest score, kept current as extracts and corrections arrive."""
+    """Each restaurant's latest score, kept current as extracts and corrections arrive.
+
+    If a correction moves an inspection to an earlier day or another permit, an older inspection
+    can become the latest again. Faulty extracts are skipped.
+    """
     warehouse = workspace.stored_warehouse(spark, data_dir)
     stream, deliveries = _extracts(spark, data_dir, INSPECTIONS)
     replay(deliveries, lambda: feeds.track_latest_scores(warehouse, stream), increments)
@@ -75,7 +82,11 @@ def stream_geocode_locations(
 def stream_orphan_violations(
     spark: SparkSession, data_dir: str, increments: int = INCREMENTS
 ) -> DataFrame:
-    """The violations whose inspection does not arrive within the trailing window."""
+    """The violations whose inspection does not arrive within the trailing window.
+
+    A violation is matched if its inspection is stored, or is in an extract at most 21 days
+    before or after its own. The others are counted per extract and id.
+    """
     warehouse = workspace.stored_warehouse(spark, data_dir)
     (violations, first), (inspections, second) = side_by_side(
         spark,

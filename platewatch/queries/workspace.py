@@ -2,7 +2,7 @@
 
 from functools import partial
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.jobs.initial_load import Exports
 from platewatch.operators.execution import side_by_side
@@ -18,6 +18,7 @@ HISTORY_TABLES = {INSPECTIONS.name: "inspection_history", VIOLATIONS.name: "viol
 
 
 def empty_warehouse(spark: SparkSession) -> Warehouse:
+    """A new warehouse in the session's shared folder."""
     return Warehouse(spark, scratch_folder(spark, "warehouse"))
 
 
@@ -29,17 +30,25 @@ def stored_warehouse(spark: SparkSession, data_dir: str) -> Warehouse:
     return warehouse
 
 
+def extracts(spark: SparkSession, data_dir: str, kind: RecordKind) -> DataFrame:
+    """All stored extracts of one feed."""
+    return read(spark, data_dir, FEED_TABLES[kind.name])
+
+
 def recorded_geocoder(spark: SparkSession, data_dir: str) -> RecordedGeocoder:
+    """A geocoder that answers from the stored replies."""
     return RecordedGeocoder(read(spark, data_dir, "geocoder_replies"))
 
 
 def history_as_csv(spark: SparkSession, data_dir: str, kind: RecordKind) -> str:
+    """Write the stored history as CSV exports, and give their folder."""
     folder = scratch_folder(spark, f"{kind.name}-exports")
     csv_files.write_history(read(spark, data_dir, HISTORY_TABLES[kind.name]), kind, folder)
     return folder
 
 
 def geocodes_as_csv(spark: SparkSession, data_dir: str) -> str:
+    """Write the saved coordinates as a geocode file, and give its folder."""
     folder = scratch_folder(spark, "geocodes")
     csv_files.write_geocodes(read(spark, data_dir, "initial_geocodes"), folder)
     return folder

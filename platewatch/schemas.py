@@ -23,14 +23,17 @@ def columns(*parts: T.StructType, **types: T.DataType) -> T.StructType:
 
 
 def text_columns(names: Iterable[str]) -> T.StructType:
+    """A schema of nullable strings."""
     return columns(**dict.fromkeys(names, TEXT))
 
 
 def pick(schema: T.StructType, names: Iterable[str]) -> T.StructType:
+    """The named columns of a schema, in the order given."""
     return T.StructType([schema[name] for name in names])
 
 
 ADDRESS = ["address", "city", "state", "zipcode"]
+# A *place* is one value of this key. Coordinates are looked up and set place by place.
 LOCATION_KEY = ["permit_number", *ADDRESS]
 POSITION = ["latitude", "longitude"]
 AUDIT = ["created_ymd", "updated_ymd"]
@@ -119,6 +122,14 @@ SEARCH_POINT = columns(
     point_id=LONG, latitude=DOUBLE, longitude=DOUBLE, num_scores=INT, asked_on=DATE
 )
 
+# What the jobs report about their own work.
+BATCH_LOG = columns(batch=TEXT, status=TEXT, row_count=LONG, offending_count=LONG)
+RUN_LOG = columns(extracted_at=TIME, step=TEXT, status=TEXT, row_count=LONG, located_count=LONG)
+BROKEN_PAGE = columns(
+    pick(FEED_PAGE, ["page_id", "feed_name", "extracted_at", "http_status"]), problem=TEXT
+)
+PENDING_PLACE = text_columns([*LOCATION_KEY, "address_query"])
+
 
 @dataclass(frozen=True)
 class RecordKind:
@@ -147,6 +158,11 @@ class RecordKind:
         """Raw rows with the name of the export that holds them."""
         return columns(self.raw, source_file=TEXT)
 
+    @property
+    def refused(self) -> T.StructType:
+        """Raw rows that were not loaded, with their batch and the reason."""
+        return columns(self.raw, batch=TEXT, reason=TEXT)
+
 
 INSPECTIONS = RecordKind(
     name="inspections",

@@ -1,4 +1,4 @@
-"""The Spark session and the shared folder that holds a run's intermediate results."""
+"""The Spark session, this package's settings, and the shared folder for intermediate results."""
 
 import atexit
 import io
@@ -14,6 +14,8 @@ from pyspark.sql import SparkSession
 from platewatch.sources.files import Files
 
 CHECKPOINT_DIR = "spark.checkpoint.dir"
+ROWS_PER_TASK = "spark.platewatch.rowsPerTask"
+BROADCAST_BYTES = "spark.platewatch.broadcastBytes"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -22,6 +24,7 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
+    "spark.sql.codegen.cache.maxEntries": "2000",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -29,7 +32,7 @@ SETTINGS = {
     "spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled": "true",
 }
 
-_FIRST_USE = threading.Lock()
+_FIRST_USE = threading.RLock()
 
 
 def build_session(master: str | None = None, settings: dict | None = None) -> SparkSession:
@@ -38,6 +41,22 @@ def build_session(master: str | None = None, settings: dict | None = None) -> Sp
     return (builder.master(master) if master else builder).getOrCreate()
 
 
+def rows_per_task(spark: SparkSession) -> int:
+    """The largest counted group that an operator may hand to one task."""
+    return int(spark.conf.get(ROWS_PER_TASK, "100000"))
+
+
+def broadcast_limit(spark: SparkSession) -> int:
+    """The most bytes in memory that a measured table may take to be broadcast; -1 for none.
+
+    Spark's own threshold applies to estimates of compressed files, so it is lower than this
+    limit. Turning Spark's broadcasts off turns these off too.
+    """
+    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
+        return -1
+    return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, which every executor can reach.
 
@@ -46,11 +65,13 @@ def shared_folder(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _FIRST_USE:
         if context.getCheckpointDir() is None:
-            context.setCheckpointDir(spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(spark))
+            folder = spark.conf.get(CHECKPOINT_DIR, None) or _local_folder(spark)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
 def _local_folder(spark: SparkSession) -> str:
+    """A new temporary folder, which is removed again when this process ends."""
     if not spark.sparkContext.master.startswith("local"):
         raise RuntimeError(f"Set {CHECKPOINT_DIR} to a folder that all executors share")
     folder = tempfile.mkdtemp(prefix="platewatch-")
@@ -65,16 +86,19 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
 
 def ship_package(spark: SparkSession) -> None:
     """Make this package importable by the session's Python workers."""
-    name = "platewatch-modules.zip"
-    if any(path.endswith(name) for path in spark.sparkContext.listFiles):
-        return
-    package = Path(__file__).parent
+    name, package = "platewatch-modules.zip", Path(__file__).parent
     if not package.is_dir():
         return  # Imported from an archive, so it came with --py-files and the workers have it.
+    with _FIRST_USE:
+        if not any(path.endswith(name) for path in spark.sparkContext.listFiles):
+            path = f"{scratch_folder(spark, 'code')}/{name}"
+            Files(spark, path).write(path, _zipped(package))
+            spark.sparkContext.addPyFile(path)
+
+
+def _zipped(package: Path) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for module in package.rglob("*.py"):
             archive.writestr(module.relative_to(package.parent).as_posix(), module.read_bytes())
-    path = f"{scratch_folder(spark, 'code')}/{name}"
-    Files(spark, path).write(path, content.getvalue())
-    spark.sparkContext.addPyFile(path)
+    return content.getvalue()

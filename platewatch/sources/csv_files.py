@@ -34,6 +34,8 @@ def _reader(spark: SparkSession, schema: StructType, line_end: str) -> DataFrame
         mode="FAILFAST",
         enforceSchema=False,
         unescapedQuoteHandling="RAISE_ERROR",
+        # The default is NUL, which would then be dropped from values that also hold a quote.
+        charToEscapeQuoteEscaping='"',
         # Spark also reads quoted text equal to nullValue as null, so it must match no value.
         nullValue=uuid.uuid4().hex,
     )
@@ -52,7 +54,7 @@ def read_history(
     An export is a file, or a subfolder as ``write_history`` makes it. A wrong header or a
     malformed record is an error.
     """
-    if any(name.startswith("source_file=") for name in Files(spark, folder).names(folder)):
+    if Files(spark, folder).partitions(folder, "source_file"):
         rows = _reader(spark, kind.history, line_end).csv(folder)
         return rows.withColumn("source_file", F.coalesce("source_file", F.lit("")))
     name = F.url_decode(F.replace("_metadata.file_name", F.lit("+"), F.lit("%2B")))
@@ -65,4 +67,5 @@ def write_geocodes(geocodes: DataFrame, folder: str) -> None:
 
 
 def read_geocodes(spark: SparkSession, path: str, line_end: str = "\n") -> DataFrame:
+    """The saved coordinates in a geocode file, or in a folder of them."""
     return _reader(spark, SAVED_GEOCODE, line_end).csv(path)

@@ -21,12 +21,15 @@ SCHEMAS = {
 
 
 def path_of(data_dir: str, name: str) -> str:
+    """The Parquet file or folder of one input table."""
     return f"{data_dir}/{name}.parquet"
 
 
 def read(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """One input table by its name in ``SCHEMAS``."""
     return spark.read.schema(SCHEMAS[name]).parquet(path_of(data_dir, name))
 
 
 def read_each(spark: SparkSession, data_dir: str, *names: str) -> list[DataFrame]:
+    """Several input tables, in the order named."""
     return [read(spark, data_dir, name) for name in names]

@@ -16,7 +16,7 @@ def parse_pages(pages: DataFrame, record_type: str = RECORD) -> DataFrame:
     ``records`` is null for a broken page: one whose status is not 200, or whose body is not a
     strictly valid JSON array of objects. Omitted fields are null and unknown ones are dropped.
     """
-    known = spread(pages.where(F.col("feed_name").isin(*KINDS)))
+    known = spread(pages.where(F.col("feed_name").isin(*KINDS)), large_rows=True)
     body = F.when(F.col("http_status") == 200, F.col("body"))
     parsed = with_column_once(known, "records", parse_strictly(body, f"array<{record_type}>"))
     all_objects = F.forall("records", lambda record: record.isNotNull())

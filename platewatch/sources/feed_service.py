@@ -90,6 +90,7 @@ class _PageReader(DataSourceReader):
 
 
 def register(spark: SparkSession) -> None:
+    """Make the format ``inspection_feed`` known to the session."""
     ship_package(spark)
     spark.dataSource.register(FeedSource)
 

@@ -1,10 +1,22 @@
 """The few file operations that the jobs need, on any file system that Hadoop supports."""
 
+import re
 import uuid
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
 
+def literal_pattern(path: str) -> str:
+    """Spark's readers take paths as glob patterns. This one matches only ``path`` itself."""
+    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+
+
+def path_of_uri(uri: str) -> str:
+    """The path of a file that Spark reports as a URI, spelt as ``Files.absolute`` spells it."""
+    return unquote(uri).replace(":///", ":/", 1)
+
+
 class Files:
     """The file system that holds ``root``."""
 
@@ -13,6 +25,7 @@ class Files:
         self._system = self._path(root).getFileSystem(spark._jsc.hadoopConfiguration())
 
     def absolute(self, path: str) -> str:
+        """``path`` with its scheme, so that it means the same from any working directory."""
         return self._system.makeQualified(self._path(path)).toString()
 
     def names(self, folder: str) -> list[str]:
@@ -22,10 +35,26 @@ class Files:
         names = (entry.getPath().getName() for entry in self._system.listStatus(self._path(folder)))
         return sorted(name for name in names if not name.startswith(("_", ".")))
 
+    def last_name(self, folder: str, pattern: str) -> str | None:
+        """The greatest name in a folder that matches a glob pattern, if any does."""
+        matches = self._system.globStatus(self._path(f"{literal_pattern(folder)}/{pattern}"))
+        return matches[-1].getPath().getName() if matches else None
+
+    def partitions(self, folder: str, column: str) -> dict[str, str]:
+        """The subfolders that a write with ``partitionBy(column)`` made, by their value."""
+        prefix = f"{column}="
+        return {
+            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
+            for name in self.names(folder)
+            if name.startswith(prefix)
+        }
+
     def make_folder(self, folder: str) -> None:
+        """Create a folder and its parents, unless they exist."""
         self._system.mkdirs(self._path(folder))
 
     def read(self, path: str) -> bytes:
+        """The content of a small file."""
         stream = self._system.open(self._path(path))
         try:
             return bytes(stream.readAllBytes())

@@ -15,6 +15,8 @@ from platewatch.sources import web
 
 
 class Geocoder(Protocol):
+    """Turns a DataFrame of address queries into one of raw replies."""
+
     def lookup(self, queries: DataFrame) -> DataFrame:
         """At most one reply, ``http_status`` and ``body``, to each distinct ``address_query``."""
 
@@ -43,6 +45,7 @@ class HttpGeocoder:
         return shares.mapInArrow(self._answer, GEOCODER_REPLY)
 
     def ask(self, query: str) -> web.Reply:
+        """One call to the service. Characters such as ``&`` and ``#`` are escaped."""
         return web.get(f"{self.url}?address={quote(query, safe='+')}&key={quote(self.key, '')}")
 
     def _answer(self, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

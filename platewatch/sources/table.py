@@ -1,131 +1,161 @@
 """Parquet tables that readers see whole or not at all.
 
 Parquet cannot be overwritten in place while it is read, or safely when a job may stop. So rows
-go to a new folder, and then a small numbered file names the folders that make up the table.
-A job that stops earlier leaves the table as it was. A table has one writer at a time.
+go to a new folder, and then a small numbered file lists the paths that make up the table. A job
+that stops earlier leaves the table as it was. A table has one writer at a time.
+
+An update rewrites only the files that hold a row to be changed, and the new version lists the
+others again. The cost of a daily load thus follows the size of the load, not of the table.
 """
 
 import json
 import uuid
-from collections.abc import Collection, Iterable, Iterator, Sequence
-from contextlib import contextmanager
+from collections.abc import Callable, Collection, Iterable, Sequence
+from functools import partial
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from platewatch.operators.execution import small_frame
-from platewatch.operators.upsert import upsert
-from platewatch.sources.files import Files
+from platewatch.operators.execution import side_by_side, small_frame
+from platewatch.operators.upsert import prepare_upsert
+from platewatch.sources.files import Files, literal_pattern, path_of_uri
+
+Transform = Callable[[DataFrame], DataFrame]
+
+
+class Draft(NamedTuple):
+    """A table's next version: completely written, but not yet visible to readers."""
+
+    table: "Table"
+    paths: list[str]
+
+    def publish(self, note: dict | None = None) -> None:
+        """Make this the table's current version."""
+        self.table.point_to(self.paths, note)
 
 
 class Table:
-    """With a ``key`` and a number of ``buckets``, rows are written bucketed and sorted by the
-    key, so that merges into the table and joins on the key need not shuffle it.
+    """The table in the folder ``path``. It needs a ``key`` only to be merged into.
+
+    A writer may publish a ``note`` with a version, such as its progress. The note and the rows
+    appear together, so after a stop the writer can tell what the table already includes.
     """
 
-    def __init__(
-        self,
-        spark: SparkSession,
-        path: str,
-        schema: StructType,
-        key: Sequence[str] = (),
-        buckets: int = 0,
-    ):
-        self.spark, self.schema, self.key, self.buckets = spark, schema, list(key), buckets
+    def __init__(self, spark: SparkSession, path: str, schema: StructType, key: Sequence[str] = ()):
+        self.spark = spark
+        self.schema = schema
+        self.key = list(key)
         self.files = Files(spark, path)
         self.path = self.files.absolute(path)
 
     def exists(self) -> bool:
-        return bool(self._versions())
+        """Whether any version has been published."""
+        return self._version_number() > 0
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first version. Later versions do not affect them."""
-        version = self._current()
-        if not version["folders"]:
-            return small_frame(self.spark, [], self.schema)
-        if not version["buckets"]:
-            return self.spark.read.schema(self.schema).parquet(*version["folders"])
-        key, location = ", ".join(self.key), json.dumps(version["folders"][0])
-        with self._catalog_entry() as name:
-            self.spark.sql(
-                f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet LOCATION {location}"
-                f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {version['buckets']} BUCKETS"
-            )
-            return self.spark.table(name)
-
-    def folders(self) -> list[str]:
-        return self._current()["folders"]
+    def paths(self) -> list[str]:
+        """The Parquet folders and files that make up the current version."""
+        return self._current()["paths"]
 
     def note(self) -> dict:
-        """What the writer of the current version recorded with it, such as its progress."""
+        """What the writer of the current version recorded with it."""
         return self._current()["note"]
 
+    def read(self) -> DataFrame:
+        """The current rows; none before the first version. Later versions do not affect them."""
+        return self._read(self.paths())
+
     def publish(self, rows: DataFrame, note: dict | None = None) -> None:
         """Replace the table's rows. ``rows`` may be derived from the table itself."""
-        rows = rows.repartition(self.buckets, *self.key) if self.buckets else rows
-        self.point_to([self._write(rows, self.buckets)], note, self.buckets)
-
-    def merge(
-        self, *changes: DataFrame, keep: Collection[str] = (), note: dict | None = None
-    ) -> None:
-        """Publish the table after an ``upsert`` of ``changes`` on its key."""
-        if self.buckets and self._current()["buckets"] == self.buckets:
-            # Each task of the join holds one bucket, so its rows are written as they come.
-            merged = upsert(self.read(), self.key, changes, keep, self.buckets)
-            self.point_to([self._write(merged, self.buckets)], note, self.buckets)
-        else:
-            self.publish(upsert(self.read(), self.key, changes, keep), note)
+        self.point_to([self._write(rows)], note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows without rewriting those that the table has."""
-        self.point_to([*self.folders(), self._write(rows, buckets=0)], note)
+        self.point_to([*self.paths(), self._write(rows)], note)
 
     def replace_where(self, condition: Column, rows: DataFrame) -> None:
         """Put ``rows`` in place of those that meet ``condition``; doing it twice is harmless."""
-        self.publish(self.read().where(~condition).unionByName(rows) if self.exists() else rows)
 
-    def point_to(self, folders: Iterable[str], note: dict | None = None, buckets: int = 0) -> None:
+        def replace(stored: DataFrame) -> DataFrame:
+            return stored.where(~condition.eqNullSafe(True)).unionByName(rows)
+
+        self.draft_update(lambda stored: stored.where(condition), [replace]).publish()
+
+    def merge(self, *changes: DataFrame, keep: Collection[str] = ()) -> None:
+        """Insert or update rows by the key, as ``prepare_upsert`` describes."""
+        self.draft_merge(*changes, keep=keep).publish()
+
+    def draft_merge(self, *changes: DataFrame, keep: Collection[str] = ()) -> Draft:
+        """Write what ``merge`` would publish.
+
+        Changed and unchanged rows go to different files, so rows that have stopped changing
+        settle in files that later merges leave alone.
+        """
+        upsert = prepare_upsert(self.key, changes, keep)
+        return self.draft_update(upsert.touched, [upsert.unchanged, upsert.changed])
+
+    def draft_update(self, touched: Transform, updates: Sequence[Transform]) -> Draft:
+        """Write a version in which the files that hold a ``touched`` row are replaced.
+
+        ``touched`` filters the stored rows, and only the columns that it looks at are read from
+        the whole table. Each of the ``updates`` is given all rows of those files, and what it
+        returns is written to a folder of its own.
+        """
+        replaced, kept = self._split_files(touched)
+        rows = self._read(replaced)
+        writes = (partial(self._write, update(rows)) for update in updates)
+        return Draft(self, [*kept, *side_by_side(self.spark, *writes)])
+
+    def compact(self) -> None:
+        """Rewrite the table, so that the small files of many merges or appends are combined."""
+        self.publish(self.read(), self.note())
+
+    def point_to(self, paths: Iterable[str], note: dict | None = None) -> None:
         """Make Parquet data that is already written the table's next version, without a copy."""
-        number = int(max(self._versions(), default="0").removesuffix(".json")) + 1
-        version = {"folders": list(folders), "buckets": buckets, "note": note or {}}
-        self.files.write(f"{self.path}/versions/{number:010}.json", json.dumps(version).encode())
+        version = {"paths": list(paths), "note": note or {}}
+        file = self._version_file(self._version_number() + 1)
+        self.files.write(file, json.dumps(version).encode())
 
     def new_folder(self) -> str:
+        """A place for data that a later ``point_to`` may make part of the table."""
         return f"{self.path}/data/{uuid.uuid4().hex}"
 
     def unused_folders(self) -> list[str]:
         """Folders of old versions and stopped writes. Removing them is left to the operator."""
-        used = self.folders()
-        folders = (f"{self.path}/data/{name}" for name in self.files.names(f"{self.path}/data"))
-        return [folder for folder in folders if not any(path.startswith(folder) for path in used)]
+        data = f"{self.path}/data/"
+        used = {path.removeprefix(data).partition("/")[0] for path in self.paths()}
+        return [data + name for name in self.files.names(data) if name not in used]
+
+    def _split_files(self, touched: Transform) -> tuple[list[str], list[str]]:
+        """The current files that hold a touched row, and the others."""
+        stored = self.read()
+        files = {path_of_uri(uri) for uri in stored.inputFiles()}
+        if len(files) <= 1:
+            return list(files), []
+        rows = touched(stored.withColumn("_file", F.col("_metadata.file_path")))
+        holding = {path_of_uri(uri) for (uri,) in rows.select("_file").distinct().collect()}
+        return sorted(holding), sorted(files - holding)
+
+    def _read(self, paths: list[str]) -> DataFrame:
+        if not paths:
+            return small_frame(self.spark, [], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*map(literal_pattern, paths))
 
-    def _write(self, rows: DataFrame, buckets: int) -> str:
+    def _write(self, rows: DataFrame) -> str:
         folder = self.new_folder()
-        writer = rows.select(*self.schema.names).to(self.schema).write.format("parquet")
-        if buckets:
-            with self._catalog_entry() as name:
-                writer.bucketBy(buckets, *self.key).sortBy(*self.key).saveAsTable(name, path=folder)
-        else:
-            writer.save(folder)
+        rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
         return folder
 
-    @contextmanager
-    def _catalog_entry(self) -> Iterator[str]:
-        """A short-lived name: Spark knows of buckets only through its catalog.
-
-        The entry is for an external table, so dropping it leaves the files alone.
-        """
-        name = f"platewatch_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self.spark.sql(f"DROP TABLE IF EXISTS {name}")
+    def _version_number(self) -> int:
+        name = self.files.last_name(f"{self.path}/versions", "[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
 
-    def _versions(self) -> list[str]:
-        return self.files.names(f"{self.path}/versions")
+    def _version_file(self, number: int) -> str:
+        return f"{self.path}/versions/{number:010}.json"
 
     def _current(self) -> dict:
-        versions = self._versions()
-        if not versions:
-            return {"folders": [], "buckets": 0, "note": {}}
-        return json.loads(self.files.read(f"{self.path}/versions/{versions[-1]}"))
+        number = self._version_number()
+        if number == 0:
+            return {"paths": [], "note": {}}
+        return json.loads(self.files.read(self._version_file(number)))

@@ -10,14 +10,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewatch import schemas
-from platewatch.schemas import INSPECTIONS, LONG, TEXT, TIME, VIOLATIONS, RecordKind, columns
+from platewatch.schemas import INSPECTIONS, VIOLATIONS, RecordKind
 from platewatch.sources.table import Table
 
 VIEW_NAME = "inspection_view"
 
-BATCH_LOG = columns(batch=TEXT, status=TEXT, row_count=LONG, offending_count=LONG)
-RUN_LOG = columns(extracted_at=TIME, step=TEXT, status=TEXT, row_count=LONG, located_count=LONG)
-
 
 def register_view(inspections: DataFrame) -> DataFrame:
     """Let SQL read the narrow view of ``inspections`` under ``VIEW_NAME``, and return it."""
@@ -26,16 +23,20 @@ def register_view(inspections: DataFrame) -> DataFrame:
 
 
 class Warehouse:
-    """Give large curated tables ``buckets``, about one per gigabyte, to merge without shuffling."""
+    """Names the tables under ``root``, a folder that all executors can reach.
+
+    ``inspections`` and ``violations`` are the two curated tables.
+    """
 
-    def __init__(self, spark: SparkSession, root: str, buckets: int = 0):
-        self.spark, self.root, self.buckets = spark, root, buckets
+    def __init__(self, spark: SparkSession, root: str):
+        self.spark = spark
+        self.root = root
         self.inspections = self.curated(INSPECTIONS)
         self.violations = self.curated(VIOLATIONS)
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
         """The table called ``AREA/NAME``. One with a ``key`` can be merged into."""
-        return Table(self.spark, f"{self.root}/{name}", schema, key, self.buckets if key else 0)
+        return Table(self.spark, f"{self.root}/{name}", schema, key)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a derived result as the table ``AREA/NAME`` and return it as written."""
@@ -44,41 +45,42 @@ class Warehouse:
         return table.read()
 
     def raw(self, kind: RecordKind) -> Table:
+        """The latest batch as text, whether or not it could be loaded."""
         return self.table(f"raw/{kind.name}", kind.raw)
 
     def curated(self, kind: RecordKind) -> Table:
+        """The typed rows, one per key."""
         return self.table(f"curated/{kind.name}", kind.curated, kind.key)
 
     def batch_log(self, kind: RecordKind) -> Table:
         """Whether each batch was loaded."""
-        return self.table(f"stage/{kind.name}_batches", BATCH_LOG)
+        return self.table(f"stage/{kind.name}_batches", schemas.BATCH_LOG)
 
     def offending_rows(self, kind: RecordKind) -> Table:
         """The raw rows that made a batch fail."""
-        schema = columns(kind.raw, batch=TEXT, reason=TEXT)
-        return self.table(f"stage/{kind.name}_offending", schema)
+        return self.table(f"stage/{kind.name}_offending", kind.refused)
 
     @property
     def quarantine(self) -> Table:
         """The raw inspections that a lenient load set aside."""
-        schema = columns(INSPECTIONS.raw, batch=TEXT, reason=TEXT)
-        return self.table("stage/inspections_quarantine", schema)
+        return self.table("stage/inspections_quarantine", INSPECTIONS.refused)
 
     @property
     def broken_pages(self) -> Table:
-        page = schemas.pick(schemas.FEED_PAGE, ["page_id", "feed_name", "extracted_at", "http_status"])
-        return self.table("stage/broken_pages", columns(page, problem=TEXT))
+        """The feed pages that made a refresh run fail."""
+        return self.table("stage/broken_pages", schemas.BROKEN_PAGE)
 
     @property
     def saved_geocodes(self) -> Table:
+        """The geocode file that was read last."""
         return self.table("stage/initial_geocodes", schemas.SAVED_GEOCODE)
 
     @property
     def unlocated_places(self) -> Table:
-        schema = schemas.text_columns([*schemas.LOCATION_KEY, "address_query"])
-        return self.table("stage/unlocated_places", schema)
+        """The places that the saved geocodes left without coordinates."""
+        return self.table("stage/unlocated_places", schemas.PENDING_PLACE)
 
     @property
     def run_log(self) -> Table:
         """Status and counts of every step of every refresh run."""
-        return self.table("stage/run_log", RUN_LOG)
+        return self.table("stage/run_log", schemas.RUN_LOG)

@@ -15,8 +15,9 @@ from platewatch.functions.times import DAYS_BACK
 from platewatch.jobs.load import load_extracts
 from platewatch.operators.best import greatest_per_key
 from platewatch.operators.execution import materialize, side_by_side
+from platewatch.operators.joins import split_by_key
 from platewatch.plans import batches, geocoding
-from platewatch.plans.search import latest_per_permit
+from platewatch.plans.search import latest_per_permit, update_latest
 from platewatch.schemas import (
     INSPECTION,
     INSPECTIONS,
@@ -50,6 +51,7 @@ def ingest(
 
 
 def latest_scores(warehouse: Warehouse) -> Table:
+    """Each permit's latest inspection, as ``track_latest_scores`` keeps it."""
     return warehouse.table("curated/latest_scores", _SCORE)
 
 
@@ -65,9 +67,11 @@ def track_latest_scores(
     latest = latest_scores(warehouse)
 
     def handle(increment: DataFrame, _number: int) -> None:
-        typed = batches.Checked(INSPECTIONS, batches.from_extracts(INSPECTIONS, increment)).sound
-        scores.merge(greatest_per_key(typed.select("batch", *_SCORE.names), scores.key, ["batch"]))
-        latest.publish(latest_per_permit(scores.read(), *_SCORE.names))
+        sound = batches.check(INSPECTIONS, batches.from_extracts(INSPECTIONS, increment)).sound
+        newest = greatest_per_key(sound.select("batch", *_SCORE.names), scores.key, ["batch"])
+        changes = materialize(newest.drop("batch"))
+        scores.merge(changes)
+        latest.publish(update_latest(latest.read(), changes, scores.read()))
 
     if not (scores.exists() and latest.exists()):
         start = (scores if scores.exists() else warehouse.inspections).read()
@@ -80,6 +84,7 @@ def track_latest_scores(
 
 
 def known_addresses(warehouse: Warehouse) -> Table:
+    """Every address that the feed has named, as ``geocode_addresses`` keeps them."""
     seen = columns(address_query=TEXT, first_seen=TIME, last_seen=TIME, row_count=LONG)
     schema = columns(seen, pick(INSPECTION, POSITION))
     return warehouse.table("curated/known_addresses", schema, key=["address_query"])
@@ -106,14 +111,15 @@ def geocode_addresses(
 
     def handle(updated: DataFrame, _number: int) -> None:
         seen = materialize(updated.dropna(subset=key))
-        pending = seen.join(table.read().where(is_located()), key, "left_anti")
-        found = materialize(geocoding.look_up(pending, geocoder).select(*key, *POSITION))
-        table.merge(seen, found)
+        located = split_by_key(table.read().where(is_located()), seen, key).matched
+        pending = seen.join(located, key, "left_anti")
+        table.merge(seen, geocoding.look_up(pending, geocoder).select(*key, *POSITION))
 
     return increments.start(warehouse, "known_addresses", totals, handle, every)
 
 
 def unmatched_violations(warehouse: Warehouse) -> Table:
+    """The violations without an inspection so far, as ``watch_for_orphans`` keeps them."""
     schema = columns(extracted_at=TIME, inspection_id=TEXT, row_count=LONG)
     return warehouse.table("reports/unmatched_violations", schema)
 
@@ -147,7 +153,9 @@ def watch_for_orphans(
         sightings = recent.read().union(arrived).distinct()
 
         if not increments.includes(unmatched, number):
-            stored = warehouse.inspections.read().select(bare_id().alias("id"))
+            as_id = bare_id().alias("id")
+            stored_ids = warehouse.inspections.read().select(as_id)
+            stored = split_by_key(stored_ids, violations.select(as_id), ["id"]).matched
             same_id = bare_id() == F.col("id")
             in_time = F.abs(F.col("seen_at") - F.col("extracted_at")) <= patience
             waiting = (

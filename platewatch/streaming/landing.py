@@ -4,7 +4,6 @@ import math
 import uuid
 from collections.abc import Callable
 from typing import NamedTuple
-from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
@@ -23,7 +22,9 @@ class Landing:
     """
 
     def __init__(self, spark: SparkSession, folder: str, schema: StructType):
-        self.spark, self.folder, self.schema = spark, folder, schema
+        self.spark = spark
+        self.folder = folder
+        self.schema = schema
         self.files = Files(spark, folder)
         self.files.make_folder(f"{folder}/arrived")
 
@@ -35,20 +36,21 @@ class Landing:
     def prepare(self, rows: DataFrame, label: Column) -> list["Delivery"]:
         """Write one delivery for each value of ``label``, not yet visible to the stream."""
         folder = f"{self.folder}/incoming/{uuid.uuid4().hex}"
-        writer = rows.select(*self.schema.names, label.cast("string").alias("label")).write
-        writer.partitionBy("label").option("timestampNTZFormat", _MICROSECONDS).json(folder)
-        return [
-            Delivery(unquote(name.removeprefix("label=")), f"{folder}/{name}", self)
-            for name in self.files.names(folder)
-        ]
+        labelled = rows.select(*self.schema.names, label.cast("string").alias("label"))
+        labelled.write.partitionBy("label").option("timestampNTZFormat", _MICROSECONDS).json(folder)
+        written = self.files.partitions(folder, "label")
+        return [Delivery(value, path, self) for value, path in written.items()]
 
 
 class Delivery(NamedTuple):
+    """Files that ``Landing.prepare`` has written and that the stream cannot see yet."""
+
     label: str
     folder: str
     landing: Landing
 
     def arrive(self) -> None:
+        """Show all the files to the stream at once."""
         self.landing.files.move(self.folder, f"{self.landing.folder}/arrived/{uuid.uuid4().hex}")
 
 

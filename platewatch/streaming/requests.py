@@ -16,6 +16,7 @@ _COUNTS = ["request_count", "malformed_count", "unknown_token_count", "accepted_
 
 
 def answers(warehouse: Warehouse) -> Table:
+    """The answers so far, as ``answer_requests`` appends them."""
     schema = columns(request_id=LONG, rank=INT, restaurant=TEXT, inspection_date=TEXT, score=INT)
     return warehouse.table("curated/score_answers", schema)
 
@@ -39,6 +40,7 @@ def answer_requests(
 
 
 def hourly_traffic(warehouse: Warehouse) -> Table:
+    """The requests per hour by their outcome, as ``count_traffic`` keeps them."""
     schema = columns(hour_start=TIME, **dict.fromkeys(_COUNTS, LONG))
     return warehouse.table("reports/hourly_traffic", schema)
 
@@ -48,7 +50,7 @@ def count_traffic(
 ) -> StreamingQuery:
     """Keep ``hourly_traffic``: the accepted and refused requests of each clock hour."""
     table = hourly_traffic(warehouse)
-    outcomes = requests.judge(stream, tokens).select(
+    judged = requests.judge(stream, tokens).select(
         "request_id",
         hour_start(F.col("received_at")).alias("hour_start"),
         (F.col("verdict") == requests.UNKNOWN_TOKEN).alias("unknown"),
@@ -65,4 +67,4 @@ def count_traffic(
         totals = hours.agg(*(F.sum(name).alias(name) for name in _COUNTS))
         table.publish(totals, increments.mark(number))
 
-    return increments.start_once_per_key(warehouse, "traffic", outcomes, "request_id", handle, every)
+    return increments.start_once_per_key(warehouse, "traffic", judged, "request_id", handle, every)

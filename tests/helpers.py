@@ -14,11 +14,12 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platewatch import queries
+from platewatch.session import ROWS_PER_TASK
 from platewatch.sources import datasets
 from platewatch.sources.table import Table
 
 # Settings under which tiny inputs take the paths meant for huge ones.
-AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.platewatch.rowsPerTask": "12"}
+AS_IF_HUGE = {"spark.sql.autoBroadcastJoinThreshold": "-1", ROWS_PER_TASK: "12"}
 
 QUERIES = queries.by_name()
 STATEMENTS = {

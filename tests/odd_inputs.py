@@ -14,8 +14,8 @@ from platewatch.schemas import INSPECTION, LOCATION_KEY, curated_name
 from tests.helpers import write_inputs
 
 NAMES = ["Oak Grill", "oak grill ", 'Say "Hi", \\', "Two\r\nLines\n", "食堂 🍜", "", "#1", "NULL"]
-STREETS = ["1 Oak Ave", "1 OAK AVE", " 1 Oak Ave\t", "1 Oak Av", "12 Oka Ave", "\xa02 Émile St", "x"]
-STREETS += ["410 Quillon Avenue", "410 QUILLON AVE", "1410 Quillon Ave", "2 émil St", ""]
+STREETS = ["1 Oak Ave", "1 OAK AVE", " 1 Oak Ave\t", "1 Oak Av", "12 Oka Ave", "\xa02 Émile St"]
+STREETS += ["x", "410 Quillon Avenue", "410 QUILLON AVE", "1410 Quillon Ave", "2 émil St", ""]
 ITEMS = ["1-A", "1-a", "1-A ", "2-B", "3-C", "4-D", "5-É", ""]
 TOWNS = [(33.749, -84.388), (33.76, -84.39), (-16.5, 179.998), (89.995, 10.0)]
 START = datetime(2024, 1, 10, 5, 30, 0, 250000)
@@ -29,7 +29,8 @@ class _Maker(random.Random):
         return common if self.random() < 1 / 3 else other
 
     def id(self, limit=400):
-        return self.choice(["{}"] * 12 + [" {}", "{} ", "0{}", "{}\t"]).format(self.randrange(limit))
+        form = self.choice(["{}"] * 12 + [" {}", "{} ", "0{}", "{}\t"])
+        return form.format(self.randrange(limit))
 
     def position(self):
         latitude, longitude = self.choice(TOWNS)
@@ -43,11 +44,11 @@ class _Maker(random.Random):
 
     def place(self):
         number = self.hot(0, self.randrange(90))
-        usual = self.random() < 0.7
+        usual, street = self.random() < 0.7, STREETS[number % len(STREETS)]
         return {
             "permit_number": self.maybe(f"P{number}", 0.03),
             "facility": self.maybe(f"Diner {number}" if usual else self.choice(NAMES)),
-            "address": self.maybe(STREETS[number % len(STREETS)] if usual else self.choice(STREETS)),
+            "address": self.maybe(street if usual else self.choice(STREETS)),
             "city": self.maybe(self.choice(["East Hill"] * 8 + ["east hill"]), 0.03),
             "state": self.maybe("XQ", 0.03),
             "zipcode": self.maybe(self.choice(["01234"] * 8 + ["1 234 "]), 0.03),
@@ -146,8 +147,10 @@ class _Maker(random.Random):
 
 def _address_query(place):
     parts = [place[name] for name in LOCATION_KEY[1:]]
-    if None not in parts:
-        return "+".join(part.strip().replace(" ", "+") for part in parts[:3]) + "+" + parts[3].strip()
+    if None in parts:
+        return None
+    *words, zipcode = (part.strip() for part in parts)
+    return f"{'+'.join(words).replace(' ', '+')}+{zipcode}"
 
 
 def _pages(feed, run, records, damage):
@@ -185,12 +188,13 @@ def write_odd_inputs(folder, seed):
         run = START + timedelta(days=3 * number, milliseconds=250 * number)
         inspections = maker.inspection_batch(run, inspection_fault, inspections)
         violations = maker.violation_batch(inspections, run, violation_fault)
-        for kind, batch, damage in zip(("inspection", "violation"), (inspections, violations), damages):
+        export = {"source_file": f"q {number}%=.csv"}
+        batches = {"inspection": inspections, "violation": violations}
+        for (kind, batch), damage in zip(batches.items(), damages):
             pages += _pages(f"{kind}s", run, batch, damage)
             tables[f"{kind}_feed"] += [record | {"extracted_at": run} for record in batch]
             tables[f"{kind}_history"] += [
-                {curated_name(k): v for k, v in record.items()} | {"source_file": f"q {number}%=.csv"}
-                for record in batch
+                {curated_name(k): v for k, v in record.items()} | export for record in batch
             ]
 
     ids = sorted({maker.id() for _ in range(500)} | {"30854", " 30854"})
@@ -208,7 +212,8 @@ def write_odd_inputs(folder, seed):
         folder,
         inspections=stored,
         violations=[
-            (*key, maker.maybe(maker.randrange(1, 4)), maker.moment(), maker.moment()) for key in keys
+            (*key, maker.maybe(maker.randrange(1, 4)), maker.moment(), maker.moment())
+            for key in keys
         ],
         feed_pages=[(number, *page) for number, page in enumerate(pages)],
         initial_geocodes=[maker.place() | maker.stored_position() for _ in range(200)],

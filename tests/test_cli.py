@@ -1,8 +1,12 @@
 import pytest
+from pyspark.sql import functions as F
 
 from platewatch.cli import GEOCODER_KEY, main
-from platewatch.sources.datasets import path_of
-from tests.helpers import QUERIES, rows_of
+from platewatch.queries import workspace
+from platewatch.sources.datasets import SCHEMAS, path_of, read
+from platewatch.streaming import feeds, requests
+from platewatch.streaming.landing import Landing
+from tests.helpers import QUERIES, STATEMENTS, assert_same_rows, duck, rows_of
 
 
 def test_a_warehouse_from_setup_to_search(spark, odd_dir, warehouse, tmp_path, capsys):
@@ -20,12 +24,44 @@ def test_a_warehouse_from_setup_to_search(spark, odd_dir, warehouse, tmp_path, c
     assert run("export-geocodes", str(tmp_path / "geocodes")) == 0
     assert run("retag", str(tmp_path / "geocodes")) == 0
     assert run("geocode", replies="geocoder_replies") == 0
+    assert run("compact") == 0
+    assert run("nearest-batch", path_of(odd_dir, "search_points"), str(tmp_path / "found")) == 0
     assert run("check") == 0
     assert run("nearest", "33.749", "-84.388", "-k", "3") == 0
     shown = capsys.readouterr().out
     assert "orphan_violations" in shown and "distance" in shown
 
 
+def test_the_streams_keep_their_tables(spark, odd_dir, tmp_path):
+    def landed(name):
+        landing = Landing(spark, str(tmp_path / name), SCHEMAS[name])
+        for delivery in landing.prepare(read(spark, odd_dir, name), F.lit("all")):
+            delivery.arrive()
+        return landing.folder
+
+    def check(query, table, command, *arguments):
+        assert main([command, warehouse.root, *arguments]) == 0
+        expected = duck(odd_dir).sql(STATEMENTS[f"stream_{query}"]).to_arrow_table()
+        assert_same_rows(table.read().toArrow(), expected)
+
+    warehouse = workspace.stored_warehouse(spark, odd_dir)
+    visits, cited, asked = map(landed, ("inspection_feed", "violation_feed", "score_requests"))
+    tokens = path_of(odd_dir, "api_tokens")
+    replies = f"--replies={path_of(odd_dir, 'geocoder_replies')}"
+    orphans = feeds.unmatched_violations(warehouse)
+    check("latest_scores", feeds.latest_scores(warehouse), "track-scores", visits)
+    check("geocode_locations", feeds.known_addresses(warehouse), "track-addresses", visits, replies)
+    check("orphan_violations", orphans, "watch-orphans", cited, visits)
+    check("answer_requests", requests.answers(warehouse), "answer-requests", asked, tokens)
+    check("request_traffic", requests.hourly_traffic(warehouse), "count-traffic", asked, tokens)
+    check("ingest_inspections", warehouse.inspections, "ingest", "inspections", visits)
+
+
+def test_every_query_is_listed(capsys):
+    assert main(["list-queries"]) == 0
+    assert set(QUERIES) < set(capsys.readouterr().out.splitlines())
+
+
 def test_a_query_can_be_written_out(spark, odd_dir, tmp_path):
     output = str(tmp_path / "result")
     assert main(["query", "repeat_violations", odd_dir, "--output", output]) == 0

@@ -30,7 +30,8 @@ def test_nearly_nearest_restaurants(spark, data_dir):
     database.register("found", searches.approx_nearest_batch(spark, data_dir).toArrow())
     rows = database.sql(f"""
         WITH {latest()}, exact AS (
-          FROM ({NEAREST_BATCH}) SEMI JOIN (FROM search_points WHERE num_scores > 0) USING (point_id)
+          FROM ({NEAREST_BATCH})
+          SEMI JOIN (FROM search_points WHERE num_scores > 0) USING (point_id)
           WHERE distance IS NOT NULL
         )
         SELECT point_id, found.distance, found.permit_number, exact.distance,
@@ -67,15 +68,19 @@ def test_quantiles(spark, data_dir):
 
 def test_item_reach_is_exact_for_few_values(spark, data_dir):
     exact = duck(data_dir).sql("""
-        SELECT inspection_item, count(*), count(DISTINCT permit_number), count(DISTINCT inspection_id)
+        SELECT inspection_item, count(*),
+          count(DISTINCT permit_number), count(DISTINCT inspection_id)
         FROM violation_history WHERE inspection_item IS NOT NULL GROUP BY 1
     """)
-    assert rows_of(reports.approx_restaurants_per_item(spark, data_dir)) == Counter(exact.fetchall())
+    estimated = reports.approx_restaurants_per_item(spark, data_dir)
+    assert rows_of(estimated) == Counter(exact.fetchall())
 
 
 def test_item_reach_is_close_and_ignores_repeats_and_order(spark):
     rows = spark.range(300_000).selectExpr(
-        "'x' AS inspection_item", "string(id % 50000) AS permit_number", "string(id) AS inspection_id"
+        "'x' AS inspection_item",
+        "string(id % 50000) AS permit_number",
+        "string(id) AS inspection_id",
     )
     once = item_reach(rows).first()
     assert once[2:] == pytest.approx((50_000, 300_000), rel=0.05)
@@ -90,13 +95,15 @@ def area_under_curve(is_low, prediction):
 @pytest.mark.parametrize("scale", SCALES)
 def test_low_scores_are_predicted_better_than_by_the_last_score(spark, scale):
     predicted = reports.predict_low_score(spark, sample_dir(scale)).toPandas()
-    visits = duck(sample_dir(scale)).sql("FROM inspections").df().dropna(subset=["score", "inspection_date"])
+    visits = duck(sample_dir(scale)).sql("FROM inspections").df()
+    visits = visits.dropna(subset=["score", "inspection_date"])
     is_past = visits.inspection_date < str(LEARN_BEFORE)
     held_out = visits[~is_past].merge(predicted, how="outer", validate="1:1")
     assert (held_out.is_low == (held_out.score < 80)).all()
     by_last_score = area_under_curve(held_out.is_low, -held_out.last_inspection_score.fillna(100))
     assert area_under_curve(held_out.is_low, held_out.probability) > by_last_score + 0.02
-    assert held_out.probability.mean() == pytest.approx((visits[is_past].score < 80).mean(), abs=0.03)
+    past_share = (visits[is_past].score < 80).mean()
+    assert held_out.probability.mean() == pytest.approx(past_share, abs=0.03)
 
 
 def test_a_prediction_does_not_see_the_outcome(spark, odd_dir):
@@ -117,8 +124,9 @@ def checklists_and_citations(spark, data_dir):
         SELECT DISTINCT inspection_date < '{LEARN_BEFORE}', permit_number, inspection_item
         FROM inspections i JOIN violations v ON {SAME_ID}
         WHERE permit_number IS NOT NULL AND inspection_date IS NOT NULL
-    """)
-    past, future = ({row[1:] for row in cited.fetchall() if row[0] == side} for side in (True, False))
+    """).fetchall()
+    past = {(permit, item) for is_past, permit, item in cited if is_past}
+    future = {(permit, item) for is_past, permit, item in cited if not is_past}
     found = reports.likely_violation_items(spark, data_dir).collect()
     assert Counter(row[:2] for row in found) == {(p, n): 1 for p, _ in past for n in range(1, 6)}
     pairs = {(row.permit_number, row.inspection_item) for row in found}
@@ -150,7 +158,8 @@ def test_profile_clusters_are_tight(spark, scale):
     counts = pd.crosstab(pairs.permit_number, pairs.inspection_item)
     assert sorted(found.permit_number) == sorted(counts.index)
     found = found.set_index("permit_number").loc[counts.index]
-    assert (found.violation_rows == counts.sum(axis=1)).all() and set(found.cluster) == set(range(5))
+    assert (found.violation_rows == counts.sum(axis=1)).all()
+    assert set(found.cluster) == set(range(5))
 
     shares, cluster = counts.div(counts.sum(axis=1), axis=0).to_numpy(), found.cluster.to_numpy()
     means = np.array([shares[cluster == number].mean(axis=0) for number in range(5)])

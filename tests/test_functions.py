@@ -66,9 +66,8 @@ def test_only_strictly_valid_json_is_parsed(spark):
     invalid = ["", "{", "{'a': 1}", '{"a": 1,}', '{"a": NaN}', '{"a": 01}', '{"a": [tru]}', "[{}]"]
     invalid += ["{} {}", "{},{}", "{}}", '{}],"x":[{}', '{}]},"body":{"x":[{}', '{"a": "\t"}', None]
     valid = {' {"a": "\\u00e9"}\n': {"a": "é"}, '{"a": {"b": [1, true]}}': {"a": '{"b":[1,true]}'}}
-    assert_reads(
-        spark, lambda text: parse_strictly(text, "map<string,string>"), valid | dict.fromkeys(invalid)
-    )
+    expected = valid | dict.fromkeys(invalid)
+    assert_reads(spark, lambda text: parse_strictly(text, "map<string,string>"), expected)
 
 
 @pytest.mark.parametrize(
@@ -86,7 +85,10 @@ def test_distances(spark, positions, miles):
 
 
 def test_address_query(spark):
-    places = [("\xa0 12  Oak\tAve \u3000", "East Hill", "XQ", " 01 234\n"), ("1 A St", None, "", "")]
+    places = [
+        ("\xa0 12  Oak\tAve \u3000", "East Hill", "XQ", " 01 234\n"),
+        ("1 A St", None, "", ""),
+    ]
     rows = frame(spark, places, "address string, city string, state string, zipcode string")
     queries = [row[0] for row in rows.select(address_query()).collect()]
     assert queries == ["12++Oak\tAve+East+Hill+XQ+01 234", None]

@@ -10,7 +10,7 @@ from platewatch.jobs.refresh import refresh
 from platewatch.queries import workspace
 from platewatch.schemas import INSPECTIONS, VIOLATIONS
 from platewatch.sources.datasets import read, read_each
-from platewatch.sources.warehouse import VIEW_NAME, Warehouse
+from platewatch.sources.warehouse import VIEW_NAME
 from tests.helpers import CountingGeocoder, frame, rows_of, stop_before_publishing
 
 LOAD_TIME = datetime(2022, 1, 1)
@@ -62,9 +62,10 @@ def test_a_restart_neither_loses_nor_doubles_quarantined_rows(spark, warehouse,
 
 
 def contents(warehouse):
-    tables = [warehouse.inspections, warehouse.violations, warehouse.run_log, warehouse.broken_pages]
+    tables = [warehouse.run_log, warehouse.broken_pages]
     for kind in (INSPECTIONS, VIOLATIONS):
-        tables += [warehouse.raw(kind), warehouse.batch_log(kind), warehouse.offending_rows(kind)]
+        tables += [warehouse.raw(kind), warehouse.curated(kind)]
+        tables += [warehouse.batch_log(kind), warehouse.offending_rows(kind)]
     return [rows_of(table.read()) for table in tables]
 
 
@@ -80,8 +81,8 @@ def refreshed(spark, odd_dir, inputs):
     return contents(warehouse)
 
 
-def test_runs_one_at_a_time_into_buckets_equal_a_backlog(spark, odd_dir, inputs, refreshed):
-    warehouse = Warehouse(spark, workspace.stored_warehouse(spark, odd_dir).root, buckets=3)
+def test_runs_one_at_a_time_equal_a_backlog(spark, odd_dir, inputs, refreshed):
+    warehouse = workspace.stored_warehouse(spark, odd_dir)
     for (run_time,) in sorted(rows_of(inputs[0], "extracted_at")):
         steps = refresh(warehouse, *inputs, run_time)
         assert steps[-1].extracted_at == run_time
@@ -100,6 +101,14 @@ def test_a_stopped_refresh_can_be_restarted(spark, odd_dir, inputs, refreshed, m
     assert contents(warehouse) == refreshed
 
 
+def test_violations_are_not_published_before_inspections(spark, odd_dir, inputs, monkeypatch):
+    warehouse = workspace.stored_warehouse(spark, odd_dir)
+    before = warehouse.violations.paths()
+    with stop_before_publishing(monkeypatch, "curated/inspections"):
+        refresh(warehouse, *inputs)
+    assert warehouse.violations.paths() == before
+
+
 def test_a_refresh_looks_each_address_up_once(spark, odd_dir, inputs):
     geocoder = CountingGeocoder(inputs[1])
     refresh(workspace.stored_warehouse(spark, odd_dir), inputs[0], geocoder)
@@ -156,9 +165,9 @@ def test_setup_checks_both_keys_before_it_writes(spark, odd_dir, warehouse):
 
 def test_the_checks_write_their_findings_and_change_no_table(spark, odd_dir):
     warehouse = workspace.stored_warehouse(spark, odd_dir)
-    before = warehouse.inspections.folders(), warehouse.violations.folders()
+    before = warehouse.inspections.paths(), warehouse.violations.paths()
     counts = dict(quality.run_checks(warehouse).select("check_name", "row_count").collect())
-    assert (warehouse.inspections.folders(), warehouse.violations.folders()) == before
+    assert (warehouse.inspections.paths(), warehouse.violations.paths()) == before
     for name in ("orphan_violations", "inspections_without_violations", "ungeocoded_facilities"):
         written = warehouse.table(f"reports/{name}", INSPECTIONS.curated).read()
         assert written.count() == counts[name] > 0

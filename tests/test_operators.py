@@ -12,7 +12,7 @@ from platewatch.operators.execution import fits_broadcast, materialize
 from platewatch.operators.joins import join_lookup, join_salted
 from platewatch.operators.ordering import consecutive_runs, look_back, number_rows
 from platewatch.operators.spelling import close_spellings
-from platewatch.operators.upsert import upsert
+from platewatch.operators.upsert import prepare_upsert
 from tests.helpers import AS_IF_HUGE, frame, plan_of, rows_of, settings
 
 MANY_TASKS = AS_IF_HUGE | {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
@@ -44,12 +44,15 @@ def test_only_a_table_measured_to_be_small_is_broadcast(spark):
 
 @pytest.mark.parametrize("overrides", [{}, AS_IF_HUGE], ids=["few changes", "many changes"])
 def test_upsert(spark, overrides):
-    target = frame(spark, [(1, "a", None, 1), (2, "b", 0, 2), (4, "d", 0, 4)], "k int, v string, born int, x int")
+    stored = [(1, "a", None, 1), (2, "b", 0, 2), (4, "d", 0, 4)]
+    expected = [(1, None, None, 1), (2, "b", 0, None), (3, "c", 5, None), (4, "d", 0, 4)]
+    target = frame(spark, stored, "k int, v string, born int, x int")
     values = frame(spark, [(1, None, 5), (3, "c", 5)], "k int, v string, born int")
     others = frame(spark, [(2, None)], "k int, x int")
     with settings(spark, overrides):
-        merged = rows_of(upsert(target, ["k"], [values, others], keep=["born"]))
-    assert merged == Counter([(1, None, None, 1), (2, "b", 0, None), (3, "c", 5, None), (4, "d", 0, 4)])
+        upsert = prepare_upsert(["k"], [values, others], keep=["born"])
+        merged = upsert.changed(target).unionByName(upsert.unchanged(target))
+        assert rows_of(merged) == Counter(expected)
 
 
 def test_rows_are_numbered_across_tasks(spark):
@@ -70,17 +73,22 @@ def test_look_back_crosses_blocks_but_not_groups(spark):
         assert [row.one, row.two] == earlier
 
 
-def test_runs_are_joined_across_blocks(spark):
+@pytest.mark.parametrize("shortest", [1, 3])
+def test_runs_are_joined_across_blocks(spark, shortest):
     chance = random.Random(3)
-    places = {team: [n for n in range(200) if chance.random() < share] for team, share in enumerate((1, 0.9, 0.5))}
+    places = {
+        team: [n for n in range(200) if chance.random() < share]
+        for team, share in enumerate((1, 0.9, 0.5))
+    }
     expected = Counter()
     for team, taken in places.items():
         for _, run in groupby(enumerate(taken), lambda pair: pair[1] - pair[0]):
             members = [place for _, place in run]
-            expected[team, members[0], members[-1], len(members)] += 1
+            if len(members) >= shortest:
+                expected[team, members[0], members[-1], len(members)] += 1
     rows = frame(spark, [(t, n) for t, taken in places.items() for n in taken], "team int, n long")
     with settings(spark, MANY_TASKS):
-        assert rows_of(consecutive_runs(rows, ["team"], "n", F.col("n"))) == expected
+        assert rows_of(consecutive_runs(rows, ["team"], "n", F.col("n"), shortest)) == expected
 
 
 @pytest.mark.parametrize("task_rows", ["0", "100000"], ids=["contraction only", "one task"])
@@ -97,12 +105,14 @@ def edit_distance(left, right):
     for row, one in enumerate(left, 1):
         current = [row]
         for column, other in enumerate(right):
-            current.append(min(previous[column] + (one != other), previous[column + 1] + 1, current[-1] + 1))
+            replaced = previous[column] + (one != other)
+            current.append(min(replaced, previous[column + 1] + 1, current[-1] + 1))
         previous = current
     return previous[-1]
 
 
-def test_close_spellings_miss_no_pair(spark):
+@pytest.mark.parametrize("crowd", [256, 1], ids=["cut once", "cut again and again"])
+def test_close_spellings_miss_no_pair(spark, crowd):
     chance = random.Random(5)
     texts = {"".join(letters) for size in range(6) for letters in product("a🍜", repeat=size)}
     for size in (7, 11, 12, 19, 40):
@@ -111,11 +121,22 @@ def test_close_spellings_miss_no_pair(spark):
             letters = list(original)
             for _ in range(chance.randrange(3)):
                 place = chance.randrange(len(letters) + 1)
-                letters[place : place + chance.randrange(2)] = chance.choices("x食", k=chance.randrange(2))
+                inserted = chance.choices("x食", k=chance.randrange(2))
+                letters[place : place + chance.randrange(2)] = inserted
             texts.add("".join(letters))
     pairs = ((a, b) for a, b in product(texts, repeat=2) if abs(len(a) - len(b)) <= 2)
     expected = {(a, b, edits) for a, b in pairs if (edits := edit_distance(a, b)) <= 2}
 
     wanted = frame(spark, [(1, text) for text in texts], "area int, a string")
     known = frame(spark, [(area, text) for text in texts for area in (1, 2)], "area int, b string")
-    assert set(rows_of(close_spellings(wanted, known, ["area"], "a", "b"), "a", "b", "edits")) == expected
+    found = close_spellings(wanted, known, ["area"], "a", "b", crowd)
+    assert set(rows_of(found.select("a", "b", "edits").distinct())) == expected
+
+
+def test_the_houses_of_a_long_street_are_not_all_compared(spark, monkeypatch):
+    houses = spark.range(10_000, 100_000, 9)
+    street = houses.selectExpr("1 AS area", "id || ' Long Oak Avenue' AS b")
+    wanted = frame(spark, [(1, "54321 Long Oak Avenue")], "area int, a string")
+    monkeypatch.setattr(F, "levenshtein", lambda *_: F.lit(0))
+    compared = close_spellings(wanted, street, ["area"], "a", "b").distinct().count()
+    assert 0 < compared < street.count() / 10

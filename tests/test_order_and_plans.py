@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from platewatch.plans import search
+from platewatch.plans.search_function import register_nearest_function
 from platewatch.sources.datasets import read
 from tests.helpers import AS_IF_HUGE, QUERIES, STATEMENTS, duck, plan_of, settings
 
@@ -48,7 +49,7 @@ def test_the_sql_function_and_the_search_agree_for_any_k(spark, odd_dir, k):
     inspections = read(spark, odd_dir, "inspections")
     everything = search.nearest_restaurants(inspections, *POINT, 1000).collect()
     with settings(spark, AS_IF_HUGE | {"spark.sql.optimizer.windowGroupLimitThreshold": "10"}):
-        search.register_nearest_function(inspections, "near")
+        register_nearest_function(inspections, "near")
         called = spark.sql("SELECT * FROM near(?, ?, ?)", [*POINT, k])
         assert "SinglePartition" not in plan_of(called)
         assert called.collect() == [row[1:] for row in everything[:k]]
@@ -59,6 +60,6 @@ def test_a_negative_k_is_an_error(spark, odd_dir):
     nothing = read(spark, odd_dir, "inspections").limit(0)
     with pytest.raises(ValueError, match="negative"):
         search.nearest_restaurants(nothing, *POINT, -1)
-    search.register_nearest_function(nothing, "near")
+    register_nearest_function(nothing, "near")
     with pytest.raises(Exception, match="negative"):
         spark.sql("SELECT * FROM near(0, 0, -1)").collect()

@@ -49,7 +49,8 @@ def test_an_unknown_feed_is_a_clear_error(spark):
 def test_the_refresh_job_takes_pages_from_the_source(spark, warehouse, service):
     pages = feed_service.read_pages(spark, "inspections", datetime(2024, 1, 31, 5, 30), **service)
     steps = refresh(warehouse, pages, RecordedGeocoder(frame(spark, [], GEOCODER_REPLY)))
-    assert [step[2:] for step in steps] == [("success", 69, None), ("success", 0, None), ("success", 1, 0)]
+    outcomes = [("success", 69, None), ("success", 0, None), ("success", 1, 0)]
+    assert [step[2:] for step in steps] == outcomes
 
 
 @pytest.fixture

@@ -50,7 +50,8 @@ NORTH, EAST = np.radians(np.array([site[1:3] for site in SITES], dtype=float)).T
 
 def hundredths_from(latitude, longitude):
     north, east = np.radians([latitude, longitude])
-    h = np.sin((NORTH - north) / 2) ** 2 + np.cos(NORTH) * np.cos(north) * np.sin((EAST - east) / 2) ** 2
+    h = np.sin((NORTH - north) / 2) ** 2
+    h += np.cos(NORTH) * np.cos(north) * np.sin((EAST - east) / 2) ** 2
     miles = 2 * 6378168 * np.arcsin(np.sqrt(h)) * 0.0006213712
     return np.nan_to_num(np.floor(miles * 100 + 0.5), nan=UNLOCATED).astype(int)
 

@@ -59,7 +59,9 @@ def test_late_requests_count_and_late_copies_do_not(spark, odd_dir, warehouse, t
         requests.answer_requests(warehouse, landing.stream(), tokens, index, "100 milliseconds"),
     ]
     long_ago = NOON - timedelta(days=400)
-    for arrivals in ([request(1, NOON)] * 2, [request(1, NOON), request(2, long_ago), request(3, NOON)]):
+    first = [request(1, NOON)] * 2
+    second = [request(1, NOON), request(2, long_ago), request(3, NOON)]
+    for arrivals in (first, second):
         deliver(landing, arrivals)
         for job in jobs:
             job.processAllAvailable()
@@ -70,6 +72,23 @@ def test_late_requests_count_and_late_copies_do_not(spark, odd_dir, warehouse, t
     assert rows_of(requests.answers(warehouse).read(), "request_id") == {(1,): 2, (2,): 2, (3,): 2}
 
 
+def test_a_correction_can_make_an_older_inspection_the_latest(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"), INSPECTIONS.extract)
+
+    def latest_after(run, *records):
+        fields, run_time = ("inspection_id", "permit_number", "date"), NOON + timedelta(run)
+        deliver(landing, [dict(zip(fields, one), extracted_at=run_time) for one in records])
+        feeds.track_latest_scores(warehouse, landing.stream()).awaitTermination()
+        latest = feeds.latest_scores(warehouse).read().collect()
+        return {row.permit_number: row.inspection_id for row in latest}
+
+    visits = [("1", None, "1/1/2024"), ("2", None, "1/2/2024"), ("3", "A", "1/3/2024")]
+    assert latest_after(0, *visits, ("4", "A", "1/4/2024")) == {None: "2", "A": "4"}
+    corrections = [("2", None, "12/1/2023"), ("4", "B", "1/4/2024")]
+    assert latest_after(1, *corrections) == {None: "1", "A": "3", "B": "4"}
+    assert latest_after(2, ("3", "B", None)) == {None: "1", "B": "3"}
+
+
 def test_a_located_address_is_not_looked_up_again(spark, odd_dir, warehouse, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"), INSPECTIONS.extract)
     geocoder = CountingGeocoder(workspace.recorded_geocoder(spark, odd_dir))

@@ -1,10 +1,11 @@
+import re
 from collections import Counter
 from types import SimpleNamespace
 
 import pytest
 from pyspark.sql import functions as F
 
-from platewatch.operators.upsert import upsert
+from platewatch.operators.upsert import prepare_upsert
 from platewatch.schemas import LONG, TEXT, columns
 from platewatch.session import CHECKPOINT_DIR, scratch_folder, shared_folder
 from platewatch.sources.table import Table
@@ -35,19 +36,54 @@ def test_a_failed_write_leaves_the_table_as_it_was(spark, tmp_path):
     assert list(rows_of(table.read())) == [(1, "a")]
 
 
-def test_a_bucketed_table_is_merged_without_being_shuffled(spark, tmp_path):
-    table = Table(spark, str(tmp_path / "it's here"), PAIR, ["id"], buckets=4)
-    table.publish(spark.range(1000).withColumn("text", F.lit("old")))
-    changes = spark.range(900, 1100).withColumn("text", F.lit("new"))
-    with settings(spark, AS_IF_HUGE):
-        plan = plan_of(upsert(table.read(), ["id"], [changes], buckets=4))
-        table.merge(changes)
-        table.merge(changes)
-    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
-    assert rows_of(table.read(), "text") == Counter({("old",): 900, ("new",): 200})
-    assert table.read().where("id = 1050").count() == 1
-    assert len(table.read().inputFiles()) == 4
-    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+def numbers(spark, start, end, text):
+    return spark.range(start, end, numPartitions=1).withColumn("text", F.lit(text))
+
+
+@pytest.mark.parametrize("overrides", [{}, AS_IF_HUGE], ids=["few changes", "many changes"])
+def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path, overrides):
+    table = Table(spark, str(tmp_path / "it's [here] 100%25 é+"), PAIR, ["id"])
+    table.publish(numbers(spark, 0, 500, "old"))
+    untouched = set(table.read().inputFiles())
+    table.append(numbers(spark, 500, 1000, "old"))
+    before = set(table.read().inputFiles())
+    appended_folder = table.paths()[-1]
+
+    with settings(spark, overrides):
+        table.merge(numbers(spark, 900, 1100, "new"))
+        assert before & set(table.read().inputFiles()) == untouched
+        settled = rows_of(table.read().where("text = 'old'"), "_metadata.file_path")
+        changed_folder = table.paths()[-1]
+        table.merge(numbers(spark, 950, 1200, "newer"))
+
+    assert rows_of(table.read().where("text = 'old'"), "_metadata.file_path") == settled
+    assert rows_of(table.read(), "text") == {("old",): 900, ("new",): 50, ("newer",): 250}
+    assert rows_of(table.read(), "id") == Counter((number,) for number in range(1200))
+    assert set(table.unused_folders()) == {appended_folder, changed_folder}
+
+
+def test_a_small_merge_does_not_shuffle_the_unchanged_rows(spark):
+    upsert = prepare_upsert(["id"], [numbers(spark, 0, 10, "new")])
+    unchanged = upsert.unchanged(spark.range(10**12).withColumn("text", F.lit("old")))
+    assert re.search(r"BroadcastHashJoin .* LeftAnti", plan_of(unchanged))
+
+
+def test_replacing_rows_keeps_those_for_which_the_condition_is_null(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIR)
+    table.publish(frame(spark, [(1, "a"), (2, None)], PAIR).coalesce(1))
+    for _ in range(2):
+        table.replace_where(F.col("text") == "a", frame(spark, [(3, "a")], PAIR))
+        assert rows_of(table.read()) == Counter([(2, None), (3, "a")])
+
+
+def test_compacting_keeps_the_rows_and_the_note(spark, tmp_path):
+    table = Table(spark, str(tmp_path), PAIR)
+    for number in range(3):
+        table.append(numbers(spark, number, number + 1, "a"), {"increment": number})
+    with settings(spark, {"spark.sql.files.minPartitionNum": "1"}):
+        table.compact()
+    assert len(table.read().inputFiles()) == 1 and table.note() == {"increment": 2}
+    assert rows_of(table.read(), "id") == Counter([(0,), (1,), (2,)])
 
 
 def test_scratch_files_go_to_the_folder_that_the_session_names(spark):
