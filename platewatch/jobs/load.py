@@ -73,7 +73,8 @@ def stage(
     for name in names:
         table.point_to([written[name]] if name in written else [], {"batch": name})
     reader = warehouse.spark.read.schema(columns(kind.raw, batch=TEXT))
-    return Staged(reader.parquet(literal_pattern(folder)), names)
+    rows = reader.parquet(literal_pattern(folder))
+    return Staged(rows.fillna("", "batch"), names)
 
 
 @dataclass(frozen=True)

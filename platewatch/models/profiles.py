@@ -42,11 +42,12 @@ def cluster_profiles(inspections: DataFrame, violations: DataFrame, clusters: in
     if items.total == 0:
         return profiles.drop("features").withColumn("cluster", F.lit(0))
 
-    learners = (
-        KMeans(k=clusters, seed=seed, initMode="random", tol=1e-3, predictionCol="cluster")
-        for seed in _SEEDS
+    # Equal profiles are one weighted point, so no two clusters can start from the same place.
+    points = materialize(profiles.groupBy("features").count())
+    learner = KMeans(
+        k=clusters, initMode="random", tol=1e-3, weightCol="count", predictionCol="cluster"
     )
-    fits = (partial(learner.fit, profiles) for learner in learners)
+    fits = (partial(learner.fit, points, {learner.seed: seed}) for seed in _SEEDS)
     best = min(side_by_side(inspections.sparkSession, *fits), key=_flaws)
     return best.transform(profiles).drop("features")
 

@@ -178,13 +178,14 @@ def _precedence(distance: Column, key: Column) -> Column:
 
 
 def _in_batches(groups: Iterator[Matches]) -> Iterator[Matches]:
-    """Join up the short arrays of successive groups."""
+    """Join up the short arrays of successive groups, and cut up very long ones."""
     waiting, rows = [], 0
     for group in groups:
-        waiting.append(group)
+        waiting.append(np.stack(group))
         rows += len(group.search)
         if rows >= _ROWS_PER_BATCH:
-            yield Matches(*map(np.concatenate, zip(*waiting)))
+            for part in np.array_split(np.hstack(waiting), rows // _ROWS_PER_BATCH, axis=1):
+                yield Matches(*part)
             waiting, rows = [], 0
     if rows:
-        yield Matches(*map(np.concatenate, zip(*waiting)))
+        yield Matches(*np.hstack(waiting))

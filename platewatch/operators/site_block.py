@@ -8,7 +8,7 @@ ties, so the single number ``distance * block size + row``, a site's *precedence
 sites in the order of an answer.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -128,14 +128,16 @@ class _Boxes:
         yield from _portions(inner[inner < self.inner.count], _MOST_CELLS // searches)
 
     def least_distance(self, origin: np.ndarray, boxes: np.ndarray) -> np.ndarray:
-        nearest = self.low[:, None, boxes]
-        if self.inner:
-            nearest = np.minimum(np.maximum(origin, nearest), self.high[:, None, boxes])
-        return _hundredths(nearest - origin)
+        """The matrix of distances to the nearest point of each box."""
+        axes = zip(origin, self.low, self.high)
+        if self.inner is None:
+            return _hundredths(site[boxes] - at for at, site, _ in axes)
+        return _hundredths(np.clip(at, low[boxes], high[boxes]) - at for at, low, high in axes)
 
     def greatest_distance(self, origin: np.ndarray, boxes: np.ndarray) -> np.ndarray:
-        low, high = self.low[:, None, boxes], self.high[:, None, boxes]
-        return _hundredths(np.maximum(origin - low, high - origin))
+        """The matrix of distances to the farthest corner of each box."""
+        axes = zip(origin, self.low, self.high)
+        return _hundredths(np.maximum(at - low[boxes], high[boxes] - at) for at, low, high in axes)
 
     def summaries(self, per_site: np.ndarray) -> list[np.ndarray]:
         """The summary of each box, for this level and then for each inner one."""
@@ -220,9 +222,9 @@ def _neighbour_groups(searches: pa.RecordBatch, wanted: np.ndarray) -> Iterator[
         yield from _portions(alike, min(_MOST_CELLS // wanted[alike].max(), _SEARCHES_PER_GROUP))
 
 
-def _hundredths(chord: np.ndarray) -> np.ndarray:
-    """``geo.chord_hundredths`` for chords that have their three sides along the first axis."""
-    half = np.sqrt(np.einsum("ijk,ijk->jk", chord, chord)) / 2
+def _hundredths(sides: Iterable[np.ndarray]) -> np.ndarray:
+    """``geo.chord_hundredths`` for chords with these extents along the three axes."""
+    half = np.sqrt(sum(side * side for side in sides)) / 2
     angle = np.arcsin(np.minimum(half, 1)) + (half > 1.5)
     return (angle * (200 * EARTH_RADIUS_MILES) + 0.5).astype(np.int64)
 

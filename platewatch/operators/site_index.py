@@ -77,10 +77,10 @@ class SiteIndex:
         """Replace ``latitude``, ``longitude`` and any ``at`` with a search's working columns."""
         at = (F.col("at") if "at" in searches.columns else F.lit(0)).cast(LONG)
         working = {**_geometry(), "_at": at, "_layer": at if self.layered else F.lit(0).cast(LONG)}
-        placed = searches.withColumns(working).drop("latitude", "longitude", "at")
+        placed = spread(searches).withColumns(working).drop("latitude", "longitude", "at")
         if self.shared:
             # In curve order, the searches of one Arrow batch share most of their candidates.
-            return spread(placed).sortWithinPartitions("_layer", "_code")
+            return placed.sortWithinPartitions("_layer", "_code")
         return materialize(placed.withColumn("_box", F.lit(0)))
 
     def search(self, visits: DataFrame, work: Work, schema: StructType, cost: Column) -> DataFrame:

@@ -12,7 +12,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.operators.execution import materialize
+from platewatch.operators.execution import materialize, with_column_once
 from platewatch.operators.joins import join_lookup
 from platewatch.operators.upsert import any_null
 from platewatch.plans import records
@@ -124,8 +124,8 @@ def offending_rows(kind: RecordKind, raw: DataFrame) -> DataFrame:
         key = ["batch", "inspection_id"]
         raw = join_lookup(raw, raw.groupBy(*key).count().where("count > 1"), key, "left")
         reason = reason.when(F.col("count").isNotNull(), REPEATED_KEY)
-    judged = raw.select(*kind.raw.names, "batch", reason.alias("reason"))
-    return judged.where(F.col("reason").isNotNull())
+    judged = with_column_once(raw, "reason", reason)
+    return judged.where(F.col("reason").isNotNull()).select(*kind.refused.names)
 
 
 def net_changes(kind: RecordKind, curated: DataFrame, loaded_at: Column) -> DataFrame:

@@ -6,6 +6,8 @@ from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
+_NO_VALUE = "__HIVE_DEFAULT_PARTITION__"
+
 
 def literal_pattern(path: str) -> str:
     """Spark's readers take paths as glob patterns. This one matches only ``path`` itself."""
@@ -41,10 +43,13 @@ class Files:
         return matches[-1].getPath().getName() if matches else None
 
     def partitions(self, folder: str, column: str) -> dict[str, str]:
-        """The subfolders that a write with ``partitionBy(column)`` made, by their value."""
+        """The subfolders that a write with ``partitionBy(column)`` made, by their value.
+
+        Spark does not tell null from empty text there. Both come as empty text.
+        """
         prefix = f"{column}="
         return {
-            unquote(name.removeprefix(prefix)): f"{folder}/{name}"
+            unquote(name.removeprefix(prefix)).replace(_NO_VALUE, ""): f"{folder}/{name}"
             for name in self.names(folder)
             if name.startswith(prefix)
         }

@@ -177,3 +177,13 @@ def test_a_single_profile_makes_a_single_cluster(spark, odd_dir):
     inspections, violations = read_each(spark, odd_dir, "inspections", "violations")
     found = profiles.cluster_profiles(inspections, violations.where("inspection_item = '2-B'"), 5)
     assert len(rows_of(found, "cluster")) == 1
+
+
+def test_all_clusters_are_used_although_most_profiles_are_equal(spark):
+    visits = spark.range(5000).selectExpr(
+        "string(id) AS inspection_id",
+        "string(id) AS permit_number",
+        "if(id < 20, string(id), 'usual') AS inspection_item",
+    )
+    found = profiles.cluster_profiles(visits.drop("inspection_item"), visits, 5)
+    assert len(rows_of(found, "cluster")) == 5

@@ -9,6 +9,7 @@ from platewatch.jobs import geocode, initial_load, load, quality, setup
 from platewatch.jobs.refresh import refresh
 from platewatch.queries import workspace
 from platewatch.schemas import INSPECTIONS, VIOLATIONS
+from platewatch.sources.csv_files import write_history
 from platewatch.sources.datasets import read, read_each
 from platewatch.sources.warehouse import VIEW_NAME
 from tests.helpers import CountingGeocoder, frame, rows_of, stop_before_publishing
@@ -135,6 +136,16 @@ def test_the_initial_load_reports_and_can_be_repeated(spark, odd_dir, warehouse)
     assert contents(warehouse) == loaded
 
 
+def test_an_export_without_a_name_comes_first(spark, warehouse, tmp_path):
+    rows = [("", "1", "70"), ("", "2", "80"), ("a", "2", "90")]
+    records = [dict(zip(("source_file", "inspection_id", "score"), row)) for row in rows]
+    exports = initial_load.Exports(inspections=str(tmp_path / "exports"))
+    write_history(frame(spark, records, INSPECTIONS.history), INSPECTIONS, exports.inspections)
+    verdicts = initial_load.initial_load(warehouse, exports, LOAD_TIME)
+    assert verdicts == {"inspections": [("", "success", 2, 0), ("a", "success", 1, 0)]}
+    assert rows_of(warehouse.inspections.read(), "score") == Counter([(70,), (90,)])
+
+
 def test_a_stopped_rebuild_can_be_restarted(spark, odd_dir, warehouse, inputs, monkeypatch):
     arguments = workspace.exports(spark, odd_dir, INSPECTIONS, VIOLATIONS), LOAD_TIME, *inputs
     unbroken = workspace.empty_warehouse(spark)

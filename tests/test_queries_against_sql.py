@@ -1,4 +1,10 @@
-"""Every query with a fixed result gives what its plain SQL gives."""
+"""Every query with a fixed result gives what its plain SQL gives.
+
+On small inputs a query leaves most cores idle. So a fixture checks all selected queries, several
+at a time and each in a session of its own, and each test reports the outcome of one.
+"""
+
+from concurrent.futures import ThreadPoolExecutor
 
 import pytest
 
@@ -12,26 +18,56 @@ from tests.helpers import (
     write_inputs,
 )
 
+AT_A_TIME = 4
+
+
+def check_selected(request, check, data_dir, overrides=None):
+    """The finished futures of ``check``, by name, for the tests that use the requesting fixture."""
+    spark = request.getfixturevalue("spark")
+    tests = [test for test in request.session.items if request.fixturename in test.fixturenames]
+
+    def run(name):
+        session = spark.newSession()
+        with settings(session, overrides or {}):
+            check(session, name, data_dir)
+
+    with ThreadPoolExecutor(AT_A_TIME) as pool:
+        names = (test.callspec.params["name"] for test in tests)
+        return {name: pool.submit(run, name) for name in names}
+
 
 @pytest.fixture(scope="module")
-def empty_dir(tmp_path_factory):
-    return write_inputs(tmp_path_factory.mktemp("empty"))
+def on_sample_data(request):
+    return check_selected(request, assert_matches_sql, sample_dir("sf0.01"))
+
+
+@pytest.fixture(scope="module")
+def on_odd_data(request, odd_dir):
+    overrides = AS_IF_HUGE | {"spark.sql.session.timeZone": "America/New_York"}
+    return check_selected(request, assert_matches_sql, odd_dir, overrides)
+
+
+@pytest.fixture(scope="module")
+def on_empty_tables(request, tmp_path_factory):
+    def check(spark, name, data_dir):
+        if name in STATEMENTS:
+            assert_matches_sql(spark, name, data_dir)
+        else:
+            assert QUERIES[name](spark, data_dir).collect() == []
+
+    return check_selected(request, check, write_inputs(tmp_path_factory.mktemp("empty")))
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_sample_data(spark, name):
-    assert_matches_sql(spark, name, sample_dir("sf0.01"))
+def test_on_sample_data(on_sample_data, name):
+    on_sample_data[name].result()
 
 
 @pytest.mark.parametrize("name", STATEMENTS)
-def test_on_odd_data_without_broadcasts_in_a_zone_with_daylight_saving(spark, odd_dir, name):
-    with settings(spark, AS_IF_HUGE | {"spark.sql.session.timeZone": "America/New_York"}):
-        assert_matches_sql(spark, name, odd_dir)
+def test_on_odd_data_without_broadcasts_in_a_zone_with_daylight_saving(on_odd_data, name):
+    on_odd_data[name].result()
 
 
 @pytest.mark.parametrize("name", QUERIES)
-def test_on_empty_tables(spark, empty_dir, name):
-    if name in STATEMENTS:
-        assert_matches_sql(spark, name, empty_dir)
-    else:
-        assert QUERIES[name](spark, empty_dir).collect() == []
+def test_on_empty_tables(on_empty_tables, name):
+    on_empty_tables[name].result()
