@@ -83,9 +83,12 @@ class _Commands:
 
     def compact(self) -> None:
         """Combine the curated tables' small files, and print the folders no longer in use."""
-        for table in (self._warehouse.inspections, self._warehouse.violations):
-            table.compact()
-            print(*table.unused_folders(), sep="\n")
+        warehouse = self._warehouse
+        of_streams = [feeds.known_addresses(warehouse), requests.answers(warehouse)]
+        for table in (warehouse.inspections, warehouse.violations, *of_streams):
+            if table.exists():
+                table.compact()
+                print(*table.unused_folders(), sep="\n")
 
     def geocode(self) -> None:
         """Look up the places without coordinates."""
@@ -169,7 +172,7 @@ class _Commands:
 
     @property
     def _warehouse(self) -> Warehouse:
-        return Warehouse(self._spark, self.options.warehouse)
+        return Warehouse(self._spark, self.options.warehouse, self.options.buckets)
 
     def _parquet(self, path: str | None, schema: StructType) -> DataFrame | None:
         return self._spark.read.schema(schema).parquet(path) if path else None
@@ -203,6 +206,8 @@ def _command(commands, method: Callable, *positionals: str) -> argparse.Argument
     parser.set_defaults(run=method)
     for positional in positionals:
         parser.add_argument(positional, choices=KINDS if positional == "feed" else None)
+    if "warehouse" in positionals:
+        parser.add_argument("--buckets", type=int, default=0, help="bucket the tables by their key")
     return parser
 
 

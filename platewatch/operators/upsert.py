@@ -49,6 +49,12 @@ class Upsert:
         joined = self.changes.join(stored, self.key, "left")
         return joined.selectExpr(*self._new_values(target.columns))
 
+    def by_bucket(self, target: DataFrame, buckets: int) -> DataFrame:
+        """The whole new target, without shuffling one that is stored in ``buckets`` by the key."""
+        stored = target.withColumn("_stored", F.lit(True))
+        joined = stored.join(self.changes.repartition(buckets, *self.key), self.key, "full")
+        return joined.selectExpr(*self._new_values(target.columns))
+
     def _new_values(self, names: list[str]) -> list[str]:
         sets = self.changes.drop(*self.key).schema
         set_of = {name: field.name for field in sets for name in field.dataType.names}

@@ -59,7 +59,8 @@ BAD_KEYS = "\nUNION ALL ".join(
     f"""SELECT '{table}' AS source_table, {origin}, inspection_id,
       if({each("{} IS NULL", kind.required, " OR ")}, 'null_key', 'repeated_key') AS problem,
       count(*) AS row_count
-    FROM {raw} GROUP BY ALL HAVING problem = 'null_key' OR ({kind.one_per_id} AND row_count > 1)"""
+    FROM {raw} GROUP BY 1, 2, 3, 4, 5
+    HAVING problem = 'null_key' OR ({kind.one_per_id} AND row_count > 1)"""
     for table, kind, raw, origin in _RAW_INPUTS
 )
 

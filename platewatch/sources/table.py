@@ -5,7 +5,7 @@ go to a new folder, and then a small numbered file lists the paths that make up
 that stops earlier leaves the table as it was. A table has one writer at a time.
 
 An update rewrites only the files that hold a row to be changed, and the new version lists the
-others again. The cost of a daily load thus follows the size of the load, not of the table.
+others again.
 """
 
 import json
@@ -14,7 +14,7 @@ from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -25,15 +25,24 @@ from platewatch.sources.files import Files, literal_pattern, path_of_uri
 Transform = Callable[[DataFrame], DataFrame]
 
 
+class Version(NamedTuple):
+    """What a numbered file says. ``buckets`` is 0 unless a ``BucketedTable`` wrote the rows."""
+
+    paths: list[str]
+    note: dict
+    buckets: int
+
+
 class Draft(NamedTuple):
     """A table's next version: completely written, but not yet visible to readers."""
 
     table: "Table"
     paths: list[str]
+    buckets: int = 0
 
     def publish(self, note: dict | None = None) -> None:
         """Make this the table's current version."""
-        self.table.point_to(self.paths, note)
+        self.table.point_to(self.paths, note, self.buckets)
 
 
 class Table:
@@ -56,11 +65,11 @@ class Table:
 
     def paths(self) -> list[str]:
         """The Parquet folders and files that make up the current version."""
-        return self._current()["paths"]
+        return self._current().paths
 
     def note(self) -> dict:
         """What the writer of the current version recorded with it."""
-        return self._current()["note"]
+        return self._current().note
 
     def read(self) -> DataFrame:
         """The current rows; none before the first version. Later versions do not affect them."""
@@ -68,7 +77,7 @@ class Table:
 
     def publish(self, rows: DataFrame, note: dict | None = None) -> None:
         """Replace the table's rows. ``rows`` may be derived from the table itself."""
-        self.point_to([self._write(rows)], note)
+        self.draft(rows).publish(note)
 
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows without rewriting those that the table has."""
@@ -86,11 +95,15 @@ class Table:
         """Insert or update rows by the key, as ``prepare_upsert`` describes."""
         self.draft_merge(*changes, keep=keep).publish()
 
+    def draft(self, rows: DataFrame) -> Draft:
+        """Write what ``publish`` would publish."""
+        return Draft(self, [self._write(rows)])
+
     def draft_merge(self, *changes: DataFrame, keep: Collection[str] = ()) -> Draft:
         """Write what ``merge`` would publish.
 
-        Changed and unchanged rows go to different files, so rows that have stopped changing
-        settle in files that later merges leave alone.
+        Changed and unchanged rows go to different files, because the next extract
+        mostly repeats the rows that this one changed.
         """
         upsert = prepare_upsert(self.key, changes, keep)
         return self.draft_update(upsert.touched, [upsert.unchanged, upsert.changed])
@@ -111,11 +124,11 @@ class Table:
         """Rewrite the table, so that the small files of many merges or appends are combined."""
         self.publish(self.read(), self.note())
 
-    def point_to(self, paths: Iterable[str], note: dict | None = None) -> None:
+    def point_to(self, paths: Iterable[str], note: dict | None = None, buckets: int = 0) -> None:
         """Make Parquet data that is already written the table's next version, without a copy."""
-        version = {"paths": list(paths), "note": note or {}}
+        version = Version(list(paths), note or {}, buckets)
         file = self._version_file(self._version_number() + 1)
-        self.files.write(file, json.dumps(version).encode())
+        self.files.write(file, json.dumps(version._asdict()).encode())
 
     def new_folder(self) -> str:
         """A place for data that a later ``point_to`` may make part of the table."""
@@ -144,9 +157,12 @@ class Table:
 
     def _write(self, rows: DataFrame) -> str:
         folder = self.new_folder()
-        rows.select(*self.schema.names).to(self.schema).write.parquet(folder)
+        self._writer(rows).parquet(folder)
         return folder
 
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return rows.select(*self.schema.names).to(self.schema).write
+
     def _version_number(self) -> int:
         name = self.files.last_name(f"{self.path}/versions", "[0-9]*.json")
         return int(name.removesuffix(".json")) if name else 0
@@ -154,8 +170,8 @@ class Table:
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010}.json"
 
-    def _current(self) -> dict:
+    def _current(self) -> Version:
         number = self._version_number()
         if number == 0:
-            return {"paths": [], "note": {}}
-        return json.loads(self.files.read(self._version_file(number)))
+            return Version(paths=[], note={}, buckets=0)
+        return Version(**json.loads(self.files.read(self._version_file(number))))

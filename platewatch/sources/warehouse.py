@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 
 from platewatch import schemas
 from platewatch.schemas import INSPECTIONS, VIOLATIONS, RecordKind
+from platewatch.sources.bucketed_table import BucketedTable
 from platewatch.sources.table import Table
 
 VIEW_NAME = "inspection_view"
@@ -25,18 +26,23 @@ def register_view(inspections: DataFrame) -> DataFrame:
 class Warehouse:
     """Names the tables under ``root``, a folder that all executors can reach.
 
-    ``inspections`` and ``violations`` are the two curated tables.
+    ``inspections`` and ``violations`` are the two curated tables. With a number of ``buckets``,
+    about one per gigabyte, they and the other tables with a key are merged without a shuffle.
     """
 
-    def __init__(self, spark: SparkSession, root: str):
+    def __init__(self, spark: SparkSession, root: str, buckets: int = 0):
         self.spark = spark
         self.root = root
+        self.buckets = buckets
         self.inspections = self.curated(INSPECTIONS)
         self.violations = self.curated(VIOLATIONS)
 
     def table(self, name: str, schema: StructType, key: Sequence[str] = ()) -> Table:
         """The table called ``AREA/NAME``. One with a ``key`` can be merged into."""
-        return Table(self.spark, f"{self.root}/{name}", schema, key)
+        path = f"{self.root}/{name}"
+        if key and self.buckets:
+            return BucketedTable(self.spark, path, schema, key, self.buckets)
+        return Table(self.spark, path, schema, key)
 
     def save(self, name: str, rows: DataFrame) -> DataFrame:
         """Publish a derived result as the table ``AREA/NAME`` and return it as written."""

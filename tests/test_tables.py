@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 from platewatch.operators.upsert import prepare_upsert
 from platewatch.schemas import LONG, TEXT, columns
 from platewatch.session import CHECKPOINT_DIR, scratch_folder, shared_folder
+from platewatch.sources.bucketed_table import BucketedTable
 from platewatch.sources.table import Table
 from tests.helpers import AS_IF_HUGE, frame, plan_of, rows_of, settings
 
@@ -68,6 +69,22 @@ def test_a_small_merge_does_not_shuffle_the_unchanged_rows(spark):
     assert re.search(r"BroadcastHashJoin .* LeftAnti", plan_of(unchanged))
 
 
+def test_a_bucketed_table_is_merged_without_being_shuffled(spark, tmp_path):
+    table = BucketedTable(spark, str(tmp_path / "it's here"), PAIR, ["id"], buckets=4)
+    table.publish(spark.range(1000).withColumn("text", F.lit("old")))
+    changes = spark.range(900, 1100).withColumn("text", F.lit("new"))
+    with settings(spark, AS_IF_HUGE):
+        plan = plan_of(prepare_upsert(["id"], [changes]).by_bucket(table.read(), 4))
+        table.merge(changes)
+        table.merge(changes)
+    assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
+    assert rows_of(table.read(), "text") == Counter({("old",): 900, ("new",): 200})
+    assert table.read().where("id = 1050").count() == 1
+    assert len(table.read().inputFiles()) == 4
+    assert not [entry for entry in spark.catalog.listTables() if not entry.isTemporary]
+    assert rows_of(Table(spark, table.path, PAIR).read()) == rows_of(table.read())
+
+
 def test_replacing_rows_keeps_those_for_which_the_condition_is_null(spark, tmp_path):
     table = Table(spark, str(tmp_path), PAIR)
     table.publish(frame(spark, [(1, "a"), (2, None)], PAIR).coalesce(1))
