@@ -33,31 +33,37 @@ def close_spellings(
     wanted_text: str,
     known_text: str,
     crowd: int = 256,
+    most_edits: int = MOST_EDITS,
 ) -> DataFrame:
-    """Pairs of rows with equal ``group`` whose texts are at most two ``edits`` apart.
+    """Pairs of rows with equal ``group`` whose texts are at most one or two ``edits`` apart.
 
     A pair can come several times. Reduce both sides to distinct texts first. ``crowd`` is about
     how many known texts may share a signature; it affects the cost but never the pairs found.
     """
+    if most_edits not in (1, MOST_EDITS):
+        raise ValueError(f"Only one or two edits can be searched for, not {most_edits}")
     start = F.xxhash64(*group)
     probes = wanted.withColumns({"_signature": start, "_damaged": F.col(wanted_text)})
     entries = known.withColumns({"_signature": start, "_damaged": F.col(known_text)})
     return (
-        _candidates(probes, entries, group, crowd)
-        .withColumn("edits", F.levenshtein(wanted_text, known_text, MOST_EDITS))
+        _candidates(probes, entries, group, crowd, most_edits)
+        .withColumn("edits", F.levenshtein(wanted_text, known_text, most_edits))
         .where(F.col("edits") >= 0)
     )
 
 
-def _candidates(probes: DataFrame, entries: DataFrame, group: list[str], crowd: int) -> DataFrame:
+def _candidates(
+    probes: DataFrame, entries: DataFrame, group: list[str], crowd: int, most_edits: int
+) -> DataFrame:
     """The pairs that share a signature after cutting their ``_damaged`` text often enough."""
-    crowded = materialize(_crowded_signatures(entries, crowd))
-    sides = _cut(probes, growths=(-1, 0, 1)), _cut(entries, growths=(0,))
+    as_known, as_edited = _damages(most_edits, [0]), _damages(most_edits, [-1, 0, 1])
+    crowded = materialize(_crowded_signatures(entries, as_known, crowd))
+    sides = _cut(probes, as_edited), _cut(entries, as_known)
     if crowded.isEmpty():
         return _pairs(*sides, group)
     sparse = (join_lookup(side, crowded, _SIGNATURE, "left_anti") for side in sides)
     dense = (materialize(join_lookup(side, crowded, _SIGNATURE, "left_semi")) for side in sides)
-    return union_all([_pairs(*sparse, group), _candidates(*dense, group, crowd)])
+    return union_all([_pairs(*sparse, group), _candidates(*dense, group, crowd, most_edits)])
 
 
 def _pairs(probes: DataFrame, entries: DataFrame, group: list[str]) -> DataFrame:
@@ -65,26 +71,35 @@ def _pairs(probes: DataFrame, entries: DataFrame, group: list[str]) -> DataFrame
     return probes.join(entries.hint("merge"), [*_SIGNATURE, *group]).drop(*_SIGNATURE)
 
 
-def _crowded_signatures(entries: DataFrame, crowd: int) -> DataFrame:
+def _crowded_signatures(entries: DataFrame, damages: list[dict], crowd: int) -> DataFrame:
     """The signatures that too many entries will get, unless nothing is left to cut."""
     share = min(_SAMPLED_PER_CROWD / crowd, 1.0)
-    sample = _cut(entries.sample(share, seed=1), growths=(0,))
+    sample = _cut(entries.sample(share, seed=1), damages)
     counts = sample.where(F.length("_damaged") > MOST_EDITS).groupBy(*_SIGNATURE).count()
     return counts.where(F.col("count") > crowd * share).select(*_SIGNATURE)
 
 
-def _cut(rows: DataFrame, growths: tuple[int, ...]) -> DataFrame:
-    """One row for each pair of segments of ``_damaged`` and each way that their lengths changed.
-
-    The other segments go into ``_signature``, and the pair becomes the new ``_damaged``.
-    """
-    damages = [
+def _damages(edits: int, growths: list[int]) -> list[dict]:
+    """Each pair of segments that may hold the edits, with each way that their lengths changed."""
+    if edits == 1:
+        pairs = [(first, first + 1) for first in range(0, _SEGMENTS, 2)]
+        changes = [(growth, 0) for growth in growths]
+    else:
+        pairs = combinations(range(_SEGMENTS), 2)
+        changes = product(growths, repeat=2)
+    return [
         {"first": first, "second": second, "first_growth": one, "second_growth": other}
-        for first, second in combinations(range(_SEGMENTS), 2)
-        for one, other in product(growths, repeat=2)
+        for (first, second), (one, other) in product(pairs, changes)
         # For segments that touch, only the growth of both together matters.
         if second > first + 1 or other in (0, one)
     ]
+
+
+def _cut(rows: DataFrame, damages: list[dict]) -> DataFrame:
+    """One row for each of the ``damages`` to the text in ``_damaged``.
+
+    The intact segments go into ``_signature``, and the others become the new ``_damaged``.
+    """
     damage, length = F.col("_damage"), F.col("_length")
     first, second = damage["first"], damage["second"]
     growth = damage["first_growth"] + damage["second_growth"]

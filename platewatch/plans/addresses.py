@@ -46,11 +46,16 @@ def suggest_spellings(inspections: DataFrame) -> DataFrame:
     known = materialize(greatest_per_key(located, [*_AREA, "known"], ["inspection_id"]))
 
     key = [*_AREA, "spelling"]
-    exact = known.withColumnRenamed("known", "spelling").withColumn("edits", F.lit(0))
-    unknown = materialize(unlocated.select(*key).distinct().join(exact, key, "left_anti"))
-    close = close_spellings(spread(unknown), spread(known), _AREA, "spelling", "known")
-    closest = greatest_per_key(close.drop("known"), key, [-F.col("edits"), "inspection_id"])
-    suggestions = join_lookup(unlocated, exact.unionByName(closest), key, "left")
+    matches = known.withColumnRenamed("known", "spelling").withColumn("edits", F.lit(0))
+    unknown = unlocated.select(*key).distinct()
+    # The wider search is far dearer, and where addresses are dense the narrow one settles most.
+    for edits in (1, 2):
+        unknown = materialize(unknown.join(matches, key, "left_anti"))
+        sides = spread(unknown), spread(known)
+        close = close_spellings(*sides, _AREA, "spelling", "known", most_edits=edits)
+        closest = greatest_per_key(close.drop("known"), key, ["inspection_id"])
+        matches = matches.unionByName(materialize(closest))
+    suggestions = join_lookup(unlocated, matches, key, "left")
     return suggestions.select(*ADDRESS, "suggested_address", "edits", *POSITION)
 
 

@@ -111,8 +111,9 @@ def edit_distance(left, right):
     return previous[-1]
 
 
+@pytest.mark.parametrize("most", [1, 2])
 @pytest.mark.parametrize("crowd", [256, 1], ids=["cut once", "cut again and again"])
-def test_close_spellings_miss_no_pair(spark, crowd):
+def test_close_spellings_miss_no_pair(spark, crowd, most):
     chance = random.Random(5)
     texts = {"".join(letters) for size in range(6) for letters in product("a🍜", repeat=size)}
     for size in (7, 11, 12, 19, 40):
@@ -125,11 +126,11 @@ def test_close_spellings_miss_no_pair(spark, crowd):
                 letters[place : place + chance.randrange(2)] = inserted
             texts.add("".join(letters))
     pairs = ((a, b) for a, b in product(texts, repeat=2) if abs(len(a) - len(b)) <= 2)
-    expected = {(a, b, edits) for a, b in pairs if (edits := edit_distance(a, b)) <= 2}
+    expected = {(a, b, edits) for a, b in pairs if (edits := edit_distance(a, b)) <= most}
 
     wanted = frame(spark, [(1, text) for text in texts], "area int, a string")
     known = frame(spark, [(area, text) for text in texts for area in (1, 2)], "area int, b string")
-    found = close_spellings(wanted, known, ["area"], "a", "b", crowd)
+    found = close_spellings(wanted, known, ["area"], "a", "b", crowd, most)
     assert set(rows_of(found.select("a", "b", "edits").distinct())) == expected
 
 
