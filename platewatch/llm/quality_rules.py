@@ -20,6 +20,7 @@ BUCKETS = 10_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
+_PAIR_FACTOR = 1_000_003_157
 
 
 def fit_log_ratios(
@@ -59,6 +60,7 @@ def judge_quality(
     """
     text, words = F.col("text"), F.col("words")
     rows = _with_words(docs.select("doc_id", "text"))
+    rows = with_column_once(rows, "hashes", F.transform(words, lambda word: F.hash(word)))
     rows = with_column_once(rows, "lines", F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD)))
     counted = _with_repeat_words(rows).select(
         "doc_id",
@@ -67,7 +69,7 @@ def judge_quality(
         F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),
         (F.size("lines") - F.size(F.array_distinct("lines"))).cast("long").alias("n_dup_lines"),
         "n_repeat_words",
-        _mean_log_ratio(words, log_ratios).alias("log_ratio"),
+        _mean_log_ratio(F.col("hashes"), log_ratios).alias("log_ratio"),
     )
     repetitive = 100 * F.col("n_repeat_words") > MAX_REPEAT_PERCENT * F.col("n_words")
     failed = (F.col("n_words") < MIN_WORDS) | repetitive
@@ -78,59 +80,75 @@ def judge_quality(
 
 def _with_words(rows: DataFrame) -> DataFrame:
     rows = rows.withColumn("text", F.coalesce("text", F.lit("")))
-    return with_column_once(rows, "words", F.regexp_extract_all("text", F.lit(_WORD), 0))
+    # Splitting at one fixed character is much faster than matching every word.
+    parts = F.split(F.regexp_replace("text", r"[\x09-\x0D]", " "), " ")
+    return with_column_once(rows, "words", F.array_remove(parts, ""))
 
 
-def _bucket(buckets: int, *words: Column) -> Column:
-    return F.pmod(F.hash(*words), F.lit(buckets))
-
-
-def _pairs(words: Column) -> Column:
-    """Each ``word`` with the ``following`` one, which is null after the last."""
-    return F.arrays_zip(words.alias("word"), F.slice(words, 2, F.size(words)).alias("following"))
+def _ngram_buckets(word_hash: Column, next_hash: Column, buckets: int) -> tuple[Column, Column]:
+    """The buckets of a word and of its pair with the next one; null after the last word."""
+    pair_hash = word_hash.cast("long") * _PAIR_FACTOR + next_hash
+    return F.pmod(word_hash, F.lit(buckets)), F.pmod(pair_hash, F.lit(buckets)).cast("int")
 
 
 def _bucket_counts(docs: DataFrame, buckets: int) -> list[int]:
     """Tasks sum up their own n-grams, so at most ``buckets`` rows leave each."""
-    word, following = F.col("word"), F.col("following")
-    pair = F.when(following.isNotNull(), _bucket(buckets, word, following))
-    pairs = _with_words(docs.select("text")).select(F.inline(_pairs(F.col("words"))))
-    ngrams = pairs.select(F.explode(F.array(_bucket(buckets, word), pair)).alias("bucket"))
-    counts = dict(ngrams.groupBy("bucket").count().collect())
+    following = F.slice("words", 2, F.size("words")).alias("following")
+    pairs = _with_words(docs.select("text")).select(F.inline(F.arrays_zip("words", following)))
+    both = F.array(*_ngram_buckets(F.hash("words"), _hash_or_null("following"), buckets))
+    counts = dict(pairs.select(F.explode(both).alias("bucket")).groupBy("bucket").count().collect())
     return [counts.get(bucket, 0) for bucket in range(buckets)]
 
 
-def _mean_log_ratio(words: Column, log_ratios: list[float]) -> Column:
-    table = constant(log_ratios, "array<double>")
+def _hash_or_null(name: str) -> Column:
+    return F.when(F.col(name).isNotNull(), F.hash(name))
+
 
-    def ratio(*ngram: Column) -> Column:
-        return F.get(table, _bucket(len(log_ratios), *ngram))
+def _mean_log_ratio(hashes: Column, log_ratios: list[float]) -> Column:
+    table = constant(log_ratios, "array<double>")
 
-    def add(total: Column, pair: Column) -> Column:
-        word, following = pair["word"], pair["following"]
-        return total + ratio(word) + F.when(following.isNull(), 0).otherwise(ratio(word, following))
+    def ratios_at(word_hash: Column, place: Column) -> Column:
+        word, pair = _ngram_buckets(word_hash, F.get(hashes, place + 1), len(log_ratios))
+        return F.get(table, word) + F.coalesce(F.get(table, pair), F.lit(0.0))
 
-    return F.aggregate(_pairs(words), F.lit(0.0), add) / F.greatest(2 * F.size(words) - 1, F.lit(1))
+    total = F.aggregate(F.transform(hashes, ratios_at), F.lit(0.0), lambda a, b: a + b)
+    return total / F.greatest(2 * F.size(hashes) - 1, F.lit(1))
 
 
 def _with_repeat_words(rows: DataFrame) -> DataFrame:
-    """Sort each text's runs of three words, so that equal ones become neighbours."""
-    words, runs = F.col("words"), F.col("runs")
-
-    def run_and_start(word: Column, start: Column) -> Column:
-        three = F.concat_ws(" ", word, F.get(words, start + 1), F.get(words, start + 2))
-        return F.concat_ws("\t", three, start)
-
-    def start_if_repeated(entry: Column, rank: Column) -> Column:
-        run = F.get(runs, rank)
-        repeated = (run == F.get(runs, rank - 1)) | (run == F.get(runs, rank + 1))
-        return F.when(repeated, F.substring_index(entry, "\t", -1).cast("int"))
-
-    firsts = F.slice(words, 1, F.greatest(F.size(words) - 2, F.lit(0)))
-    rows = with_column_once(rows, "entries", F.sort_array(F.transform(firsts, run_and_start)))
-    rows = with_column_once(
-        rows, "runs", F.transform("entries", lambda entry: F.substring_index(entry, "\t", 1))
-    )
-    starts = F.array_compact(F.transform("entries", start_if_repeated))
+    """Sort each text's runs of three words, so that equal ones become neighbours.
+
+    All runs are sorted as numbers: a hash, with the run's start in the low bits. Only the few whose
+    hash repeats are then sorted as text, which makes the count exact.
+    """
+    words, hashes, keys, entries = map(F.col, ("words", "hashes", "keys", "entries"))
+
+    def key(first: Column, start: Column) -> Column:
+        run_hash = F.hash(first, F.get(hashes, start + 1), F.get(hashes, start + 2))
+        return F.shiftleft(run_hash.cast("long"), 32).bitwiseOR(start)
+
+    def shares_hash(own: Column, rank: Column) -> Column:
+        before, after = (own.bitwiseXOR(F.get(keys, rank + step)) for step in (-1, 1))
+        return (F.shiftright(before, 32) == 0) | (F.shiftright(after, 32) == 0)
+
+    def entry(own: Column) -> Column:
+        start = own.bitwiseAND(2**31 - 1).cast("int")
+        run = F.concat_ws(" ", *(F.get(words, start + step) for step in range(3)))
+        return F.struct(run.alias("run"), start.alias("start"))
+
+    def is_repeated(own: Column, rank: Column) -> Column:
+        before, after = (F.get(entries, rank + step)["run"] for step in (-1, 1))
+        return (own["run"] == before) | (own["run"] == after)
+
+    firsts = F.slice(hashes, 1, F.greatest(F.size(hashes) - 2, F.lit(0)))
+    # A sort in a step of its own is compiled; inside one with lambdas it would be interpreted.
+    for name, value in [
+        ("unsorted_keys", F.transform(firsts, key)),
+        ("keys", F.sort_array("unsorted_keys")),
+        ("unsorted_entries", F.transform(F.filter(keys, shares_hash), entry)),
+        ("entries", F.sort_array("unsorted_entries")),
+    ]:
+        rows = with_column_once(rows, name, value)
+    starts = F.filter(entries, is_repeated)["start"]
     covered = F.flatten(F.transform(starts, lambda start: F.array(start, start + 1, start + 2)))
     return rows.withColumn("n_repeat_words", F.size(F.array_distinct(covered)).cast("long"))
