@@ -22,7 +22,7 @@ class SubsequenceKernel:
     """
 
     length: int = 3
-    max_gaps: int = 3
+    max_gaps: int = 2
     decay: float = 0.6
     degree: int = 3
 

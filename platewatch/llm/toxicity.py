@@ -19,6 +19,7 @@ from platewatch.llm.training import Sample, labelled_sample, logit, sigmoid
 from platewatch.llm.words import WordCache, text_function
 
 THRESHOLD = 0.5
+PASSAGE_SENTENCES = 40
 
 # A word is typical of toxic texts from this z-score and this ratio of its shares of texts upwards.
 _TYPICAL_Z, _TYPICAL_RATIO = 3.5, 10
@@ -84,7 +85,7 @@ def train(
     in_toxic_text = sample.labels[sentences.texts] == 1
     if in_toxic_text.all() or not in_toxic_text.any():
         nothing = SentenceSvm(Landmarks(kernel, []), np.zeros(0, np.float32), -1.0)
-        return ToxicityModel(nothing, np.array([0, 0, 0, logit(sample.base_rate)]))
+        return ToxicityModel(nothing, np.array([0, 0, logit(sample.base_rate)]))
 
     suspicion, is_ordinary = _judge_words(sentences, sample.labels)
     toxic = random.permutation(_witnesses(sentences, suspicion, in_toxic_text))[:_SENTENCES_PER_LABEL]
@@ -113,9 +114,15 @@ def _judge_words(sentences: Sentences, labels: np.ndarray) -> tuple[np.ndarray,
     word. For a word that clean texts use too, it is scaled down to stay below ``_TYPICAL_Z``.
     """
     forms = pa.array(sentences.plain_vocabulary).dictionary_encode().indices.to_numpy()
-    texts = np.repeat(sentences.texts, sentences.lengths)
-    texts, used = np.divmod(np.unique_counts(texts * len(forms) + forms[sentences.codes])[0], len(forms))
-    clean, toxic = (np.bincount(used[labels[texts] == y], minlength=len(forms)) for y in (0, 1))
+    words, texts = forms[sentences.codes], np.repeat(sentences.texts, sentences.lengths)
+
+    def distinct_per_word(values: np.ndarray, label: int) -> np.ndarray:
+        pairs = (values.astype(np.int64) * len(forms) + words)[labels[texts] == label]
+        return np.bincount(np.unique_counts(pairs).values % len(forms), minlength=len(forms))
+
+    clean = distinct_per_word(texts, 0)
+    # Near copies repeat a word in the same company. They must not make it look typical.
+    toxic = np.minimum(distinct_per_word(texts, 1), distinct_per_word(np.roll(words, 1), 1))
     all_clean, all_toxic = np.bincount(labels)
     share = (clean + toxic + 0.5) / (len(labels) + 1)
     deviation = np.sqrt(share * (1 - share) * (1 / all_clean + 1 / all_toxic))
@@ -139,14 +146,20 @@ def _top_words(sentences: Sentences, values: np.ndarray, count: int) -> list[str
 
 
 def _summary(sentences: Sentences, margins: np.ndarray, texts: int) -> np.ndarray:
-    """Per text: the alarm of its two worst sentences, how dense alarm is in it, and a constant."""
-    alarm = np.clip(margins + 1, 0, 2)
-    ranked = np.append(alarm[np.lexsort((-alarm, sentences.texts))], [0, 0])
+    """Per text: how much alarm its worst passage raises, how much per word, and a constant.
+
+    Judging by a passage keeps insults from being diluted, and chance from adding up, in a long text.
+    """
+    # Whole numbers keep the running sums exact, whatever else is in the batch.
+    alarm = ragged.bounds_of(np.rint(1000 * np.clip(margins, 0, 1)))
+    starts = np.arange(len(margins))
     bounds = ragged.bounds_by_owner(sentences.texts, texts)
-    worst = [np.where(np.diff(bounds) > rank, ranked[bounds[:-1] + rank], 0) for rank in (0, 1)]
-    words = np.bincount(sentences.texts, sentences.lengths, texts)
-    per_word = np.bincount(sentences.texts, np.maximum(alarm - 1, 0), texts) / np.maximum(words, 1)
-    return np.column_stack([*worst, np.log1p(1000 * per_word), np.ones(texts)])
+    ends = np.minimum(starts + PASSAGE_SENTENCES, bounds[sentences.texts + 1])
+    worst = np.zeros(texts)
+    np.maximum.at(worst, sentences.texts, (alarm[ends] - alarm[starts]) / 1000)
+    share = PASSAGE_SENTENCES / np.maximum(np.diff(bounds), PASSAGE_SENTENCES)
+    words = np.maximum(np.diff(sentences.bounds[bounds]) * share, 1)
+    return np.column_stack([np.log1p(worst), np.log1p(100 * worst / words), np.ones(texts)])
 
 
 def _fit_logistic(inputs: np.ndarray, sample: Sample) -> np.ndarray:
