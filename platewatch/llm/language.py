@@ -98,7 +98,7 @@ def identify_languages(
     )
 
     def likeliest(name: str) -> Column:
-        return F.element_at(languages, F.array_position(name, F.array_max(name)).cast("int"))
+        return F.get(languages, F.array_position(name, F.array_max(name)).cast("int") - 1)
 
     return fused.select(
         "page_id",

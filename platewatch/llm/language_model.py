@@ -37,7 +37,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
 
     Without any labelled row, the only language is ``und``, for undetermined.
     """
-    labelled = docs.select(F.lower("lang").alias("lang"), "text").where("lang <> ''")
+    labelled = docs.select(F.lower("lang").alias("lang"), "text").where("lang <> '' AND text <> ''")
     languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"More than {MAX_LANGUAGES} languages do not fit one model")
@@ -55,7 +55,7 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
 
     ship_package(docs.sparkSession)
     number = F.array_position(F.lit(languages), F.col("lang")) - 1
-    numbered = labelled.where(F.col("text").isNotNull()).select(number.alias("number"), "text")
+    numbered = labelled.select(number.alias("number"), "text")
     totals = numbered.mapInArrow(count, "cell long, count long").groupBy("cell").sum("count")
     counts = np.full(cells, smoothing)
     cell, total = (column.to_numpy() for column in totals.toArrow().columns)
