@@ -12,10 +12,12 @@ _STRICT = {
     "allowNonNumericNumbers": "false",
     "columnNameOfCorruptRecord": "error",
 }
-_OPENING, _CLOSING = uuid.uuid4().hex, uuid.uuid4().hex
+_OPENING, _CLOSING, _NUMBER_MARK = (uuid.uuid4().hex for _ in range(3))
 
 _INTEGER = r"-?(?:0|[1-9]\d*)"
 _NUMBER = rf"{_INTEGER}(?:\.\d+)?(?:[eE][+-]?\d+)?"
+# From the end of the last match, past whole strings, to the next number that stands as a value.
+_NEXT_NUMBER = rf'\G((?:[^"\d-]++|"(?:[^"\\]++|\\.)*+")*+)({_NUMBER})(?=\s*+[,\]}}])'
 
 
 def parse_strictly(text: Column, data_type: str) -> Column:
@@ -42,10 +44,27 @@ def json_string(value: Column) -> Column:
     return F.when(F.schema_of_variant(value) == "STRING", F.try_variant_get(value, "$", "string"))
 
 
+def mark_numbers(text: Column) -> Column:
+    """JSON with each number inside an array or object turned into a string that says so.
+
+    ``from_json`` would respell ``95.50`` as ``95.5`` and ``1e2`` as ``100.0``, but keeps strings as
+    they are. Valid JSON stays valid, and invalid JSON stays invalid.
+    """
+    return F.regexp_replace(text, _NEXT_NUMBER, f'$1"{_NUMBER_MARK}$2"')
+
+
+def unmark_numbers(value: Column) -> Column:
+    """A value read as text after ``mark_numbers``, with its numbers as they were written."""
+    restored = F.regexp_replace(value, f'"?{_NUMBER_MARK}([^"]*)"?', "$1")
+    return F.when(value.contains(_NUMBER_MARK), restored).otherwise(value)
+
+
 def json_degrees(value: Column) -> Column:
-    """A variant that is a JSON number, rounded half up to a coordinate, else null."""
-    is_number = F.schema_of_variant(value).rlike("^(BIGINT|DECIMAL|DOUBLE)")
-    return F.when(is_number, F.try_variant_get(value, "$", DEGREES.simpleString()))
+    """A value that ``mark_numbers`` marked, rounded half up to a coordinate, else null."""
+    number = F.when(value.startswith(_NUMBER_MARK), F.substring_index(value, _NUMBER_MARK, -1))
+    # Rounding a decimal takes time in proportion to its exponent, which a reply may make huge.
+    vanishes = F.abs(number.try_cast(DOUBLE)) < 1e-9
+    return F.when(vanishes, F.lit(0).cast(DEGREES)).otherwise(number.try_cast(DEGREES))
 
 
 def number_in(text: Column) -> Column:

@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.geo import is_located, miles_apart
-from platewatch.functions.json_text import json_degrees, parse_strictly
+from platewatch.functions.json_text import json_degrees, mark_numbers, parse_strictly
 from platewatch.functions.text import address_query
 from platewatch.operators.best import least_per_key, nulls_high
 from platewatch.operators.execution import materialize, with_column_once
@@ -16,6 +16,9 @@ from platewatch.sources.geocoders import Geocoder
 
 LOCATED = "located"
 
+_REPLY = "struct<status:string,results:array<string>>"
+_RESULT = "geometry struct<location:struct<lat:string,lng:string>>"
+
 
 class Places(NamedTuple):
     """How many places lacked coordinates, and how many of those the geocoder could place."""
@@ -36,16 +39,17 @@ def worklist(inspections: DataFrame) -> DataFrame:
 
 
 def read_replies(replies: DataFrame) -> DataFrame:
-    """``outcome`` and position of each raw reply. Of several results, only the last counts."""
-    body = parse_strictly(F.col("body"), "struct<status:string,results:array<variant>>")
+    """Status, ``outcome`` and position of each raw reply. Of several results, the last counts."""
+    body = parse_strictly(mark_numbers(F.col("body")), _REPLY)
     status = F.col("http_status")
     last = F.when(
         (status == 200) & (F.col("reply.status") == "OK"),
         F.try_element_at("reply.results", F.lit(-1)),
     )
-    found = with_column_once(replies, "reply", body).withColumns(
+    parsed = with_column_once(replies, "reply", body)
+    found = with_column_once(parsed, "result", F.from_json(last, _RESULT)).withColumns(
         {
-            name: json_degrees(F.try_variant_get(last, f"$.geometry.location.{field}", "variant"))
+            name: json_degrees(F.col(f"result.geometry.location.{field}"))
             for name, field in zip(POSITION, ("lat", "lng"))
         }
     )
@@ -56,7 +60,7 @@ def read_replies(replies: DataFrame) -> DataFrame:
         .otherwise("no_result")
     )
     position = (F.when(is_located(), F.col(name)).alias(name) for name in POSITION)
-    return found.select("address_query", outcome.alias("outcome"), *position)
+    return found.select("address_query", "http_status", outcome.alias("outcome"), *position)
 
 
 def look_up(rows: DataFrame, geocoder: Geocoder) -> DataFrame:
@@ -67,13 +71,25 @@ def look_up(rows: DataFrame, geocoder: Geocoder) -> DataFrame:
     return read_replies(geocoder.lookup(rows.select("address_query").dropna().distinct()))
 
 
-def locate(places: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """Add ``outcome`` and a position to each place. Each distinct address is looked up once."""
+def locate(places: DataFrame, geocoder: Geocoder, *details: str) -> DataFrame:
+    """Add ``outcome`` and a position to each place. Each distinct address is looked up once.
+
+    The ``details`` that can be added as well are ``address_query`` and ``http_status``.
+    """
     asked = materialize(places.withColumn("address_query", address_query()))
     answered = join_lookup(asked, look_up(asked, geocoder), ["address_query"], "left")
     silence = F.when(F.col("address_query").isNull(), "incomplete_address").otherwise("no_reply")
     return answered.select(
-        *places.columns, F.coalesce("outcome", silence).alias("outcome"), *POSITION
+        *places.columns, *details, F.coalesce("outcome", silence).alias("outcome"), *POSITION
+    )
+
+
+def lookups(located: DataFrame) -> DataFrame:
+    """One row per address that ``locate`` asked about, with its places pending and located."""
+    asked = located.dropna(subset="address_query")
+    return asked.groupBy("address_query", "http_status", *POSITION).agg(
+        F.count("*").alias("pending_places"),
+        F.count_if(is_located() & F.col("permit_number").isNotNull()).alias("located_places"),
     )
 
 

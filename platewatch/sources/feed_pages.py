@@ -1,9 +1,9 @@
 """Parse the feed service's replies. A page's body is a JSON array of flat records."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.functions.json_text import parse_strictly
+from platewatch.functions.json_text import mark_numbers, parse_strictly, unmark_numbers
 from platewatch.operators.execution import spread, with_column_once
 from platewatch.schemas import INSPECTIONS, KINDS, VIOLATIONS, curated_name, text_columns
 
@@ -15,20 +15,26 @@ def parse_pages(pages: DataFrame, record_type: str = RECORD) -> DataFrame:
 
     ``records`` is null for a broken page: one whose status is not 200, or whose body is not a
     strictly valid JSON array of objects. Omitted fields are null and unknown ones are dropped.
+    Read the value of a field with ``field_text``.
     """
     known = spread(pages.where(F.col("feed_name").isin(*KINDS)), large_rows=True)
-    body = F.when(F.col("http_status") == 200, F.col("body"))
+    body = F.when(F.col("http_status") == 200, mark_numbers(F.col("body")))
     parsed = with_column_once(known, "records", parse_strictly(body, f"array<{record_type}>"))
     all_objects = F.forall("records", lambda record: record.isNotNull())
     return parsed.withColumn("records", F.when(all_objects, F.col("records"))).drop("body")
 
 
+def field_text(field: str) -> Column:
+    """A field of the column ``record``, one of a page's ``records``. Numbers keep their spelling."""
+    return unmark_numbers(F.col(f"record.{field}"))
+
+
 def page_records(parsed: DataFrame) -> DataFrame:
     """One raw row for each record of the parsed pages, under the curated column names."""
     is_violation = F.col("feed_name") == VIOLATIONS.name
 
     def column(field: str):
-        value = F.col(f"record.{field}")
+        value = field_text(field)
         shared = field in INSPECTIONS.fields
         return (value if shared else F.when(is_violation, value)).alias(curated_name(field))
 
