@@ -7,7 +7,8 @@
 3. Where there are many, as for a search far from every town, it visits only the nearest few,
    which shortens its reach, and then looks again with a wider allowance until none is left.
 
-The answer is exact, and no search is paired with sites or boxes that lie beyond its reach.
+The answer is exact, and no search is paired with sites or boxes that lie beyond its reach. Only
+a site's key and number go through these passes. Its other columns are joined to the final answer.
 """
 
 import math
@@ -37,27 +38,8 @@ _WIDENING = 8
 _ROWS_PER_BATCH = 20_000
 
 
-@dataclass(frozen=True)
-class Tolerance:
-    """At every rank, the distance may be up to ``factor`` times the best one, plus ``miles``."""
-
-    factor: float = 1.0
-    miles: float = 0.0
-
-    def __post_init__(self):
-        if self.factor < 1 or self.miles < 0:
-            raise ValueError("A tolerance needs a factor of at least 1 and miles of at least 0")
-
-
-EXACT = Tolerance()
-
-
 def nearest_sites(
-    index: SiteIndex,
-    searches: DataFrame,
-    search_id: str,
-    within_miles: float = math.inf,
-    tolerance: Tolerance = EXACT,
+    index: SiteIndex, searches: DataFrame, search_id: str, within_miles: float = math.inf
 ) -> DataFrame:
     """The first sites of each search by rounded distance and then key, nulls last in both.
 
@@ -69,7 +51,7 @@ def nearest_sites(
     reach = whole_hundredths(min(within_miles, _UNLIMITED_REACH / 100))
     limits = {"wanted": F.coalesce("wanted", F.lit(_EVERY_SITE)), "_reach": F.lit(reach).cast(LONG)}
     origins = index.origins(searches.withColumns(limits))
-    join = _Join(index, search_id, carried, tolerance)
+    join = _Join(index, search_id, carried)
     answers = join.visit(origins) if index.shared else join.across_blocks(origins)
     hundredths = F.col("_hundredths")
     distance = as_miles(F.when(hundredths <= FARTHEST, hundredths)).alias("distance")
@@ -83,18 +65,17 @@ class _Join:
     index: SiteIndex
     search_id: str
     carried: list[str]
-    tolerance: Tolerance
 
     def visit(self, visits: DataFrame) -> DataFrame:
         """The best sites of each visited block within the search's reach, ranked in the block."""
-        of_search, of_site = [*self.carried, "wanted"], self.index.columns.names
-        fields = [*visits.select(*of_search).schema, *self.index.columns]
+        index, of_search = self.index, [*self.carried, "wanted"]
+        of_site = index.columns.names if index.shared else [index.key, "_site"]
+        fields = [*visits.select(*of_search).schema, *index.sites.select(*of_site).schema]
         schema = columns(**{f.name: f.dataType for f in fields}, rank=LONG, _hundredths=LONG)
         layout = to_arrow_schema(schema)
-        factor, spare = self.tolerance.factor, whole_hundredths(self.tolerance.miles)
 
         def work(block: SiteBlock, searches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for matches in _in_batches(block.nearest(searches, factor, spare)):
+            for matches in _in_batches(block.nearest(searches)):
                 arrays = [
                     *searches.select(of_search).take(matches.search).columns,
                     *block.rows.select(of_site).take(matches.site).columns,
@@ -117,7 +98,7 @@ class _Join:
             visits = materialize(visits.join(visited, visit_key, "left_anti"))
             found = found.unionByName(materialize(self.visit(visits)))
             if unfinished.isEmpty():
-                return self._rank(found)
+                return self.index.with_site_columns(self._rank(found))
             visited = visited.select(*visit_key).unionByName(visits.select(*visit_key))
             searches = materialize(searches.join(unfinished, search_key, "left_semi"))
             ids = searches.select(*search_key)
@@ -140,8 +121,7 @@ class _Join:
 
     def _nearest_blocks(self, searches: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
         """Visits to each search's most promising blocks, and the searches that have more."""
-        factor, spare = self.tolerance.factor, whole_hundredths(self.tolerance.miles)
-        promise = _precedence(F.floor(least_distance() * factor) + spare, F.col("_first_key"))
+        promise = _precedence(least_distance(), F.col("_first_key"))
         could_count = (
             (F.col("_promise.distance") <= F.col("_reach"))
             & (F.col("_last").isNull() | (F.col("_promise") < F.col("_last")))

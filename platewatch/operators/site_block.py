@@ -50,12 +50,8 @@ class SiteBlock:
         while self.top.count > _FAN_OUT:
             self.top = self.top.enclosed()
 
-    def nearest(self, searches: pa.RecordBatch, factor: float, spare: int) -> Iterator[Matches]:
-        """The ``wanted`` first sites of each search that lie within its ``_reach``.
-
-        A box is skipped once the sites found are within ``factor`` times its distance plus
-        ``spare``; with 1 and 0 the answer is exact.
-        """
+    def nearest(self, searches: pa.RecordBatch) -> Iterator[Matches]:
+        """The ``wanted`` first sites of each search that lie within its ``_reach``."""
         size = self.sites.count
         origin = _matrix(searches, *AXES)
         at, reach, wanted = _matrix(searches, "_at", "_reach", "wanted")
@@ -68,8 +64,6 @@ class SiteBlock:
                 best=np.full((len(group), wanted[group].max()), _NEVER),
                 bound=(reach[group] + 1) * size - 1,
                 block_size=size,
-                factor=factor,
-                spare=spare,
             )
             ranking.explore(np.arange(len(group)), self.top, np.arange(self.top.count))
             member, place = np.nonzero(ranking.best <= ranking.bound[:, None])
@@ -176,8 +170,6 @@ class _Ranking:
     best: np.ndarray
     bound: np.ndarray
     block_size: int
-    factor: float
-    spare: int
 
     def explore(self, members: np.ndarray, level: _Boxes, boxes: np.ndarray) -> None:
         """Open the most promising ``boxes``, more each time, until none can help the members."""
@@ -197,10 +189,8 @@ class _Ranking:
             width *= 4
 
     def _promise(self, members: np.ndarray, level: _Boxes, boxes: np.ndarray) -> np.ndarray:
-        """A site's precedence, or the best one that a site in a box is taken to have."""
+        """A site's precedence, or the best one that a site in a box can have."""
         distance = level.least_distance(self.origin[:, members], boxes)
-        if level.inner:
-            distance = (distance * self.factor + self.spare).astype(np.int64)
         at = self.at[members]
         current = (level.since[boxes] <= at) & (at < level.until[boxes])
         return np.where(current, distance * self.block_size + level.first_row[boxes], _NEVER)

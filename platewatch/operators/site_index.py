@@ -15,6 +15,7 @@ Working columns begin with an underscore:
 * ``_since``, ``_until``: a site's period; ``_earliest`` and ``_latest`` bound those in a box.
 * ``_at``: the moment of a search.
 * ``_box``: the block of a site, the box that a search is about to open, or a box's parent.
+* ``_site``: a site's number along the curve.
 """
 
 from collections.abc import Callable, Iterator
@@ -29,7 +30,7 @@ from pyspark.sql.types import StructType
 
 from platewatch.functions.geo import chord_hundredths, curve_code, unit_vector
 from platewatch.operators.execution import fits_broadcast, materialize, spread
-from platewatch.operators.joins import join_lookup
+from platewatch.operators.joins import join_lookup, join_salted
 from platewatch.operators.ordering import number_rows
 from platewatch.operators.site_block import AXES, SiteBlock
 from platewatch.schemas import LONG
@@ -83,11 +84,21 @@ class SiteIndex:
             return placed.sortWithinPartitions("_layer", "_code")
         return materialize(placed.withColumn("_box", F.lit(0)))
 
+    def with_site_columns(self, found: DataFrame) -> DataFrame:
+        """Add to rows with a ``_site`` and its key the site's other ``columns``."""
+        if not self._details:
+            return found
+        return join_salted(materialize(found), self.sites.select("_site", *self._details), ["_site"])
+
+    @property
+    def _details(self) -> list[str]:
+        return [name for name in self.columns.names if name != self.key]
+
     def search(self, visits: DataFrame, work: Work, schema: StructType, cost: Column) -> DataFrame:
         """Run ``work`` on each visit and the block that its ``_box`` names.
 
         ``cost`` is the most rows that a visit yields. A popular block is copied to as many tasks
-        as its visits need.
+        as its visits need. Unless the index is shared, a block has no ``columns`` but the key.
         """
         ship_package(visits.sparkSession)
         if self.shared:
@@ -122,7 +133,7 @@ class SiteIndex:
         shares = join_lookup(visits, demand, ["_box"]).withColumn(
             "_task", F.pmod(F.xxhash64(*visits.columns), "_tasks")
         )
-        copies = join_lookup(self.sites, demand, ["_box"]).withColumn(
+        copies = join_lookup(self.sites.drop(*self._details), demand, ["_box"]).withColumn(
             "_task", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
         )
         paired = shares.groupBy("_box", "_task").cogroup(copies.groupBy("_box", "_task"))
@@ -157,8 +168,8 @@ def index_sites(
         return SiteIndex(placed, key, own, period.disjoint, shared=shared)
 
     size = max(rows_per_task(spark) // _BLOCKS_PER_TASK, 2)
-    numbered, total = number_rows(placed, ["_layer", "_code", F.asc_nulls_last(key)], "_box")
-    blocks = numbered.withColumn("_box", F.expr(f"_box div {size}"))
+    numbered, total = number_rows(placed, ["_layer", "_code", F.asc_nulls_last(key)], "_site")
+    blocks = numbered.withColumn("_box", F.expr(f"_site div {size}"))
     levels = _levels(blocks, key, summaries or {}, total // size, min(_BOXES_PER_PARENT, 3 * size))
     return SiteIndex(blocks, key, own, period.disjoint, levels=levels, block_size=size)
 

@@ -62,7 +62,10 @@ def _candidates(
     if crowded.isEmpty():
         return _pairs(*sides, group)
     sparse = (join_lookup(side, crowded, _SIGNATURE, "left_anti") for side in sides)
-    dense = (materialize(join_lookup(side, crowded, _SIGNATURE, "left_semi")) for side in sides)
+    dense_probes = materialize(join_lookup(sides[0], crowded, _SIGNATURE, "left_semi"))
+    # A crowd that no probe meets need not be cut again.
+    met = dense_probes.select(*_SIGNATURE).distinct()
+    dense = dense_probes, materialize(join_lookup(sides[1], met, _SIGNATURE, "left_semi"))
     return union_all([_pairs(*sparse, group), _candidates(*dense, group, crowd, most_edits)])
 
 

@@ -45,16 +45,20 @@ def suggest_spellings(inspections: DataFrame) -> DataFrame:
     )
     known = materialize(greatest_per_key(located, [*_AREA, "known"], ["inspection_id"]))
 
-    key = [*_AREA, "spelling"]
-    matches = known.withColumnRenamed("known", "spelling").withColumn("edits", F.lit(0))
+    key, known_key = [*_AREA, "spelling"], [*_AREA, "known"]
     unknown = unlocated.select(*key).distinct()
+    equal = known.withColumnRenamed("known", "spelling").join(unknown, key, "left_semi")
+    matches = materialize(equal.withColumn("edits", F.lit(0)))
     # The wider search is far dearer, and where addresses are dense the narrow one settles most.
     for edits in (1, 2):
         unknown = materialize(unknown.join(matches, key, "left_anti"))
-        sides = spread(unknown), spread(known)
-        close = close_spellings(*sides, _AREA, "spelling", "known", most_edits=edits)
-        closest = greatest_per_key(close.drop("known"), key, ["inspection_id"])
-        matches = matches.unionByName(materialize(closest))
+        # Only the bare texts of areas that still have something to match are cut into segments.
+        areas = unknown.select(*_AREA).distinct()
+        nearby = materialize(join_lookup(known.select(*known_key), areas, _AREA, "left_semi"))
+        sides = spread(unknown), spread(nearby)
+        close = close_spellings(*sides, _AREA, "spelling", "known", most_edits=edits).distinct()
+        closest = greatest_per_key(close.join(known, known_key), key, ["inspection_id"])
+        matches = matches.unionByName(materialize(closest.drop("known")))
     suggestions = join_lookup(unlocated, matches, key, "left")
     return suggestions.select(*ADDRESS, "suggested_address", "edits", *POSITION)
 

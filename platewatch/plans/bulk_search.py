@@ -7,9 +7,10 @@ from platewatch.functions.geo import is_located, is_on_globe
 from platewatch.operators.best import greatest_per_key
 from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
-from platewatch.operators.nearest import Tolerance, nearest_sites
+from platewatch.operators.nearest import nearest_sites
 from platewatch.operators.radius import chain_within, summarize_within
 from platewatch.operators.site_index import Period, index_sites
+from platewatch.operators.snapped_nearest import nearly_nearest_sites
 from platewatch.plans.search import latest_per_permit, restaurants
 from platewatch.schemas import INT, POSITION
 
@@ -34,12 +35,12 @@ def nearest_for_points(inspections: DataFrame, points: DataFrame) -> DataFrame:
 
 
 def nearly_nearest_for_points(
-    inspections: DataFrame, points: DataFrame, tolerance: Tolerance
+    inspections: DataFrame, points: DataFrame, error_miles: float
 ) -> DataFrame:
-    """Located restaurants whose distances are within ``tolerance`` of the nearest ones'."""
-    index = index_sites(_located_scores(inspections), "permit_number", shown=_SCORE)
+    """Located restaurants whose distances are within ``error_miles`` of the nearest ones'."""
+    index = index_sites(_located_scores(inspections), "permit_number")
     limited = _searches(points).where(F.col("wanted").isNotNull())
-    return nearest_sites(index, limited, "point_id", tolerance=tolerance)
+    return nearly_nearest_sites(index, limited, "point_id", error_miles).drop(*POSITION)
 
 
 def nearest_as_of_date(inspections: DataFrame, points: DataFrame) -> DataFrame:

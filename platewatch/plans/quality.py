@@ -6,7 +6,6 @@ from pyspark.sql import functions as F
 from platewatch.functions.geo import is_located
 from platewatch.functions.text import bare_id
 from platewatch.operators.execution import union_all
-from platewatch.operators.joins import join_lookup
 from platewatch.schemas import ADDRESS, AUDIT, POSITION, VIOLATION_KEY, RecordKind
 
 NEWEST_ROWS = 5000
@@ -19,20 +18,18 @@ def newest(kind: RecordKind, rows: DataFrame, by: str, count: int = NEWEST_ROWS)
     return rows.orderBy(F.desc_nulls_first(by), *kind.key).limit(count)
 
 
-def _without_partner(rows: DataFrame, others: DataFrame) -> DataFrame:
-    ids = others.select(bare_id().alias("_id")).distinct()
-    return join_lookup(rows.withColumn("_id", bare_id()), ids, ["_id"], "left_anti").drop("_id")
-
-
 def inspections_without_violations(inspections: DataFrame, violations: DataFrame) -> DataFrame:
     """Newest first. Outer spaces of ids are ignored."""
-    unmatched = _without_partner(inspections, violations)
+    cited = violations.select(bare_id().alias("_id")).distinct()
+    unmatched = inspections.join(cited, bare_id() == F.col("_id"), "left_anti")
     return unmatched.orderBy(F.desc_nulls_first("inspection_date"), "inspection_id")
 
 
 def orphan_violations(violations: DataFrame, inspections: DataFrame) -> DataFrame:
     """Violations of no stored inspection, by id descending. Outer spaces of ids are ignored."""
-    unmatched = _without_partner(violations, inspections)
+    # These ids hardly repeat. Making them distinct would keep Spark from splitting a skewed join.
+    stored = inspections.select(bare_id().alias("_id"))
+    unmatched = violations.join(stored, bare_id() == F.col("_id"), "left_anti")
     return unmatched.orderBy(F.desc("inspection_id"), *VIOLATION_KEY[1:])
 
 

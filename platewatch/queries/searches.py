@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from platewatch.operators.nearest import Tolerance
 from platewatch.plans import bulk_search, requests, search
 from platewatch.plans.search_function import register_nearest_function
 from platewatch.schemas import VIEW_COLUMNS
@@ -81,13 +80,14 @@ def nearest_batch(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def approx_nearest_batch(
-    spark: SparkSession, data_dir: str, tolerance: Tolerance = Tolerance(factor=1.1, miles=0.05)
+    spark: SparkSession, data_dir: str, error_miles: float = 0.05
 ) -> DataFrame:
     """Nearly the nearest restaurants of every search point, with a bounded distance error.
 
+    Points within some 30 metres of each other share one search, which pays where they are dense.
     Only located restaurants count, and a point must ask for a positive number of them.
     """
-    return bulk_search.nearly_nearest_for_points(*_with_points(spark, data_dir), tolerance)
+    return bulk_search.nearly_nearest_for_points(*_with_points(spark, data_dir), error_miles)
 
 
 def nearest_as_of_date(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -39,6 +39,15 @@ def test_the_single_search_has_one_shuffle_and_reads_only_its_columns(spark, odd
     assert "Python" not in plan and "purpose" not in plan
 
 
+@pytest.mark.parametrize("name", ["orphan_violations", "inspections_without_violations"])
+def test_building_an_orphan_check_starts_no_job(spark, odd_dir, name):
+    context = spark.sparkContext
+    context.setJobGroup(name, "building")
+    plan = plan_of(QUERIES[name](spark, odd_dir))
+    context.setLocalProperty("spark.jobGroup.id", None)
+    assert "LeftAnti" in plan and not context.statusTracker().getJobIdsForGroup(name)
+
+
 def test_a_lookup_by_id_reaches_the_scan(spark, odd_dir):
     plan = plan_of(QUERIES["violations_for_inspection"](spark, odd_dir))
     assert "EqualTo(inspection_id,30854)" in plan

@@ -7,10 +7,12 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
-from platewatch.operators.nearest import Tolerance, nearest_sites
+from platewatch.operators.nearest import nearest_sites
 from platewatch.operators.radius import chain_within, summarize_within
-from platewatch.operators.site_index import Period, index_sites
-from tests.helpers import frame, rows_of, settings
+from platewatch.operators.site_index import Period, SiteIndex, index_sites
+from platewatch.operators.snapped_nearest import nearly_nearest_sites
+from platewatch.session import ROWS_PER_TASK
+from tests.helpers import AS_IF_HUGE, frame, plan_of, rows_of, settings
 
 UNLOCATED = 10**9
 SITE = "name long, latitude double, longitude double, score int, since int, until int"
@@ -94,14 +96,37 @@ def test_nearest_among_the_sites_of_a_moment(spark, layout):
     assert as_answers(found) == brute_force(lambda site, at: site[4] <= at < (site[5] or 999))
 
 
-def test_nearly_nearest_stays_within_its_tolerance(spark, layout):
-    index = index_sites(frame(spark, SITES, SITE).dropna(subset="longitude"), "name")
-    searches = frame(spark, SEARCHES, SEARCH).drop("at")
-    found = as_answers(nearest_sites(index, searches, "id", tolerance=Tolerance(1.1, 0.05)))
+def test_nearly_nearest_stays_within_its_error_and_ignores_size_settings(spark):
+    def nearly_nearest(overrides):
+        with settings(spark, overrides):
+            index = index_sites(frame(spark, SITES, SITE).dropna(subset="longitude"), "name")
+            searches = frame(spark, SEARCHES, SEARCH).drop("at")
+            return as_answers(nearly_nearest_sites(index, searches, "id", error_miles=0.05))
+
+    found = nearly_nearest({})
     exact = brute_force(lambda site, at: site[2] is not None)
     assert found.keys() == exact.keys() and found != exact
-    assert all(found[place][0] <= exact[place][0] * 1.1 + 5 for place in exact)
+    assert all(found[place][0] <= exact[place][0] + 5 for place in exact)
     assert len({(search, name) for (search, _), (_, name) in found.items()}) == len(found)
+    in_blocks = AS_IF_HUGE | {ROWS_PER_TASK: "2000", "spark.sql.shuffle.partitions": "3"}
+    assert nearly_nearest(in_blocks) == found
+
+
+def test_only_keys_and_positions_of_sites_pass_through_the_blocks(spark, monkeypatch):
+    plans, search = [], SiteIndex.search
+
+    def watched(index, *arguments, **options):
+        found = search(index, *arguments, **options)
+        plans.append(plan_of(found))
+        return found
+
+    monkeypatch.setattr(SiteIndex, "search", watched)
+    with settings(spark, AS_IF_HUGE | {ROWS_PER_TASK: "2000"}):
+        index = index_sites(frame(spark, SITES, SITE), "name")
+        answer = nearest_sites(index, frame(spark, SEARCHES[:3], SEARCH).drop("at"), "id")
+    assert [row.score == SITES[row.name][3] for row in answer.collect()] == [True] * 8
+    steps = [step for plan in plans for step in plan.splitlines() if "Scan" not in step]
+    assert steps and not [step for step in steps if "score" in step]
 
 
 def test_summary_within_a_radius(spark, layout):
