@@ -9,18 +9,17 @@ import logging
 import os
 from collections.abc import Callable
 from datetime import datetime
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from platewatch import queries
-from platewatch.jobs import geocode, initial_load, load, quality, refresh, setup
-from platewatch.operators.execution import materialize, union_all
+from platewatch.jobs import geocode, initial_load, load, quality, refresh, service, setup
 from platewatch.plans import bulk_search, search
 from platewatch.plans.batches import FAILURE, Verdict
-from platewatch.plans.requests import score_index
 from platewatch.schemas import (
-    API_TOKEN,
+    DATED_API_TOKEN,
     FEED_PAGE,
     GEOCODER_REPLY,
     INSPECTIONS,
@@ -31,7 +30,6 @@ from platewatch.schemas import (
     RecordKind,
 )
 from platewatch.session import build_session
-from platewatch.sources import feed_service
 from platewatch.sources.geocoders import Geocoder, HttpGeocoder, RecordedGeocoder
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import feeds, requests
@@ -42,6 +40,8 @@ FEED_TOKEN = "PLATEWATCH_FEED_TOKEN"
 GEOCODER_KEY = "PLATEWATCH_GEOCODER_KEY"
 
 _ROWS_SHOWN = 50
+# The response header in which open-data portals list the fields of a data set.
+_FIELDS_HEADER = "X-SODA2-Fields"
 
 
 class _Commands:
@@ -66,9 +66,13 @@ class _Commands:
 
     def refresh(self) -> list:
         """Load the trailing window of both feeds, then geocode. This is the job to schedule."""
-        saved = self.options.pages
-        pages = self._parquet(saved, FEED_PAGE) if saved else self._live_pages()
-        return refresh.refresh(self._warehouse, pages, self._geocoder(), self.options.run_time)
+        given, geocoder = self.options, self._geocoder()
+        if given.pages:
+            pages = self._parquet(given.pages, FEED_PAGE)
+            return refresh.refresh(self._warehouse, pages, geocoder, given.run_time)
+        shared = {"app_token": os.environ.get(FEED_TOKEN, ""), "fields_header": given.fields_header}
+        sources = {feed: shared | {"url": url} for feed, url in zip(KINDS, given.feed_urls)}
+        return service.run_service(self._warehouse, sources, geocoder, given.run_time).collect()
 
     def load(self) -> list[Verdict]:
         """Merge saved extracts of one feed; a faulty extract is rejected whole."""
@@ -92,8 +96,10 @@ class _Commands:
 
     def geocode(self) -> None:
         """Look up the places without coordinates."""
-        job = geocode.regeocode if self.options.all else geocode.backfill
-        job(self._warehouse, self._geocoder())
+        if self.options.all:
+            geocode.regeocode(self._warehouse, self._geocoder())
+        else:
+            geocode.backfill(self._warehouse, self._geocoder(), self.options.run_no)
 
     def retag(self) -> None:
         """Replace all coordinates with those of a saved geocode file."""
@@ -128,7 +134,7 @@ class _Commands:
 
     def answer_requests(self) -> None:
         """Stream: answer each good score request once."""
-        inputs = *self._requests_and_tokens(), score_index(self._warehouse.inspections.read())
+        inputs = self._requests_and_tokens()
         requests.answer_requests(self._warehouse, *inputs, self.options.every).awaitTermination()
 
     def count_traffic(self) -> None:
@@ -140,6 +146,11 @@ class _Commands:
         """Run the quality checks and write their findings."""
         quality.run_checks(self._warehouse).show(truncate=False)
 
+    def reconcile(self) -> None:
+        """List the inspections that are missing or out of date compared with saved extracts."""
+        extracts = self._parquet(self.options.extracts, INSPECTIONS.extract)
+        quality.reconcile(self._warehouse, extracts).groupBy("problem").count().show()
+
     def nearest(self) -> None:
         """Show the restaurants nearest a point with their latest scores."""
         given, inspections = self.options, self._warehouse.inspections.read()
@@ -182,21 +193,12 @@ class _Commands:
             return RecordedGeocoder(self._parquet(self.options.replies, GEOCODER_REPLY))
         return HttpGeocoder(self.options.geocoder_url, os.environ[GEOCODER_KEY])
 
-    def _live_pages(self) -> DataFrame:
-        """Both feeds' pages, saved at once so that the service is asked for each only once."""
-        token = os.environ.get(FEED_TOKEN, "")
-        fetched = (
-            feed_service.read_pages(self._spark, feed, self.options.run_time, token, url=url)
-            for feed, url in zip(KINDS, self.options.feed_urls)
-        )
-        return materialize(union_all(fetched))
-
     def _extracts(self, landing: str, kind: RecordKind) -> DataFrame:
         return Landing(self._spark, landing, kind.extract).stream()
 
-    def _requests_and_tokens(self) -> tuple[DataFrame, DataFrame]:
-        landing = Landing(self._spark, self.options.landing, SCORE_REQUEST)
-        return landing.stream("DROPMALFORMED"), self._parquet(self.options.tokens, API_TOKEN)
+    def _requests_and_tokens(self) -> tuple[DataFrame, requests.Tokens]:
+        tokens = partial(self._spark.read.schema(DATED_API_TOKEN).parquet, self.options.tokens)
+        return requests.landed_requests(self._spark, self.options.landing), tokens
 
 
 def _command(commands, method: Callable, *positionals: str) -> argparse.ArgumentParser:
@@ -237,6 +239,7 @@ def _add_loads(commands) -> None:
     source = parser.add_mutually_exclusive_group(required=True)
     source.add_argument("--feed-urls", nargs=2, metavar=("INSPECTIONS", "VIOLATIONS"))
     source.add_argument("--pages", metavar="PARQUET", help="saved feed pages")
+    parser.add_argument("--fields-header", default=_FIELDS_HEADER, help="declares a page's fields")
     _add_run_time(parser)
     _add_geocoder(parser)
 
@@ -249,7 +252,9 @@ def _add_loads(commands) -> None:
 
 def _add_geocoding(commands) -> None:
     parser = _command(commands, _Commands.geocode, "warehouse")
-    parser.add_argument("--all", action="store_true", help="clear all coordinates first")
+    scope = parser.add_mutually_exclusive_group()
+    scope.add_argument("--all", action="store_true", help="clear all coordinates first")
+    scope.add_argument("--run-no", type=int, help="log every lookup under this number")
     _add_geocoder(parser)
 
     _command(commands, _Commands.retag, "warehouse", "path")
@@ -272,6 +277,7 @@ def _add_streams(commands) -> None:
 
 def _add_queries(commands) -> None:
     _command(commands, _Commands.check, "warehouse")
+    _command(commands, _Commands.reconcile, "warehouse", "extracts")
 
     parser = _command(commands, _Commands.nearest, "warehouse")
     parser.add_argument("latitude", type=float)

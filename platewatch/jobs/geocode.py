@@ -3,6 +3,7 @@
 import logging
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
@@ -16,18 +17,29 @@ from platewatch.sources.warehouse import Warehouse
 log = logging.getLogger(__name__)
 
 
-def backfill(warehouse: Warehouse, geocoder: Geocoder) -> Places:
-    """Look up the places that lack coordinates and write the positions to all their rows."""
+def backfill(warehouse: Warehouse, geocoder: Geocoder, run_no: int | None = None) -> Places:
+    """Look up the places that lack coordinates and write the positions to all their rows.
+
+    An address that failed before is tried again, and one that is finished is not. With a
+    ``run_no``, the calls go into the warehouse's ``lookup_log``, before the table changes. If the
+    table's last change was that very run, starting it again does nothing.
+    """
     table = warehouse.inspections
-    places = materialize(geocoding.locate(geocoding.pending_places(table.read()), geocoder))
+    if run_no is not None and (note := table.note()).get("run_no") == run_no:
+        return Places(*note["places"])
+    pending = geocoding.pending_places(table.read())
+    places = materialize(geocoding.locate(pending, geocoder, "address_query", "http_status"))
     positions = geocoding.usable(places)
     counts = Places(pending=places.count(), located=positions.count())
     log.info("%d places pending, %d located", *counts)
+    if run_no is not None:
+        calls = geocoding.lookups(places).withColumn("run_no", F.lit(run_no))
+        warehouse.lookup_log.replace_where(F.col("run_no") == run_no, calls)
     if counts.located:
         table.draft_update(
             touched=lambda rows: join_lookup(rows, positions, LOCATION_KEY, "left_semi"),
             updates=[lambda rows: geocoding.apply_positions(rows, positions)],
-        ).publish()
+        ).publish({"run_no": run_no, "places": counts})
     return counts
 
 
@@ -36,18 +48,20 @@ def regeocode(warehouse: Warehouse, geocoder: Geocoder) -> DataFrame:
 
     This repairs the coordinates that an inspection keeps when its address is corrected.
     """
-    stored = warehouse.inspections.read()
+    table = warehouse.inspections
+    base = table.version()
+    stored = table.read(base)
     places = geocoding.locate(stored.select(*LOCATION_KEY).dropna().distinct(), geocoder)
     cleared = geocoding.clear_coordinates(stored)
-    warehouse.inspections.publish(geocoding.apply_positions(cleared, geocoding.usable(places)))
-    return geocoding.moves(stored, warehouse.inspections.read())
+    table.draft(geocoding.apply_positions(cleared, geocoding.usable(places)), base).publish()
+    return geocoding.moves(stored, table.read(base + 1))
 
 
 def retag(warehouse: Warehouse, path: str, line_end: str = "\n") -> None:
     """Replace all coordinates with those of a saved geocode file, and list what is left."""
     stage_saved_geocodes(warehouse, path, line_end)
     saved = warehouse.saved_geocodes.read()
-    warehouse.inspections.publish(geocoding.retag(warehouse.inspections.read(), saved))
+    warehouse.inspections.rewrite(lambda rows: geocoding.retag(rows, saved))
     list_unlocated(warehouse)
 
 

@@ -83,7 +83,7 @@ def rebuild(
         initial_load(warehouse, exports, load_time)
         warehouse.run_log.point_to([])
     refresh(warehouse, pages, geocoder)
-    register_view(warehouse.inspections.read())
+    warehouse.inspections.follow(register_view)
 
 
 def rebuild_and_search(

@@ -3,13 +3,14 @@
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 from platewatch.operators.execution import materialize, side_by_side
-from platewatch.plans import quality
+from platewatch.plans import change_audits, quality
+from platewatch.plans.search_function import FUNCTION_NAME
 from platewatch.schemas import INSPECTIONS, VIOLATIONS
 from platewatch.sources.feed_pages import broken_pages, page_records, parse_pages
-from platewatch.sources.warehouse import Warehouse
+from platewatch.sources.warehouse import VIEW_NAME, Warehouse
 
 log = logging.getLogger(__name__)
 
@@ -47,3 +48,19 @@ def scan_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
     if broken:
         log.warning("%d broken pages are listed in %s/reports/broken_pages", broken, warehouse.root)
     return page_records(parsed)
+
+
+def check_search(spark: SparkSession, latitude: float, longitude: float, k: int) -> DataFrame:
+    """What an SQL user of a served warehouse gets now: a search, and the size of the view."""
+    sizes = spark.sql(f"SELECT count(*), count(latitude, longitude) FROM {VIEW_NAME}").first()
+    return spark.sql(
+        "SELECT bigint(?) AS view_rows, bigint(?) AS view_located_rows, *"
+        f" FROM {FUNCTION_NAME}(?, ?, ?)",
+        [*sizes, latitude, longitude, k],
+    )
+
+
+def reconcile(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:
+    """Write and give the inspections that are missing or out of date compared with the feed."""
+    worklist = change_audits.behind_feed(warehouse.inspections.read(), extracts)
+    return warehouse.save("reports/backfill_worklist", worklist)

@@ -13,17 +13,18 @@ from platewatch.jobs.load import Load, start_load
 from platewatch.operators.execution import materialize, side_by_side, small_frame
 from platewatch.plans import batches, catch_up
 from platewatch.plans.batches import FAILURE, SUCCESS, run_label
-from platewatch.plans.geocoding import Places
+from platewatch.plans.catch_up import Progress
 from platewatch.schemas import INSPECTIONS, RUN_LOG, VIOLATIONS, RecordKind
 from platewatch.sources.feed_pages import broken_pages, page_records, parse_pages
 from platewatch.sources.geocoders import Geocoder
-from platewatch.sources.table import Draft
 from platewatch.sources.warehouse import Warehouse
 
 log = logging.getLogger(__name__)
 
 GEOCODE = "geocode"
 SKIPPED = "skipped"
+# Under this key, the note of a version of the inspections names the newest run that it merged.
+LAST_RUN = "last_run"
 
 
 class Step(NamedTuple):
@@ -34,6 +35,7 @@ class Step(NamedTuple):
     status: str
     row_count: int | None = None
     located_count: int | None = None
+    newly_located_rows: int | None = None
 
 
 def refresh(
@@ -46,26 +48,42 @@ def refresh(
     log as one call per run, for the price of one. The steps are logged and returned.
 
     Both tables are written at the same time, but the inspections are published first, so no
-    reader sees violations ahead of their inspections. The log is written last, so a stopped job
-    finds its runs still due when it is started again.
+    reader sees violations ahead of their inspections, and an error in the violations leaves the
+    inspections merged. The log is written last, so a stopped job finds its runs still due when it
+    is started again.
     """
-    runs = _due_runs(warehouse, pages, run_time)
+    if run_time is not None:
+        pages = pages.where(F.col("extracted_at") <= time_literal(run_time))
+    runs = still_due(warehouse, runs_of(pages))
     if not runs:
         return []
     parsed = materialize(parse_pages(pages.where(run_label().isin(runs))))
-    inspections = _start_load(warehouse, INSPECTIONS, parsed, runs)
-    violations = _start_load(warehouse, VIOLATIONS, parsed, inspections.checked.accepted)
-
-    (inspection_draft, places), violation_draft, *_ = side_by_side(
+    broken = set(broken_pages(parsed).select("feed_name", run_label()).distinct().collect())
+
+    def start(kind: RecordKind, reached: list[str]) -> Load:
+        """Stage and check one feed's batch of each run. A run with a broken page has no batch."""
+        whole = [run for run in reached if (kind.name, run) not in broken]
+        own = parsed.where((F.col("feed_name") == kind.name) & run_label().isin(whole))
+        raw = batches.from_extracts(kind, page_records(own), windowed=True)
+        return start_load(warehouse, kind, raw, expected=whole)
+
+    inspections = start(INSPECTIONS, runs)
+    accepted = inspections.checked.accepted
+    try:
+        violations = start(VIOLATIONS, accepted)
+    except Exception:
+        # The job stops in the first run that got this far, just after that run's inspections.
+        _merge_inspections(inspections, accepted[:1], [], geocoder)
+        raise
+
+    places, violation_draft, *_ = side_by_side(
         warehouse.spark,
-        lambda: _draft_inspections(inspections, violations.checked.accepted, geocoder),
+        lambda: _merge_inspections(inspections, accepted, violations.checked.accepted, geocoder),
         violations.draft_merge,
         inspections.report_offenders,
         violations.report_offenders,
         lambda: warehouse.broken_pages.replace_where(run_label().isin(runs), broken_pages(parsed)),
     )
-    if inspection_draft:
-        inspection_draft.publish({GEOCODE: places})
     if violation_draft:
         violation_draft.publish()
     side_by_side(warehouse.spark, inspections.log_verdicts, violations.log_verdicts)
@@ -75,15 +93,12 @@ def refresh(
     warehouse.run_log.replace_where(run_label().isin(runs), entries)
     for step in steps:
         level = logging.WARNING if step.status == FAILURE else logging.INFO
-        log.log(level, "Run %s, %s: %s (count %s, located %s)", *step)
+        log.log(level, "Run %s, %s: %s (count %s, places located %s, rows located %s)", *step)
     return steps
 
 
-def _due_runs(warehouse: Warehouse, pages: DataFrame, run_time: datetime | None) -> list[str]:
-    """The runs after the last one logged, and that one too if it failed."""
-    if run_time is not None:
-        pages = pages.where(F.col("extracted_at") <= time_literal(run_time))
-    runs = _runs_of(pages)
+def still_due(warehouse: Warehouse, runs: list[str]) -> list[str]:
+    """Those of ``runs`` that come after the last one logged, and that one too if it failed."""
     if not warehouse.run_log.exists():
         return runs
     ends = warehouse.run_log.read().where(F.col("step") == GEOCODE)
@@ -92,37 +107,29 @@ def _due_runs(warehouse: Warehouse, pages: DataFrame, run_time: datetime | None)
     return [run for run in runs if run > last or (run == last and status != SUCCESS)]
 
 
-def _runs_of(pages: DataFrame) -> list[str]:
-    times = pages.select("extracted_at").distinct()
+def runs_of(rows: DataFrame) -> list[str]:
+    """The distinct values of ``extracted_at``, in order and as ``run_label`` spells them."""
+    times = rows.select("extracted_at").distinct()
     return sorted(run for (run,) in times.select(run_label()).collect())
 
 
-def _start_load(warehouse: Warehouse, kind: RecordKind, parsed: DataFrame, runs: list[str]) -> Load:
-    """Stage and check one feed's batch of each run. A run with a broken page has no batch."""
-    feed = parsed.where(F.col("feed_name") == kind.name)
-    whole = sorted(set(runs) - set(_runs_of(broken_pages(feed))))
-    records = page_records(feed.where(run_label().isin(whole)))
-    raw = batches.from_extracts(kind, records, windowed=True)
-    return start_load(warehouse, kind, raw, expected=whole)
-
-
-def _draft_inspections(
-    load: Load, geocoded_runs: list[str], geocoder: Geocoder
-) -> tuple[Draft | None, dict[str, Places]]:
-    """Merge the accepted batches, geocode after each of ``geocoded_runs``, and write once.
+def _merge_inspections(
+    load: Load, merged_runs: list[str], geocoded_runs: list[str], geocoder: Geocoder
+) -> dict[str, Progress]:
+    """Merge the batches of some runs, geocode after each of ``geocoded_runs``, and publish once.
 
-    Also gives each run's counts of places, to be published as the table's note. Should the job
-    stop before it logs them, they could not be worked out again, because the places are no
-    longer pending. The note then tells the restarted job which runs the table includes.
+    Also gives each run's counts of places, which go into the table's note. Should the job stop
+    before it logs them, they could not be worked out again, because the places are no longer
+    pending. The note then tells the restarted job which runs the table includes.
     """
     table = load.warehouse.inspections
     noted = table.note().get(GEOCODE, {})
-    places = {run: Places(*noted[run]) for run in geocoded_runs if run in noted}
+    places = {run: Progress(*noted[run]) for run in geocoded_runs if run in noted}
     included_until = max(places, default="")
-    to_merge = [batch for batch in load.checked.accepted if batch > included_until]
+    to_merge = [run for run in merged_runs if run > included_until]
     to_geocode = [run for run in geocoded_runs if run > included_until]
     if not to_merge:
-        return None, places
+        return places
 
     arrivals = load.checked.sound.where(batches.is_among(to_merge))
     changes = [batches.net_changes(INSPECTIONS, arrivals, batches.batch_time())]
@@ -130,10 +137,13 @@ def _draft_inspections(
         geocoded = catch_up.geocode_runs(table.read(), arrivals, to_geocode, geocoder)
         changes.append(geocoded.positions)
         places |= geocoded.counts
-    return table.draft_merge(*changes, keep=batches.KEPT), places
+    note = {GEOCODE: places, LAST_RUN: to_merge[-1]}
+    table.draft_merge(*changes, keep=batches.KEPT).publish(note)
+    log.info("The inspections now include the runs up to %s", to_merge[-1])
+    return places
 
 
-def _steps(run: str, loads: list[Load], places: dict[str, Places]) -> Iterator[Step]:
+def _steps(run: str, loads: list[Load], places: dict[str, Progress]) -> Iterator[Step]:
     """The log of one run. Whatever follows a failed load is skipped."""
     moment, stopped = datetime.fromisoformat(run), False
     for load in loads:

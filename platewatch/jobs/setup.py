@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame
 
 from platewatch.operators.execution import side_by_side
 from platewatch.operators.upsert import broken_keys
+from platewatch.plans.search_function import register_candidates, register_nearest_function
 from platewatch.schemas import INSPECTIONS, VIOLATIONS, RecordKind
 from platewatch.sources.table import Table
 from platewatch.sources.warehouse import Warehouse, register_view
@@ -20,7 +21,7 @@ class BrokenKeyError(ValueError):
 def set_up(
     warehouse: Warehouse, inspections: DataFrame | None = None, violations: DataFrame | None = None
 ) -> None:
-    """Create the missing raw, stage and curated tables, move rows in, and register the view.
+    """Create the missing raw, stage and curated tables, move rows in, and ``serve`` them.
 
     Both keys are checked before anything is written. Rows whose key is already stored are
     skipped, so running this again neither loses nor doubles any.
@@ -34,7 +35,17 @@ def set_up(
         *(partial(_create, table) for table in empty),
         *(partial(_move_in, warehouse.curated(kind), kind, rows) for kind, rows in given),
     )
-    register_view(warehouse.inspections.read())
+    serve(warehouse)
+
+
+def serve(warehouse: Warehouse) -> None:
+    """Offer the view and the search function to SQL in the warehouse's session.
+
+    Both show each new version of the inspections as soon as a job of this session publishes it.
+    """
+    register_nearest_function(warehouse.inspections.read())
+    warehouse.inspections.follow(register_candidates)
+    warehouse.inspections.follow(register_view)
 
 
 def _check_key(kind: RecordKind, rows: DataFrame | None) -> None:

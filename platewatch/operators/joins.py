@@ -12,8 +12,6 @@ from platewatch.operators.execution import broadcast_if_small, fits_broadcast, m
 _SAMPLE_SHARE = 0.01
 _LEAST_SAMPLED_ROWS = 10
 _MOST_HOT_KEYS = 256
-# A stream cannot be sampled beforehand, so all its keys are split this many ways.
-_STREAM_SALTS = 32
 
 
 class Split(NamedTuple):
@@ -53,15 +51,17 @@ def join_salted(rows: DataFrame, table: DataFrame, on: list[str], how: str = "in
     The matching rows of ``table`` are copied to each of those tasks. ``rows`` is read once
     more to find the common keys; the sample decides only where rows go, never the result.
     """
-    salts = F.lit(_STREAM_SALTS) if rows.isStreaming else _salts_per_key(rows, on)
+    salts = _salts_per_key(rows, on)
+    if salts is None:
+        return rows.join(table.hint("merge"), on, how)
     # The partition id parts identical rows and, unlike a random number, survives a task retry.
     salted = rows.withColumn("_salt", F.pmod(F.hash(*rows.columns, F.spark_partition_id()), salts))
     copies = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
-def _salts_per_key(rows: DataFrame, on: list[str]) -> Column:
-    """Into how many parts a row's key is split: enough for each to be a quarter of a task."""
+def _salts_per_key(rows: DataFrame, on: list[str]) -> Column | None:
+    """Into how many quarters of a task a row's key is split; None if no key is common."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     key = F.xxhash64(*(F.col(name).cast(rows.schema[name].dataType) for name in on))
     counts = rows.select(key.alias("key")).sample(_SAMPLE_SHARE, seed=1).rollup("key").count()
@@ -72,5 +72,5 @@ def _salts_per_key(rows: DataFrame, on: list[str]) -> Column:
         if count >= _LEAST_SAMPLED_ROWS and count * tasks > sampled / 2:
             entries += [F.lit(value).cast("long"), F.lit(math.ceil(4 * tasks * count / sampled))]
     if not entries:
-        return F.lit(1)
+        return None
     return F.coalesce(F.try_element_at(F.create_map(*entries), key), F.lit(1))

@@ -8,7 +8,7 @@ from operator import or_
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from platewatch.operators.execution import broadcast_if_small, materialize
+from platewatch.operators.execution import fits_broadcast, materialize
 
 
 def any_null(names: list[str]) -> Column:
@@ -27,21 +27,22 @@ class Upsert:
     """Changes that are computed and measured, ready for a target. See ``prepare_upsert``.
 
     ``changes`` has the key and one struct per set of changes, null where that set lacks the key.
-    If the changed keys fit a broadcast, only the target rows that they touch are shuffled.
+    If it ``is_small``, its keys fit a broadcast, and ``unchanged`` and ``changed`` shuffle only the
+    target rows that it touches. Otherwise use ``merged``, which shuffles the target once.
     """
 
     key: list[str]
     changes: DataFrame
-    changed_keys: DataFrame
+    is_small: bool
     keep: Collection[str]
 
     def touched(self, target: DataFrame) -> DataFrame:
         """The rows of ``target`` that will be updated."""
-        return target.join(self.changed_keys, self.key, "left_semi")
+        return target.join(self._changed_keys, self.key, "left_semi")
 
     def unchanged(self, target: DataFrame) -> DataFrame:
         """The rows of ``target`` that stay as they are."""
-        return target.join(self.changed_keys, self.key, "left_anti")
+        return target.join(self._changed_keys, self.key, "left_anti")
 
     def changed(self, target: DataFrame) -> DataFrame:
         """The updated and the inserted rows. With ``unchanged``, they make up the new target."""
@@ -49,12 +50,16 @@ class Upsert:
         joined = self.changes.join(stored, self.key, "left")
         return joined.selectExpr(*self._new_values(target.columns))
 
-    def by_bucket(self, target: DataFrame, buckets: int) -> DataFrame:
-        """The whole new target, without shuffling one that is stored in ``buckets`` by the key."""
-        stored = target.withColumn("_stored", F.lit(True))
-        joined = stored.join(self.changes.repartition(buckets, *self.key), self.key, "full")
+    def merged(self, target: DataFrame, buckets: int = 0) -> DataFrame:
+        """The whole new target. One that is stored in ``buckets`` by the key is not shuffled."""
+        changes = self.changes.repartition(buckets, *self.key) if buckets else self.changes
+        joined = target.withColumn("_stored", F.lit(True)).join(changes, self.key, "full")
         return joined.selectExpr(*self._new_values(target.columns))
 
+    @property
+    def _changed_keys(self) -> DataFrame:
+        return self.changes.select(*self.key).hint("broadcast" if self.is_small else "merge")
+
     def _new_values(self, names: list[str]) -> list[str]:
         sets = self.changes.drop(*self.key).schema
         set_of = {name: field.name for field in sets for name in field.dataType.names}
@@ -82,4 +87,4 @@ def prepare_upsert(
         for number, rows in enumerate(changes)
     )
     combined = materialize(reduce(lambda left, right: left.join(right, key, "full"), packed))
-    return Upsert(key, combined, broadcast_if_small(combined.select(*key)), keep)
+    return Upsert(key, combined, fits_broadcast(combined.select(*key)), keep)

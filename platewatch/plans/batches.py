@@ -34,9 +34,9 @@ class Verdict(NamedTuple):
     offending_count: int
 
 
-def run_label() -> Column:
-    """``extracted_at`` as the name of a batch. The text sorts as the time does."""
-    return F.col("extracted_at").cast(TEXT)
+def run_label(run_time: str = "extracted_at") -> Column:
+    """A column of run times as the name of a batch. The text sorts as the time does."""
+    return F.col(run_time).cast(TEXT)
 
 
 def batch_time() -> Column:

@@ -23,17 +23,25 @@ from platewatch.operators.best import greatest_per_key
 from platewatch.operators.execution import materialize, union_all
 from platewatch.operators.joins import join_lookup, split_by_key
 from platewatch.plans import geocoding
-from platewatch.plans.geocoding import Places
 from platewatch.schemas import LOCATION_KEY, POSITION
 from platewatch.sources.geocoders import Geocoder
 
 _ID = ["inspection_id"]
+_PLACE = [*_ID, *LOCATION_KEY]
+
+
+class Progress(NamedTuple):
+    """The places that were pending at a step, those it located, and the inspections it located."""
+
+    pending: int = 0
+    located: int = 0
+    newly_located_rows: int = 0
 
 
 class Geocoded(NamedTuple):
-    """``counts`` has the places pending and located per run; ``positions`` is per inspection."""
+    """``counts`` is per run, and ``positions`` per inspection."""
 
-    counts: dict[str, Places]
+    counts: dict[str, Progress]
     positions: DataFrame
 
 
@@ -41,46 +49,50 @@ def geocode_runs(
     stored: DataFrame, arrivals: DataFrame, runs: list[str], geocoder: Geocoder
 ) -> Geocoded:
     """Geocode after each of the sorted ``runs``, as the batches in ``arrivals`` are merged."""
-    stays = _stays(stored, arrivals, runs)
-    pending = materialize(_pending_places(stays.where(~F.col("was_located")), geocoder))
+    starts = stored.select(*_PLACE, F.lit(0).alias("first_step"), is_located().alias("was_located"))
+    revised = materialize(_revised_stays(starts, arrivals, runs))
 
-    counts = dict.fromkeys(runs, Places(0, 0))
-    for step, *figures in pending.groupBy("step").agg(F.count("*"), F.count("latitude")).collect():
-        counts[runs[step]] = Places(*figures)
+    def in_no_batch(rows: DataFrame) -> DataFrame:
+        """Such inspections stay where they are. They are most, so cut ``rows`` down beforehand."""
+        return rows.join(revised, _ID, "left_anti").withColumn("last_step", F.lit(len(runs) - 1))
 
-    fixes = pending.where(is_located())
-    reached = join_lookup(stays, fixes, LOCATION_KEY).where(
-        F.col("step").between(F.col("first_step"), F.col("last_step"))
-    )
-    positions = greatest_per_key(reached.select(*_ID, "step", *POSITION), _ID, ["step"])
-    return Geocoded(counts, positions.drop("step"))
+    is_unlocated = ~F.col("was_located")
+    unlocated = revised.where(is_unlocated).unionByName(in_no_batch(starts.where(is_unlocated)))
+    pending = materialize(_pending_places(unlocated, geocoder))
 
+    counts = dict.fromkeys(runs, Progress())
+    located_rows = F.sum(F.when(is_located(), F.col("count")).otherwise(0))
+    by_step = pending.groupBy("step").agg(F.count("*"), F.count("latitude"), located_rows)
+    for step, *figures in by_step.collect():
+        counts[runs[step]] = Progress(*figures)
 
-def _stays(stored: DataFrame, arrivals: DataFrame, runs: list[str]) -> DataFrame:
-    """Each inspection's location keys, with the ``first_step`` and ``last_step`` at each.
+    fixes = pending.where(is_located()).drop("count")
+    reached = materialize(join_lookup(union_all([starts, revised]), fixes, LOCATION_KEY))
+    during_stay = reached.where(F.col("step").between(F.col("first_step"), F.col("last_step")))
+    unmoved = in_no_batch(reached.where(F.col("last_step").isNull()))
+    moves = during_stay.unionByName(unmoved).select(*_ID, "step", *POSITION)
+    return Geocoded(counts, greatest_per_key(moves, _ID, ["step"]).drop("step"))
 
-    Most stored inspections are in no batch. They stay where they are, and are only scanned.
-    The others have at most one row per batch, so their window is as short as the backlog.
-    """
-    place = [*_ID, *LOCATION_KEY]
-    starts = stored.select(*place, F.lit(0).alias("first_step"), is_located().alias("was_located"))
-    revised, untouched = split_by_key(starts, arrivals, _ID)
 
+def _revised_stays(starts: DataFrame, arrivals: DataFrame, runs: list[str]) -> DataFrame:
+    """The location keys of the inspections in ``arrivals``, with ``first_step`` and ``last_step``.
+
+    An inspection has at most one row per batch, so its window is as short as the backlog.
+    """
     steps_before = F.size(F.filter(F.lit(runs), lambda run: run < F.col("batch")))
-    moves = arrivals.select(*place, steps_before.alias("first_step"), "batch")
+    moves = arrivals.select(*_PLACE, steps_before.alias("first_step"), "batch")
     life = Window.partitionBy(*_ID).orderBy(F.asc_nulls_first("batch"))
-    spans = union_all([revised, moves]).select(
-        *place,
+    spans = union_all([split_by_key(starts, arrivals, _ID).matched, moves]).select(
+        *_PLACE,
         "first_step",
         (F.lead("first_step", 1, len(runs)).over(life) - 1).alias("last_step"),
         F.coalesce(F.first("was_located").over(life), F.lit(False)).alias("was_located"),
     )
-    changing = materialize(spans.where(F.col("first_step") <= F.col("last_step")))
-    return changing.unionByName(untouched.withColumn("last_step", F.lit(len(runs) - 1)))
+    return spans.where(F.col("first_step") <= F.col("last_step"))
 
 
 def _pending_places(unlocated: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """One row per ``step`` and pending location key, with a position if the step fixes it."""
+    """Per ``step`` and pending location key: its ``count`` of unlocated rows, and any new position."""
     # A key without a permit matches no row, so its address is not worth a call.
     query = F.when(F.col("permit_number").isNotNull(), address_query())
     asked = materialize(unlocated.withColumn("address_query", query))
@@ -90,6 +102,7 @@ def _pending_places(unlocated: DataFrame, geocoder: Geocoder) -> DataFrame:
     return (
         tried.withColumn("last_step", F.least(last, located_at))
         .where(first <= last)
-        .select(F.explode(F.sequence(first, last)).alias("step"), *LOCATION_KEY, *POSITION)
-        .distinct()
+        .withColumn("step", F.explode(F.sequence(first, last)))
+        .groupBy("step", *LOCATION_KEY, *POSITION)
+        .count()
     )

@@ -4,11 +4,11 @@ from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from platewatch.functions.parsing import parse_date
-from platewatch.functions.times import DAYS_AHEAD, DAYS_BACK
+from platewatch.functions.times import DAYS_AHEAD, DAYS_BACK, in_window
 from platewatch.operators.best import greatest_per_key, least_per_key
 from platewatch.operators.execution import small_frame, union_all
 from platewatch.operators.joins import join_lookup, split_by_key
-from platewatch.plans import batches
+from platewatch.plans import batches, quarantine
 from platewatch.schemas import (
     BATCH_LOG,
     DATE,
@@ -117,3 +117,28 @@ def arrival_lag(inspections: DataFrame, extracts: DataFrame) -> DataFrame:
             "cumulative_share": count.over(by_lag) / count.over(all_lags),
         }
     )
+
+
+def behind_feed(inspections: DataFrame, extracts: DataFrame) -> DataFrame:
+    """The ids that ``inspections`` lacks, or has with other values than the feed last reported.
+
+    Of the feed, the rows count that a load with quarantine would take. ``in_window`` tells a row
+    that was lost with a rejected batch from one that came too late for the trailing window.
+    """
+    usable = quarantine.split(batches.from_extracts(INSPECTIONS, extracts)).curated
+    newest = greatest_per_key(usable, INSPECTIONS.key, ["batch"])
+    stored = inspections.select(*INSPECTIONS.key, F.struct(*REPORTED).alias("stored"))
+    is_stored = F.col("stored").isNotNull()
+    differing = F.concat_ws(
+        ",", *(F.when(F.expr(f"NOT {name} <=> stored.{name}"), name) for name in sorted(REPORTED))
+    )
+    recent = in_window(F.col("inspection_date"), batches.batch_time())
+    compared = newest.join(stored, INSPECTIONS.key, "left").select(
+        "inspection_id",
+        F.when(is_stored, "stale").otherwise("missing").alias("problem"),
+        batches.batch_time().alias("last_seen"),
+        F.col("inspection_date").alias("feed_date"),
+        recent.eqNullSafe(True).alias("in_window"),
+        F.when(is_stored, differing).alias("differing_columns"),
+    )
+    return compared.where(~F.col("differing_columns").eqNullSafe(""))

@@ -1,6 +1,6 @@
 """Validate, authorise and answer raw requests for nearby scores. No result holds a token."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.functions.geo import is_on_globe
@@ -10,7 +10,7 @@ from platewatch.operators.joins import join_lookup
 from platewatch.operators.nearest import nearest_sites
 from platewatch.operators.site_index import SiteIndex, index_sites
 from platewatch.plans.search import as_scores, latest_per_permit
-from platewatch.schemas import API_TOKEN, POSITION
+from platewatch.schemas import API_TOKEN, DATED_API_TOKEN, POSITION
 
 # The one action on offer, and the keys that its payload has besides the token's.
 SCORES_KIND = "get_scores"
@@ -21,50 +21,80 @@ ACCEPTED, UNKNOWN_TOKEN = "accepted", "unknown_token"
 _PAYLOAD = "token variant, token_type variant, latitude string, longitude string, num_scores string"
 
 
-def judge(requests: DataFrame, tokens: DataFrame) -> DataFrame:
-    """Each row's ``verdict``, its values if it is accepted, and whether it is ``answerable``.
+def read_requests(requests: DataFrame) -> DataFrame:
+    """Each row's ``flaw``, null if it is well formed; its values; and whether those are ``usable``.
 
-    Works row by row, so ``requests`` may be a stream. Copies of a request stay.
+    The token is replaced by its digest, ``credential``, so the result may be stored. This works
+    row by row, so ``requests`` may be a stream. Copies of a request, and further columns, stay.
     """
+    carried = requests.drop("kind", "payload").columns
     payload = F.col("payload")
     content = F.struct(
         F.map_keys(parse_strictly(payload, "map<string,string>")).alias("keys"),
         F.from_json(payload, _PAYLOAD).alias("given"),
     )
     parsed = with_column_once(requests, "content", content).select(
-        "request_id",
-        "received_at",
+        *carried,
         "kind",
         "content.keys",
         *(json_string(F.col(f"content.given.{name}")).alias(name) for name in API_TOKEN.names),
         *(F.col(f"content.given.{name}").alias(f"{name}_text") for name in SEARCH_KEYS),
     )
-    known = tokens.select(*API_TOKEN.names).distinct().withColumn("known", F.lit(True))
 
     has_token = F.coalesce((F.col("token") != "") & (F.col("token_type") != ""), F.lit(False))
     expected_keys = F.lit(sorted([*API_TOKEN.names, *SEARCH_KEYS]))
-    verdict = (
+    flaw = (
         F.when(F.col("keys").isNull(), "not_object")
         .when(~has_token, "missing_token")
         .when(~F.col("kind").eqNullSafe(SCORES_KIND), "unknown_kind")
         .when(F.sort_array(F.array_distinct("keys")) != expected_keys, "wrong_keys")
-        .when(F.col("known"), ACCEPTED)
-        .otherwise(UNKNOWN_TOKEN)
     )
-    judged = join_lookup(parsed, known, API_TOKEN.names, "left").withColumn("verdict", verdict)
-
-    accepted = F.col("verdict") == ACCEPTED
     values = {
-        name: F.when(accepted, read(F.col(f"{name}_text")))
+        name: read(F.col(f"{name}_text"))
         for name, read in zip(SEARCH_KEYS, (number_in, number_in, integer_in))
     }
     usable_count = F.col("num_scores_text").isNull() | (F.col("num_scores") > 0)
-    answerable = F.coalesce(is_on_globe() & usable_count, F.lit(False))
-    return judged.withColumns(values).select(
-        "request_id", "received_at", "verdict", *SEARCH_KEYS, answerable.alias("answerable")
+    usable = F.coalesce(is_on_globe() & usable_count, F.lit(False))
+    return parsed.withColumns(values).select(
+        *carried, flaw.alias("flaw"), _credential(), *SEARCH_KEYS, usable.alias("usable")
+    )
+
+
+def authorise(read: DataFrame, tokens: DataFrame) -> DataFrame:
+    """The ``verdict`` on ``read_requests``, the values of those accepted, and ``answerable``.
+
+    If ``tokens`` has ``valid_from`` or ``valid_until``, a token must hold at ``received_at``.
+    """
+    periods = F.collect_set(F.struct("valid_from", "valid_until")).alias("periods")
+    known = tokens.to(DATED_API_TOKEN).groupBy(_credential()).agg(periods)
+
+    def holds(period: Column) -> Column:
+        moment = F.col("received_at")
+        outside = (moment < period["valid_from"]) | (moment >= period["valid_until"])
+        return ~outside.eqNullSafe(True)
+
+    standing = F.when(F.exists("periods", holds), ACCEPTED).otherwise(UNKNOWN_TOKEN)
+    judged = join_lookup(read, known, ["credential"], "left")
+    accepted = F.col("verdict") == ACCEPTED
+    return judged.withColumn("verdict", F.coalesce("flaw", standing)).select(
+        "request_id",
+        "received_at",
+        "verdict",
+        *(F.when(accepted, F.col(name)).alias(name) for name in SEARCH_KEYS),
+        (accepted & F.col("usable")).alias("answerable"),
     )
 
 
+def _credential() -> Column:
+    pair = F.concat(F.length("token").cast("string"), F.lit(":"), "token", "token_type")
+    return F.unhex(F.sha2(pair, 256)).alias("credential")
+
+
+def judge(requests: DataFrame, tokens: DataFrame) -> DataFrame:
+    """``authorise`` a table of raw requests."""
+    return authorise(read_requests(requests), tokens)
+
+
 def validate(requests: DataFrame, tokens: DataFrame) -> DataFrame:
     """One row per request: its ``verdict`` and, if it is accepted, its values."""
     return judge(spread(requests), tokens).select("request_id", "verdict", *SEARCH_KEYS).distinct()

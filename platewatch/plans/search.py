@@ -1,5 +1,7 @@
 """The restaurants nearest to one point, each with its latest score."""
 
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -27,21 +29,47 @@ def latest_per_permit(inspections: DataFrame, *names: str) -> DataFrame:
     return latest.select(*names)
 
 
-def update_latest(latest: DataFrame, changes: DataFrame, inspections: DataFrame) -> DataFrame:
-    """Bring ``latest_per_permit`` up to date after ``changes`` were merged into ``inspections``.
+class LatestUpdate(NamedTuple):
+    """The new latest ``rows`` of some ``permits``. A permit that has lost its visits has none."""
+
+    permits: DataFrame
+    rows: DataFrame
+
+    def outdated(self, latest: DataFrame) -> DataFrame:
+        """The rows of ``latest`` that this update replaces."""
+        return latest.join(self.permits, _permit() == F.col("_permit"), "left_semi")
+
+    def unaffected(self, latest: DataFrame) -> DataFrame:
+        """The other rows of ``latest``."""
+        return latest.join(self.permits, _permit() == F.col("_permit"), "left_anti")
+
+
+def _permit() -> Column:
+    """The permit inside a struct, where null equals null."""
+    return F.struct("permit_number")
+
+
+def update_latest(latest: DataFrame, changes: DataFrame, inspections: DataFrame) -> LatestUpdate:
+    """What ``changes``, which have been merged into ``inspections``, do to ``latest_per_permit``.
 
-    Usually a permit's new latest row is its old one or among the changes. Its other inspections
-    are consulted only if a correction gave the old one another date or permit.
+    Only the permits that they touch are worked out again. Usually such a permit's new latest row
+    is its old one or among the changes. Its other inspections are consulted only if a correction
+    gave the old one another date or permit.
     """
     names, key = latest.columns, ["inspection_id"]
-    # Inside a struct, null equals null.
-    permit, visit = F.struct("permit_number"), F.struct("permit_number", "inspection_date")
+    permit, visit = _permit().alias("_permit"), F.struct("permit_number", "inspection_date")
     corrections = broadcast_if_small(changes.select(*key, visit.alias("_corrected")))
-    compared = materialize(latest.join(corrections, key, "left"))
-    reopened = compared.where(F.col("_corrected") != visit).select(permit.alias("_permit"))
-    rivals = join_lookup(inspections.withColumn("_permit", permit), reopened, ["_permit"], "semi")
-    candidates = [compared.where(F.col("_corrected").isNull()), changes, rivals]
-    return latest_per_permit(union_all(rows.select(*names) for rows in candidates), *names)
+    corrected = materialize(latest.join(corrections, key))
+    permits = corrected.select(permit).union(changes.select(permit)).distinct()
+    update = LatestUpdate(broadcast_if_small(materialize(permits)), changes)
+
+    candidates = [update.outdated(latest).join(corrections, key, "left_anti"), changes]
+    reopened = corrected.where(F.col("_corrected") != visit).select(permit)
+    if not reopened.isEmpty():
+        visits = inspections.select("*", permit)
+        candidates.append(join_lookup(visits, reopened, ["_permit"], "left_semi"))
+    rivals = union_all(rows.select(*names) for rows in candidates)
+    return update._replace(rows=latest_per_permit(rivals, *names))
 
 
 def restaurants(inspections: DataFrame) -> DataFrame:

@@ -5,6 +5,8 @@ from pyspark.sql import DataFrame
 from platewatch.functions.geo import EARTH_RADIUS_METERS, MILES_PER_METER
 from platewatch.plans.search import RESTAURANT, restaurants
 
+FUNCTION_NAME = "nearest_restaurants"
+
 _MEASURED = """
 half_chords AS (
   SELECT *, sqrt(abs(
@@ -30,26 +32,33 @@ SELECT * EXCEPT (place) FROM (
 # A long answer is ranked in pieces. A *ring* holds the restaurants at one distance, and a *band*
 # the rings of a hundred miles. The unlocated ones form a ring beyond the antipode, in band 125.
 # The globe has room for 1.3 million rings, which bounds the broadcast of ``vacancies``.
-# A crowded ring is thinned out in shares before what is left of it is numbered.
+# Rings that fit into the answer pass whole. Only the one in which the answer ends is numbered: in
+# 256 shares, then in 16, then in one, so no task gets more than 16 times the rows still wanted.
 _LONG_ANSWER = """
 WITH rings AS (
   SELECT coalesce(distance, 12500) AS ring, count(*) AS size FROM measured GROUP BY 1
 ), bands AS (
   SELECT ring div 100 AS band, sum(size) AS size FROM rings GROUP BY 1
 ), vacancies AS (
-  SELECT ring, wanted + size - sum(size) OVER (PARTITION BY band ORDER BY ring) AS vacant FROM (
+  SELECT ring, size, wanted + size - sum(size) OVER (PARTITION BY band ORDER BY ring) AS vacant
+  FROM (
     SELECT ring div 100 AS band, ring, size FROM rings
     UNION ALL SELECT explode(sequence(band + 1, 126)), -1, size FROM bands
   )
-), shares AS (
-  SELECT /*+ BROADCAST(vacancies) */ *, row_number() OVER (
-    PARTITION BY ring, hash(permit_number) % 256 ORDER BY permit_number NULLS LAST
-  ) AS share_place
+), reached AS (
+  SELECT /*+ BROADCAST(vacancies) */ *
   FROM measured JOIN vacancies ON coalesce(distance, 12500) = ring AND vacant > 0
 )
-SELECT * EXCEPT (ring, vacant, share_place, place) FROM (
-  SELECT *, row_number() OVER (PARTITION BY ring ORDER BY permit_number NULLS LAST) AS place
-  FROM shares WHERE share_place <= vacant
+SELECT * EXCEPT (ring, size, vacant) FROM (
+  SELECT * FROM reached WHERE size <= vacant UNION ALL {last_ring}
+)"""
+
+_THINNED = """
+SELECT * EXCEPT (place) FROM (
+  SELECT *, row_number() OVER (
+    PARTITION BY ring, pmod(hash(permit_number), {shares}) ORDER BY permit_number NULLS LAST
+  ) AS place
+  FROM ({rows})
 ) WHERE place <= vacant"""
 
 # LIMIT takes no function parameter, so there is a branch for each size of answer. Spark drops
@@ -70,16 +79,24 @@ SELECT {{columns}}, distance FROM (
 ) ORDER BY distance NULLS LAST, permit_number NULLS LAST"""
 
 
-def register_nearest_function(inspections: DataFrame, name: str = "nearest_restaurants") -> None:
+def register_candidates(inspections: DataFrame, name: str = FUNCTION_NAME) -> None:
+    """Make the function of this name search ``inspections`` from its next call on."""
+    restaurants(inspections).createOrReplaceTempView(f"{name}_candidates")
+
+
+def register_nearest_function(inspections: DataFrame, name: str = FUNCTION_NAME) -> None:
     """Let SQL call ``SELECT * FROM name(latitude, longitude, k)`` over ``inspections``.
 
     A null k gives every restaurant, and a negative one is an error.
     """
-    spark, view = inspections.sparkSession, f"{name}_candidates"
-    restaurants(inspections).createOrReplaceTempView(view)
+    spark, last_ring = inspections.sparkSession, "SELECT * FROM reached WHERE size > vacant"
+    for shares in (256, 16, 1):
+        last_ring = _THINNED.format(rows=last_ring, shares=shares)
+    register_candidates(inspections, name)
     definition = _FUNCTION.format(
         name=name,
-        view=view,
+        view=f"{name}_candidates",
+        last_ring=last_ring,
         columns=", ".join(RESTAURANT),
         nulls=", ".join("NULL" for _ in ["permit_number", *RESTAURANT, "distance"]),
         diameter=2 * EARTH_RADIUS_METERS,

@@ -161,7 +161,7 @@ def refresh_run_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     A load counts the records in its window, unless a page was broken. Geocoding counts the
     places pending and located; a place that stays pending counts again in every run.
     """
-    return _refreshed(spark, data_dir).run_log.read()
+    return _refreshed(spark, data_dir).run_log.read().drop("newly_located_rows")
 
 
 def rebuild_and_search(

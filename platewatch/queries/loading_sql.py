@@ -60,7 +60,7 @@ SELECT * EXCLUDE (batch), NULL::VARCHAR AS lat_long, raw.batch::VARCHAR AS batch
   END AS reason
 FROM {sql.INSPECTION_FEED} raw QUALIFY reason IS NOT NULL"""
 
-_JUDGED = f"""numbered AS MATERIALIZED (
+JUDGED = f"""numbered AS MATERIALIZED (
   SELECT *, row_number() OVER () AS row_no FROM {sql.INSPECTION_FEED}
 ), {sql.sound_inspections(sql.without_placeholders("numbered"))},
 agreed AS (
@@ -71,10 +71,10 @@ agreed AS (
 )"""
 
 LOAD_INSPECTIONS_WITH_QUARANTINE = f"""
-WITH {_JUDGED}, {sql.merged(INSPECTIONS, "agreed")} FROM merged"""
+WITH {JUDGED}, {sql.merged(INSPECTIONS, "agreed")} FROM merged"""
 
 QUARANTINED_INSPECTIONS = f"""
-WITH {_JUDGED}
+WITH {JUDGED}
 SELECT numbered.* EXCLUDE (batch, row_no), NULL::VARCHAR AS lat_long, t.batch::VARCHAR AS batch,
   CASE
     WHEN t.inspection_id IS NULL THEN 'null_key'
@@ -109,8 +109,7 @@ WITH {sql.sound_violations("(SELECT *, source_file AS batch FROM violation_histo
 SELECT {KEY}, num_item_violations, {_LOAD_TIMES} FROM sound
 QUALIFY batch = max(batch) OVER (PARTITION BY {KEY})"""
 
-_RUNS = f"""{sql.PAGE_RECORDS},
-recent AS MATERIALIZED {sql.windowed("(SELECT *, extracted_at AS batch FROM records)")},
+_RUNS = f"""recent AS MATERIALIZED {sql.windowed("(SELECT *, extracted_at AS batch FROM records)")},
 {sql.sound_inspections("(FROM recent WHERE feed_name = 'inspections')", "visits")},
 {sql.sound_violations("(FROM recent WHERE feed_name = 'violations')", "counts")},
 loads AS (
@@ -121,7 +120,7 @@ loads AS (
     SELECT batch, feed,
       EXISTS (FROM pages WHERE broken AND extracted_at = t.batch AND feed_name = feed) AS cut_off,
       (SELECT count(*) FROM recent WHERE extracted_at = t.batch AND feed_name = feed) AS records
-    FROM (SELECT DISTINCT extracted_at AS batch FROM feed_pages) t,
+    FROM run_times t,
       (VALUES ('inspections'), ('violations')) f (feed)
   )
 ), runs AS MATERIALIZED (
@@ -131,9 +130,14 @@ loads AS (
 )"""
 
 
-def _states(start: str) -> str:
+def _runs(records: str = sql.PAGE_RECORDS, calendar: str = "feed_pages") -> str:
+    times = f"run_times AS (SELECT DISTINCT extracted_at AS batch FROM {calendar})"
+    return f"{records}, {times}, {_RUNS}"
+
+
+def states(start: str, *source: str) -> str:
     """``states`` has the inspections table after each run, and ``refreshed`` after the last."""
-    return f"""{_RUNS}, {sql.POSITIONS},
+    return f"""{_runs(*source)}, {sql.POSITIONS},
     arrivals AS MATERIALIZED (FROM visits JOIN runs USING (batch) WHERE inspections_ok),
     states AS (
       SELECT 0::BIGINT AS run, stored.inspection_id IS NOT NULL AS present, false AS pending,
@@ -165,16 +169,15 @@ def _states(start: str) -> str:
     )"""
 
 
-REFRESH_INSPECTIONS = f"WITH RECURSIVE {_states('inspections')} FROM refreshed"
+REFRESH_INSPECTIONS = f"WITH RECURSIVE {states('inspections')} FROM refreshed"
 
 REFRESH_VIOLATIONS = f"""
-WITH {_RUNS}, loaded AS (FROM counts SEMI JOIN (FROM runs WHERE both_ok) USING (batch)),
+WITH {_runs()}, loaded AS (FROM counts SEMI JOIN (FROM runs WHERE both_ok) USING (batch)),
 {sql.merged(VIOLATIONS, "loaded")} FROM merged"""
 
 _PLACES = f"count(DISTINCT [{each('{}', LOCATION_KEY)}]) FROM states s WHERE s.run = runs.run"
 
-REFRESH_RUN_SUMMARY = f"""
-WITH RECURSIVE {_states("inspections")}
+STEPS = f"""
 SELECT batch AS extracted_at, 'inspections' AS step,
   if(inspections_ok, 'success', 'failure') AS status, inspection_rows AS row_count,
   NULL::BIGINT AS located_count
@@ -188,6 +191,8 @@ SELECT batch, 'geocode', if(both_ok, 'success', 'skipped'),
   if(both_ok, (SELECT {_PLACES} AND pending), NULL), if(both_ok, (SELECT {_PLACES} AND fixed), NULL)
 FROM runs"""
 
+REFRESH_RUN_SUMMARY = f"WITH RECURSIVE {states('inspections')} {STEPS}"
+
 REBUILD_AND_SEARCH = f"""
-WITH RECURSIVE {_INITIAL}, {_states("initial")}, {sql.latest("refreshed")},
+WITH RECURSIVE {_INITIAL}, {states("initial")}, {sql.latest("refreshed")},
 {sql.ranked("search_points", "point_id")} {sql.NEAREST_FOR_POINTS}"""

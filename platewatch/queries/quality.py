@@ -1,11 +1,18 @@
 """Checks and lookups on the curated tables."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from platewatch.jobs.quality import run_checks
+from platewatch.jobs.load import load_extracts
+from platewatch.jobs.quality import check_search, reconcile, run_checks
+from platewatch.jobs.refresh import refresh, runs_of
+from platewatch.jobs.setup import serve
+from platewatch.operators.execution import materialize, union_all
 from platewatch.plans import quality
+from platewatch.plans.batches import run_label
 from platewatch.queries import workspace
-from platewatch.schemas import INSPECTIONS, VIOLATIONS
+from platewatch.queries.searches import LATITUDE, LONGITUDE
+from platewatch.schemas import INSPECTIONS, TIME, VIOLATIONS
 from platewatch.sources.datasets import read, read_each
 
 
@@ -76,3 +83,36 @@ def most_recent_inspections(spark: SparkSession, data_dir: str) -> DataFrame:
 def recently_created_violations(spark: SparkSession, data_dir: str) -> DataFrame:
     """The violations that were inserted last."""
     return quality.newest(VIOLATIONS, read(spark, data_dir, "violations"), "created_ymd")
+
+
+def check_search_after_runs(spark: SparkSession, data_dir: str, k: int = 50) -> DataFrame:
+    """What SQL users of the view and the search function see before and after each refresh run.
+
+    Both are set up once. ``after_run`` is the run's time, and null for the check before the first.
+    """
+    warehouse = workspace.stored_warehouse(spark, data_dir)
+    pages = read(spark, data_dir, "feed_pages")
+    geocoder = workspace.recorded_geocoder(spark, data_dir)
+    serve(warehouse)
+
+    def check(run: str | None) -> DataFrame:
+        seen = check_search(spark, LATITUDE, LONGITUDE, k)
+        return materialize(seen.select(F.lit(run).cast(TIME).alias("after_run"), "*"))
+
+    checks = [check(None)]
+    for run in runs_of(pages):
+        refresh(warehouse, pages.where(run_label() == run), geocoder)
+        checks.append(check(run))
+    return union_all(checks)
+
+
+def reconcile_with_feed(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The inspections that windowed loads left missing or stale, as a worklist for a backfill.
+
+    That happens to entries and corrections that come after the window, and to the good rows of
+    rejected extracts. Each id's newest usable feed row is compared with the loaded table.
+    """
+    warehouse = workspace.stored_warehouse(spark, data_dir)
+    extracts = workspace.extracts(spark, data_dir, INSPECTIONS)
+    load_extracts(warehouse, INSPECTIONS, extracts, windowed=True)
+    return reconcile(warehouse, extracts)

@@ -1,6 +1,8 @@
 """The results of ``quality`` in DuckDB SQL."""
 
-from platewatch.queries.common_sql import KEY, LOCATED, SAME_ID
+from platewatch.queries.common_sql import KEY, LOCATED, SAME_ID, each, miles
+from platewatch.queries.loading_sql import JUDGED, LATE_DATA_REPLAY, states
+from platewatch.schemas import REPORTED, VIEW_COLUMNS
 
 _FACILITY = "facility, address, city, state, zipcode, latitude, longitude"
 
@@ -40,3 +42,31 @@ QUALITY_REPORT = "\nUNION ALL ".join(
       max(created_ymd) AS newest_created, max(updated_ymd) AS newest_updated FROM {rows}"""
     for name, (counted, rows) in _CHECKS.items()
 )
+
+CHECK_SEARCH_AFTER_RUNS = f"""
+WITH RECURSIVE {states("inspections")}, shown AS (
+  SELECT *, count(*) OVER same AS view_rows,
+    count(*) FILTER {LOCATED} OVER same AS view_located_rows,
+    {miles("33.749", "(-84.388)", "latitude", "longitude")} AS distance
+  FROM states WHERE present WINDOW same AS (PARTITION BY run)
+  QUALIFY row_number() OVER (
+    PARTITION BY run, permit_number ORDER BY inspection_date DESC NULLS FIRST, inspection_id DESC
+  ) = 1
+)
+SELECT batch AS after_run, view_rows, view_located_rows, facility AS restaurant,
+  {each("{}", VIEW_COLUMNS[2:])}, distance
+FROM shown LEFT JOIN runs USING (run)
+QUALIFY row_number() OVER (
+  PARTITION BY run ORDER BY distance NULLS LAST, permit_number NULLS LAST
+) <= 50"""
+
+_DIFFERING = each("if(feed.{0} IS DISTINCT FROM loaded.{0}, '{0}', NULL)", sorted(REPORTED))
+
+RECONCILE_WITH_FEED = f"""
+SELECT inspection_id, if(loaded.inspection_id IS NULL, 'missing', 'stale') AS problem,
+  batch AS last_seen, feed.inspection_date AS feed_date,
+  coalesce(feed.inspection_date - batch::DATE BETWEEN -21 AND 1, false) AS in_window,
+  if(problem = 'stale', concat_ws(',', {_DIFFERING}), NULL) AS differing_columns
+FROM (WITH {JUDGED} FROM agreed QUALIFY batch = max(batch) OVER (PARTITION BY inspection_id)) feed
+LEFT JOIN ({LATE_DATA_REPLAY}) loaded USING (inspection_id)
+WHERE differing_columns IS DISTINCT FROM ''"""

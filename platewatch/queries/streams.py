@@ -5,17 +5,18 @@ checkpoint for each.
 """
 
 from collections.abc import Callable
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators.execution import side_by_side
-from platewatch.plans.requests import score_index
 from platewatch.queries import workspace
 from platewatch.schemas import DATE, INSPECTIONS, SCORE_REQUEST, VIOLATIONS, RecordKind
 from platewatch.session import scratch_folder
 from platewatch.sources.datasets import read
+from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import feeds, requests
 from platewatch.streaming.landing import Delivery, Landing, replay
 
@@ -102,31 +103,25 @@ def stream_orphan_violations(
 
 
 def _replay_requests(
-    spark: SparkSession,
-    data_dir: str,
-    job: Callable[[DataFrame, DataFrame], StreamingQuery],
-    increments: int,
+    warehouse: Warehouse, data_dir: str, job: Callable[..., StreamingQuery], increments: int
 ) -> None:
-    """Deliver the request log day by day to a job that takes the stream and the tokens."""
+    """Deliver the request log day by day to a job of ``streaming.requests``."""
+    spark = warehouse.spark
     landing = Landing(spark, scratch_folder(spark, "requests-landing"), SCORE_REQUEST)
     day = F.col("received_at").cast(DATE)
     deliveries = landing.prepare(read(spark, data_dir, "score_requests"), day)
-    stream, tokens = landing.stream("DROPMALFORMED"), read(spark, data_dir, "api_tokens")
-    replay(deliveries, lambda: job(stream, tokens), increments)
+    stream = requests.landed_requests(spark, landing.folder)
+    tokens = partial(read, spark, data_dir, "api_tokens")
+    replay(deliveries, lambda: job(warehouse, stream, tokens), increments)
 
 
 def stream_answer_requests(
     spark: SparkSession, data_dir: str, increments: int = INCREMENTS
 ) -> DataFrame:
     """The answers to a stream of raw score requests, each request once."""
-    warehouse = workspace.empty_warehouse(spark)
-    index = score_index(read(spark, data_dir, "inspections"))
-
-    def job(stream: DataFrame, tokens: DataFrame) -> StreamingQuery:
-        return requests.answer_requests(warehouse, stream, tokens, index)
-
-    _replay_requests(spark, data_dir, job, increments)
-    return requests.answers(warehouse).read()
+    warehouse = workspace.stored_warehouse(spark, data_dir)
+    _replay_requests(warehouse, data_dir, requests.answer_requests, increments)
+    return requests.answers(warehouse).read().drop("last_run")
 
 
 def stream_request_traffic(
@@ -134,9 +129,5 @@ def stream_request_traffic(
 ) -> DataFrame:
     """The accepted and refused score requests of each hour, counted as they arrive."""
     warehouse = workspace.empty_warehouse(spark)
-
-    def job(stream: DataFrame, tokens: DataFrame) -> StreamingQuery:
-        return requests.count_traffic(warehouse, stream, tokens)
-
-    _replay_requests(spark, data_dir, job, increments)
+    _replay_requests(warehouse, data_dir, requests.count_traffic, increments)
     return requests.hourly_traffic(warehouse).read()

@@ -118,13 +118,23 @@ SAVED_GEOCODE = pick(INSPECTION, ["permit_number", "facility", *ADDRESS, *POSITI
 GEOCODER_REPLY = columns(address_query=TEXT, http_status=INT, body=TEXT)
 SCORE_REQUEST = columns(request_id=LONG, received_at=TIME, kind=TEXT, payload=TEXT)
 API_TOKEN = columns(token=TEXT, token_type=TEXT)
+# A token holds from the first time up to before the second. Null leaves that end open.
+DATED_API_TOKEN = columns(API_TOKEN, valid_from=TIME, valid_until=TIME)
 SEARCH_POINT = columns(
     point_id=LONG, latitude=DOUBLE, longitude=DOUBLE, num_scores=INT, asked_on=DATE
 )
 
 # What the jobs report about their own work.
 BATCH_LOG = columns(batch=TEXT, status=TEXT, row_count=LONG, offending_count=LONG)
-RUN_LOG = columns(extracted_at=TIME, step=TEXT, status=TEXT, row_count=LONG, located_count=LONG)
+_STEP = columns(step=TEXT, status=TEXT, row_count=LONG, located_count=LONG)
+RUN_LOG = columns(columns(extracted_at=TIME), _STEP, newly_located_rows=LONG)
+SERVICE_LOG = columns(columns(run_at=TIME), _STEP, padded_count=LONG, table_rows=LONG)
+LOOKUP_LOG = columns(
+    columns(run_no=INT, address_query=TEXT, http_status=INT),
+    pick(INSPECTION, POSITION),
+    pending_places=LONG,
+    located_places=LONG,
+)
 BROKEN_PAGE = columns(
     pick(FEED_PAGE, ["page_id", "feed_name", "extracted_at", "http_status"]), problem=TEXT
 )

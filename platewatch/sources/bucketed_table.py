@@ -26,41 +26,43 @@ class BucketedTable(Table):
         super().__init__(spark, path, schema, key)
         self.buckets = buckets
 
-    def read(self) -> DataFrame:
-        """The current rows, with their buckets known to Spark's planner."""
-        version = self._current()
-        if not version.buckets:
-            return self._read(version.paths)
-        key, location = ", ".join(self.key), json.dumps(version.paths[0])
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, with their buckets known to Spark's planner."""
+        paths, _, buckets = self._describe(version)
+        if not buckets:
+            return self._read(paths)
+        key, location = ", ".join(self.key), json.dumps(paths[0])
         with self._catalog_entry() as name:
             self.spark.sql(
                 f"CREATE TABLE {name} ({self.schema.toDDL()}) USING parquet LOCATION {location}"
-                f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {version.buckets} BUCKETS"
+                f" CLUSTERED BY ({key}) SORTED BY ({key}) INTO {buckets} BUCKETS"
             )
             return self.spark.table(name)
 
-    def draft(self, rows: DataFrame) -> Draft:
+    def draft(self, rows: DataFrame, base: int | None = None) -> Draft:
         """Sort ``rows`` into the buckets and write them."""
-        return self._draft_buckets(rows.repartition(self.buckets, *self.key))
+        return self._draft_buckets(rows.repartition(self.buckets, *self.key), base)
 
     def draft_merge(self, *changes: DataFrame, keep: Collection[str] = ()) -> Draft:
         """Send the changes to their buckets, and write each bucket as it is joined."""
-        if self._current().buckets != self.buckets:
+        base = self.version()
+        if self._describe(base).buckets != self.buckets:
             return super().draft_merge(*changes, keep=keep)
         upsert = prepare_upsert(self.key, changes, keep)
-        return self._draft_buckets(upsert.by_bucket(self.read(), self.buckets))
+        return self._draft_buckets(upsert.merged(self.read(base), self.buckets), base)
 
     def draft_update(self, touched: Transform, updates: Sequence[Transform]) -> Draft:
         """Pass all rows through the ``updates``, as the buckets must lie in one folder."""
-        rows = self.read()
-        return self.draft(union_all(update(rows) for update in updates))
+        base = self.version()
+        rows = self.read(base)
+        return self.draft(union_all(update(rows) for update in updates), base)
 
-    def _draft_buckets(self, rows: DataFrame) -> Draft:
+    def _draft_buckets(self, rows: DataFrame, base: int | None) -> Draft:
         folder = self.new_folder()
         writer = self._writer(rows).bucketBy(self.buckets, *self.key).sortBy(*self.key)
         with self._catalog_entry() as name:
             writer.saveAsTable(name, format="parquet", path=folder)
-        return Draft(self, [folder], self.buckets)
+        return Draft(self, [folder], self.buckets, base)
 
     @contextmanager
     def _catalog_entry(self) -> Iterator[str]:

@@ -8,8 +8,9 @@
 The source gives the pages as received; their JSON is parsed in the JVM afterwards.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from datetime import date, datetime
+from functools import cache
 from pkgutil import resolve_name
 
 import pyarrow as pa
@@ -21,6 +22,7 @@ from pyspark.sql.types import StructType
 
 from platewatch.functions.parsing import parse_date
 from platewatch.functions.times import window_days
+from platewatch.operators.execution import with_column_once
 from platewatch.schemas import (
     FEED_PAGE,
     KINDS,
@@ -31,10 +33,9 @@ from platewatch.schemas import (
     text_columns,
 )
 from platewatch.session import ship_package
-from platewatch.sources.feed_pages import parse_pages
-from platewatch.sources.transports import HttpTransport, Transport
-
-_RECORDS_PER_ARCHIVE_FILE = 20_000
+from platewatch.sources.feed_pages import field_text, parse_pages
+from platewatch.sources.transports import ARCHIVE_PAGE_BYTES, FeedError, HttpTransport, Transport
+from platewatch.sources.web import Reply
 
 
 def _kind(feed: str | None) -> RecordKind:
@@ -48,8 +49,12 @@ def _import_path(transport: type[Transport]) -> str:
 
 
 class FeedSource(DataSource):
-    """Options: ``feed``; ``as_of``, the run's date or time; ``app_token``; ``connections``, the
-    most requests at once; ``transport``, as ``module:Class``; and the transport's own.
+    """Options: ``feed``; ``as_of``, the run's date or time, or those of several runs with commas
+    between them; ``app_token``; ``connections``, the most requests at once; ``transport``, as
+    ``module:Class``; and the transport's own.
+
+    Every run has at least one page: an empty one for an empty window, and a failed one if the
+    service cannot say what it has.
     """
 
     @classmethod
@@ -67,25 +72,33 @@ class _PageReader(DataSourceReader):
     def __init__(self, options: dict[str, str]):
         self.options = options
         self.feed = _kind(options.get("feed")).name
-        self.as_of = datetime.fromisoformat(options["as_of"])
+        self.runs = options["as_of"].split(",")
 
-    def _transport(self) -> Transport:
+    def _transport(self, run: str) -> Transport:
         path = self.options.get("transport", _import_path(HttpTransport))
-        return resolve_name(path)(self.options)
+        return resolve_name(path)(self.options | {"as_of": run})
+
+    def _requests(self, run: str) -> list[tuple | Reply]:
+        """The day and handle of each page of a run, or the one reply that stands for them all."""
+        transport, days = self._transport(run), window_days(datetime.fromisoformat(run).date())
+        try:
+            pages = [(day, page) for day in days for page in transport.pages(day)]
+        except FeedError as error:
+            return [Reply(None, str(error))]
+        return pages or [Reply(200, "[]")]
 
     def partitions(self) -> list[InputPartition]:
         """Pages are dealt out in turn, so a busy day is shared among all tasks."""
-        transport = self._transport()
-        days = window_days(self.as_of.date())
-        pages = list(enumerate(((day, page) for day in days for page in transport.pages(day)), 1))
-        tasks = max(min(int(self.options.get("connections", 8)), len(pages)), 1)
+        pages = list(enumerate(((run, one) for run in self.runs for one in self._requests(run)), 1))
+        tasks = min(int(self.options.get("connections", 8)), len(pages))
         return [InputPartition(pages[task::tasks]) for task in range(tasks)]
 
     def read(self, partition: InputPartition) -> Iterator[pa.RecordBatch]:
-        transport, schema = self._transport(), to_arrow_schema(FEED_PAGE)
-        for page_id, (day, page) in partition.value:
-            reply = transport.fetch(day, page)
-            row = (page_id, self.feed, self.as_of, reply.status or 0, reply.header, reply.body)
+        transport_of, schema = cache(self._transport), to_arrow_schema(FEED_PAGE)
+        for page_id, (run, request) in partition.value:
+            reply = request if isinstance(request, Reply) else transport_of(run).fetch(*request)
+            run_time = datetime.fromisoformat(run)
+            row = (page_id, self.feed, run_time, reply.status or 0, reply.header, reply.body)
             yield pa.record_batch([[value] for value in row], schema=schema)
 
 
@@ -98,18 +111,19 @@ def register(spark: SparkSession) -> None:
 def read_pages(
     spark: SparkSession,
     feed: str,
-    as_of: date | datetime,
+    as_of: date | datetime | Sequence[datetime],
     app_token: str = "",
     transport: type[Transport] = HttpTransport,
     **options,
 ) -> DataFrame:
-    """The pages of one run as received, failed ones too. The refresh job takes these."""
+    """The pages of one or more runs as received, failed ones too. The refresh job takes these."""
     kind = _kind(feed)
+    runs = as_of if isinstance(as_of, Sequence) else [as_of]
     register(spark)
     options = {"connections": spark.sparkContext.defaultParallelism, **options}
     reader = spark.read.format(FeedSource.name()).options(
         feed=kind.name,
-        as_of=as_of.isoformat(),
+        as_of=",".join(run.isoformat() for run in runs),
         app_token=app_token,
         transport=_import_path(transport),
         **options,
@@ -135,19 +149,23 @@ def read_window(spark: SparkSession, feed: str, as_of: date | datetime, **option
     records = F.explode(F.coalesce("records", F.raise_error(failure))).alias("record")
     return pages.select("feed_name", "extracted_at", records).select(
         "feed_name",
-        parse_date(F.col("record.date")).alias("feed_day"),
+        parse_date(field_text("date")).alias("feed_day"),
         F.coalesce(F.col("record.extracted_at").try_cast(TIME), "extracted_at").alias(
             "extracted_at"
         ),
-        *(F.col(f"record.{field}").alias(curated_name(field)) for field in kind.fields),
+        *(field_text(field).alias(curated_name(field)) for field in kind.fields),
     )
 
 
 def write_archive(extracts: DataFrame, kind: RecordKind, archive: str) -> None:
-    """Save a feed's records so that ``ArchiveTransport`` can serve any window of them."""
+    """Save a feed's records, a folder per day, so that ``ArchiveTransport`` can serve any window.
+
+    Records without a readable date lie in no window and are left out.
+    """
     fields = F.struct(*kind.fields, F.col("extracted_at").cast(TEXT).alias("extracted_at"))
-    records = extracts.select(
-        parse_date(F.col("date")).cast(TEXT).alias("feed_day"), F.to_json(fields).alias("record")
-    )
-    writer = records.sortWithinPartitions("feed_day").write
-    writer.option("maxRecordsPerFile", _RECORDS_PER_ARCHIVE_FILE).parquet(f"{archive}/{kind.name}")
+    dated = with_column_once(extracts, "feed_day", parse_date(F.col("date")))
+    records = dated.select("feed_day", "extracted_at", F.to_json(fields).alias("record"))
+    by_day = records.dropna(subset="feed_day").hint("rebalance", "feed_day")
+    writer = by_day.write.partitionBy("feed_day").option("parquet.block.size", ARCHIVE_PAGE_BYTES)
+    writer.parquet(f"{archive}/{kind.name}")
+    extracts.select("extracted_at").distinct().write.parquet(f"{archive}/{kind.name}_extracts")

@@ -2,10 +2,11 @@
 
 Parquet cannot be overwritten in place while it is read, or safely when a job may stop. So rows
 go to a new folder, and then a small numbered file lists the paths that make up the table. A job
-that stops earlier leaves the table as it was. A table has one writer at a time.
+that stops earlier leaves the table as it was. If another writer publishes while an update is being
+written, the update is refused, since it would undo the other's work.
 
-An update rewrites only the files that hold a row to be changed, and the new version lists the
-others again.
+A small update rewrites only the files that hold a row to be changed, and the new version lists
+the others again.
 """
 
 import json
@@ -13,6 +14,7 @@ import uuid
 from collections.abc import Callable, Collection, Iterable, Sequence
 from functools import partial
 from typing import NamedTuple
+from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
@@ -24,6 +26,13 @@ from platewatch.sources.files import Files, literal_pattern, path_of_uri
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# Per session, the path of the table that each of its followers is told about.
+_FOLLOWERS: WeakKeyDictionary[SparkSession, dict[Callable, str]] = WeakKeyDictionary()
+
+
+class StaleDraftError(RuntimeError):
+    """The table got a new version after this update had read it. Run the job again."""
+
 
 class Version(NamedTuple):
     """What a numbered file says. ``buckets`` is 0 unless a ``BucketedTable`` wrote the rows."""
@@ -34,15 +43,19 @@ class Version(NamedTuple):
 
 
 class Draft(NamedTuple):
-    """A table's next version: completely written, but not yet visible to readers."""
+    """A table's next version: completely written, but not yet visible to readers.
+
+    ``base`` is the version that it was made from, or None if it does not depend on any.
+    """
 
     table: "Table"
     paths: list[str]
     buckets: int = 0
+    base: int | None = None
 
     def publish(self, note: dict | None = None) -> None:
         """Make this the table's current version."""
-        self.table.point_to(self.paths, note, self.buckets)
+        self.table.point_to(self.paths, note, self.buckets, self.base)
 
 
 class Table:
@@ -59,54 +72,77 @@ class Table:
         self.files = Files(spark, path)
         self.path = self.files.absolute(path)
 
+    def version(self) -> int:
+        """The number of the current version. They count from 1, and 0 stands for none."""
+        name = self.files.last_name(f"{self.path}/versions", "[0-9]*.json")
+        return int(name.removesuffix(".json")) if name else 0
+
     def exists(self) -> bool:
         """Whether any version has been published."""
-        return self._version_number() > 0
+        return self.version() > 0
 
-    def paths(self) -> list[str]:
-        """The Parquet folders and files that make up the current version."""
-        return self._current().paths
+    def paths(self, version: int | None = None) -> list[str]:
+        """The Parquet folders and files that make up a version, by default the current one."""
+        return self._describe(version).paths
 
-    def note(self) -> dict:
-        """What the writer of the current version recorded with it."""
-        return self._current().note
+    def note(self, version: int | None = None) -> dict:
+        """What the writer of a version, by default the current one, recorded with it."""
+        return self._describe(version).note
 
-    def read(self) -> DataFrame:
-        """The current rows; none before the first version. Later versions do not affect them."""
-        return self._read(self.paths())
+    def read(self, version: int | None = None) -> DataFrame:
+        """The rows of a version, by default the current one. Later versions do not affect them."""
+        return self._read(self.paths(version))
+
+    def follow(self, follower: Callable[[DataFrame], object]) -> None:
+        """Give ``follower`` the rows now, and again whenever this session publishes the table.
+
+        It stops following any other table.
+        """
+        _FOLLOWERS.setdefault(self.spark, {})[follower] = self.path
+        follower(self.read())
 
     def publish(self, rows: DataFrame, note: dict | None = None) -> None:
-        """Replace the table's rows. ``rows`` may be derived from the table itself."""
+        """Replace the table's rows, whatever they are by then."""
         self.draft(rows).publish(note)
 
+    def rewrite(self, transform: Transform, note: dict | None = None) -> None:
+        """Replace the table's rows with what ``transform`` makes of them."""
+        base = self.version()
+        self.draft(transform(self.read(base)), base).publish(note)
+
     def append(self, rows: DataFrame, note: dict | None = None) -> None:
         """Add rows without rewriting those that the table has."""
-        self.point_to([*self.paths(), self._write(rows)], note)
+        base = self.version()
+        Draft(self, [*self.paths(base), self._write(rows)], base=base).publish(note)
 
-    def replace_where(self, condition: Column, rows: DataFrame) -> None:
+    def replace_where(self, condition: Column, rows: DataFrame, note: dict | None = None) -> None:
         """Put ``rows`` in place of those that meet ``condition``; doing it twice is harmless."""
 
         def replace(stored: DataFrame) -> DataFrame:
             return stored.where(~condition.eqNullSafe(True)).unionByName(rows)
 
-        self.draft_update(lambda stored: stored.where(condition), [replace]).publish()
+        self.draft_update(lambda stored: stored.where(condition), [replace]).publish(note)
 
     def merge(self, *changes: DataFrame, keep: Collection[str] = ()) -> None:
         """Insert or update rows by the key, as ``prepare_upsert`` describes."""
         self.draft_merge(*changes, keep=keep).publish()
 
-    def draft(self, rows: DataFrame) -> Draft:
-        """Write what ``publish`` would publish."""
-        return Draft(self, [self._write(rows)])
+    def draft(self, rows: DataFrame, base: int | None = None) -> Draft:
+        """Write ``rows`` as the next version. Name the ``base`` if they derive from the table."""
+        return Draft(self, [self._write(rows)], base=base)
 
     def draft_merge(self, *changes: DataFrame, keep: Collection[str] = ()) -> Draft:
         """Write what ``merge`` would publish.
 
-        Changed and unchanged rows go to different files, because the next extract
-        mostly repeats the rows that this one changed.
+        A small merge puts changed and unchanged rows into different files, because the next
+        extract mostly repeats the rows that this one changed. A large one touches nearly all
+        files anyway, so it is a single join with the whole table.
         """
         upsert = prepare_upsert(self.key, changes, keep)
-        return self.draft_update(upsert.touched, [upsert.unchanged, upsert.changed])
+        if upsert.is_small:
+            return self.draft_update(upsert.touched, [upsert.unchanged, upsert.changed])
+        base = self.version()
+        return self.draft(upsert.merged(self.read(base)), base)
 
     def draft_update(self, touched: Transform, updates: Sequence[Transform]) -> Draft:
         """Write a version in which the files that hold a ``touched`` row are replaced.
@@ -115,20 +151,33 @@ class Table:
         the whole table. Each of the ``updates`` is given all rows of those files, and what it
         returns is written to a folder of its own.
         """
-        replaced, kept = self._split_files(touched)
+        base = self.version()
+        replaced, kept = self._split_files(self.read(base), touched)
         rows = self._read(replaced)
         writes = (partial(self._write, update(rows)) for update in updates)
-        return Draft(self, [*kept, *side_by_side(self.spark, *writes)])
+        return Draft(self, [*kept, *side_by_side(self.spark, *writes)], base=base)
 
     def compact(self) -> None:
         """Rewrite the table, so that the small files of many merges or appends are combined."""
-        self.publish(self.read(), self.note())
-
-    def point_to(self, paths: Iterable[str], note: dict | None = None, buckets: int = 0) -> None:
+        self.rewrite(lambda rows: rows, self.note())
+
+    def point_to(
+        self,
+        paths: Iterable[str],
+        note: dict | None = None,
+        buckets: int = 0,
+        base: int | None = None,
+    ) -> None:
         """Make Parquet data that is already written the table's next version, without a copy."""
         version = Version(list(paths), note or {}, buckets)
-        file = self._version_file(self._version_number() + 1)
-        self.files.write(file, json.dumps(version._asdict()).encode())
+        number = (self.version() if base is None else base) + 1
+        try:
+            self.files.write(self._version_file(number), json.dumps(version._asdict()).encode())
+        except FileExistsError:
+            raise StaleDraftError(f"Another job published version {number} of {self.path}") from None
+        for follower, path in list(_FOLLOWERS.get(self.spark, {}).items()):
+            if path == self.path:
+                follower(self.read())
 
     def new_folder(self) -> str:
         """A place for data that a later ``point_to`` may make part of the table."""
@@ -140,9 +189,8 @@ class Table:
         used = {path.removeprefix(data).partition("/")[0] for path in self.paths()}
         return [data + name for name in self.files.names(data) if name not in used]
 
-    def _split_files(self, touched: Transform) -> tuple[list[str], list[str]]:
-        """The current files that hold a touched row, and the others."""
-        stored = self.read()
+    def _split_files(self, stored: DataFrame, touched: Transform) -> tuple[list[str], list[str]]:
+        """The files of ``stored`` that hold a touched row, and the others."""
         files = {path_of_uri(uri) for uri in stored.inputFiles()}
         if len(files) <= 1:
             return list(files), []
@@ -163,15 +211,11 @@ class Table:
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         return rows.select(*self.schema.names).to(self.schema).write
 
-    def _version_number(self) -> int:
-        name = self.files.last_name(f"{self.path}/versions", "[0-9]*.json")
-        return int(name.removesuffix(".json")) if name else 0
-
     def _version_file(self, number: int) -> str:
         return f"{self.path}/versions/{number:010}.json"
 
-    def _current(self) -> Version:
-        number = self._version_number()
+    def _describe(self, version: int | None) -> Version:
+        number = self.version() if version is None else version
         if number == 0:
             return Version(paths=[], note={}, buckets=0)
         return Version(**json.loads(self.files.read(self._version_file(number))))

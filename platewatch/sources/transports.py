@@ -2,25 +2,33 @@
 
 import json
 import math
+import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
-from datetime import date
+from datetime import date, datetime
 from functools import cached_property
 from urllib.parse import urlencode
 
-import pyarrow.dataset as ds
-from pyarrow.fs import FileSystem
+import pyarrow.compute as pc
+import pyarrow.parquet as pq
+from pyarrow.fs import FileSelector, FileSystem
 
+from platewatch.schemas import KINDS
 from platewatch.sources import web
 from platewatch.sources.web import Reply
 
+# The status given to a page with fewer records than the service counted: HTTP's Partial Content.
+INCOMPLETE = 206
+# The size of an archive's row groups, and about how much of a file one of its pages is.
+ARCHIVE_PAGE_BYTES = 1024**2
+
 
 class FeedError(RuntimeError):
     """The feed service could not say what it has."""
 
 
 class Transport(ABC):
-    """Built from the source's options, which include ``feed`` and ``app_token``."""
+    """Built from the source's options, which include ``feed``, ``as_of`` and ``app_token``."""
 
     def __init__(self, options: Mapping[str, str]):
         self.options = options
@@ -41,20 +49,26 @@ class HttpTransport(Transport):
     header that declares the fields.
     """
 
-    def pages(self, day: date) -> list[int]:
+    def pages(self, day: date) -> list[range]:
+        """The numbers, from 0, of the records that each page must have."""
         reply = self._get(day, {"$select": "count(*) as records"})
         if reply.status != 200:
             raise FeedError(f"Counting the records of {day} failed with status {reply.status}")
-        records = int(json.loads(reply.body)[0]["records"])
-        return list(range(math.ceil(records / self._page_size)))
-
-    def fetch(self, day: date, page: int) -> Reply:
-        size = self._page_size
-        return self._get(day, {"$order": ":id", "$limit": size, "$offset": page * size})
-
-    @property
-    def _page_size(self) -> int:
-        return int(self.options.get("page_size", 10_000))
+        try:
+            records = range(int(json.loads(reply.body)[0]["records"]))
+        except (ValueError, LookupError, TypeError) as error:
+            raise FeedError(f"The count of the records of {day} cannot be read") from error
+        size = int(self.options.get("page_size", 10_000))
+        return [records[first : first + size] for first in records[::size]]
+
+    def fetch(self, day: date, page: range) -> Reply:
+        """A page that is short, as when the service caps their size, is ``INCOMPLETE``."""
+        reply = self._get(day, {"$order": ":id", "$limit": len(page), "$offset": page.start})
+        try:
+            is_short = len(json.loads(reply.body)) < len(page)
+        except (ValueError, TypeError):
+            return reply  # Such a page counts as broken as it is.
+        return reply._replace(status=INCOMPLETE) if is_short else reply
 
     def _get(self, day: date, parameters: dict) -> Reply:
         query = urlencode({"$where": f"date_trunc_ymd(date) = '{day}'", **parameters})
@@ -66,26 +80,42 @@ class HttpTransport(Transport):
 class ArchiveTransport(Transport):
     """Serves the records that ``feed_service.write_archive`` saved, without a network.
 
-    Option: ``archive``, the archive's folder. A page is one file's records of one day.
+    Options: ``archive``, the archive's folder, and ``newest_only``. If that is "true", only the
+    newest extract at or before ``as_of`` is served, which replays the service as it stood then.
+    A page is a share of the row groups of one file. Only the folders of the days asked for are read.
     """
 
-    def pages(self, day: date) -> list[str]:
-        return [file.path for file in self._files if file.subset(_dated(day)).num_row_groups]
-
-    def fetch(self, day: date, page: str) -> Reply:
-        file = ds.dataset(page, filesystem=self._location[0], format="parquet")
-        records = file.to_table(["record"], filter=_dated(day))["record"].to_pylist()
-        return Reply(200, f"[{','.join(records)}]")
+    def pages(self, day: date) -> list[tuple[str, int, int]]:
+        system, folder = self._location
+        files = system.get_file_info(FileSelector(f"{folder}/feed_day={day}", allow_not_found=True))
+        shares = {
+            file.path: math.ceil(file.size / ARCHIVE_PAGE_BYTES)
+            for file in files
+            if file.extension == "parquet"
+        }
+        return [(path, share, shares[path]) for path in sorted(shares) for share in range(shares[path])]
+
+    def fetch(self, day: date, page: tuple[str, int, int]) -> Reply:
+        path, share, shares = page
+        with pq.ParquetFile(path, filesystem=self._location[0]) as file:
+            rows = file.read_row_groups(range(share, file.num_row_groups, shares))
+        if self.options.get("newest_only") == "true":
+            rows = rows.filter(pc.equal(rows["extracted_at"], self._newest_extract))
+        fields = json.dumps(KINDS[self.options["feed"]].fields, separators=(",", ":"))
+        return Reply(200, f"[{','.join(rows['record'].to_pylist())}]", fields)
 
     @cached_property
     def _location(self) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(f"{self.options['archive']}/{self.options['feed']}")
+        return FileSystem.from_uri(arrow_uri(f"{self.options['archive']}/{self.options['feed']}"))
 
     @cached_property
-    def _files(self) -> list:
+    def _newest_extract(self):
         system, folder = self._location
-        return list(ds.dataset(folder, filesystem=system, format="parquet").get_fragments())
+        times = pq.read_table(f"{folder}_extracts", filesystem=system)["extracted_at"]
+        as_of = datetime.fromisoformat(self.options["as_of"])
+        return pc.max(times.filter(pc.less_equal(times, as_of)))
 
 
-def _dated(day: date) -> ds.Expression:
-    return ds.field("feed_day") == day.isoformat()
+def arrow_uri(uri: str) -> str:
+    """A Hadoop path under the name that Arrow has for its file system."""
+    return re.sub(r"^s3[an]://", "s3://", uri)

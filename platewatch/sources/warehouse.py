@@ -90,3 +90,18 @@ class Warehouse:
     def run_log(self) -> Table:
         """Status and counts of every step of every refresh run."""
         return self.table("stage/run_log", schemas.RUN_LOG)
+
+    @property
+    def feed_pages(self) -> Table:
+        """Every page that a run fetched from the feed service, with its status and header."""
+        return self.table("raw/feed_pages", schemas.FEED_PAGE)
+
+    @property
+    def service_log(self) -> Table:
+        """The steps of the runs against the feed service, with padding and table sizes."""
+        return self.table("stage/service_log", schemas.SERVICE_LOG)
+
+    @property
+    def lookup_log(self) -> Table:
+        """Every call to the geocoder in a numbered geocoding run."""
+        return self.table("stage/lookup_log", schemas.LOOKUP_LOG)

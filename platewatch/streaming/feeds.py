@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.functions.geo import is_located
 from platewatch.functions.text import address_query, bare_id
-from platewatch.functions.times import DAYS_BACK
+from platewatch.functions.times import DAYS_BACK, time_literal
 from platewatch.jobs.load import load_extracts
 from platewatch.operators.best import greatest_per_key
 from platewatch.operators.execution import materialize, side_by_side
@@ -71,7 +71,8 @@ def track_latest_scores(
         newest = greatest_per_key(sound.select("batch", *_SCORE.names), scores.key, ["batch"])
         changes = materialize(newest.drop("batch"))
         scores.merge(changes)
-        latest.publish(update_latest(latest.read(), changes, scores.read()))
+        update = update_latest(latest.read(), changes, scores.read())
+        latest.draft_update(update.outdated, [update.unaffected, lambda _: update.rows]).publish()
 
     if not (scores.exists() and latest.exists()):
         start = (scores if scores.exists() else warehouse.inspections).read()
@@ -152,23 +153,29 @@ def watch_for_orphans(
         arrived = counts.where("NOT is_violation").select(bare_id(), "extracted_at")
         sightings = recent.read().union(arrived).distinct()
 
-        if not increments.includes(unmatched, number):
-            as_id = bare_id().alias("id")
-            stored_ids = warehouse.inspections.read().select(as_id)
-            stored = split_by_key(stored_ids, violations.select(as_id), ["id"]).matched
-            same_id = bare_id() == F.col("id")
+        earliest = counts.select(F.min("extracted_at")).first()[0]
+        if earliest and not increments.includes(unmatched, number):
+            # Older entries are settled: nothing in this increment can match or add to them.
+            is_open = F.col("extracted_at") >= time_literal(earliest) - patience
+            both_counts = unmatched.read().where(is_open).unionByName(violations).groupBy(*key)
+            waiting = both_counts.agg(F.sum("row_count").alias("row_count"))
             in_time = F.abs(F.col("seen_at") - F.col("extracted_at")) <= patience
-            waiting = (
-                unmatched.read()
-                .unionByName(violations.join(stored, same_id, "left_anti"))
-                .groupBy(*key)
-                .agg(F.sum("row_count").alias("row_count"))
-            )
-            left = waiting.join(sightings, same_id & in_time, "left_anti")
-            unmatched.publish(left, increments.mark(number))
+            unseen = waiting.join(sightings, (bare_id() == F.col("id")) & in_time, "left_anti")
+            left = _not_stored(materialize(unseen), warehouse.inspections.read())
+            unmatched.draft_update(
+                touched=lambda rows: rows.where(is_open),
+                updates=[lambda rows: rows.where(~is_open), lambda _: left],
+            ).publish(increments.mark(number))
 
         # No later violation can match a sighting that is too old for the newest one.
         horizon = violations.agg(F.max("extracted_at") - patience).scalar()
         recent.publish(sightings.where(F.coalesce(F.col("seen_at") >= horizon, F.lit(True))))
 
     return increments.start(warehouse, "unmatched_violations", both, handle, every)
+
+
+def _not_stored(violations: DataFrame, inspections: DataFrame) -> DataFrame:
+    """The stored ids are only scanned; those of these few violations alone take part in a join."""
+    as_id = bare_id().alias("id")
+    stored = split_by_key(inspections.select(as_id), violations.select(as_id), ["id"]).matched
+    return violations.join(stored, bare_id() == F.col("id"), "left_anti")

@@ -1,5 +1,6 @@
 """What all streaming jobs share: how they start, and how they count each thing once."""
 
+import logging
 from collections.abc import Callable
 
 from pyspark.sql import DataFrame
@@ -7,8 +8,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.operators.execution import materialize
+from platewatch.schemas import LONG, TEXT, columns
 from platewatch.sources.table import Table
 from platewatch.sources.warehouse import Warehouse
+from platewatch.streaming.landing import DAMAGED_FILE
+
+log = logging.getLogger(__name__)
 
 Handler = Callable[[DataFrame, int], None]
 
@@ -41,6 +46,12 @@ def includes(table: Table, number: int) -> bool:
     return table.note() == mark(number)
 
 
+def damaged_input(warehouse: Warehouse, name: str) -> Table:
+    """The delivered files in which the job ``name`` met damaged lines, and how many."""
+    schema = columns(**{DAMAGED_FILE: TEXT}, line_count=LONG)
+    return warehouse.table(f"reports/{name}_damaged_input", schema, key=[DAMAGED_FILE])
+
+
 def start_once_per_key(
     warehouse: Warehouse, name: str, stream: DataFrame, key: str, handle: Handler, every: str | None
 ) -> StreamingQuery:
@@ -49,19 +60,30 @@ def start_once_per_key(
     Unlike ``dropDuplicates`` on a stream, an aggregation merges copies before the shuffle, so a
     flood of one key does not end up in one task. There is no watermark, because a copy may come
     at any time; the state holds one small entry per key.
+
+    The damaged lines of a ``lenient_stream`` are counted in ``damaged_input`` instead.
     """
-    others = [column for column in stream.columns if column != key]
+    if DAMAGED_FILE not in stream.columns:
+        stream = stream.withColumn(DAMAGED_FILE, F.lit(None).cast(TEXT))
+    others = stream.drop(key, DAMAGED_FILE).columns
     sightings = (
         stream.withColumn("_increment_time", F.current_timestamp())
-        .groupBy(key)
+        .groupBy(key, DAMAGED_FILE)
         .agg(
             (F.min("_increment_time") == F.max("_increment_time")).alias("_is_new"),
+            F.count("*").alias("line_count"),
             *(F.first(column).alias(column) for column in others),
         )
     )
+    report = damaged_input(warehouse, name)
 
     def handle_new(updated: DataFrame, number: int) -> None:
         # Spark saves the state only if the increment is read, even when the handler skips it.
-        handle(materialize(updated.where("_is_new").drop("_is_new")), number)
+        new = materialize(updated.where("_is_new"))
+        damaged = new.select(*report.schema.names).dropna()
+        if not damaged.isEmpty():
+            report.merge(damaged)
+            log.warning("Increment %d has damaged lines; see %s", number, report.path)
+        handle(new.where(F.col(DAMAGED_FILE).isNull()).select(key, *others), number)
 
     return start(warehouse, name, sightings, handle_new, every)

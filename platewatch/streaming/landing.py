@@ -9,8 +9,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
+from platewatch.operators.upsert import any_null
+from platewatch.schemas import TEXT, columns
 from platewatch.sources.files import Files
 
+DAMAGED_FILE = "damaged_file"
+
+# By default Spark skips files that are a week older than the newest, and a rename keeps that age.
+_ANY_AGE = "365000d"
 _MICROSECONDS = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS"
 
 
@@ -28,10 +34,29 @@ class Landing:
         self.files = Files(spark, folder)
         self.files.make_folder(f"{folder}/arrived")
 
-    def stream(self, mode: str = "FAILFAST") -> DataFrame:
-        """The delivered rows. ``mode`` says what the JSON reader does with a damaged line."""
-        reader = self.spark.readStream.schema(self.schema)
-        return reader.options(mode=mode, recursiveFileLookup=True).json(f"{self.folder}/arrived")
+    def stream(self) -> DataFrame:
+        """The delivered rows. A damaged line is an error, as half an extract must not be loaded."""
+        return self._read(self.schema, mode="FAILFAST")
+
+    def lenient_stream(self, *required: str) -> DataFrame:
+        """The delivered rows, and a column ``DAMAGED_FILE`` that is null for all sound ones.
+
+        A line that cannot be read, or lacks a ``required`` value, gives a row with nothing but the
+        path of its file. Its text, which may hold a secret, goes no further.
+        """
+        schema = columns(self.schema, _line=TEXT)
+        rows = self._read(schema, mode="PERMISSIVE", columnNameOfCorruptRecord="_line")
+        damaged = F.col("_line").isNotNull() | any_null(list(required))
+        return rows.select(
+            *(F.when(~damaged, F.col(name)).alias(name) for name in self.schema.names),
+            F.when(damaged, F.col("_metadata.file_path")).alias(DAMAGED_FILE),
+        )
+
+    def _read(self, schema: StructType, **options: str) -> DataFrame:
+        reader = self.spark.readStream.schema(schema).options(**options)
+        return reader.options(recursiveFileLookup=True, maxFileAge=_ANY_AGE).json(
+            f"{self.folder}/arrived"
+        )
 
     def prepare(self, rows: DataFrame, label: Column) -> list["Delivery"]:
         """Write one delivery for each value of ``label``, not yet visible to the stream."""

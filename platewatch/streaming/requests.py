@@ -1,42 +1,91 @@
-"""Streams over raw score requests. Each request counts once, however late or often it comes."""
+"""Streams over raw score requests. Each request counts once, however late or often it comes.
 
-from pyspark.sql import DataFrame
+The jobs take their tokens from a function, which they call for every increment. So a running job
+sees a token come or go, and its checkpoint holds only digests of tokens.
+"""
+
+from collections.abc import Callable
+from functools import lru_cache
+
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from platewatch.functions.times import hour_start
+from platewatch.jobs.refresh import LAST_RUN, runs_of
+from platewatch.operators.execution import constant, materialize, union_all
 from platewatch.operators.site_index import SiteIndex
 from platewatch.plans import requests
-from platewatch.schemas import INT, LONG, TEXT, TIME, columns
+from platewatch.plans.batches import run_label
+from platewatch.schemas import INT, LONG, SCORE_REQUEST, TEXT, TIME, columns
 from platewatch.sources.table import Table
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming import increments
+from platewatch.streaming.landing import Landing
+
+Tokens = Callable[[], DataFrame]
 
 _COUNTS = ["request_count", "malformed_count", "unknown_token_count", "accepted_count"]
 
 
+def landed_requests(spark: SparkSession, folder: str) -> DataFrame:
+    """The requests in a landing folder. The jobs report its damaged lines and go on."""
+    return Landing(spark, folder, SCORE_REQUEST).lenient_stream("request_id", "received_at")
+
+
 def answers(warehouse: Warehouse) -> Table:
-    """The answers so far, as ``answer_requests`` appends them."""
-    schema = columns(request_id=LONG, rank=INT, restaurant=TEXT, inspection_date=TEXT, score=INT)
-    return warehouse.table("curated/score_answers", schema)
+    """The answers so far. ``last_run`` is the newest refresh run up to the request's time."""
+    shown = columns(request_id=LONG, rank=INT, restaurant=TEXT, inspection_date=TEXT, score=INT)
+    return warehouse.table("curated/score_answers", columns(shown, last_run=TIME))
 
 
 def answer_requests(
-    warehouse: Warehouse,
-    stream: DataFrame,
-    tokens: DataFrame,
-    index: SiteIndex,
-    every: str | None = None,
+    warehouse: Warehouse, stream: DataFrame, tokens: Tokens, every: str | None = None
 ) -> StreamingQuery:
-    """Append the answer to each good request to ``answers``. ``index`` is a ``score_index``."""
-    table = answers(warehouse)
+    """Append the answer to each good request to ``answers``.
+
+    A request is answered from the warehouse's current inspections. If it comes so late that a
+    newer refresh run has been merged, it is answered from the version before that run's.
+    """
+    table, inspections = answers(warehouse), warehouse.inspections
+
+    @lru_cache(maxsize=2)
+    def index_of(version: int) -> SiteIndex:
+        return requests.score_index(inspections.read(version))
+
+    def handle(new: DataFrame, number: int) -> None:
+        if increments.includes(table, number):
+            return
+        good = requests.authorise(new, tokens()).where("answerable")
+        runs = runs_of(warehouse.run_log.read()) if warehouse.run_log.exists() else []
+        dated = materialize(good.withColumn("last_run", _last_of(runs)))
+        parts = []
+        for (run,) in dated.select("last_run").distinct().collect():
+            searches = requests.answerable(dated.where(F.col("last_run").eqNullSafe(run)))
+            later_runs = {other for other in runs if other > (run or "")}
+            found = requests.answer(searches, index_of(_version_without(inspections, later_runs)))
+            parts.append(found.withColumn("last_run", F.lit(run).cast(TIME)))
+        if parts:
+            table.append(union_all(parts), increments.mark(number))
+
+    read = requests.read_requests(stream)
+    return increments.start_once_per_key(warehouse, "answers", read, "request_id", handle, every)
 
-    def handle(searches: DataFrame, number: int) -> None:
-        if not increments.includes(table, number):
-            table.append(requests.answer(searches, index), increments.mark(number))
 
-    good = requests.answerable(requests.judge(stream, tokens))
-    return increments.start_once_per_key(warehouse, "answers", good, "request_id", handle, every)
+def _last_of(runs: list[str]) -> Column:
+    received = run_label("received_at")
+    return F.array_max(F.filter(constant(runs, "array<string>"), lambda run: run <= received))
+
+
+def _version_without(inspections: Table, later_runs: set[str]) -> int:
+    """The last version before any of ``later_runs``, which must be the newest runs, was merged."""
+    newest = version = inspections.version()
+    while later_runs and version:
+        run, version = inspections.note(version).get(LAST_RUN), version - 1
+        if run and run < min(later_runs):
+            break
+        newest = version if run else newest
+    return newest
 
 
 def hourly_traffic(warehouse: Warehouse) -> Table:
@@ -46,25 +95,26 @@ def hourly_traffic(warehouse: Warehouse) -> Table:
 
 
 def count_traffic(
-    warehouse: Warehouse, stream: DataFrame, tokens: DataFrame, every: str | None = None
+    warehouse: Warehouse, stream: DataFrame, tokens: Tokens, every: str | None = None
 ) -> StreamingQuery:
     """Keep ``hourly_traffic``: the accepted and refused requests of each clock hour."""
     table = hourly_traffic(warehouse)
-    judged = requests.judge(stream, tokens).select(
-        "request_id",
-        hour_start(F.col("received_at")).alias("hour_start"),
-        (F.col("verdict") == requests.UNKNOWN_TOKEN).alias("unknown"),
-        (F.col("verdict") == requests.ACCEPTED).alias("accepted"),
-    )
 
     def handle(new: DataFrame, number: int) -> None:
         if increments.includes(table, number):
             return
-        unknown, accepted = F.col("unknown"), F.col("accepted")
+        unknown = F.col("verdict") == requests.UNKNOWN_TOKEN
+        accepted = F.col("verdict") == requests.ACCEPTED
         tallies = (F.lit(True), ~unknown & ~accepted, unknown, accepted)
-        added = new.select("hour_start", *(tally.cast(LONG) for tally in tallies))
-        hours = table.read().union(added).groupBy("hour_start")
-        totals = hours.agg(*(F.sum(name).alias(name) for name in _COUNTS))
-        table.publish(totals, increments.mark(number))
+        added = requests.authorise(new, tokens()).select(
+            hour_start(F.col("received_at")), *(tally.cast(LONG) for tally in tallies)
+        )
+
+        def add_up(stored: DataFrame) -> DataFrame:
+            hours = stored.union(added).groupBy("hour_start")
+            return hours.agg(*(F.sum(name).alias(name) for name in _COUNTS))
+
+        table.rewrite(add_up, increments.mark(number))
 
-    return increments.start_once_per_key(warehouse, "traffic", judged, "request_id", handle, every)
+    read = requests.read_requests(stream)
+    return increments.start_once_per_key(warehouse, "traffic", read, "request_id", handle, every)

@@ -2,18 +2,21 @@
 
 import json
 
-from platewatch.sources.transports import Transport
+from platewatch.sources.transports import FeedError, Transport
 from platewatch.sources.web import Reply
 
 
 class ThreePagesADay(Transport):
-    """Each page holds one record that names its page and the token that asked for it."""
+    """Three for each day of 2024. Each has one record that names its page and the token."""
 
     def pages(self, day):
-        return [1, 2, 3]
+        if self.options.get("failing") == f"{day} count":
+            raise FeedError("no count")
+        return [1, 2, 3] if day.year == 2024 else []
 
     def fetch(self, day, page):
         if self.options.get("failing") == f"{day} {page}":
             return Reply(int(self.options["status"]), '[{"cut off')
         record = {"date": str(day), "score": page, "facility": self.options["app_token"]}
-        return Reply(200, json.dumps([record | {"inspection_id": f"{day} {page}"}]))
+        body = json.dumps([record | {"inspection_id": f"{day} {page}"}])
+        return Reply(200, body, '["date","grade","purpose"]')

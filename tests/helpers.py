@@ -30,6 +30,8 @@ STATEMENTS = {
 
 
 def sample_dir(scale):
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("Set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return f"{os.environ['TEST_DATA_DIR']}/{scale}"
 
 
@@ -83,9 +85,10 @@ def assert_same_rows(actual, expected):
 
 
 def assert_matches_sql(spark, name, data_dir, **arguments):
-    """The query and its SQL give the same result."""
+    """The query and its SQL give the same result. Gives its number of rows."""
     actual = QUERIES[name](spark, data_dir, **arguments).toArrow()
     assert_same_rows(actual, duck(data_dir).sql(STATEMENTS[name]).to_arrow_table())
+    return actual.num_rows
 
 
 @contextmanager

@@ -11,8 +11,9 @@ from platewatch.queries import workspace
 from platewatch.schemas import INSPECTIONS, VIOLATIONS
 from platewatch.sources.csv_files import write_history
 from platewatch.sources.datasets import read, read_each
+from platewatch.sources.table import Table
 from platewatch.sources.warehouse import VIEW_NAME, Warehouse
-from tests.helpers import CountingGeocoder, frame, rows_of, stop_before_publishing
+from tests.helpers import CountingGeocoder, Stop, frame, rows_of, stop_before_publishing
 
 LOAD_TIME = datetime(2022, 1, 1)
 
@@ -110,6 +111,51 @@ def test_violations_are_not_published_before_inspections(spark, odd_dir, inputs,
     assert warehouse.violations.paths() == before
 
 
+@pytest.mark.parametrize("folder", ["raw/violations", "curated/violations"])
+def test_inspections_stay_merged_if_the_violations_cannot_be_written(
+    spark, odd_dir, inputs, refreshed, monkeypatch, folder
+):
+    warehouse, new_folder = workspace.stored_warehouse(spark, odd_dir), Table.new_folder
+    stored = warehouse.inspections.read().count()
+
+    def unless_violations(table):
+        if table.path.endswith(folder):
+            raise Stop(folder)
+        return new_folder(table)
+
+    with monkeypatch.context() as patch, pytest.raises(Stop):
+        patch.setattr(Table, "new_folder", unless_violations)
+        refresh(warehouse, *inputs)
+    assert warehouse.inspections.read().count() > stored
+    refresh(warehouse, *inputs)
+    assert contents(warehouse) == refreshed
+
+
+def test_sql_sees_whatever_a_job_publishes(spark, warehouse):
+    def scores():
+        calls = (VIEW_NAME, "nearest_restaurants(0, 0, 5)")
+        return [list(rows_of(spark.sql(f"SELECT score FROM {call}"))) for call in calls]
+
+    setup.set_up(warehouse)
+    assert scores() == [[], []]
+    load.load_extracts(Warehouse(spark, warehouse.root), INSPECTIONS, extracts(spark, (1, "1", "90")))
+    assert scores() == [[(90,)], [(90,)]]
+    setup.serve(workspace.empty_warehouse(spark))
+    warehouse.inspections.compact()
+    assert scores() == [[], []]
+
+
+def test_a_numbered_backfill_logs_its_lookups_once(spark, odd_dir, inputs, monkeypatch):
+    warehouse, geocoder = workspace.stored_warehouse(spark, odd_dir), CountingGeocoder(inputs[1])
+    with stop_before_publishing(monkeypatch, "curated/inspections"):
+        geocode.backfill(warehouse, inputs[1], run_no=1)
+    counts = [geocode.backfill(warehouse, geocoder, run_no) for run_no in (1, 1, 2)]
+    log = warehouse.lookup_log.read().collect()
+    assert Counter(row.address_query for row in log) == Counter(geocoder.asked)
+    assert set(Counter(geocoder.asked).values()) == {1, 2}
+    assert sum(row.located_places for row in log) == counts[0].located == counts[1].located
+
+
 def test_a_refresh_looks_each_address_up_once(spark, odd_dir, inputs):
     geocoder = CountingGeocoder(inputs[1])
     refresh(workspace.stored_warehouse(spark, odd_dir), inputs[0], geocoder)

@@ -33,6 +33,11 @@ def test_a_salted_join_spreads_a_hot_key(spark):
     assert max(per_task.values()) < 60_000 / 4
 
 
+def test_without_a_hot_key_a_join_takes_no_salt(spark):
+    rows = spark.range(60_000).toDF("key")
+    assert "_salt" not in plan_of(join_salted(rows, rows, ["key"]))
+
+
 def test_only_a_table_measured_to_be_small_is_broadcast(spark):
     rows = spark.range(5)
     wide = materialize(rows.select("id", F.repeat(F.lit("x"), 1000).alias("text")))
@@ -52,7 +57,7 @@ def test_upsert(spark, overrides):
     with settings(spark, overrides):
         upsert = prepare_upsert(["k"], [values, others], keep=["born"])
         merged = upsert.changed(target).unionByName(upsert.unchanged(target))
-        assert rows_of(merged) == Counter(expected)
+        assert rows_of(merged) == rows_of(upsert.merged(target)) == Counter(expected)
 
 
 def test_rows_are_numbered_across_tasks(spark):

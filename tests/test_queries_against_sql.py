@@ -60,7 +60,7 @@ def on_empty_tables(request, tmp_path_factory):
 
 @pytest.mark.parametrize("name", STATEMENTS)
 def test_on_sample_data(on_sample_data, name):
-    on_sample_data[name].result()
+    assert on_sample_data[name].result() > 0
 
 
 @pytest.mark.parametrize("name", STATEMENTS)

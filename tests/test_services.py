@@ -12,12 +12,19 @@ import pytest
 
 from platewatch.functions.times import window_days
 from platewatch.jobs.refresh import refresh
+from platewatch.jobs.service import run_service
 from platewatch.plans.geocoding import look_up
-from platewatch.schemas import GEOCODER_REPLY
+from platewatch.schemas import GEOCODER_REPLY, INSPECTIONS, LOCATION_KEY
 from platewatch.sources import feed_service, web
 from platewatch.sources.geocoders import HttpGeocoder, RecordedGeocoder
-from platewatch.sources.transports import FeedError, HttpTransport
-from tests.helpers import frame, rows_of
+from platewatch.sources.transports import (
+    INCOMPLETE,
+    ArchiveTransport,
+    FeedError,
+    HttpTransport,
+    arrow_uri,
+)
+from tests.helpers import frame, rows_of, stop_before_publishing
 
 AS_OF = date(2024, 1, 31)
 
@@ -50,7 +57,48 @@ def test_the_refresh_job_takes_pages_from_the_source(spark, warehouse, service):
     pages = feed_service.read_pages(spark, "inspections", datetime(2024, 1, 31, 5, 30), **service)
     steps = refresh(warehouse, pages, RecordedGeocoder(frame(spark, [], GEOCODER_REPLY)))
     outcomes = [("success", 69, None), ("success", 0, None), ("success", 1, 0)]
-    assert [step[2:] for step in steps] == outcomes
+    assert [step[2:5] for step in steps] == outcomes
+
+
+def test_runs_against_the_service_save_pages_log_and_restart(spark, warehouse, service, monkeypatch):
+    place = dict.fromkeys(["inspection_id", *LOCATION_KEY], "x")
+    warehouse.inspections.publish(frame(spark, [place], INSPECTIONS.curated))
+    body = '{"status": "OK", "results": [{"geometry": {"location": {"lat": 1, "lng": 2}}}]}'
+    geocoder = RecordedGeocoder(frame(spark, [("x+x+x+x", 200, body)], GEOCODER_REPLY))
+    feeds = {
+        "inspections": service | {"failing": "2024-03-01 count"},
+        "violations": service | {"failing": "2024-01-10 2", "status": INCOMPLETE},
+    }
+    runs = empty, short, uncounted = [datetime(2023, 6, 1), datetime(2024, 1, 31), datetime(2024, 3, 1)]
+    with stop_before_publishing(monkeypatch, "stage/service_log"):
+        run_service(warehouse, feeds, geocoder, *runs)
+    assert rows_of(run_service(warehouse, feeds, geocoder, *runs)) == Counter(
+        [
+            (empty, "inspections", "success", 0, None, 0, 1),
+            (empty, "violations", "success", 0, None, 0, 0),
+            (empty, "geocode", "success", 1, 1, None, 1),
+            (short, "inspections", "success", 69, None, 2 * 69, 70),
+            (short, "violations", "failure", None, None, 2 * 68, 0),
+            (short, "geocode", "skipped", None, None, None, 1),
+            (uncounted, "inspections", "failure", None, None, 0, 70),
+            (uncounted, "violations", "skipped", None, None, None, 0),
+            (uncounted, "geocode", "skipped", None, None, None, 1),
+        ]
+    )
+    assert len(rows_of(warehouse.feed_pages.read(), "page_id")) == 3 + 3 * 69
+
+
+def test_an_archive_opens_no_file_outside_the_window(spark, tmp_path):
+    days = ["1/9/2024", "1/10/2024", "2024-02-01 23:00", "2/2/2024", "never"]
+    extracts = frame(spark, [{"date": day} for day in days], INSPECTIONS.extract)
+    feed_service.write_archive(extracts, INSPECTIONS, str(tmp_path))
+    for outside in ("2024-01-09", "2024-02-02"):
+        [file] = tmp_path.glob(f"inspections/feed_day={outside}/*.parquet")
+        file.write_text("damaged on purpose")
+    source = {"transport": ArchiveTransport, "archive": str(tmp_path)}
+    records = feed_service.read_window(spark, "inspections", AS_OF, **source)
+    assert rows_of(records, "inspection_date") == Counter(zip(days[1:3]))
+    assert arrow_uri("s3a://bucket/s3a://") == "s3://bucket/s3a://"
 
 
 @pytest.fixture
@@ -88,9 +136,11 @@ def test_only_passing_failures_are_retried(network):
 def test_the_http_transport_asks_for_one_day_page_by_page(network):
     options = {"url": "https://feed.invalid", "app_token": "made-up", "fields_header": "Fields"}
     transport = HttpTransport(options | {"page_size": "10"})
-    network.answers += ['[{"records": "21"}]', "[]", refusal(403)]
-    assert transport.pages(AS_OF) == [0, 1, 2]
-    assert transport.fetch(AS_OF, 2) == (200, "[]", '["date"]')
+    network.answers += ['[{"records": "21"}]', "[{}]", "[{}]", refusal(403)]
+    pages = transport.pages(AS_OF)
+    assert pages == [range(10), range(10, 20), range(20, 21)]
+    assert transport.fetch(AS_OF, pages[2]) == (200, "[{}]", '["date"]')
+    assert transport.fetch(AS_OF, pages[1]).status == INCOMPLETE
     asked = parse_qs(urlsplit(network.requests[1].full_url).query)
     assert "2024-01-31" in asked["$where"][0] and asked["$offset"] == ["20"]
     assert network.requests[1].get_header("X-app-token") == "made-up"
@@ -115,4 +165,6 @@ def test_the_http_geocoder_runs_in_tasks_and_outlasts_failures(spark):
 
     queries = frame(spark, [("a",), ("a",), ("b",), (None,)], "address_query string")
     replies = look_up(queries, Canned("https://geocoder.invalid", "made-up-key", connections=2))
-    assert rows_of(replies) == Counter([("a", "located", 1, 2), ("b", "no_reply", None, None)])
+    assert rows_of(replies) == Counter(
+        [("a", 200, "located", 1, 2), ("b", None, "no_reply", None, None)]
+    )

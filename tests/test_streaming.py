@@ -1,16 +1,27 @@
 """Streams give the same tables however their input is split and wherever they are stopped."""
 
 import json
+import os
+import time
 from collections import Counter
 from datetime import datetime, timedelta
+from functools import partial
+from pathlib import Path
 
 import pytest
 from pyspark.errors import StreamingQueryException
 from pyspark.sql import functions as F
 
-from platewatch.plans.requests import score_index
+from platewatch.jobs.refresh import refresh
 from platewatch.queries import streams, workspace
-from platewatch.schemas import API_TOKEN, INSPECTIONS, SCORE_REQUEST, VIOLATIONS
+from platewatch.schemas import (
+    API_TOKEN,
+    DATED_API_TOKEN,
+    FEED_PAGE,
+    INSPECTIONS,
+    SCORE_REQUEST,
+    VIOLATIONS,
+)
 from platewatch.sources.datasets import read
 from platewatch.streaming import feeds, increments, requests
 from platewatch.streaming.landing import Landing
@@ -50,13 +61,13 @@ def request(number, received_at):
     return number, received_at, "get_scores", json.dumps(values)
 
 
-def test_late_requests_count_and_late_copies_do_not(spark, odd_dir, warehouse, tmp_path):
+def test_late_requests_count_and_late_copies_do_not(spark, odd_dir, tmp_path):
+    warehouse = workspace.stored_warehouse(spark, odd_dir)
     landing = Landing(spark, str(tmp_path / "landing"), SCORE_REQUEST)
-    tokens = frame(spark, [("t", "app")], API_TOKEN)
-    index = score_index(read(spark, odd_dir, "inspections"))
+    tokens = partial(frame, spark, [("t", "app")], API_TOKEN)
     jobs = [
         requests.count_traffic(warehouse, landing.stream(), tokens, every="100 milliseconds"),
-        requests.answer_requests(warehouse, landing.stream(), tokens, index, "100 milliseconds"),
+        requests.answer_requests(warehouse, landing.stream(), tokens, every="100 milliseconds"),
     ]
     long_ago = NOON - timedelta(days=400)
     first = [request(1, NOON)] * 2
@@ -72,6 +83,49 @@ def test_late_requests_count_and_late_copies_do_not(spark, odd_dir, warehouse, t
     assert rows_of(requests.answers(warehouse).read(), "request_id") == {(1,): 2, (2,): 2, (3,): 2}
 
 
+def test_old_files_count_and_damaged_lines_are_reported(spark, warehouse, tmp_path):
+    landing = Landing(spark, str(tmp_path / "landing"), SCORE_REQUEST)
+    stream = requests.landed_requests(spark, landing.folder)
+    tokens = partial(frame, spark, [("t", "app")], API_TOKEN)
+    deliver(landing, [request(1, NOON)])
+    requests.count_traffic(warehouse, stream, tokens).awaitTermination()
+
+    # A sound line, and three that are damaged on purpose. The token in one is made up.
+    sound = json.dumps(dict(zip(SCORE_REQUEST.names, request(2, NOON.isoformat()))))
+    late = Path(landing.folder, "arrived", "late.json")
+    late.write_text("\n".join(['{"payload": "made-up-secret', sound, '{"request_id": "x"}', "{}"]))
+    os.utime(late, (time.time() - 30 * 86400,) * 2)
+    requests.count_traffic(warehouse, stream, tokens).awaitTermination()
+
+    assert requests.hourly_traffic(warehouse).read().collect() == [(NOON, 2, 0, 0, 2)]
+    [(file, lines)] = increments.damaged_input(warehouse, "traffic").read().collect()
+    assert file.endswith("late.json") and lines == 3
+
+
+def test_a_running_stream_sees_new_scores_and_revoked_tokens(spark, odd_dir, warehouse, tmp_path):
+    hour = timedelta(hours=1)
+    landing = Landing(spark, str(tmp_path / "landing"), SCORE_REQUEST)
+    tokens = warehouse.table("curated/tokens", DATED_API_TOKEN)
+    tokens.publish(frame(spark, [("t", "app")], DATED_API_TOKEN))
+    job = requests.answer_requests(warehouse, landing.stream(), tokens.read, "100 milliseconds")
+
+    def ask(*arrivals):
+        deliver(landing, list(arrivals))
+        job.processAllAvailable()
+
+    visit = {"inspection_id": "1", "score": 70}
+    warehouse.inspections.publish(frame(spark, [visit], INSPECTIONS.curated))
+    ask(request(1, NOON - hour))
+    body = json.dumps([visit | {"score": 80, "date": "1/5/2024"}])
+    pages = frame(spark, [(1, "inspections", NOON, 200, None, body)], FEED_PAGE)
+    refresh(warehouse, pages, workspace.recorded_geocoder(spark, odd_dir))
+    tokens.publish(frame(spark, [("t", "app", None, NOON + hour)], DATED_API_TOKEN))
+    ask(request(2, NOON - hour), request(3, NOON), request(4, NOON + hour))
+    job.stop()
+    given = rows_of(requests.answers(warehouse).read(), "request_id", "score", "last_run")
+    assert given == Counter([(1, 70, None), (2, 70, None), (3, 80, NOON)])
+
+
 def test_a_correction_can_make_an_older_inspection_the_latest(spark, warehouse, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"), INSPECTIONS.extract)
 
@@ -115,3 +169,14 @@ def test_an_inspection_may_be_exactly_three_weeks_away(spark, warehouse, tmp_pat
         feeds.watch_for_orphans(warehouse, *(one.stream() for one in landings)).awaitTermination()
     unmatched = rows_of(feeds.unmatched_violations(warehouse).read(), "inspection_id")
     assert unmatched == Counter([("2",), ("4",), (None,)])
+
+
+def test_settled_orphans_are_not_written_again(spark, warehouse, tmp_path):
+    kinds = (VIOLATIONS, INSPECTIONS)
+    landings = [Landing(spark, str(tmp_path / kind.name), kind.extract) for kind in kinds]
+    table, files_of_first = feeds.unmatched_violations(warehouse), []
+    for days in (0, 10, 40):
+        deliver(landings[0], [{"inspection_id": str(days), "extracted_at": NOON + timedelta(days)}])
+        feeds.watch_for_orphans(warehouse, *(one.stream() for one in landings)).awaitTermination()
+        files_of_first += rows_of(table.read().where("inspection_id = 0"), "_metadata.file_path")
+    assert files_of_first[1] == files_of_first[2] and table.read().count() == 3

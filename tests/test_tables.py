@@ -9,7 +9,7 @@ from platewatch.operators.upsert import prepare_upsert
 from platewatch.schemas import LONG, TEXT, columns
 from platewatch.session import CHECKPOINT_DIR, scratch_folder, shared_folder
 from platewatch.sources.bucketed_table import BucketedTable
-from platewatch.sources.table import Table
+from platewatch.sources.table import StaleDraftError, Table
 from tests.helpers import AS_IF_HUGE, frame, plan_of, rows_of, settings
 
 PAIR = columns(id=LONG, text=TEXT)
@@ -41,8 +41,7 @@ def numbers(spark, start, end, text):
     return spark.range(start, end, numPartitions=1).withColumn("text", F.lit(text))
 
 
-@pytest.mark.parametrize("overrides", [{}, AS_IF_HUGE], ids=["few changes", "many changes"])
-def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path, overrides):
+def test_a_small_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path):
     table = Table(spark, str(tmp_path / "it's [here] 100%25 é+"), PAIR, ["id"])
     table.publish(numbers(spark, 0, 500, "old"))
     untouched = set(table.read().inputFiles())
@@ -50,12 +49,11 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path, overri
     before = set(table.read().inputFiles())
     appended_folder = table.paths()[-1]
 
-    with settings(spark, overrides):
-        table.merge(numbers(spark, 900, 1100, "new"))
-        assert before & set(table.read().inputFiles()) == untouched
-        settled = rows_of(table.read().where("text = 'old'"), "_metadata.file_path")
-        changed_folder = table.paths()[-1]
-        table.merge(numbers(spark, 950, 1200, "newer"))
+    table.merge(numbers(spark, 900, 1100, "new"))
+    assert before & set(table.read().inputFiles()) == untouched
+    settled = rows_of(table.read().where("text = 'old'"), "_metadata.file_path")
+    changed_folder = table.paths()[-1]
+    table.merge(numbers(spark, 950, 1200, "newer"))
 
     assert rows_of(table.read().where("text = 'old'"), "_metadata.file_path") == settled
     assert rows_of(table.read(), "text") == {("old",): 900, ("new",): 50, ("newer",): 250}
@@ -63,6 +61,35 @@ def test_a_merge_rewrites_only_the_files_that_it_touches(spark, tmp_path, overri
     assert set(table.unused_folders()) == {appended_folder, changed_folder}
 
 
+def test_a_large_merge_shuffles_the_table_once(spark, tmp_path, monkeypatch):
+    table, plans = Table(spark, str(tmp_path), PAIR, ["id"]), []
+    for start in range(0, 1000, 250):
+        table.append(numbers(spark, start, start + 250, "old"))
+
+    def write(rows):
+        plans.append(plan_of(rows))
+        return Table._write(table, rows)
+
+    monkeypatch.setattr(table, "_write", write)
+    monkeypatch.delattr(Table, "_split_files")
+    with settings(spark, AS_IF_HUGE):
+        table.merge(numbers(spark, 900, 1100, "new"))
+    [plan] = plans
+    assert (plan.count("FileScan"), plan.count("Exchange"), plan.count("FullOuter")) == (1, 2, 1)
+    assert rows_of(table.read(), "text") == {("old",): 900, ("new",): 200}
+
+
+@pytest.mark.parametrize("overrides", [{}, AS_IF_HUGE], ids=["few changes", "many changes"])
+def test_a_draft_cannot_undo_a_merge_that_overtook_it(spark, tmp_path, overrides):
+    table = Table(spark, str(tmp_path), PAIR, ["id"])
+    with settings(spark, overrides):
+        draft = table.draft_merge(numbers(spark, 1, 2, "b"))
+        table.merge(numbers(spark, 2, 3, "c"))
+    with pytest.raises(StaleDraftError):
+        draft.publish()
+    assert table.read().collect() == [(2, "c")]
+
+
 def test_a_small_merge_does_not_shuffle_the_unchanged_rows(spark):
     upsert = prepare_upsert(["id"], [numbers(spark, 0, 10, "new")])
     unchanged = upsert.unchanged(spark.range(10**12).withColumn("text", F.lit("old")))
@@ -74,7 +101,7 @@ def test_a_bucketed_table_is_merged_without_being_shuffled(spark, tmp_path):
     table.publish(spark.range(1000).withColumn("text", F.lit("old")))
     changes = spark.range(900, 1100).withColumn("text", F.lit("new"))
     with settings(spark, AS_IF_HUGE):
-        plan = plan_of(prepare_upsert(["id"], [changes]).by_bucket(table.read(), 4))
+        plan = plan_of(prepare_upsert(["id"], [changes]).merged(table.read(), 4))
         table.merge(changes)
         table.merge(changes)
     assert plan.count("Exchange") == 1 and "Bucketed: true" in plan
