@@ -42,7 +42,10 @@ SUFFIXES_BY_LANGUAGE = {
 
 # Comments, elements that are no part of a page's own prose, other tags, and character references.
 _NOT_PROSE = (
-    r"(?is)<!--.*?(?:-->|\z)|<(script|style|nav|footer|aside)\b.*?(?:</\1\s*>|\z)|<[^<>]*+>|&#?\w++;"
+    r"(?is)<!--.*?(?:-->|\z)"
+    r"|<(script|style|nav|footer|aside)[\s>].*?(?:</\1\s*>|\z)"
+    r"|<[^<>]*+>"
+    r"|&#?\w++;"
 )
 _DECLARED = r"""(?i)<html\b[^<>]*?\s(?:xml:)?lang\s*=\s*["']?([a-z]{2,3})(?![a-z])"""
 # The last two labels of a host, or three where the last two are like co.uk.
@@ -158,9 +161,10 @@ def _suffix(host: Column) -> Column:
 
 def _normalised(weights: Column) -> Column:
     def scale(values: Column) -> Column:
-        return F.aggregate(
-            values, F.lit(0.0), lambda a, b: a + b, lambda all: F.transform(values, lambda x: x / all)
-        )
+        def divide(total: Column) -> Column:
+            return F.transform(values, lambda value: value / total)
+
+        return F.aggregate(values, F.lit(0.0), lambda total, value: total + value, divide)
 
     # As the argument of a lambda, ``weights`` is computed once although it is used twice.
     return F.transform(F.array(weights), scale)[0]

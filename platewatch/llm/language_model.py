@@ -38,7 +38,8 @@ def fit_language_model(docs: DataFrame, smoothing: float = 0.1) -> LanguageModel
     Without any labelled row, the only language is ``und``, for undetermined.
     """
     labelled = docs.select(F.lower("lang").alias("lang"), "text").where("lang <> '' AND text <> ''")
-    languages = sorted(row.lang for row in labelled.select("lang").distinct().take(MAX_LANGUAGES + 1))
+    names = labelled.select("lang").distinct().take(MAX_LANGUAGES + 1)
+    languages = sorted(row.lang for row in names)
     if len(languages) > MAX_LANGUAGES:
         raise ValueError(f"More than {MAX_LANGUAGES} languages do not fit one model")
     languages = languages or ["und"]

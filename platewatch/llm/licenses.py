@@ -1,7 +1,7 @@
 """Find licence notices in documents, in Spark expressions alone.
 
 Texts are cut into half-overlapping windows, in one size for each class of notice length. MinHash
-bands of a window retrieve notices, and the exact share of a notice's shingles in the window decides.
+bands of a window retrieve notices, and the exact share of a notice's shingles in it decides.
 
 A window's set keeps only the shingles that some notice has. That cannot change any such share. It
 raises the likeness of a window to the notice in it, and most windows turn out empty, before any
@@ -24,13 +24,14 @@ _WORD = r"[\p{L}\p{N}]+"
 # Windows start at the multiples of a step, which is the power of two from this many times a
 # notice's shingles upwards. A window is two steps long, so a step's worth of text is whole in one.
 _LEAST_STEP = 1.5
+_NOTICES = "array<struct<notice: int, license: string, strictness: int, text: string>>"
 _MATCHES = "array<struct<license: string, containment: double, start: int, end: int>>"
 
 
 def bands_needed(min_containment: float, miss: float, band_rows: int) -> int:
     """So many bands that a window with enough of a notice misses it with a chance of ``miss``.
 
-    That holds in the worst case: the longest window for the notice, full of other notices' shingles.
+    That holds in the worst case: a notice's longest window, full of other notices' shingles.
     """
     longest_window = 4 * _LEAST_STEP
     least_jaccard = min_containment / (longest_window + 1 - min_containment)
@@ -98,7 +99,7 @@ def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
         {"notice": number, "license": name, "strictness": TERMS.index(terms), "text": text}
         for number, (name, terms, text) in enumerate(notices)
     ]
-    listed = constant(records, "array<struct<notice:int,license:string,strictness:int,text:string>>")
+    listed = constant(records, _NOTICES)
     shingles = _shingles(spark.range(0, 1, numPartitions=1).select(F.inline(listed)))
     step = F.pow(2, F.ceil(F.log2(_LEAST_STEP * F.size("shingles")))).cast("int")
     sets = shingles.groupBy("notice", "license", "strictness")
@@ -106,7 +107,7 @@ def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
 
 
 def _windows(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """The windows that hold ``known`` shingles: their ``shingles``, and where those were ``found``."""
+    """The windows that hold ``known`` shingles: those ``shingles``, and where each is ``found``."""
     relevant = _shingles(docs).join(F.broadcast(known), "shingle")
     latest = F.floor(F.col("position") / F.col("step"))
     in_windows = relevant.withColumn("window", F.explode(F.array(latest - 1, latest)))

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm.scratch import saved
+from platewatch.operators.joins import join_lookup
 
 # A sequence's id is its shard's number times this, plus its number within the shard.
 _IDS_PER_SHARD = 2**32
@@ -28,7 +29,6 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 25_000) ->
     whole_row = F.struct("*").alias("row")
     numbered = pieces.select(whole_row, F.monotonically_increasing_id().alias("number"))
     stored = saved(numbered, "pieces")
-    shards = max(1, math.ceil(stored.count() / shard_pieces))
 
     def pack(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([(name, "ascending") for name in ("doc_id", "piece", "number")])
@@ -38,12 +38,25 @@ def pack_pieces(pieces: DataFrame, capacity: int, shard_pieces: int = 25_000) ->
         return pa.table({"number": shard["number"], "sequence_id": ids, "offset": offsets})
 
     keys = stored.select("number", "row.doc_id", "row.piece", "row.length")
-    lot = F.xxhash64("doc_id", "piece", F.when(F.col("doc_id").isNull(), F.col("number")))
-    by_shard = keys.withColumn("shard", F.pmod(lot, F.lit(shards))).groupBy("shard")
+    by_shard = _with_shards(keys, shard_pieces).groupBy("shard")
     places = by_shard.applyInArrow(pack, "number long, sequence_id long, offset long")
-    row = F.col("row").withField("sequence_id", F.col("sequence_id"))
-    placed = stored.join(places, "number").select(row.withField("offset", F.col("offset")).alias("row"))
-    return placed.select("row.*")
+    row = F.col("row")
+    for name in ("sequence_id", "offset"):
+        row = row.withField(name, F.col(name))
+    return stored.join(places, "number").select(row.alias("row")).select("row.*")
+
+
+def _with_shards(keys: DataFrame, shard_pieces: int) -> DataFrame:
+    """Deal pieces by their ids, so that the shards do not depend on how the input is split.
+
+    Only a much repeated id can overfill a shard. Its pieces are then dealt by their row numbers.
+    """
+    shards = F.lit(max(1, math.ceil(keys.count() / shard_pieces)))
+    dealt = keys.withColumn("shard", F.pmod(F.xxhash64("doc_id", "piece"), shards))
+    overfull = dealt.groupBy("shard").count().where(F.col("count") > 2 * shard_pieces)
+    anew = F.when(F.col("count").isNotNull(), F.pmod(F.xxhash64("number"), shards))
+    marked = join_lookup(dealt, overfull, ["shard"], "left")
+    return marked.withColumn("shard", F.coalesce(anew, "shard")).drop("count")
 
 
 def assemble_sequences(packed: DataFrame) -> DataFrame:

@@ -1,4 +1,4 @@
-"""What the queries with a fixed result return, in brute-force DuckDB SQL. The tests compare them."""
+"""The fixed results among the queries, in brute-force DuckDB SQL. The tests compare the two."""
 
 _LOWER = "translate({}, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz')"
 _LOWER_TEXT = _LOWER.format("coalesce(text, '')")

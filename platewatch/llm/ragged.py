@@ -1,4 +1,4 @@
-"""Many short lists held as one flat array plus ``bounds``: list i is ``bounds[i]:bounds[i + 1]``."""
+"""Many short lists as one flat array plus ``bounds``: list i is ``bounds[i]:bounds[i + 1]``."""
 
 from collections.abc import Iterator
 

@@ -126,4 +126,5 @@ def _sets(texts: DataFrame, spans: DataFrame, minhash: MinHash) -> DataFrame:
     listed = F.collect_list(F.struct("id", "start", "end")).alias("wanted")
     needed = split_by_key(texts, spans, ["doc_id"]).matched
     rows = needed.join(spans.groupBy(*TEXT_KEY).agg(listed), TEXT_KEY)
-    return rows.select(F.inline(text_function(texts.sparkSession, shingle, _SETS)("text", "wanted")))
+    sets = text_function(texts.sparkSession, shingle, _SETS)("text", "wanted")
+    return rows.select(F.inline(sets))

@@ -39,14 +39,15 @@ class SubsequenceKernel:
             for offset in offsets:
                 hashes = (hashes + codes[starts + offset]) * _MIXER
             keys = (hashes >> np.uint64(64 - _KEY_BITS)).view(np.int64)
-            entries.append((owners[starts] << _KEY_BITS | keys) << _GAP_BITS | span + 1 - self.length)
+            cells, gaps = (owners[starts] << _KEY_BITS) | keys, span + 1 - self.length
+            entries.append((cells << _GAP_BITS) | gaps)
 
         # Sorting brings the occurrences of one subsequence in one word together.
         entries = np.sort(np.concatenate(entries))
-        weights = (self.decay ** np.arange(self.max_gaps + 1))[entries & 2**_GAP_BITS - 1]
+        weights = (self.decay ** np.arange(self.max_gaps + 1))[entries & (2**_GAP_BITS - 1)]
         firsts = np.flatnonzero(np.diff(entries >> _GAP_BITS, prepend=-1))
         values, cells = np.add.reduceat(weights, firsts), entries[firsts] >> _GAP_BITS
-        owners, keys = cells >> _KEY_BITS, cells & 2**_KEY_BITS - 1
+        owners, keys = cells >> _KEY_BITS, cells & (2**_KEY_BITS - 1)
         return owners, keys, values / np.sqrt(np.bincount(owners, values**2))[owners]
 
 
@@ -86,6 +87,6 @@ class Landmarks:
         return sums
 
     def whitening(self) -> np.ndarray:
-        """The Nyström map: it takes similarities to vectors whose dot products approach the kernel."""
+        """The Nyström map, from similarities to vectors whose dot products approach the kernel."""
         values, vectors = np.linalg.eigh(self.similarities(self.words).astype(np.float64))
         return vectors[:, values > 1e-4] / np.sqrt(values[values > 1e-4])

@@ -93,7 +93,8 @@ def _cut_spans(batch: list[bytes], spans: pa.ListArray) -> pa.Array:
     words = Words(batch, lower=False)
     starts, ends = words.merge_spans(*words.read_spans(spans))
     owners = words.text_of(starts)
-    cuts = np.stack([words.starts[starts], words.ends[ends - 1]], 1) - words.text_starts[owners, None]
+    cuts = np.stack([words.starts[starts], words.ends[ends - 1]], axis=1)
+    cuts -= words.text_starts[owners, None]
     by_text = np.split(cuts, ragged.bounds_by_owner(owners, len(batch))[1:-1])
     texts = pa.array(map(_without, batch, by_text), pa.binary())
     return ragged.as_structs(text=texts, removed=words.write_spans(starts, ends))

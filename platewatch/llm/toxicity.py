@@ -50,7 +50,9 @@ def fit_toxicity(
     return train(labelled_sample(docs, labels, max_rows, max_bytes))
 
 
-def score_toxicity(docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD) -> DataFrame:
+def score_toxicity(
+    docs: DataFrame, model: ToxicityModel, threshold: float = THRESHOLD
+) -> DataFrame:
     """``doc_id``, ``score`` from 0 to 1, and ``predicted``: 1 from ``threshold`` upwards, else 0.
 
     The score depends on the text alone, and on every sentence of it. A null or empty text scores
@@ -88,7 +90,8 @@ def train(
         return ToxicityModel(nothing, np.array([0, 0, logit(sample.base_rate)]))
 
     suspicion, is_ordinary = _judge_words(sentences, sample.labels)
-    toxic = random.permutation(_witnesses(sentences, suspicion, in_toxic_text))[:_SENTENCES_PER_LABEL]
+    witnesses = _witnesses(sentences, suspicion, in_toxic_text)
+    toxic = random.permutation(witnesses)[:_SENTENCES_PER_LABEL]
     clean = random.permutation(np.flatnonzero(~in_toxic_text))
     some_clean = clean[: _SENTENCES_PER_LABEL // 2]
 
@@ -131,7 +134,9 @@ def _judge_words(sentences: Sentences, labels: np.ndarray) -> tuple[np.ndarray,
     return np.where(is_ordinary, np.tanh(z / _TYPICAL_Z), z)[forms], is_ordinary[forms]
 
 
-def _witnesses(sentences: Sentences, suspicion: np.ndarray, in_toxic_text: np.ndarray) -> np.ndarray:
+def _witnesses(
+    sentences: Sentences, suspicion: np.ndarray, in_toxic_text: np.ndarray
+) -> np.ndarray:
     """The sentences that are labelled toxic."""
     worst = sentences.combine(suspicion, np.maximum)
     worst_of_text = np.full(sentences.texts[-1] + 1, -np.inf)
@@ -148,7 +153,7 @@ def _top_words(sentences: Sentences, values: np.ndarray, count: int) -> list[str
 def _summary(sentences: Sentences, margins: np.ndarray, texts: int) -> np.ndarray:
     """Per text: how much alarm its worst passage raises, how much per word, and a constant.
 
-    Judging by a passage keeps insults from being diluted, and chance from adding up, in a long text.
+    So a long text neither dilutes its insults nor adds up false alarms.
     """
     # Whole numbers keep the running sums exact, whatever else is in the batch.
     alarm = ragged.bounds_of(np.rint(1000 * np.clip(margins, 0, 1)))

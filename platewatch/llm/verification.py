@@ -62,7 +62,7 @@ def _deal_into_tiles(guests: DataFrame, sets: DataFrame) -> DataFrame:
     sized = with_group_aggregates(
         guests, "leader", guests=F.count("*"), loose_load=load(~tied), tied_load=load(tied)
     )
-    loose_slices, tied_slices = (F.ceil(sized[name] / limit) for name in ("loose_load", "tied_load"))
+    loose_slices, tied_slices = F.ceil(sized.loose_load / limit), F.ceil(sized.tied_load / limit)
     lot = F.xxhash64("id")
     own = F.when(tied, loose_slices + F.pmod(lot, tied_slices)).otherwise(F.pmod(lot, loose_slices))
     partners = F.when(tied, loose_slices).otherwise(loose_slices + tied_slices)
@@ -81,8 +81,8 @@ def _link_tile(tile: pa.Table, minhash: MinHash) -> pa.Table:
     signatures = tile["signature"].combine_chunks().flatten().to_numpy().reshape(len(ids), -1)
     shingles = tile["shingles"].combine_chunks()
     sizes = shingles.value_lengths().to_numpy().astype(np.int64)
-    bounds, codes = ragged.bounds_of(sizes), shingles.flatten().dictionary_encode().indices.to_numpy()
-    last_holder = np.full(len(codes), -1)
+    codes = shingles.flatten().dictionary_encode().indices.to_numpy()
+    bounds, last_holder = ragged.bounds_of(sizes), np.full(len(codes), -1)
 
     labels = np.where(tied, tile["leader"].to_numpy(), ids)
     waiting = slices == tile["high_slice"][0].as_py()

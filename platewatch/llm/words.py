@@ -21,6 +21,7 @@ ASCII_NON_ALPHANUMERIC = bytes(byte for byte in range(128) if not chr(byte).isal
 SPANS = "array<struct<start: bigint, end: bigint>>"
 
 BATCH_BYTES = 1024**2
+_LONGEST_CACHED_WORD = 64
 _HASH_BASE = 0x9E3779B97F4A7C15
 
 
@@ -138,15 +139,21 @@ class Words:
 class WordCache:
     """Remembers a costly function of words, for about ``capacity`` words.
 
-    When it is full it keeps the half that came first, which is where the common words are.
+    When it is full it keeps the half that came first, which is where the common words are. Long
+    words, which hardly recur, are not kept at all.
     """
 
     def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 600_000):
         self._compute, self._capacity, self._known = compute, capacity, {}
 
     def __call__(self, words: list[bytes]) -> list:
+        """The function's values for distinct ``words``."""
         if len(self._known) >= self._capacity:
             self._known = dict(islice(self._known.items(), self._capacity // 2))
         missing = [word for word in words if word not in self._known]
         self._known.update(zip(missing, self._compute(missing), strict=True))
-        return list(map(self._known.__getitem__, words))
+        values = list(map(self._known.__getitem__, words))
+        for word in missing:
+            if len(word) > _LONGEST_CACHED_WORD:
+                del self._known[word]
+        return values

@@ -146,7 +146,8 @@ def test_without_both_labels_every_text_gets_the_base_rate(train):
 
 
 @pytest.mark.parametrize(
-    "score, fixture", [(score_quality, "quality_model"), (toxicity.score_toxicity, "toxicity_model")]
+    "score, fixture",
+    [(score_quality, "quality_model"), (toxicity.score_toxicity, "toxicity_model")],
 )
 def test_each_row_scores_as_its_text_does_alone(spark, request, score, fixture):
     model = request.getfixturevalue(fixture)
@@ -156,10 +157,12 @@ def test_each_row_scores_as_its_text_does_alone(spark, request, score, fixture):
     assert "Exchange" not in plan_of(result)
     found = sorted(result.collect(), key=lambda row: row.doc_id or 9)
     assert [row.doc_id for row in found] == [doc_id for doc_id, _ in rows]
-    assert [row.score for row in found] == pytest.approx([scores(model, t or "")[0] for _, t in rows])
+    alone = [scores(model, text or "")[0] for _, text in rows]
+    assert [row.score for row in found] == pytest.approx(alone)
     assert [row.predicted for row in found[-2:]] == [0, 1]
 
 
 def test_dropping_poor_documents_keeps_all_columns(spark, quality_model):
     docs = documents(spark, [(1, prose(1, 80)), (1, junk(1, 80)), (None, prose(2, 80))])
-    assert rows_of(drop_low_quality(docs, quality_model)) == rows_of(docs.where("text NOT LIKE '%|%'"))
+    kept = drop_low_quality(docs, quality_model)
+    assert rows_of(kept) == rows_of(docs.where("text NOT LIKE '%|%'"))

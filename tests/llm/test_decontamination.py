@@ -66,7 +66,7 @@ def test_overlaps_and_what_is_dropped(spark, limit):
     with settings(spark, {BENCHMARK_BYTES: str(limit)}):
         found, kept = benchmark_overlaps(docs, benchmark), drop_contaminated(docs, benchmark)
     assert ("Exchange" in plan_of(found)) == (limit == 70)
-    rows = [(r.doc_id, r.n_words, r.n_hit, tuple(r.item_ids), r.contaminated) for r in found.collect()]
+    rows = [(*row[:2], row.n_hit, tuple(row.item_ids), row.contaminated) for row in found.collect()]
     assert Counter(rows) == Counter((case[0], *case[2:]) for case in CASES)
     assert kept.columns == docs.columns
     assert rows_of(kept) == rows_of(docs.where("doc_id IN (3, 4, 6, 7, 8)"))

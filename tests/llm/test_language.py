@@ -9,7 +9,10 @@ from platewatch.llm.language_model import fit_language_model
 from tests.helpers import AS_IF_HUGE, settings
 from tests.llm.corpora import documents, prose
 
-SYLLABLES = {"de": ("sch", "ung", "ä", "ei", "en", "tz"), "en": ("th", "ing", "ly", "wh", "en", "ou")}
+SYLLABLES = {
+    "de": ("sch", "ung", "ä", "ei", "en", "tz"),
+    "en": ("th", "ing", "ly", "wh", "en", "ou"),
+}
 PAGES = "page_id long, url string, html string"
 
 
@@ -34,7 +37,7 @@ CASES = {
         f"<script>{HIDDEN}</script><p title='{HIDDEN}'>{text_in('en', 2, 20)}<!-- > {HIDDEN}",
         "en",
     ),
-    "a long page counts whole": (None, f"{text_in('en', 3, 9000)} {text_in('de', 3, 200_000)}", "de"),
+    "long pages count whole": (None, f"{text_in('en', 3, 9000)} {text_in('de', 3, 200_000)}", "de"),
 }
 # Nine pages in ten are English, so evidence must have odds above that to decide otherwise.
 NEIGHBOURS = {

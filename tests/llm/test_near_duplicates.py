@@ -30,8 +30,9 @@ def test_bands_are_the_longest_that_keep_misses_rare():
 
 
 def test_pairs_right_at_the_threshold_share_a_band_and_pass_the_signature_check():
-    sets = sets_of(*(numbered_words(f"p{pair}w", 0, end) for pair in range(500) for end in (89, 104)))
-    signatures, keys = (np.array(lists.to_pylist()) for lists in (sets.signatures(), sets.band_keys()))
+    sets = sets_of(*(numbered_words(f"p{n}w", 0, end) for n in range(500) for end in (89, 104)))
+    signatures = np.array(sets.signatures().to_pylist())
+    keys = np.array(sets.band_keys().to_pylist())
     equal = signatures[0::2] == signatures[1::2]
     assert sets.sizes[:2].tolist() == [85, 100] and equal.mean() == pytest.approx(0.85, abs=0.005)
     assert equal.sum(axis=1).min() >= STRICT.least_agreement
@@ -52,7 +53,7 @@ def test_groups_equal_brute_force_when_crowds_are_cut_into_tiles(spark):
     by_id = {50 - 3 * place: text for place, text in enumerate(texts)}
     groups = brute_force_groups({key: text for key, text in list(by_id.items())[:-2]}, 85)
     groups |= dict.fromkeys(list(by_id)[-2:], min(by_id))
-    expected = [(key, len(shingles(by_id[key])), group, key == group) for key, group in groups.items()]
+    expected = [(key, len(shingles(by_id[key])), groups[key], key == groups[key]) for key in by_id]
     assert 5 < len({groups[key] for key in list(by_id)[:60]}) < 55
 
     odd = [(None, base), (900, "x y"), (900, "x y"), (900, "two words"), (901, "x y")]

@@ -62,7 +62,9 @@ def test_a_realistic_mix_wastes_under_a_thousandth():
     assert len(bins_of(lengths, 4096)) < 1.001 * sum(lengths) / 4096
 
 
-@pytest.mark.parametrize("file, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)])
+@pytest.mark.parametrize(
+    "file, by_word", [("word_bpe_49k.json", True), ("byte_bpe_50k.json", False)]
+)
 def test_sequences_give_back_the_ids_of_every_whole_text(spark, file, by_word):
     path, capacity = os.path.join(os.environ["TOKENIZER_DIR"], file), 64
     texts = [None, "", " \n", "a " * 63, "a " * 64, "x" * 3000, prose("long", 30_000)]
@@ -83,7 +85,8 @@ def test_sequences_give_back_the_ids_of_every_whole_text(spark, file, by_word):
     tokenizer = Tokenizer.from_file(path)
     for doc_id, text in enumerate(texts):
         ids = [*tokenizer.encode(text or "", add_special_tokens=False).ids, 1]
-        assert restored[doc_id] == {at: ids[at : at + capacity] for at in range(0, len(ids), capacity)}
+        starts = range(0, len(ids), capacity)
+        assert restored[doc_id] == {start: ids[start : start + capacity] for start in starts}
     assert packed.where(F.col("start") != F.col("piece") * capacity).isEmpty()
 
 
@@ -94,3 +97,9 @@ def test_repeated_rows_and_null_ids_are_each_placed(spark):
     assert packed.columns == [*pieces.columns, "sequence_id"]
     assert rows_of(packed.drop("sequence_id", "offset")) == rows_of(pieces.drop("offset"))
     assert rows_of(packed, "sequence_id", "offset") == Counter([(0, 0), (0, 5), (1, 0), (1, 5)])
+
+
+def test_a_much_repeated_id_is_spread_over_the_shards(spark):
+    pieces = spark.range(3000).selectExpr("if(id % 3 = 0, 0, id) doc_id", "0 piece", "1L length")
+    shards = rows_of(pack_pieces(pieces, capacity=10**6, shard_pieces=100), "sequence_id")
+    assert len(shards) == 30 and max(shards.values()) < 200 and shards.total() == 3000

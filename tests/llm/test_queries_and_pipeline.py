@@ -94,7 +94,7 @@ def test_each_stage_acts_on_what_the_one_before_kept(spark, tmp_path):
     for (_, stage), gone in zip(filters, [junk, [0, 101], [104], [105]], strict=True):
         before, docs = docs, saved(stage(spark, docs, data_dir), "stage")
         assert docs.dtypes == first.dtypes
-        assert rows_of(docs, "doc_id") + Counter((one,) for one in gone) == rows_of(before, "doc_id")
+        assert rows_of(docs, "doc_id") + Counter(zip(gone)) == rows_of(before, "doc_id")
     changed = rows_of(docs, "doc_id", "text") - rows_of(first, "doc_id", "text")
     assert list(changed) == [(103, f"two {prose(103, 90)}")]
     assert docs.where("n_chars <> length(text)").isEmpty()

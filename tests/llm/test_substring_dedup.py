@@ -18,7 +18,8 @@ A, B, C, D = (prose(seed, 30) for seed in "abcd")
 
 
 def with_changes(*places):
-    return " ".join("changed" if at in places else word for at, word in enumerate(PARAGRAPH.split()))
+    words = enumerate(PARAGRAPH.split())
+    return " ".join("changed" if place in places else word for place, word in words)
 
 
 # Per case: the id, the text, and what must be left of it.

@@ -17,7 +17,8 @@ RULES = st.builds(Rule, st.sampled_from([ALLOW, BLOCK]), HOSTS, PATHS)
 def test_the_trie_finds_what_trying_every_rule_finds(rules, subdomain, rest):
     trie = RuleTrie(rules)
     for host, path in ((subdomain + rule.host, rule.path + rest) for rule in rules):
-        fitting = [r for r in rules if f".{host}".endswith(f".{r.host}") and path.startswith(r.path)]
+        of_host = [rule for rule in rules if f".{host}".endswith(f".{rule.host}")]
+        fitting = [rule for rule in of_host if path.startswith(rule.path)]
         expected = max(fitting, key=lambda rule: rule.precedence, default=None)
         assert trie.match(host.encode(), path.encode()) == expected
 

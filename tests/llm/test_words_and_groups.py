@@ -19,7 +19,8 @@ from platewatch.sources.files import Files
 from tests.helpers import frame, rows_of
 from tests.llm.corpora import smallest_reachable
 
-BATCHES = st.lists(st.text("aAbÉé \n\t\x0b\xa0", max_size=30).map(str.encode), min_size=1, max_size=5)
+TEXTS = st.text("aAbÉé \n\t\x0b\xa0", max_size=30).map(str.encode)
+BATCHES = st.lists(TEXTS, min_size=1, max_size=5)
 
 
 @given(BATCHES)
