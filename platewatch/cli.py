@@ -24,7 +24,6 @@ from platewatch.schemas import (
     GEOCODER_REPLY,
     INSPECTIONS,
     KINDS,
-    SCORE_REQUEST,
     SEARCH_POINT,
     VIOLATIONS,
     RecordKind,
@@ -88,7 +87,8 @@ class _Commands:
     def compact(self) -> None:
         """Combine the curated tables' small files, and print the folders no longer in use."""
         warehouse = self._warehouse
-        of_streams = [feeds.known_addresses(warehouse), requests.answers(warehouse)]
+        of_feeds = feeds.known_addresses, feeds.latest_scores, feeds.unmatched_violations
+        of_streams = [table(warehouse) for table in (*of_feeds, requests.answers)]
         for table in (warehouse.inspections, warehouse.violations, *of_streams):
             if table.exists():
                 table.compact()

@@ -4,11 +4,12 @@ import logging
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from platewatch.operators.execution import materialize, side_by_side
 from platewatch.plans import change_audits, quality
 from platewatch.plans.search_function import FUNCTION_NAME
-from platewatch.schemas import INSPECTIONS, VIOLATIONS
+from platewatch.schemas import INSPECTIONS, LONG, VIOLATIONS
 from platewatch.sources.feed_pages import broken_pages, page_records, parse_pages
 from platewatch.sources.warehouse import VIEW_NAME, Warehouse
 
@@ -52,12 +53,11 @@ def scan_pages(warehouse: Warehouse, pages: DataFrame) -> DataFrame:
 
 def check_search(spark: SparkSession, latitude: float, longitude: float, k: int) -> DataFrame:
     """What an SQL user of a served warehouse gets now: a search, and the size of the view."""
-    sizes = spark.sql(f"SELECT count(*), count(latitude, longitude) FROM {VIEW_NAME}").first()
-    return spark.sql(
-        "SELECT bigint(?) AS view_rows, bigint(?) AS view_located_rows, *"
-        f" FROM {FUNCTION_NAME}(?, ?, ?)",
-        [*sizes, latitude, longitude, k],
-    )
+    counts = "count(*) AS view_rows, count(latitude, longitude) AS view_located_rows"
+    sizes = spark.sql(f"SELECT {counts} FROM {VIEW_NAME}").first().asDict()
+    call = f"{FUNCTION_NAME}({float(latitude)}, {float(longitude)}, {int(k)})"
+    shown = (F.lit(size).cast(LONG).alias(name) for name, size in sizes.items())
+    return spark.sql(f"SELECT * FROM {call}").select(*shown, "*")
 
 
 def reconcile(warehouse: Warehouse, extracts: DataFrame) -> DataFrame:

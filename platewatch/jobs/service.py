@@ -68,7 +68,9 @@ def _entries(warehouse: Warehouse, pages: DataFrame, note: dict) -> list[tuple]:
     """The rows of the service log. Everything collected here has a few rows per run."""
     steps = warehouse.run_log.read().where(run_label().isin(note["runs"]))
     padding = field_audit(pages).groupBy("extracted_at", "feed_name").sum("padded_records")
-    before = {name: warehouse.curated(KINDS[name]).read(at) for name, at in note["versions"].items()}
+    before = {
+        name: warehouse.curated(kind).read(note["versions"][name]) for name, kind in KINDS.items()
+    }
 
     def growth(name: str) -> tuple[int, dict[datetime, int]]:
         """A table's rows before the runs, and the rows that each run inserted."""

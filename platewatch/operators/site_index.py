@@ -88,7 +88,8 @@ class SiteIndex:
         """Add to rows with a ``_site`` and its key the site's other ``columns``."""
         if not self._details:
             return found
-        return join_salted(materialize(found), self.sites.select("_site", *self._details), ["_site"])
+        details = self.sites.select("_site", *self._details)
+        return join_salted(materialize(found), details, ["_site"])
 
     @property
     def _details(self) -> list[str]:

@@ -41,7 +41,8 @@ def nearly_nearest_sites(
     snapped = searches.where(is_short).withColumn("_cell", cell)
 
     centre = ((F.col("_cell")[name] * step).alias(name) for name in POSITION)
-    centres = materialize(snapped.select("_cell").distinct()).select("_cell", *centre, "_cell.wanted")
+    cells = materialize(snapped.select("_cell").distinct())
+    centres = cells.select("_cell", *centre, "_cell.wanted")
     found = nearest_sites(index, centres, "_cell").groupBy("_cell")
     shared = found.agg(F.collect_list(F.struct(*index.columns.names)).alias("_sites"))
 

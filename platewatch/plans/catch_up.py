@@ -92,7 +92,7 @@ def _revised_stays(starts: DataFrame, arrivals: DataFrame, runs: list[str]) -> D
 
 
 def _pending_places(unlocated: DataFrame, geocoder: Geocoder) -> DataFrame:
-    """Per ``step`` and pending location key: its ``count`` of unlocated rows, and any new position."""
+    """Per ``step`` and pending location key: the ``count`` of unlocated rows, and any position."""
     # A key without a permit matches no row, so its address is not worth a call.
     query = F.when(F.col("permit_number").isNotNull(), address_query())
     asked = materialize(unlocated.withColumn("address_query", query))

@@ -25,7 +25,7 @@ def parse_pages(pages: DataFrame, record_type: str = RECORD) -> DataFrame:
 
 
 def field_text(field: str) -> Column:
-    """A field of the column ``record``, one of a page's ``records``. Numbers keep their spelling."""
+    """A field of ``record``, which is one of a page's ``records``. Numbers keep their spelling."""
     return unmark_numbers(F.col(f"record.{field}"))
 
 

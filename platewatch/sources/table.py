@@ -174,7 +174,7 @@ class Table:
         try:
             self.files.write(self._version_file(number), json.dumps(version._asdict()).encode())
         except FileExistsError:
-            raise StaleDraftError(f"Another job published version {number} of {self.path}") from None
+            raise StaleDraftError(f"Another job wrote version {number} of {self.path}") from None
         for follower, path in list(_FOLLOWERS.get(self.spark, {}).items()):
             if path == self.path:
                 follower(self.read())

@@ -82,7 +82,7 @@ class ArchiveTransport(Transport):
 
     Options: ``archive``, the archive's folder, and ``newest_only``. If that is "true", only the
     newest extract at or before ``as_of`` is served, which replays the service as it stood then.
-    A page is a share of the row groups of one file. Only the folders of the days asked for are read.
+    A page is a share of one file's row groups. Only the folders of the days asked for are read.
     """
 
     def pages(self, day: date) -> list[tuple[str, int, int]]:
@@ -90,10 +90,10 @@ class ArchiveTransport(Transport):
         files = system.get_file_info(FileSelector(f"{folder}/feed_day={day}", allow_not_found=True))
         shares = {
             file.path: math.ceil(file.size / ARCHIVE_PAGE_BYTES)
-            for file in files
+            for file in sorted(files, key=lambda file: file.path)
             if file.extension == "parquet"
         }
-        return [(path, share, shares[path]) for path in sorted(shares) for share in range(shares[path])]
+        return [(path, share, count) for path, count in shares.items() for share in range(count)]
 
     def fetch(self, day: date, page: tuple[str, int, int]) -> Reply:
         path, share, shares = page

@@ -138,7 +138,8 @@ def test_sql_sees_whatever_a_job_publishes(spark, warehouse):
 
     setup.set_up(warehouse)
     assert scores() == [[], []]
-    load.load_extracts(Warehouse(spark, warehouse.root), INSPECTIONS, extracts(spark, (1, "1", "90")))
+    same_folder = Warehouse(spark, warehouse.root)
+    load.load_extracts(same_folder, INSPECTIONS, extracts(spark, (1, "1", "90")))
     assert scores() == [[(90,)], [(90,)]]
     setup.serve(workspace.empty_warehouse(spark))
     warehouse.inspections.compact()

@@ -60,7 +60,7 @@ def test_the_refresh_job_takes_pages_from_the_source(spark, warehouse, service):
     assert [step[2:5] for step in steps] == outcomes
 
 
-def test_runs_against_the_service_save_pages_log_and_restart(spark, warehouse, service, monkeypatch):
+def test_service_runs_save_pages_log_and_restart(spark, warehouse, service, monkeypatch):
     place = dict.fromkeys(["inspection_id", *LOCATION_KEY], "x")
     warehouse.inspections.publish(frame(spark, [place], INSPECTIONS.curated))
     body = '{"status": "OK", "results": [{"geometry": {"location": {"lat": 1, "lng": 2}}}]}'
@@ -69,7 +69,8 @@ def test_runs_against_the_service_save_pages_log_and_restart(spark, warehouse, s
         "inspections": service | {"failing": "2024-03-01 count"},
         "violations": service | {"failing": "2024-01-10 2", "status": INCOMPLETE},
     }
-    runs = empty, short, uncounted = [datetime(2023, 6, 1), datetime(2024, 1, 31), datetime(2024, 3, 1)]
+    runs = [datetime(2023, 6, 1), datetime(2024, 1, 31), datetime(2024, 3, 1)]
+    empty, short, uncounted = runs
     with stop_before_publishing(monkeypatch, "stage/service_log"):
         run_service(warehouse, feeds, geocoder, *runs)
     assert rows_of(run_service(warehouse, feeds, geocoder, *runs)) == Counter(

@@ -104,7 +104,8 @@ SCORES = "score last_inspection_score prior_inspection_score"
 HISTORY = {
     "inspection_history": table(
         f"inspection_id {SCORES}",
-        *[("1", "P", None, "P"), ("1", "P", None, "P"), (None, "90", "p", " P"), ("2", "", "P", "")],
+        *[("1", "P", None, "P")] * 2,
+        *[(None, "90", "p", " P"), ("2", "", "P", "")],
         source_file="a.csv",
     )
 }
@@ -133,7 +134,8 @@ PLACES = {
     "geocoder_replies": [reply("1+Oak", result(0, 3)), reply("1+Oka", result(0, 4))],
     "initial_geocodes": table(
         "permit_number address latitude longitude",
-        *[("C", "2 Elm", None, 1), ("C", "2 Elm", 8, 1), ("C", "2 Elm", 7, 9), (None, "1 Oka", 1, 1)],
+        *[("C", "2 Elm", None, 1), ("C", "2 Elm", 8, 1), ("C", "2 Elm", 7, 9)],
+        (None, "1 Oka", 1, 1),
         **TOWN,
     ),
 }
@@ -240,7 +242,12 @@ EXAMPLES = {
     "load_violations": Example(
         OCCURRENCES,
         "inspection_item inspection_type num_item_violations created_ymd updated_ymd",
-        [("x", "-", 1, T0, T2), ("x", "", 1, T1, T1), ("y", "-", 2, T1, T2), ("gone", "-", 4, T0, None)],
+        [
+            ("x", "-", 1, T0, T2),
+            ("x", "", 1, T1, T1),
+            ("y", "-", 2, T1, T2),
+            ("gone", "-", 4, T0, None),
+        ],
     ),
     "withdrawn_violations": Example(
         OCCURRENCES,
@@ -267,7 +274,8 @@ EXAMPLES = {
     "feed_field_audit": Example(
         {
             "feed_pages": [
-                pages(("inspections", T1, [{"a": None, "b": 1}, {}]))[0] | {"field_list": '["a", "b"]'}
+                pages(("inspections", T1, [{"a": None, "b": 1}, {}]))[0]
+                | {"field_list": '["a", "b"]'}
             ]
         },
         "field_name declaring_pages present_records padded_records",
@@ -283,7 +291,9 @@ EXAMPLES = {
         [("1", "P", 2), (None, "p", 1), (None, " P", 1), ("2", "", 1)],
     ),
     "bad_keys": Example(
-        HISTORY, "inspection_id problem row_count", [("1", "repeated_key", 2), (None, "null_key", 1)]
+        HISTORY,
+        "inspection_id problem row_count",
+        [("1", "repeated_key", 2), (None, "null_key", 1)],
     ),
     "raw_column_profile": Example(
         HISTORY,
@@ -364,7 +374,10 @@ EXAMPLES = {
     "geocode_coverage": Example(
         PLACES,
         "level city located_share pending_places",
-        [("zipcode", "Elm", 0.5, 3), ("city", "Elm", 0.5, 3), ("state", None, 0.5, 3), ("all", None, 0.5, 3)],
+        [
+            *[("zipcode", "Elm", 0.5, 3), ("city", "Elm", 0.5, 3)],
+            *[("state", None, 0.5, 3), ("all", None, 0.5, 3)],
+        ],
     ),
     "refresh_inspections": Example(
         RUNS,
