@@ -4,11 +4,13 @@ Grouping every window of every text would shuffle one row per word. So the texts
 (Schleimer, Wilkerson and Aiken, SIGMOD 2003): a window's *anchor* is the smallest hash of the
 shorter runs inside it. Equal windows have equal anchors, and neighbouring windows mostly share
 theirs. Only the windows whose anchor occurs in two documents are compared, and none is missed.
+Whole copies of an earlier text, the commonest repeats, are settled first and take no part in this.
 """
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+import xxhash
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -17,17 +19,32 @@ from platewatch.llm.groups import with_group_aggregates
 from platewatch.llm.scratch import Save
 from platewatch.llm.similarity import TEXT_KEY
 from platewatch.llm.words import Words, text_function
-from platewatch.operators.joins import split_by_key
+from platewatch.operators.execution import materialize
+from platewatch.operators.joins import join_lookup, split_by_key
 
 
 def repeated_passages(texts: DataFrame, min_words: int, save: Save) -> DataFrame:
     """``TEXT_KEY``, ``start`` and ``end`` of the repeated runs of at least ``min_words`` words."""
-    suspects = save(_shared_anchors(texts, min_words, save))
+    winnowed = save(_winnowed(texts.where(F.col("doc_id").isNotNull()), min_words))
+    copies = materialize(_later_than_first(winnowed.drop("anchors"), "digest"))
+    originals = join_lookup(winnowed, copies.select(*TEXT_KEY), TEXT_KEY, "left_anti")
+
+    suspects = save(_shared_anchors(originals))
     needed = split_by_key(texts, suspects, ["doc_id"]).matched
     windows = save(_anchored_windows(needed.join(suspects, "doc_id"), min_words))
-    dated = with_group_aggregates(windows, "hash", first_doc_id=F.min("doc_id"))
-    repeats = dated.where(F.col("doc_id") > F.col("first_doc_id")).groupBy(*TEXT_KEY)
-    listed = repeats.agg(F.sort_array(F.collect_set("start")).alias("starts"))
+    runs = _as_runs(_later_than_first(windows, "hash"), min_words)
+    return runs.union(copies.select(*TEXT_KEY, F.lit(0), "n_words"))
+
+
+def _later_than_first(rows: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` a document with a smaller id has too."""
+    dated = with_group_aggregates(rows, key, first_doc_id=F.min("doc_id"))
+    return dated.where(F.col("doc_id") > F.col("first_doc_id"))
+
+
+def _as_runs(windows: DataFrame, length: int) -> DataFrame:
+    """Join the windows of each text that follow each other word by word."""
+    listed = windows.groupBy(*TEXT_KEY).agg(F.sort_array(F.collect_set("start")).alias("starts"))
 
     def without_neighbour(step: int) -> Column:
         return F.array_except("starts", F.transform("starts", lambda start: start - step))
@@ -35,24 +52,37 @@ def repeated_passages(texts: DataFrame, min_words: int, save: Save) -> DataFrame
     runs = F.zip_with(
         without_neighbour(-1),
         without_neighbour(+1),
-        lambda first, last: F.struct(first.alias("start"), (last + min_words).alias("end")),
+        lambda first, last: F.struct(first.alias("start"), (last + length).alias("end")),
     )
     return listed.select(*TEXT_KEY, F.inline(runs))
 
 
-def _shared_anchors(texts: DataFrame, length: int, save: Save) -> DataFrame:
-    """``doc_id`` and its ``anchors`` that another document has too, if there are any."""
+def _winnowed(texts: DataFrame, length: int) -> DataFrame:
+    """``TEXT_KEY``, ``n_words``, ``digest`` and ``anchors`` of the texts that have a window."""
 
     def winnow(batch: list[bytes]) -> pa.Array:
-        owners, _, anchors = _windows(Words(batch), length)
+        words = Words(batch)
+        owners, _, anchors = _windows(words, length)
         is_new = (np.diff(owners, prepend=-1) > 0) | (anchors != np.roll(anchors, 1))
-        return ragged.as_lists(ragged.bounds_by_owner(owners[is_new], len(batch)), anchors[is_new])
+        bounds = ragged.bounds_by_owner(owners[is_new], len(batch))
+        return ragged.as_structs(
+            n_words=words.counts,
+            digest=pa.array(map(xxhash.xxh3_128_digest, batch), pa.binary()),
+            anchors=ragged.as_lists(bounds, anchors[is_new]),
+        )
+
+    result_type = "struct<n_words: long, digest: binary, anchors: array<long>>"
+    found = text_function(texts.sparkSession, winnow, result_type)("text").alias("found")
+    rows = texts.select(*TEXT_KEY, found).select(*TEXT_KEY, "found.*")
+    return rows.where(F.col("n_words") >= length)
 
-    winnowed = text_function(texts.sparkSession, winnow, "array<bigint>")("text")
-    anchors = save(texts.select("doc_id", F.explode(winnowed).alias("anchor")))
+
+def _shared_anchors(winnowed: DataFrame) -> DataFrame:
+    """``doc_id`` and its ``anchors`` that another document has too, if there are any."""
+    anchors = winnowed.select("doc_id", F.explode("anchors").alias("anchor"))
     spread = with_group_aggregates(anchors, "anchor", low=F.min("doc_id"), high=F.max("doc_id"))
-    shared = spread.where("low < high AND doc_id IS NOT NULL")
-    return shared.groupBy("doc_id").agg(F.collect_set("anchor").alias("anchors"))
+    by_document = spread.where("low < high").groupBy("doc_id")
+    return by_document.agg(F.collect_set("anchor").alias("anchors"))
 
 
 def _anchored_windows(texts: DataFrame, length: int) -> DataFrame:

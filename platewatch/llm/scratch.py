@@ -29,6 +29,8 @@ def scratch_tables(spark: SparkSession, purpose: str) -> Iterator[Save]:
     finally:
         path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")(folder)
         path.getFileSystem(spark._jsc.hadoopConfiguration()).delete(path, True)
+        # Spark frees the shuffle files of finished steps only after a garbage collection.
+        spark._jvm.System.gc()
 
 
 def _round_trip(rows: DataFrame, path: str) -> DataFrame:
