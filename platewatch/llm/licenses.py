@@ -107,12 +107,17 @@ def _templates(spark: SparkSession, notices: Sequence[Notice]) -> DataFrame:
 
 
 def _windows(docs: DataFrame, known: DataFrame) -> DataFrame:
-    """The windows that hold ``known`` shingles: those ``shingles``, and where each is ``found``."""
+    """The windows that hold ``known`` shingles: those ``shingles``, and where first ``found``."""
     relevant = _shingles(docs).join(F.broadcast(known), "shingle")
     latest = F.floor(F.col("position") / F.col("step"))
     in_windows = relevant.withColumn("window", F.explode(F.array(latest - 1, latest)))
-    found = F.sort_array(F.collect_set(F.struct("position", "shingle"))).alias("found")
-    windows = in_windows.groupBy("doc_id", "step", "window").agg(found)
+    entries = F.sort_array(F.collect_set(F.struct("position", "shingle"))).alias("entries")
+
+    def is_first(entry: Column, place: Column) -> Column:
+        return F.array_position("entries.shingle", entry["shingle"]) == place + 1
+
+    windows = in_windows.groupBy("doc_id", "step", "window").agg(entries)
+    windows = windows.select("doc_id", "step", F.filter("entries", is_first).alias("found"))
     return windows.withColumn("shingles", F.col("found.shingle"))
 
 
