@@ -327,11 +327,8 @@ EXAMPLES = {
     "reconcile_with_feed": Example(
         CORRECTIONS,
         "inspection_id problem last_seen in_window differing_columns",
-        [
-            ("1", "stale", T2, False, "score"),
-            ("2", "missing", T2, False, None),
-            # The unreadable row of the last extract is undated, so the windowed load took "3".
-        ],
+        # The unreadable row of the last extract is undated, so the windowed load took "3".
+        [("1", "stale", T2, False, "score"), ("2", "missing", T2, False, None)],
     ),
     "geocode_enrich": Example(
         {
