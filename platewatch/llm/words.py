@@ -1,6 +1,6 @@
 """Batches of texts inside a task: how they get there, and their words as NumPy arrays."""
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from functools import cached_property
 from itertools import islice
 
@@ -35,15 +35,13 @@ def text_function(
     """
     ship_package(spark)
 
-    def in_batches(*columns: pa.Array) -> pa.Array:
-        texts = columns[0].cast(pa.large_binary()).fill_null(b"")
-        batches = ragged.slices_within(pc.binary_length(texts).to_numpy(), BATCH_BYTES)
-        return pa.concat_arrays(
-            [
-                compute(as_bytes(texts[batch]), *(column[batch] for column in columns[1:]))
-                for batch in batches
-            ]
-        )
+    def in_batches(deliveries: Iterator[tuple[pa.Array, ...]]) -> Iterator[pa.Array]:
+        for delivery in deliveries:
+            texts, *others = delivery if isinstance(delivery, tuple) else [delivery]
+            lengths = pc.binary_length(texts).fill_null(0).to_numpy()
+            for batch in ragged.slices_within(lengths, BATCH_BYTES):
+                filled = as_bytes(texts[batch].fill_null(""))
+                yield compute(filled, *(column[batch] for column in others))
 
     # The mark keeps Spark from copying the costly call into filters on its result.
     return F.arrow_udf(in_batches, result_type).asNondeterministic()
@@ -143,7 +141,7 @@ class WordCache:
     words, which hardly recur, are not kept at all.
     """
 
-    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 600_000):
+    def __init__(self, compute: Callable[[list[bytes]], list], capacity: int = 500_000):
         self._compute, self._capacity, self._known = compute, capacity, {}
 
     def __call__(self, words: list[bytes]) -> list:
