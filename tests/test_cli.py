@@ -42,7 +42,7 @@ def test_the_streams_keep_their_tables(spark, odd_dir, tmp_path):
     def check(query, table, command, *arguments):
         assert main([command, warehouse.root, *arguments]) == 0
         expected = duck(odd_dir).sql(STATEMENTS[f"stream_{query}"]).to_arrow_table()
-        assert_same_rows(table.read().toArrow(), expected)
+        assert_same_rows(table.read().drop("last_run").toArrow(), expected)
 
     warehouse = workspace.stored_warehouse(spark, odd_dir)
     visits, cited, asked = map(landed, ("inspection_feed", "violation_feed", "score_requests"))
