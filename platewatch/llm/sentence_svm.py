@@ -1,7 +1,7 @@
 """A support vector machine on sentences, under a string kernel, with Nyström landmarks.
 
-The kernel of two sentences is the sum of the ``SubsequenceKernel`` over their pairs of words. A
-sentence's margin is therefore a sum over its words, and each distinct word is evaluated once.
+The kernel of two sentences is the sum of the ``SubsequenceKernel`` over the pairs of their distinct
+words. A sentence's margin is therefore a sum over its words, and each word is evaluated just once.
 """
 
 import re
@@ -30,17 +30,20 @@ class Sentences:
     """The sentences of some texts. One ends with its line, or with a word that ends in . ! or ?
 
     ``codes`` gives each word's place in ``vocabulary``, ``bounds`` the sentences' words, and
-    ``texts`` the text of each sentence.
+    ``texts`` the text of each sentence. A word that recurs in a sentence is listed only once.
     """
 
     def __init__(self, texts: list[bytes]):
         words = Words(texts)
-        self.vocabulary, self.codes = words.encoded()
+        self.vocabulary, codes = words.encoded()
         is_last = np.isin(np.frombuffer(words.data, np.uint8)[words.ends - 1], list(b".!?"))
         ends = np.union1d(words.line_bounds(), np.flatnonzero(is_last) + 1)
-        places = ragged.ranges(0, np.diff(ends))
-        self.bounds = np.append(np.flatnonzero(places % MAX_SENTENCE_WORDS == 0), len(words))
-        self.lengths, self.texts = np.diff(self.bounds), words.text_of(self.bounds[:-1])
+        opens = ragged.ranges(0, np.diff(ends)) % MAX_SENTENCE_WORDS == 0
+        sentences = np.cumsum(opens) - 1
+        firsts = np.sort(np.unique(sentences * len(self.vocabulary) + codes, return_index=True)[1])
+        self.codes, self.texts = codes[firsts], words.text_of(np.flatnonzero(opens))
+        self.bounds = ragged.bounds_by_owner(sentences[firsts], len(self.texts))
+        self.lengths = np.diff(self.bounds)
 
     @cached_property
     def plain_vocabulary(self) -> list[str]:

@@ -25,9 +25,9 @@ PASSAGE_SENTENCES = 40
 _TYPICAL_Z, _TYPICAL_RATIO = 3.5, 10
 # At most so many sentences of each label train the machine.
 _SENTENCES_PER_LABEL = 10_000
-# Between these margins, the alarm that a sentence raises goes from none to full. Clean sentences
-# lie at -1 or below, and disguised insults often just short of 0.
-_ALARM_MARGINS = (-0.75, 0.25)
+# The alarm, in thousandths, that a sentence raises at these margins. Clean sentences lie at -1,
+# disguised insults often just short of 0, single insults up to 2, and several ones beyond that.
+_MARGINS, _ALARMS = (-0.75, 0.25, 2.0, 3.5), (0, 1000, 1000, 2000)
 
 
 class ToxicityModel(NamedTuple):
@@ -159,7 +159,7 @@ def _summary(sentences: Sentences, margins: np.ndarray, texts: int) -> np.ndarra
     So a long text neither dilutes its insults nor adds up false alarms.
     """
     # Whole numbers keep the running sums exact, whatever else is in the batch.
-    alarm = ragged.bounds_of(np.rint(np.interp(margins, _ALARM_MARGINS, (0, 1000))))
+    alarm = ragged.bounds_of(np.rint(np.interp(margins, _MARGINS, _ALARMS)))
     starts = np.arange(len(margins))
     bounds = ragged.bounds_by_owner(sentences.texts, texts)
     ends = np.minimum(starts + PASSAGE_SENTENCES, bounds[sentences.texts + 1])
