@@ -29,7 +29,7 @@ def check_selected(request, check, data_dir, overrides=None):
     def run(name):
         session = spark.newSession()
         with settings(session, overrides or {}):
-            check(session, name, data_dir)
+            return check(session, name, data_dir)
 
     with ThreadPoolExecutor(AT_A_TIME) as pool:
         names = (test.callspec.params["name"] for test in tests)
