@@ -6,7 +6,8 @@ from pyspark.sql import functions as F
 
 from platewatch.llm.minhash import MinHash
 from platewatch.llm.scratch import scratch_tables
-from platewatch.llm.similarity import keyed_texts, similar_spans
+from platewatch.llm.similarity import similar_spans
+from platewatch.llm.texts import TEXT_KEY, keyed_texts
 from platewatch.llm.words import Words
 from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
@@ -24,9 +25,30 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
     results, and different texts under one id are judged apart. Only ``doc_id`` and ``text`` are
     read, and an empty table gives an empty result.
     """
+    return _groups(docs, minhash).drop("version")
+
+
+def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
+    """The rows that ``near_duplicate_groups`` keeps, with all their columns.
+
+    Rows with the same id and text stay once: the one that comes first when written as JSON.
+    Different texts under one id each stay or go by their own verdict.
+    """
+    verdicts = _groups(docs, minhash).dropna(subset="doc_id").groupBy(*TEXT_KEY, "kept").count()
+    affected = materialize(verdicts.where("NOT kept OR count > 1"))
+    rows = keyed_texts(docs, F.struct("*").alias("row")).drop("text")
+    kept = join_lookup(rows, affected.select(*TEXT_KEY), TEXT_KEY, "left_anti")
+    repeated = affected.where("kept").select(*TEXT_KEY)
+    if repeated.count():
+        copies = join_lookup(rows, repeated, TEXT_KEY, "left_semi").groupBy(*TEXT_KEY)
+        kept = kept.unionByName(copies.agg(F.min_by("row", F.to_json("row")).alias("row")))
+    return kept.select("row.*").to(docs.schema.toNullable())
+
+
+def _groups(docs: DataFrame, minhash: MinHash) -> DataFrame:
     with scratch_tables(docs.sparkSession, "near-duplicates") as save:
         groups = similar_spans(keyed_texts(docs), _whole_texts, minhash, save).select(
-            "doc_id",
+            *TEXT_KEY,
             F.col("size").alias("n_shingles"),
             F.col("first_doc_id").alias("component_id"),
             F.col("doc_id").eqNullSafe(F.col("first_doc_id")).alias("kept"),
@@ -34,22 +56,5 @@ def near_duplicate_groups(docs: DataFrame, minhash: MinHash = MinHash()) -> Data
         return materialize(groups)
 
 
-def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataFrame:
-    """The rows that ``near_duplicate_groups`` keeps, with all their columns.
-
-    An id stays if any of its rows is kept, and then with one row: that of its greatest text.
-    """
-    ids = near_duplicate_groups(docs, minhash).where(F.col("doc_id").isNotNull()).groupBy("doc_id")
-    verdicts = ids.agg(F.bool_or("kept").alias("kept"), F.count("*").alias("rows"))
-    affected = materialize(verdicts.where("NOT kept OR rows > 1"))
-    kept = join_lookup(docs, affected.select("doc_id"), ["doc_id"], "left_anti")
-    repeated_ids = affected.where("kept").select("doc_id")
-    if repeated_ids.count():
-        repeated = join_lookup(docs, repeated_ids, ["doc_id"], "left_semi").groupBy("doc_id")
-        once = repeated.agg(F.max_by(F.struct("*"), F.struct("text")).alias("row"))
-        kept = kept.unionByName(once.select("row.*"))
-    return kept.to(docs.schema.toNullable())
-
-
 def _whole_texts(words: Words) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     return np.arange(len(words.counts)), words.bounds[:-1], words.bounds[1:]

@@ -17,10 +17,10 @@ from pyspark.sql import functions as F
 from platewatch.llm import ragged
 from platewatch.llm.groups import with_group_aggregates
 from platewatch.llm.scratch import Save
-from platewatch.llm.similarity import TEXT_KEY
+from platewatch.llm.texts import TEXT_KEY, with_findings
 from platewatch.llm.words import Words, text_function
 from platewatch.operators.execution import materialize
-from platewatch.operators.joins import join_lookup, split_by_key
+from platewatch.operators.joins import join_lookup
 
 
 def repeated_passages(texts: DataFrame, min_words: int, save: Save) -> DataFrame:
@@ -29,9 +29,8 @@ def repeated_passages(texts: DataFrame, min_words: int, save: Save) -> DataFrame
     copies = materialize(_later_than_first(winnowed.drop("anchors"), "digest"))
     originals = join_lookup(winnowed, copies.select(*TEXT_KEY), TEXT_KEY, "left_anti")
 
-    suspects = save(_shared_anchors(originals))
-    needed = split_by_key(texts, suspects, ["doc_id"]).matched
-    windows = save(_anchored_windows(needed.join(suspects, "doc_id"), min_words))
+    suspects = with_findings(texts, materialize(_shared_anchors(originals)))
+    windows = save(_anchored_windows(suspects, min_words))
     runs = _as_runs(_later_than_first(windows, "hash"), min_words)
     return runs.union(copies.select(*TEXT_KEY, F.lit(0), "n_words"))
 
@@ -78,11 +77,11 @@ def _winnowed(texts: DataFrame, length: int) -> DataFrame:
 
 
 def _shared_anchors(winnowed: DataFrame) -> DataFrame:
-    """``doc_id`` and its ``anchors`` that another document has too, if there are any."""
-    anchors = winnowed.select("doc_id", F.explode("anchors").alias("anchor"))
+    """``TEXT_KEY`` and those ``anchors`` that another document has too, if there are any."""
+    anchors = winnowed.select(*TEXT_KEY, F.explode("anchors").alias("anchor"))
     spread = with_group_aggregates(anchors, "anchor", low=F.min("doc_id"), high=F.max("doc_id"))
-    by_document = spread.where("low < high").groupBy("doc_id")
-    return by_document.agg(F.collect_set("anchor").alias("anchors"))
+    by_text = spread.where("low < high").groupBy(*TEXT_KEY)
+    return by_text.agg(F.collect_set("anchor").alias("anchors"))
 
 
 def _anchored_windows(texts: DataFrame, length: int) -> DataFrame:

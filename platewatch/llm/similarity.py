@@ -20,27 +20,20 @@ from platewatch.llm.groups import with_group_aggregates
 from platewatch.llm.minhash import MinHash, ShingleSets
 from platewatch.llm.scratch import Save
 from platewatch.llm.stars import star_components
+from platewatch.llm.texts import TEXT_KEY, with_findings
 from platewatch.llm.verification import verified_links
 from platewatch.llm.words import Words, text_function
 from platewatch.operators.execution import materialize
-from platewatch.operators.joins import join_lookup, split_by_key
+from platewatch.operators.joins import join_lookup
 
 # Gives the spans of a batch in order: the text that each is in, its first word and its end.
 SpanFinder = Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
-# ``version`` tells different texts under one id apart.
-TEXT_KEY = ["doc_id", "version"]
-
 _SKETCHES = """array<struct<
     start: bigint, end: bigint, size: bigint, fingerprint: binary, bands: array<bigint>>>"""
 _SETS = "array<struct<id: bigint, shingles: array<bigint>, signature: array<int>>>"
 
 
-def keyed_texts(docs: DataFrame, *more) -> DataFrame:
-    """``TEXT_KEY``, ``text`` and any ``more`` columns of documents."""
-    return docs.select("doc_id", F.hash("text").alias("version"), "text", *more)
-
-
 def similar_spans(
     texts: DataFrame, find_spans: SpanFinder, minhash: MinHash, save: Save
 ) -> DataFrame:
@@ -62,7 +55,7 @@ def similar_spans(
 
     meetings = materialize(_meetings(originals, save))
     members = materialize(placed.join(meetings, "id", "left_semi").drop("original"))
-    sets = save(_sets(texts, members, minhash))
+    sets = _sets(texts, members, minhash, save)
     components = star_components(verified_links(meetings, sets, minhash))
 
     linked = materialize(members.join(components, "node"))
@@ -112,8 +105,8 @@ def _meetings(originals: DataFrame, save: Save) -> DataFrame:
     return led.select(F.col("best.id").alias("leader"), "id").distinct()
 
 
-def _sets(texts: DataFrame, spans: DataFrame, minhash: MinHash) -> DataFrame:
-    """``id``, ``shingles`` and ``signature`` of the given spans."""
+def _sets(texts: DataFrame, spans: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
+    """A saved table of ``id``, ``shingles`` and ``signature``, with each of the spans once."""
 
     def shingle(batch: list[bytes], wanted: pa.ListArray) -> pa.Array:
         words = Words(batch)
@@ -124,7 +117,8 @@ def _sets(texts: DataFrame, spans: DataFrame, minhash: MinHash) -> DataFrame:
         return ragged.as_lists(ragged.bounds_of(wanted.value_lengths().to_numpy()), found)
 
     listed = F.collect_list(F.struct("id", "start", "end")).alias("wanted")
-    needed = split_by_key(texts, spans, ["doc_id"]).matched
-    rows = needed.join(spans.groupBy(*TEXT_KEY).agg(listed), TEXT_KEY)
-    sets = text_function(texts.sparkSession, shingle, _SETS)("text", "wanted")
-    return rows.select(F.inline(sets))
+    rows = with_findings(texts, materialize(spans.groupBy(*TEXT_KEY).agg(listed)))
+    of_row = text_function(texts.sparkSession, shingle, _SETS)("text", "wanted")
+    sets = save(rows.select(F.inline(of_row)))
+    # A repeated row gives its sets once per copy, and every later join would multiply those.
+    return sets if sets.count() == spans.count() else save(sets.dropDuplicates(["id"]))

@@ -17,10 +17,10 @@ from platewatch.llm import ragged
 from platewatch.llm.minhash import MinHash
 from platewatch.llm.passages import repeated_passages
 from platewatch.llm.scratch import scratch_tables
-from platewatch.llm.similarity import TEXT_KEY, keyed_texts, similar_spans
+from platewatch.llm.similarity import similar_spans
+from platewatch.llm.texts import TEXT_KEY, keyed_texts, split_by_findings
 from platewatch.llm.words import SPANS, Words, text_function
 from platewatch.operators.execution import materialize
-from platewatch.operators.joins import split_by_key
 
 MIN_WORDS = 50
 PARAGRAPH_MINHASH = MinHash(hashes=100, miss=1e-3)
@@ -56,14 +56,16 @@ def without_repeats(
 
 
 def _cut(rows: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
-    """Replace ``text`` and add ``removed``. Texts without repeats bypass the rewriting."""
+    """Replace ``text`` and add ``removed``. Texts without repeats never go to Python."""
     repeats = _repeats(rows.select(*TEXT_KEY, "text"), min_words, minhash)
-    affected, clean = split_by_key(rows, repeats, ["doc_id"])
+    affected, clean = split_by_findings(rows, repeats)
     cut = text_function(rows.sparkSession, _cut_spans, f"struct<text: binary, removed: {SPANS}>")
+    has_repeats = F.col("spans").isNotNull()
+    remaining = F.when(has_repeats, F.col("cut.text").cast("string")).otherwise(F.col("text"))
     rewritten = (
         affected.join(repeats, TEXT_KEY, "left")
-        .withColumn("cut", cut("text", "spans"))
-        .withColumn("text", F.when(F.col("text").isNotNull(), F.col("cut.text").cast("string")))
+        .withColumn("cut", cut(F.when(has_repeats, F.col("text")), "spans"))
+        .withColumn("text", remaining)
         .select(*rows.columns, "cut.removed")
     )
     return rewritten.unionByName(clean.withColumn("removed", F.array().cast(SPANS)))

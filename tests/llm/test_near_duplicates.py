@@ -5,7 +5,7 @@ import pytest
 
 from platewatch.llm import verification
 from platewatch.llm.minhash import MinHash, ShingleSets
-from platewatch.llm.near_duplicates import near_duplicate_groups
+from platewatch.llm.near_duplicates import drop_near_duplicates, near_duplicate_groups
 from platewatch.llm.words import Words
 from tests.helpers import AS_IF_HUGE, rows_of, settings
 from tests.llm.corpora import brute_force_groups, documents, edited, prose, shingles
@@ -64,16 +64,40 @@ def test_groups_equal_brute_force_when_crowds_are_cut_into_tiles(spark):
         assert rows_of(result) == Counter(expected)
 
 
-def test_a_large_group_of_copies_needs_no_tiles(spark, monkeypatch):
-    base, dealt, deal = prose("base", 400), [], verification._deal_into_tiles
+@pytest.fixture
+def dealt(monkeypatch):
+    """The number of rows that each search for near copies deals into tiles."""
+    counts, deal = [], verification._deal_into_tiles
 
     def counted(*arguments):
         rows = deal(*arguments)
-        dealt.append(rows.count())
+        counts.append(rows.count())
         return rows
 
     monkeypatch.setattr(verification, "_deal_into_tiles", counted)
+    return counts
+
+
+def test_a_large_group_of_copies_needs_no_tiles(spark, dealt):
+    base = prose("base", 400)
     texts = [edited(base, seed, 1) for seed in range(1500)] + [base] * 1500
     result = near_duplicate_groups(documents(spark, enumerate(texts)), STRICT)
     assert rows_of(result, "component_id", "kept") == {(0, True): 1, (0, False): 2999}
     assert dealt == [0]
+
+
+def test_repeated_rows_are_compared_only_once(spark, dealt):
+    base = prose("base", 150)
+    texts = {seed: edited(base, seed, 2) for seed in range(8)}
+    result = near_duplicate_groups(documents(spark, [*texts.items()] * 12), STRICT)
+    expected = dict.fromkeys(brute_force_groups(texts, 85).items(), 12)
+    assert rows_of(result, "doc_id", "component_id") == expected
+    assert 0 < dealt[0] < len(texts) ** 2
+
+
+def test_dropping_judges_each_text_of_an_id_and_keeps_a_repeated_row_once(spark):
+    first, second, third = sorted(prose(seed, 80) for seed in range(3))
+    staying = [(1, third), (2, first), (2, second), (2, None), (None, third), (None, third)]
+    docs = documents(spark, [*staying, (2, third), (2, first), (2, None), (3, second)])
+    kept = drop_near_duplicates(docs)
+    assert kept.dtypes == docs.dtypes and rows_of(kept) == rows_of(documents(spark, staying))

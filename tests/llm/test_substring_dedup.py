@@ -5,9 +5,10 @@ import pytest
 
 from platewatch.llm.passages import repeated_passages
 from platewatch.llm.scratch import scratch_tables
-from platewatch.llm.similarity import keyed_texts
 from platewatch.llm.substring_dedup import remove_repeats
-from tests.helpers import AS_IF_HUGE, settings
+from platewatch.llm.texts import keyed_texts, with_findings
+from platewatch.operators.execution import materialize
+from tests.helpers import AS_IF_HUGE, plan_of, rows_of, settings
 from tests.llm.corpora import documents, prose
 
 PARAGRAPH, PASSAGE, LONG = prose("paragraph", 120), prose("passage", 50), prose("long", 200_000)
@@ -65,6 +66,14 @@ def test_rows_with_one_id_are_each_cut_by_their_own_text(results):
     assert Counter(row.text for row in results[20]) == {f"{D} a b": 2, prose(20, 90): 1, None: 1}
 
 
+def test_without_broadcasts_texts_meet_their_findings_in_one_shuffle_of_each(spark):
+    texts = keyed_texts(documents(spark, [(1, "a"), (1, "b"), (2, "a")]))
+    with settings(spark, AS_IF_HUGE):
+        joined = with_findings(texts, materialize(texts.where("text = 'b'").drop("text")))
+        assert plan_of(joined).count("Exchange") == 2
+        assert rows_of(joined, "doc_id", "text") == {(1, "b"): 1}
+
+
 def test_winnowing_misses_no_repeated_run(spark):
     draw, length = random.Random(1), 9
     texts = [draw.choices("abc", k=draw.randint(0, 150)) for _ in range(60)]
