@@ -15,6 +15,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from platewatch.llm.license_notices import NOTICES, TERMS, Notice
+from platewatch.llm.texts import TEXT_KEY, keyed_texts
 from platewatch.operators.execution import constant, with_column_once
 
 SHINGLE_WORDS = 3
@@ -52,9 +53,9 @@ def scan_licenses(
     each licence's best find, the earliest among equals: its ``containment``, and its ``start`` and
     ``end`` in words from 0. Without a find the lists are empty and ``terms`` is null.
 
-    Null and empty texts, and rows without an id, have no finds. A text of any length is searched
-    whole. Each row gets a result, and rows with one id share their finds. Other columns are not
-    read, and an empty table gives an empty result.
+    Null and empty texts have no finds, and a text of any length is searched whole. Each row is
+    judged by its own text, whether its id is null, repeated or unique. Other columns are not read,
+    and an empty table gives an empty result.
     """
     bands = bands_needed(min_containment, miss, band_rows)
     band_keys = F.explode(_band_keys(F.col("step"), F.col("shingles"), bands, band_rows))
@@ -62,21 +63,23 @@ def scan_licenses(
     index = templates.select("notice", band_keys.alias("band"))
     known = templates.select("step", F.explode("shingles").alias("shingle")).distinct()
 
-    windows = _windows(docs.select("doc_id", "text").where(F.col("doc_id").isNotNull()), known)
+    # Inside a struct, null ids are equal in a join.
+    texts = keyed_texts(docs).select(F.struct(*TEXT_KEY).alias("key"), "text")
+    windows = _windows(texts, known)
     retrieved = windows.withColumn("band", band_keys).join(F.broadcast(index), "band")
-    candidates = retrieved.select("doc_id", "notice", "found").distinct()
+    candidates = retrieved.select("key", "notice", "found").distinct()
 
     found = F.filter("found", lambda entry: F.array_contains("shingles", entry["shingle"]))
     compared = candidates.join(F.broadcast(templates), "notice").withColumn("found", found)
     verified = compared.select(
-        "doc_id",
+        "key",
         "license",
         "strictness",
         (F.size(F.array_distinct("found.shingle")) / F.size("shingles")).alias("containment"),
         F.array_min("found.position").alias("start"),
         (F.array_max("found.position") + SHINGLE_WORDS).alias("end"),
     ).where(F.col("containment") >= min_containment)
-    return _per_document(docs.select("doc_id"), verified)
+    return _per_document(texts.select("key"), verified)
 
 
 def _shingles(rows: DataFrame) -> DataFrame:
@@ -116,8 +119,8 @@ def _windows(docs: DataFrame, known: DataFrame) -> DataFrame:
     def is_first(entry: Column, place: Column) -> Column:
         return F.array_position("entries.shingle", entry["shingle"]) == place + 1
 
-    windows = in_windows.groupBy("doc_id", "step", "window").agg(entries)
-    windows = windows.select("doc_id", "step", F.filter("entries", is_first).alias("found"))
+    windows = in_windows.groupBy("key", "step", "window").agg(entries)
+    windows = windows.select("key", "step", F.filter("entries", is_first).alias("found"))
     return windows.withColumn("shingles", F.col("found.shingle"))
 
 
@@ -131,17 +134,17 @@ def _band_keys(step: Column, shingles: Column, bands: int, band_rows: int) -> Co
     return F.transform(F.sequence(F.lit(0), F.lit(bands - 1)), key)
 
 
-def _per_document(ids: DataFrame, finds: DataFrame) -> DataFrame:
+def _per_document(keys: DataFrame, finds: DataFrame) -> DataFrame:
     merit = F.struct("containment", -F.col("start"), "end")
-    best = finds.groupBy("doc_id", "license").agg(
+    best = finds.groupBy("key", "license").agg(
         F.max("strictness").alias("strictness"),
         F.max_by(F.struct("license", "containment", "start", "end"), merit).alias("match"),
     )
-    listed = best.groupBy("doc_id").agg(
+    listed = best.groupBy("key").agg(
         F.get(F.lit(list(TERMS)), F.max("strictness")).alias("terms"),
         F.sort_array(F.collect_list("match")).alias("matches"),
     )
     matches = F.coalesce("matches", F.array().cast(_MATCHES))
-    return ids.join(listed, "doc_id", "left").select(
-        "doc_id", matches["license"].alias("licenses"), "terms", matches.alias("matches")
+    return keys.join(listed, "key", "left").select(
+        "key.doc_id", matches["license"].alias("licenses"), "terms", matches.alias("matches")
     )

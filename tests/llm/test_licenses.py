@@ -42,6 +42,8 @@ def test_edits_lookalikes_crowds_and_odd_rows(spark):
         (5, f"{prose(5, 100_000)} All rights reserved. All rights reserved."),
         (6, "Licensed under nothing; all rights are reserved"),
         *[(7, None), (7, ""), (None, "All rights reserved")],
+        *[(8, "Released under the"), (8, "under the MIT License")],
+        *[(9, "All rights reserved"), (9, "All rights reserved"), (9, "no notice at all")],
     ]
     found = scan_licenses(documents(spark, rows)).collect()
     assert Counter(row.doc_id for row in found) == Counter(doc_id for doc_id, _ in rows)
@@ -50,7 +52,9 @@ def test_edits_lookalikes_crowds_and_odd_rows(spark):
     assert by_id[3][1:3] == (["CC-BY-NC-4.0", "MIT"], "non-commercial")
     assert by_id[4].licenses == sorted({notice.license for notice in NOTICES})
     assert by_id[5].matches == [("All-Rights-Reserved", 1.0, 100_000, 100_003)]
-    assert all(by_id[doc_id][1:] == ([], None, []) for doc_id in (2, 6, 7, None))
+    assert all(by_id[doc_id][1:] == ([], None, []) for doc_id in (2, 6, 7, 8))
+    assert by_id[None].terms == "proprietary"
+    assert Counter(row.terms for row in found if row.doc_id == 9) == {"proprietary": 2, None: 1}
 
 
 @pytest.mark.parametrize("band_rows", [1, 2])
