@@ -18,12 +18,24 @@ from platewatch.llm.words import Words
 MAX_SENTENCE_WORDS = 24
 
 _NOT_ALPHANUMERIC = re.compile(r"[\W_]+")
+_STRETCHED = re.compile(r"(.)\1\1+")
+# Three or more letters that each stand alone between spaces, perhaps with a mark after them. The
+# two-byte ones are the accented Latin, Greek and Cyrillic letters in UTF-8.
+_LETTER = rb"(?:[A-Za-z]|[\xc3-\xd4][\x80-\xbf])"
+_SPELT_OUT = re.compile(
+    rb"(?<![\w\x80-\xff])%b(?:[.*_-]? %b){2,}(?![\w\x80-\xff])" % (_LETTER, _LETTER)
+)
 _SENTENCES_AT_ONCE = 500
 
 
 def plain_word(word: bytes) -> str:
-    """The word as the kernel sees it: in lower case, and with only its letters and digits."""
-    return _NOT_ALPHANUMERIC.sub("", word.decode(errors="ignore").lower())
+    """The word as the kernel sees it: its letters and digits in lower case, and none stretched."""
+    return _STRETCHED.sub(r"\1", _NOT_ALPHANUMERIC.sub("", word.decode(errors="ignore").lower()))
+
+
+def close_gaps(text: bytes) -> bytes:
+    """The text with each word that is s p e l t out put together again."""
+    return _SPELT_OUT.sub(lambda letters: letters[0].replace(b" ", b""), text)
 
 
 class Sentences:
@@ -34,7 +46,7 @@ class Sentences:
     """
 
     def __init__(self, texts: list[bytes]):
-        words = Words(texts)
+        words = Words(list(map(close_gaps, texts)))
         self.vocabulary, codes = words.encoded()
         is_last = np.isin(np.frombuffer(words.data, np.uint8)[words.ends - 1], list(b".!?"))
         ends = np.union1d(words.line_bounds(), np.flatnonzero(is_last) + 1)

@@ -9,12 +9,21 @@ import pytest
 
 from platewatch.llm import byte_cnn, toxicity
 from platewatch.llm.quality_classifier import drop_low_quality, score_quality
+from platewatch.llm.sentence_svm import close_gaps
 from platewatch.llm.string_kernel import Landmarks, SubsequenceKernel
 from platewatch.llm.training import Sample, labelled_sample
 from tests.helpers import frame, plan_of, rows_of
 from tests.llm.corpora import documents, prose
 
 INSULTS = ["nitwit", "blockhead", "scoundrel", "halfwit"]
+DISGUISES = {
+    "punctuation": ("N.I.T.W.I.T", "half-wit"),
+    "inserted letters": ("blockxhead", "scounndrel"),
+    "missing letters": ("blockhed", "scoundrl"),
+    "spelt out": ("n i t w i t",),
+    "spelt out with marks": ("H. A. L. F. W. I. T",),
+    "stretched": ("niiiiitwiiiiit",),
+}
 
 
 def junk(seed, words):
@@ -127,15 +136,16 @@ def test_toxicity_on_unseen_texts(toxicity_model):
     assert scores(toxicity_model, *(remarks(n, INSULTS[n % 4]) for n in seeds)).min() > 0.5
 
 
-@pytest.mark.parametrize(
-    "disguised",
-    [("N.I.T.W.I.T", "half-wit"), ("blockxhead", "scounndrel"), ("blockhed", "scoundrl")],
-    ids=["punctuation", "inserted letters", "missing letters"],
-)
+@pytest.mark.parametrize("disguised", DISGUISES.values(), ids=DISGUISES)
 def test_disguised_insults_are_found(toxicity_model, disguised):
     assert scores(toxicity_model, " ".join(f"{remarks(1)}. You {x}." for x in disguised))[0] > 0.5
 
 
+def test_only_runs_of_single_letters_are_put_together(toxicity_model):
+    assert close_gaps("so b ê t e, a b or x y\nz".encode()).decode() == "so bête, a b or x y\nz"
+    assert scores(toxicity_model, f"{remarks(1)}. You k a l o m i. You taaaaasu.")[0] < 0.5
+
+
 def test_insults_at_the_end_of_a_long_text_are_found(toxicity_model):
     assert scores(toxicity_model, f"{prose(1, 5000)}. You nitwit. You blockhead.")[0] > 0.5
 
