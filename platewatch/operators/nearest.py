@@ -25,7 +25,7 @@ from platewatch.functions.geo import FARTHEST, as_miles, whole_hundredths
 from platewatch.operators.execution import materialize, union_all
 from platewatch.operators.joins import join_lookup
 from platewatch.operators.ordering import rank_within
-from platewatch.operators.site_block import Matches, SiteBlock
+from platewatch.operators.site_block import AXES, Matches, SiteBlock
 from platewatch.operators.site_index import SiteIndex, holds_origin, least_distance, open_boxes
 from platewatch.schemas import INT, LONG, columns
 from platewatch.session import rows_per_task
@@ -36,6 +36,8 @@ _UNLIMITED_REACH = 4 * FARTHEST
 # A search may open this many boxes per level at first, and this many times more in each pass.
 _WIDENING = 8
 _ROWS_PER_BATCH = 20_000
+# Searches that agree in these columns get the same answer from a block.
+_QUESTION = [*AXES, "_layer", "_code", "_at", "_reach", "wanted"]
 
 
 def nearest_sites(
@@ -75,7 +77,7 @@ class _Join:
         layout = to_arrow_schema(schema)
 
         def work(block: SiteBlock, searches: pa.RecordBatch) -> Iterator[pa.RecordBatch]:
-            for matches in _in_batches(block.nearest(searches)):
+            for matches in _ask_once(block, searches):
                 arrays = [
                     *searches.select(of_search).take(matches.search).columns,
                     *block.rows.select(of_site).take(matches.site).columns,
@@ -157,6 +159,21 @@ def _precedence(distance: Column, key: Column) -> Column:
     return F.struct(distance.alias("distance"), key.isNull().alias("no_key"), key.alias("key"))
 
 
+def _ask_once(block: SiteBlock, searches: pa.RecordBatch) -> Iterator[Matches]:
+    """``block.nearest`` in bounded batches, with one answer worked out for all equal searches."""
+    rows = pa.array(np.arange(searches.num_rows))
+    numbered = pa.table(searches.select(_QUESTION)).append_column("_row", rows)
+    questions = numbered.group_by(_QUESTION, use_threads=False).aggregate([("_row", "list")])
+    askers = questions["_row_list"].combine_chunks()
+    copies = askers.value_lengths().to_numpy()
+    for matches in _in_batches(block.nearest(questions)):
+        batches = np.cumsum(copies[matches.search]) // _ROWS_PER_BATCH
+        cuts = np.flatnonzero(np.diff(batches)) + 1
+        for asked, *answers in np.split(np.stack(matches), cuts, axis=1):
+            copied = np.repeat(answers, copies[asked], axis=1)
+            yield Matches(askers.take(asked).flatten().to_numpy(), *copied)
+
+
 def _in_batches(groups: Iterator[Matches]) -> Iterator[Matches]:
     """Join up the short arrays of successive groups, and cut up very long ones."""
     waiting, rows = [], 0

@@ -50,7 +50,7 @@ class SiteBlock:
         while self.top.count > _FAN_OUT:
             self.top = self.top.enclosed()
 
-    def nearest(self, searches: pa.RecordBatch) -> Iterator[Matches]:
+    def nearest(self, searches: pa.Table) -> Iterator[Matches]:
         """The ``wanted`` first sites of each search that lie within its ``_reach``."""
         size = self.sites.count
         origin = _matrix(searches, *AXES)

@@ -7,8 +7,10 @@ import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
+from platewatch.operators import nearest
 from platewatch.operators.nearest import nearest_sites
 from platewatch.operators.radius import chain_within, summarize_within
+from platewatch.operators.site_block import SiteBlock
 from platewatch.operators.site_index import Period, SiteIndex, index_sites
 from platewatch.operators.snapped_nearest import nearly_nearest_sites
 from platewatch.session import ROWS_PER_TASK
@@ -96,6 +98,23 @@ def test_nearest_among_the_sites_of_a_moment(spark, layout):
     assert as_answers(found) == brute_force(lambda site, at: site[4] <= at < (site[5] or 999))
 
 
+def test_equal_searches_share_one_answer_that_is_copied_in_bounded_batches(spark, monkeypatch):
+    index = index_sites(frame(spark, SITES, SITE), "name")
+    crowd = frame(spark, [(n, 33.7, -84.4, 100 + n % 2, 0) for n in range(2000)], SEARCH)
+    origins = index.origins(crowd.withColumn("_reach", F.lit(UNLOCATED))).toArrow()
+    block, asked = SiteBlock(index.shared.value, "name"), []
+
+    def counted(questions):
+        asked.append(len(questions))
+        return SiteBlock.nearest(block, questions)
+
+    monkeypatch.setattr(block, "nearest", counted)
+    batches = list(nearest._ask_once(block, *origins.combine_chunks().to_batches()))
+    answered = np.bincount(np.concatenate([matches.search for matches in batches]))
+    assert asked == [2] and answered.tolist() == origins["wanted"].to_pylist()
+    assert max(len(matches.search) for matches in batches) <= 21_000
+
+
 def test_nearly_nearest_stays_within_its_error_and_ignores_size_settings(spark):
     def nearly_nearest(overrides):
         with settings(spark, overrides):
