@@ -31,7 +31,8 @@ SpanFinder = Callable[[Words], tuple[np.ndarray, np.ndarray, np.ndarray]]
 
 _SKETCHES = """array<struct<
     start: bigint, end: bigint, size: bigint, fingerprint: binary, bands: array<bigint>>>"""
-_SETS = "array<struct<id: bigint, shingles: array<bigint>, signature: array<int>>>"
+_SETS = """array<struct<
+    id: bigint, leads: boolean, shingles: array<bigint>, signature: array<int>>>"""
 
 
 def similar_spans(
@@ -54,7 +55,8 @@ def similar_spans(
     originals = join_lookup(linkable.select("id", "bands"), copies, ["id"], "left_anti")
 
     meetings = materialize(_meetings(originals, save))
-    members = materialize(placed.join(meetings, "id", "left_semi").drop("original"))
+    roles = meetings.groupBy("id").agg(F.bool_or(F.col("id") == F.col("leader")).alias("leads"))
+    members = materialize(placed.join(roles, "id").drop("original"))
     sets = _sets(texts, members, minhash, save)
     components = star_components(verified_links(meetings, sets, minhash))
 
@@ -106,17 +108,20 @@ def _meetings(originals: DataFrame, save: Save) -> DataFrame:
 
 
 def _sets(texts: DataFrame, spans: DataFrame, minhash: MinHash, save: Save) -> DataFrame:
-    """A saved table of ``id``, ``shingles`` and ``signature``, with each of the spans once."""
+    """A saved table of ``id``, ``leads``, ``shingles`` and ``signature``, with each span once."""
 
     def shingle(batch: list[bytes], wanted: pa.ListArray) -> pa.Array:
         words = Words(batch)
         sets = ShingleSets(minhash, words, *words.read_spans(wanted))
         found = ragged.as_structs(
-            id=wanted.flatten().field("id"), shingles=sets.shingles(), signature=sets.signatures()
+            id=wanted.flatten().field("id"),
+            leads=wanted.flatten().field("leads"),
+            shingles=sets.shingles(),
+            signature=sets.signatures(),
         )
         return ragged.as_lists(ragged.bounds_of(wanted.value_lengths().to_numpy()), found)
 
-    listed = F.collect_list(F.struct("id", "start", "end")).alias("wanted")
+    listed = F.collect_list(F.struct("id", "leads", "start", "end")).alias("wanted")
     rows = with_findings(texts, materialize(spans.groupBy(*TEXT_KEY).agg(listed)))
     of_row = text_function(texts.sparkSession, shingle, _SETS)("text", "wanted")
     sets = save(rows.select(F.inline(of_row)))

@@ -26,9 +26,11 @@ _LEAST_LOAD = 1000
 def verified_links(meetings: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
     """Links ``(a, b)`` that connect whatever the similar pairs within meetings connect.
 
-    ``meetings`` has ``leader`` and ``id``; ``sets`` has ``id``, ``shingles`` and ``signature``.
+    ``meetings`` has ``leader`` and ``id``; ``sets`` has ``id``, ``shingles``, ``signature`` and
+    whether the span ``leads`` any meeting.
     """
-    guests = materialize(_compare_with_leaders(meetings, sets, minhash))
+    leaders, sets = sets.where("leads").drop("leads"), sets.drop("leads")
+    guests = materialize(_compare_with_leaders(meetings, sets, leaders, minhash))
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, minhash)
@@ -38,9 +40,11 @@ def verified_links(meetings: DataFrame, sets: DataFrame, minhash: MinHash) -> Da
     return tiles.applyInArrow(link, "a long, b long").union(to_leaders)
 
 
-def _compare_with_leaders(meetings: DataFrame, sets: DataFrame, minhash: MinHash) -> DataFrame:
+def _compare_with_leaders(
+    meetings: DataFrame, sets: DataFrame, leaders: DataFrame, minhash: MinHash
+) -> DataFrame:
     guests = meetings.where(F.col("id") != F.col("leader")).join(sets, "id")
-    leaders = sets.toDF("leader", "leader_shingles", "leader_signature")
+    leaders = leaders.toDF("leader", "leader_shingles", "leader_signature")
     equal_minima = F.zip_with("signature", "leader_signature", lambda a, b: a == b)
     agrees = F.size(F.array_remove(equal_minima, False)) >= minhash.least_agreement
     shared = F.size(F.array_intersect("shingles", "leader_shingles")).cast("long")

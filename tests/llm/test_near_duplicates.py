@@ -86,6 +86,21 @@ def test_a_large_group_of_copies_needs_no_tiles(spark, dealt):
     assert dealt == [0]
 
 
+def test_only_leaders_are_sent_to_meet_the_guests(spark, monkeypatch):
+    sent, join = [], verification.join_salted
+
+    def counted(guests, leaders, on):
+        sent.append(leaders.count())
+        return join(guests, leaders, on)
+
+    monkeypatch.setattr(verification, "join_salted", counted)
+    base = prose("base", 400)
+    texts = [base, *(edited(base, seed, 1) for seed in range(30))]
+    result = near_duplicate_groups(documents(spark, enumerate(texts)), STRICT)
+    assert rows_of(result, "component_id") == {(0,): 31}
+    assert 0 < sent[0] < 10
+
+
 def test_repeated_rows_are_compared_only_once(spark, dealt):
     base = prose("base", 150)
     texts = {seed: edited(base, seed, 2) for seed in range(8)}
