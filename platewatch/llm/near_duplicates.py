@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm.minhash import MinHash
-from platewatch.llm.scratch import scratch_tables
+from platewatch.llm.scratch import checkpointed, scratch_tables
 from platewatch.llm.similarity import similar_spans
 from platewatch.llm.texts import TEXT_KEY, keyed_texts
 from platewatch.llm.words import Words
@@ -35,7 +35,7 @@ def drop_near_duplicates(docs: DataFrame, minhash: MinHash = MinHash()) -> DataF
     Different texts under one id each stay or go by their own verdict.
     """
     verdicts = _groups(docs, minhash).dropna(subset="doc_id").groupBy(*TEXT_KEY, "kept").count()
-    affected = materialize(verdicts.where("NOT kept OR count > 1"))
+    affected = checkpointed(verdicts.where("NOT kept OR count > 1"))
     rows = keyed_texts(docs, F.struct("*").alias("row")).drop("text")
     kept = join_lookup(rows, affected.select(*TEXT_KEY), TEXT_KEY, "left_anti")
     repeated = affected.where("kept").select(*TEXT_KEY)

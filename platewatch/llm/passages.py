@@ -16,20 +16,19 @@ from pyspark.sql import functions as F
 
 from platewatch.llm import ragged
 from platewatch.llm.groups import with_group_aggregates
-from platewatch.llm.scratch import Save
+from platewatch.llm.scratch import Save, checkpointed
 from platewatch.llm.texts import TEXT_KEY, with_findings
 from platewatch.llm.words import Words, text_function
-from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
 
 
 def repeated_passages(texts: DataFrame, min_words: int, save: Save) -> DataFrame:
     """``TEXT_KEY``, ``start`` and ``end`` of the repeated runs of at least ``min_words`` words."""
     winnowed = save(_winnowed(texts.where(F.col("doc_id").isNotNull()), min_words))
-    copies = materialize(_later_than_first(winnowed.drop("anchors"), "digest"))
+    copies = checkpointed(_later_than_first(winnowed.drop("anchors"), "digest"))
     originals = join_lookup(winnowed, copies.select(*TEXT_KEY), TEXT_KEY, "left_anti")
 
-    suspects = with_findings(texts, materialize(_shared_anchors(originals)))
+    suspects = with_findings(texts, checkpointed(_shared_anchors(originals)))
     windows = save(_anchored_windows(suspects, min_words))
     runs = _as_runs(_later_than_first(windows, "hash"), min_words)
     return runs.union(copies.select(*TEXT_KEY, F.lit(0), "n_words"))

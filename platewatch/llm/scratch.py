@@ -1,6 +1,6 @@
-"""Intermediate Parquet tables in the shared folder, where they outlive any executor.
+"""Intermediate tables in the shared folder, where they outlive any executor.
 
-Unlike a checkpoint, such a table is compact and lets later steps read single columns.
+Unlike a checkpoint, a Parquet table is compact and lets later steps read single columns.
 """
 
 from collections.abc import Callable, Iterator
@@ -9,11 +9,24 @@ from itertools import count
 
 from pyspark.sql import DataFrame, SparkSession
 
+from platewatch.operators.execution import materialize
 from platewatch.session import scratch_folder
 from platewatch.sources.files import literal_pattern
 
 Save = Callable[[DataFrame], DataFrame]
 
+_TASKS_PER_CORE = 2
+
+
+def checkpointed(rows: DataFrame) -> DataFrame:
+    """``materialize`` narrow ``rows``, such as ids, and read them back in two tasks per core.
+
+    A plain checkpoint keeps a partition for every task that wrote it, however empty. Shuffles are
+    sized for texts, and unions add their partitions up, so most of those would be nearly empty.
+    """
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    return materialize(rows).coalesce(_TASKS_PER_CORE * cores)
+
 
 def saved(rows: DataFrame, purpose: str) -> DataFrame:
     """Write ``rows`` to a new table that stays, and read them from there."""

@@ -18,12 +18,11 @@ from pyspark.sql import functions as F
 from platewatch.llm import ragged
 from platewatch.llm.groups import with_group_aggregates
 from platewatch.llm.minhash import MinHash, ShingleSets
-from platewatch.llm.scratch import Save
+from platewatch.llm.scratch import Save, checkpointed
 from platewatch.llm.stars import star_components
 from platewatch.llm.texts import TEXT_KEY, with_findings
 from platewatch.llm.verification import verified_links
 from platewatch.llm.words import Words, text_function
-from platewatch.operators.execution import materialize
 from platewatch.operators.joins import join_lookup
 
 # Gives the spans of a batch in order: the text that each is in, its first word and its end.
@@ -54,13 +53,13 @@ def similar_spans(
     copies = placed.where(F.col("id") != F.col("node")).select("id")
     originals = join_lookup(linkable.select("id", "bands"), copies, ["id"], "left_anti")
 
-    meetings = materialize(_meetings(originals, save))
+    meetings = checkpointed(_meetings(originals, save))
     roles = meetings.groupBy("id").agg(F.bool_or(F.col("id") == F.col("leader")).alias("leads"))
-    members = materialize(placed.join(roles, "id").drop("original"))
+    members = checkpointed(placed.join(roles, "id").drop("original"))
     sets = _sets(texts, members, minhash, save)
     components = star_components(verified_links(meetings, sets, minhash))
 
-    linked = materialize(members.join(components, "node"))
+    linked = checkpointed(members.join(components, "node"))
     firsts = with_group_aggregates(linked, "component", first=F.min(place)).select("node", "first")
     classes = join_lookup(placed, firsts, ["node"], "left")
 
@@ -122,7 +121,7 @@ def _sets(texts: DataFrame, spans: DataFrame, minhash: MinHash, save: Save) -> D
         return ragged.as_lists(ragged.bounds_of(wanted.value_lengths().to_numpy()), found)
 
     listed = F.collect_list(F.struct("id", "leads", "start", "end")).alias("wanted")
-    rows = with_findings(texts, materialize(spans.groupBy(*TEXT_KEY).agg(listed)))
+    rows = with_findings(texts, checkpointed(spans.groupBy(*TEXT_KEY).agg(listed)))
     of_row = text_function(texts.sparkSession, shingle, _SETS)("text", "wanted")
     sets = save(rows.select(F.inline(of_row)))
     # A repeated row gives its sets once per copy, and every later join would multiply those.

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.llm.groups import with_group_aggregates
-from platewatch.operators.execution import materialize
+from platewatch.llm.scratch import checkpointed
 
 
 def star_components(links: DataFrame) -> DataFrame:
@@ -18,14 +18,14 @@ def star_components(links: DataFrame) -> DataFrame:
 
     Repeated links count once. Links with a null end, and from a node to itself, are ignored.
     """
-    edges = materialize(
+    edges = checkpointed(
         links.where(F.col("a") != F.col("b"))
         .select(F.greatest("a", "b").alias("large"), F.least("a", "b").alias("small"))
         .distinct()
     )
     steps = cycle([_large_star, _small_star])
     while not _are_stars(edges):
-        edges = materialize(next(steps)(edges))
+        edges = checkpointed(next(steps)(edges))
     centres = edges.select(F.col("small").alias("large"), "small").distinct()
     return edges.union(centres).toDF("node", "component")
 

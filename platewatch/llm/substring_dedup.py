@@ -16,11 +16,10 @@ from pyspark.sql import functions as F
 from platewatch.llm import ragged
 from platewatch.llm.minhash import MinHash
 from platewatch.llm.passages import repeated_passages
-from platewatch.llm.scratch import scratch_tables
+from platewatch.llm.scratch import checkpointed, scratch_tables
 from platewatch.llm.similarity import similar_spans
 from platewatch.llm.texts import TEXT_KEY, keyed_texts, split_by_findings
 from platewatch.llm.words import SPANS, Words, text_function
-from platewatch.operators.execution import materialize
 
 MIN_WORDS = 50
 PARAGRAPH_MINHASH = MinHash(hashes=100, miss=1e-3)
@@ -77,11 +76,11 @@ def _repeats(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
     with scratch_tables(spark, "paragraphs") as save:
         classes = similar_spans(texts, partial(_paragraphs, min_words=min_words), minhash, save)
         later = classes.where("doc_id <> first_doc_id OR start <> first_start")
-        paragraphs = materialize(later.select(*TEXT_KEY, "start", "end"))
+        paragraphs = checkpointed(later.select(*TEXT_KEY, "start", "end"))
     with scratch_tables(spark, "passages") as save:
         found = paragraphs.unionByName(repeated_passages(texts, min_words, save))
         spans = F.collect_set(F.struct("start", "end")).alias("spans")
-        return materialize(found.groupBy(*TEXT_KEY).agg(spans))
+        return checkpointed(found.groupBy(*TEXT_KEY).agg(spans))
 
 
 def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:

@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 from platewatch.llm import ragged
 from platewatch.llm.groups import with_group_aggregates
 from platewatch.llm.minhash import MinHash
-from platewatch.operators.execution import materialize
+from platewatch.llm.scratch import checkpointed
 from platewatch.operators.joins import join_salted
 
 # About how many shingles each of a tile's two slices holds. It never changes a result.
@@ -30,7 +30,7 @@ def verified_links(meetings: DataFrame, sets: DataFrame, minhash: MinHash) -> Da
     whether the span ``leads`` any meeting.
     """
     leaders, sets = sets.where("leads").drop("leads"), sets.drop("leads")
-    guests = materialize(_compare_with_leaders(meetings, sets, leaders, minhash))
+    guests = checkpointed(_compare_with_leaders(meetings, sets, leaders, minhash))
 
     def link(tile: pa.Table) -> pa.Table:
         return _link_tile(tile, minhash)

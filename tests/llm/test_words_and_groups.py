@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from platewatch.llm import ragged
 from platewatch.llm.groups import with_group_aggregates
-from platewatch.llm.scratch import scratch_tables
+from platewatch.llm.scratch import checkpointed, scratch_tables
 from platewatch.llm.stars import star_components
 from platewatch.llm.words import WordCache, Words
 from platewatch.session import shared_folder
@@ -79,6 +79,14 @@ def test_stars_find_the_components_of_chains_hubs_and_odd_links(spark):
     assert rows_of(star_components(given_links)) == Counter(expected.items())
 
 
+def test_a_checkpoint_of_many_small_partitions_is_read_whole_in_few_tasks(spark):
+    cores = spark.sparkContext.defaultParallelism
+    rows = spark.range(1000, numPartitions=6 * cores)
+    kept = checkpointed(rows)
+    assert rows_of(kept) == rows_of(rows)
+    assert cores <= kept.rdd.getNumPartitions() <= 2 * cores
+
+
 def test_scratch_tables_go_even_after_an_error(spark):
     def folders():
         root = shared_folder(spark)
