@@ -6,21 +6,24 @@ Importance Resampling", 2023). All of it is Spark expressions; no Python runs on
 """
 
 import math
+from itertools import accumulate, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators.execution import constant, with_column_once
+from platewatch.operators.joins import join_lookup
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-# A little below 0, where both models explain a text equally well, so that doubt keeps a document.
-MIN_LOG_RATIO = -0.1
+# Only for want of labels to fit a cut: a little below 0, where both models explain a text equally.
+UNFITTED_MIN_LOG_RATIO = -0.1
 BUCKETS = 10_000
 
 _WORD = r"[^\x20\x09-\x0D]+"
 _SYMBOL = r"[#*$%&|<>]"
 _PAIR_FACTOR = 1_000_003_157
+_BIN_WIDTH = 2**-14
 
 
 def fit_log_ratios(
@@ -42,8 +45,32 @@ def fit_log_ratios(
     ]
 
 
+def fit_min_log_ratio(docs: DataFrame, labels: DataFrame, log_ratios: list[float]) -> float:
+    """The cut for ``judge_quality`` that misjudges the fewest labelled documents.
+
+    How far junk lies below good text depends on the corpus and its size, so no fixed cut suits all.
+    ``labels`` has ``doc_id`` and ``label``: 1 for good, 0 for junk, and an id with both is good.
+    Every labelled row that passes the basic counts enters a histogram of ratios. The cut lies
+    midway between two filled bins, and of equally good cuts the lowest wins. Unless both labels
+    occur among those rows, there is nothing to fit and the result is ``UNFITTED_MIN_LOG_RATIO``.
+    """
+    label = F.col("label")
+    known = labels.where(label.isin(0, 1)).groupBy("doc_id").agg(F.max(label).alias("label"))
+    labelled = join_lookup(docs.select("doc_id", "text"), known, ["doc_id"])
+    passing = _judged(labelled, "label", log_ratios, -math.inf).where(~F.col("base_failed"))
+    by_bin = passing.groupBy(F.floor(F.col("log_ratio") / _BIN_WIDTH).alias("bin"))
+    counts = by_bin.agg(F.count_if(label == 1).alias("good"), F.count_if(label == 0).alias("junk"))
+    bins = sorted(counts.collect())
+    if not (any(row.good for row in bins) and any(row.junk for row in bins)):
+        return UNFITTED_MIN_LOG_RATIO
+    between = ((low.bin + 1 + high.bin) / 2 * _BIN_WIDTH for low, high in pairwise(bins))
+    all_junk = sum(row.junk for row in bins)
+    errors = accumulate((row.good - row.junk for row in bins), initial=all_junk)
+    return min(zip(errors, [-math.inf, *between, math.inf], strict=True))[1]
+
+
 def judge_quality(
-    docs: DataFrame, log_ratios: list[float], min_log_ratio: float = MIN_LOG_RATIO
+    docs: DataFrame, log_ratios: list[float], min_log_ratio: float = UNFITTED_MIN_LOG_RATIO
 ) -> DataFrame:
     """``doc_id`` and these columns per row, where words are split at ASCII white space:
 
@@ -52,18 +79,22 @@ def judge_quality(
     - ``n_repeat_words``: words within any run of three words that the text has twice or more;
     - ``base_failed``: under ``MIN_WORDS`` words, or over ``MAX_REPEAT_PERCENT`` % of repeats;
     - ``log_ratio``: the mean of ``log_ratios`` over the text's words and pairs of words;
-    - ``kept``: not failed, and ``log_ratio`` is at least ``min_log_ratio``.
+    - ``kept``: not failed, and ``log_ratio`` is at least ``min_log_ratio`` (``fit_min_log_ratio``).
 
     A null or empty text has 0 everywhere and fails; a text of any length counts whole. Each row is
     judged alone, whatever its id. Other columns are not read, an empty table gives an empty
     result, and nothing is shuffled.
     """
+    return _judged(docs, "doc_id", log_ratios, min_log_ratio)
+
+
+def _judged(docs: DataFrame, key: str, log_ratios: list[float], min_log_ratio: float) -> DataFrame:
     text, words = F.col("text"), F.col("words")
-    rows = _with_words(docs.select("doc_id", "text"))
+    rows = _with_words(docs.select(key, "text"))
     rows = with_column_once(rows, "hashes", F.transform(words, lambda word: F.hash(word)))
     rows = with_column_once(rows, "lines", F.filter(F.split(text, "\n"), lambda x: x.rlike(_WORD)))
     counted = _with_repeat_words(rows).select(
-        "doc_id",
+        key,
         F.size(words).cast("long").alias("n_words"),
         F.length(F.concat_ws("", words)).cast("long").alias("word_chars"),
         F.regexp_count(text, F.lit(_SYMBOL)).cast("long").alias("n_symbols"),

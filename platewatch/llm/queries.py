@@ -93,11 +93,14 @@ def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_verdicts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Counts and verdict of every document, with those labelled good as the trusted target."""
+    """Counts and verdict of every document. Labels give the trusted target and fit the cut."""
     docs = read(spark, data_dir, "documents")
-    good = training_labels(spark, data_dir, "quality").where("label = 1").select("doc_id")
+    labels = training_labels(spark, data_dir, "quality")
+    good = labels.where("label = 1").select("doc_id")
     trusted = join_lookup(docs, good, ["doc_id"], "left_semi")
-    return quality_rules.judge_quality(docs, quality_rules.fit_log_ratios(trusted, docs))
+    log_ratios = quality_rules.fit_log_ratios(trusted, docs)
+    min_log_ratio = quality_rules.fit_min_log_ratio(docs, labels, log_ratios)
+    return quality_rules.judge_quality(docs, log_ratios, min_log_ratio)
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,8 +3,13 @@ from collections import Counter
 
 import pytest
 
-from platewatch.llm.quality_rules import fit_log_ratios, judge_quality
-from tests.helpers import plan_of, rows_of
+from platewatch.llm.quality_rules import (
+    UNFITTED_MIN_LOG_RATIO,
+    fit_log_ratios,
+    fit_min_log_ratio,
+    judge_quality,
+)
+from tests.helpers import frame, plan_of, rows_of
 from tests.llm.corpora import documents, prose, runs_python
 
 
@@ -62,5 +67,25 @@ def test_unseen_good_texts_stay_and_made_up_junk_goes(spark):
     assert rows_of(verdicts) == {(True, False, True): 80, (False, False, False): 20}
 
 
+@pytest.mark.parametrize("scale, shift", [(1, 0), (0.01, 0), (1, -5)])
+def test_the_fitted_cut_follows_the_ratios_despite_wrong_labels(spark, scale, shift):
+    # Junk that is made up for the test.
+    texts = [prose(n, 300) if n % 5 else prose(n, 300).replace(" ", "## ") for n in range(200)]
+    docs = documents(spark, enumerate(texts))
+    ratios = fit_log_ratios(docs.where("doc_id < 100 AND doc_id % 5 > 0"), docs, buckets=2000)
+    ratios = [scale * ratio + shift for ratio in ratios]
+    labels = [(n, int((n % 5 > 0) != (n in (0, 1)))) for n in range(100)]
+    cut = fit_min_log_ratio(docs, frame(spark, labels, "doc_id long, label int"), ratios)
+    result = judge_quality(docs.where("doc_id >= 100"), ratios, cut)
+    verdicts = result.selectExpr("doc_id % 5 > 0", "kept")
+    assert rows_of(verdicts) == {(True, True): 80, (False, False): 20}
+
+
+def test_no_cut_is_fitted_unless_both_labels_pass_the_basic_counts(spark):
+    docs = documents(spark, [(1, distinct_words(50)), (2, "short"), (3, distinct_words(60))])
+    labels = frame(spark, [(1, 1), (1, 0), (2, 0), (3, None)], "doc_id long, label int")
+    assert fit_min_log_ratio(docs, labels, [0.0]) == UNFITTED_MIN_LOG_RATIO
+
+
 def test_without_trusted_text_the_ratio_rejects_nothing(spark):
     assert set(fit_log_ratios(documents(spark, []), documents(spark, [(1, "a b")]))) == {0.0}

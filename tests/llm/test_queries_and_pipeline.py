@@ -11,6 +11,7 @@ from pyspark.sql.types import StructType
 import corpus_pipeline
 from platewatch.llm import queries, queries_sql
 from platewatch.llm.scratch import saved
+from platewatch.llm.training import is_held_out
 from platewatch.sources.datasets import path_of
 from tests.helpers import arrow_table, assert_same_rows, rows_of, sample_dir
 from tests.llm.corpora import CLASHING, documents, edited, prose
@@ -69,6 +70,16 @@ def test_held_out_documents_of_both_labels_are_recognised(spark, query, label, o
     assert learnt.count() + outcomes.total() == labels.count()
 
 
+@pytest.mark.parametrize("size", ["sf0.01", "sf0.1"])
+def test_quality_verdicts_agree_with_learnt_and_held_out_labels(spark, size):
+    labels = queries.read(spark, sample_dir(size), "labels")
+    passing = queries.quality_verdicts(spark, sample_dir(size)).where("NOT base_failed")
+    labelled = passing.join(labels, "doc_id")
+    outcomes = rows_of(labelled, is_held_out(F.col("doc_id")), "quality", "kept")
+    for held_out in (False, True):
+        assert all(outcomes[held_out, y, y] > 99 * outcomes[held_out, y, 1 - y] for y in (0, 1))
+
+
 @pytest.mark.parametrize("query", QUERIES)
 def test_empty_tables_give_no_rows(spark, tmp_path, query):
     assert query(spark, write_tables(tmp_path)).collect() == []
