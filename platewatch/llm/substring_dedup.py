@@ -2,8 +2,8 @@
 
 Paragraphs are matched by MinHash banding, verified by their exact Jaccard index and clustered into
 connected components, of which only the first paragraph stays. That finds edited copies, but not a
-passage that is pasted into the middle of a paragraph or spread over several short ones. So an
-exact check for repeated runs of words follows, and the findings of both are cut.
+passage that is pasted into the middle of a paragraph or reaches across its end. So an exact check
+for repeated runs of words follows, and the findings of both are cut.
 """
 
 from functools import partial
@@ -30,7 +30,8 @@ def remove_repeats(
 ) -> DataFrame:
     """``doc_id``, the remaining ``text``, the ``removed`` spans and ``n_removed_words`` per row.
 
-    A paragraph is a line of at least ``min_words`` words, and a repeated run must be as long.
+    A paragraph is a line of at least ``min_words`` words, or all consecutive shorter lines if
+    together they have as many. A near copy of one is cut whole. A repeated run must be as long.
     Words are split at ASCII white space and compared with A to Z in lower case. The occurrence in
     the smallest ``doc_id`` stays, and of paragraphs there the earliest. Spans count the words of
     the old text. Around a cut, the white space with more line breaks stays; nothing else changes.
@@ -84,9 +85,12 @@ def _repeats(texts: DataFrame, min_words: int, minhash: MinHash) -> DataFrame:
 
 
 def _paragraphs(words: Words, min_words: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """Texts are divided only around their long lines, so the short ones between stay together."""
     lines = words.line_bounds()
-    long_enough = np.diff(lines) >= min_words
-    starts, ends = lines[:-1][long_enough], lines[1:][long_enough]
+    is_long = np.diff(lines) >= min_words
+    edges = np.unique(np.concatenate([words.bounds, lines[:-1][is_long], lines[1:][is_long]]))
+    long_enough = np.diff(edges) >= min_words
+    starts, ends = edges[:-1][long_enough], edges[1:][long_enough]
     return words.text_of(starts), starts, ends
 
 

@@ -14,15 +14,23 @@ from tests.llm.corpora import documents, prose
 PARAGRAPH, PASSAGE, LONG = prose("paragraph", 120), prose("passage", 50), prose("long", 200_000)
 PASSAGE_WORDS = PASSAGE.split()
 TWICE = prose("twice", 60)
+VERSE, ENOUGH, TOO_FEW = prose("verse", 120), prose("enough", 50), prose("too few", 49)
+ABOVE, BELOW = prose("above", 50), prose("below", 50)
 # Enough words around a passage to keep its paragraphs from being near copies of each other.
 A, B, C, D = (prose(seed, 30) for seed in "abcd")
 
 
-def with_changes(*places):
-    words = enumerate(PARAGRAPH.split())
+def with_changes(*places, text=PARAGRAPH):
+    # Edits that are made up for the test.
+    words = enumerate(text.split())
     return " ".join("changed" if place in places else word for place, word in words)
 
 
+def wrapped(text, width, gap="\n"):
+    words = text.split()
+    return gap.join(" ".join(words[at : at + width]) for at in range(0, len(words), width))
+
+
 # Per case: the id, the text, and what must be left of it.
 CASES = {
     "first paragraph": (1, f"Title\n{PARAGRAPH}\n", ...),
@@ -38,6 +46,19 @@ CASES = {
     "null text": (11, None, ...),
     "blank text": (12, " \n", ...),
     "null id": (None, PARAGRAPH, ...),
+    "first short lines": (30, wrapped(VERSE, 12), ...),
+    "edited short lines": (31, wrapped(with_changes(40, 80, text=VERSE), 49, "\n\n"), ""),
+    "edited short lines between long ones": (
+        32,
+        f"{ABOVE}\n{wrapped(with_changes(35, 75, text=VERSE), 7)}\n{BELOW}",
+        f"{ABOVE}\n{BELOW}",
+    ),
+    "edited short lines joined into one": (33, with_changes(38, 78, text=VERSE), ""),
+    "edited paragraph broken into short lines": (34, wrapped(with_changes(35, 75), 10), ""),
+    "first short lines that just suffice": (35, wrapped(ENOUGH, 10), ...),
+    "edited short lines that just suffice": (36, wrapped(with_changes(0, text=ENOUGH), 10), ""),
+    "first short lines one word short": (37, wrapped(TOO_FEW, 10), ...),
+    "edited short lines one word short": (38, wrapped(with_changes(0, text=TOO_FEW), 10), ...),
 }
 SHARING_AN_ID = [*[(20, f"{D} a {PASSAGE} b")] * 2, (20, prose(20, 90)), (20, None)]
 
