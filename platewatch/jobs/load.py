@@ -15,6 +15,7 @@ from platewatch.operators.execution import side_by_side, small_frame
 from platewatch.plans import batches, quarantine
 from platewatch.plans.batches import SUCCESS, Checked, Verdict
 from platewatch.schemas import BATCH_LOG, INSPECTIONS, TEXT, RecordKind, columns
+from platewatch.session import write_folders_unsorted
 from platewatch.sources.files import literal_pattern
 from platewatch.sources.table import Draft
 from platewatch.sources.warehouse import Warehouse
@@ -67,6 +68,7 @@ def stage(
     """
     table = warehouse.raw(kind)
     folder = table.new_folder()
+    write_folders_unsorted(raw.sparkSession)
     raw.select(*kind.raw.names, "batch").write.partitionBy("batch").parquet(folder)
     written = table.files.partitions(folder, "batch")
     names = sorted({*written, *expected})

@@ -15,7 +15,7 @@ from platewatch.plans import batches, catch_up
 from platewatch.plans.batches import FAILURE, SUCCESS, run_label
 from platewatch.plans.catch_up import Progress
 from platewatch.schemas import INSPECTIONS, RUN_LOG, VIOLATIONS, RecordKind
-from platewatch.sources.feed_pages import broken_pages, page_records, parse_pages
+from platewatch.sources.feed_pages import broken_pages, in_pieces, page_records, parse_pages
 from platewatch.sources.geocoders import Geocoder
 from platewatch.sources.warehouse import Warehouse
 
@@ -57,7 +57,7 @@ def refresh(
     runs = still_due(warehouse, runs_of(pages))
     if not runs:
         return []
-    parsed = materialize(parse_pages(pages.where(run_label().isin(runs))))
+    parsed = materialize(in_pieces(parse_pages(pages.where(run_label().isin(runs)))))
     broken = set(broken_pages(parsed).select("feed_name", run_label()).distinct().collect())
 
     def start(kind: RecordKind, reached: list[str]) -> Load:

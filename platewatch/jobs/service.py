@@ -74,7 +74,9 @@ def _entries(warehouse: Warehouse, pages: DataFrame, note: dict) -> list[tuple]:
 
     def growth(name: str) -> tuple[int, dict[datetime, int]]:
         """A table's rows before the runs, and the rows that each run inserted."""
-        new = warehouse.curated(KINDS[name]).read().join(before[name], KINDS[name].key, "left_anti")
+        # Keys compress so well that Spark, going by file sizes, would broadcast millions of them.
+        stored = before[name].hint("merge")
+        new = warehouse.curated(KINDS[name]).read().join(stored, KINDS[name].key, "left_anti")
         return before[name].count(), dict(new.groupBy("created_ymd").count().collect())
 
     steps, padding, located, *growths = side_by_side(

@@ -1,6 +1,7 @@
 """Control over when and how widely a DataFrame is computed."""
 
 import json
+import uuid
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -21,6 +22,16 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def in_session(rows: DataFrame, spark: SparkSession) -> DataFrame:
+    """Materialized ``rows`` in another session, whose settings then apply to the work on them."""
+    name = f"handover_{uuid.uuid4().hex}"
+    rows.createGlobalTempView(name)
+    try:
+        return spark.table(f"{spark.conf.get('spark.sql.globalTempDatabase')}.{name}")
+    finally:
+        spark.catalog.dropGlobalTempView(name)
+
+
 def fits_broadcast(rows: DataFrame) -> bool:
     """Measure ``rows``, which should be materialized, against the limit for broadcasts."""
     limit = broadcast_limit(rows.sparkSession)

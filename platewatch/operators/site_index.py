@@ -6,7 +6,8 @@ bounding box, every few boxes a larger one, and so on. Each level of boxes is a
 search goes down one level with an equi-join on the parent's number. At the bottom, the searches
 of a block meet its sites in a task.
 
-A table that is measured to be small skips all that and is broadcast as a single block.
+A table that is measured to be small skips all that and is broadcast as a single block. Every Python
+worker then arranges its own copy, so the table must have no more rows than one task may be handed.
 
 Working columns begin with an underscore:
 
@@ -164,7 +165,7 @@ def index_sites(
         "_layer": since if period.disjoint else F.lit(0).cast(LONG),
     }
     placed = materialize(sites.withColumns(working).select(*own.names, *working))
-    if fits_broadcast(placed):
+    if placed.count() <= rows_per_task(spark) and fits_broadcast(placed):
         shared = spark.sparkContext.broadcast(placed.toArrow())
         return SiteIndex(placed, key, own, period.disjoint, shared=shared)
 

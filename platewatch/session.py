@@ -16,6 +16,7 @@ from platewatch.sources.files import Files
 CHECKPOINT_DIR = "spark.checkpoint.dir"
 ROWS_PER_TASK = "spark.platewatch.rowsPerTask"
 BROADCAST_BYTES = "spark.platewatch.broadcastBytes"
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
 
 SETTINGS = {
     "spark.ui.enabled": "false",
@@ -25,6 +26,7 @@ SETTINGS = {
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
     "spark.sql.autoBroadcastJoinThreshold": "32m",
     "spark.sql.codegen.cache.maxEntries": "2000",
+    OPEN_FILES: "16",
     "spark.sql.session.timeZone": "UTC",
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -57,6 +59,16 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
+def write_folders_unsorted(spark: SparkSession) -> None:
+    """Let the tasks of a write with ``partitionBy`` keep a file open in each of several folders.
+
+    By default a task first sorts all its rows by folder, in as much memory as it can get. A session
+    that has its own setting keeps it. This one stays too, as other threads may be writing by it.
+    """
+    if spark.conf.get(OPEN_FILES, None) is None:
+        spark.conf.set(OPEN_FILES, SETTINGS[OPEN_FILES])
+
+
 def shared_folder(spark: SparkSession) -> str:
     """This application's checkpoint folder, which every executor can reach.
 

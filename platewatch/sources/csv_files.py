@@ -11,6 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from platewatch.schemas import SAVED_GEOCODE, RecordKind
+from platewatch.session import write_folders_unsorted
 from platewatch.sources.files import Files
 
 _ROWS_PER_FILE = 500_000
@@ -20,6 +21,8 @@ _DIALECT = {
     "ignoreLeadingWhiteSpace": False,
     "ignoreTrailingWhiteSpace": False,
 }
+# One task reads each file anyway, so compressing it takes no parallelism away.
+_FAST_GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 
 def _writer(rows: DataFrame) -> DataFrameWriter:
@@ -42,8 +45,10 @@ def _reader(spark: SparkSession, schema: StructType, line_end: str) -> DataFrame
 
 
 def write_history(history: DataFrame, kind: RecordKind, folder: str) -> None:
-    """Write raw rows to a new ``folder``, one export for each ``source_file``."""
-    _writer(history.select(*kind.history.names)).partitionBy("source_file").csv(folder)
+    """Write raw rows to a new ``folder``, one gzipped export for each ``source_file``."""
+    write_folders_unsorted(history.sparkSession)
+    writer = _writer(history.select(*kind.history.names)).options(**_FAST_GZIP)
+    writer.partitionBy("source_file").csv(folder)
 
 
 def read_history(

@@ -9,6 +9,8 @@ from platewatch.schemas import INSPECTIONS, KINDS, VIOLATIONS, curated_name, tex
 
 RECORD = text_columns(VIOLATIONS.fields).simpleString()
 
+_RECORDS_PER_PIECE = 250
+
 
 def parse_pages(pages: DataFrame, record_type: str = RECORD) -> DataFrame:
     """The pages of both feeds with ``records`` in place of ``body``.
@@ -24,6 +26,18 @@ def parse_pages(pages: DataFrame, record_type: str = RECORD) -> DataFrame:
     return parsed.withColumn("records", F.when(all_objects, F.col("records"))).drop("body")
 
 
+def in_pieces(parsed: DataFrame) -> DataFrame:
+    """The parsed pages, each long one cut into several rows that share out its ``records``.
+
+    A checkpoint is written and read a hundred rows at a time, and so many whole pages need not
+    fit in memory. A broken or empty page stays one row. ``record_no`` starts anew in each piece.
+    """
+    size = F.lit(_RECORDS_PER_PIECE)
+    starts = F.sequence(F.lit(1), F.greatest(F.size("records"), F.lit(1)), size)
+    pieces = F.transform(starts, lambda start: F.slice("records", start, size))
+    return parsed.withColumn("records", F.explode(pieces))
+
+
 def field_text(field: str) -> Column:
     """A field of ``record``, which is one of a page's ``records``. Numbers keep their spelling."""
     return unmark_numbers(F.col(f"record.{field}"))

@@ -26,6 +26,15 @@ from platewatch.sources.files import Files, literal_pattern, path_of_uri
 
 Transform = Callable[[DataFrame], DataFrame]
 
+_SMALL_ROW_GROUPS = {
+    "parquet.block.size": 1024**2,
+    "parquet.page.size.row.check.min": 1,
+    "parquet.page.size.row.check.max": 1,
+    # A row group is measured as stored, so its values must not shrink without limit.
+    "parquet.enable.dictionary": False,
+    "compression": "snappy",
+}
+
 # Per session, the path of the table that each of its followers is told about.
 _FOLLOWERS: WeakKeyDictionary[SparkSession, dict[Callable, str]] = WeakKeyDictionary()
 
@@ -219,3 +228,14 @@ class Table:
         if number == 0:
             return Version(paths=[], note={}, buckets=0)
         return Version(**json.loads(self.files.read(self._version_file(number))))
+
+
+class LargeRowTable(Table):
+    """A table whose rows may take megabytes each, stored in small row groups.
+
+    By default Parquet buffers at least a hundred rows before it looks at their size, and Spark
+    reads thousands of a row group's rows at once.
+    """
+
+    def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        return super()._writer(rows).options(**_SMALL_ROW_GROUPS)

@@ -12,7 +12,7 @@ from pyspark.sql.types import StructType
 from platewatch import schemas
 from platewatch.schemas import INSPECTIONS, VIOLATIONS, RecordKind
 from platewatch.sources.bucketed_table import BucketedTable
-from platewatch.sources.table import Table
+from platewatch.sources.table import LargeRowTable, Table
 
 VIEW_NAME = "inspection_view"
 
@@ -94,7 +94,7 @@ class Warehouse:
     @property
     def feed_pages(self) -> Table:
         """Every page that a run fetched from the feed service, with its status and header."""
-        return self.table("raw/feed_pages", schemas.FEED_PAGE)
+        return LargeRowTable(self.spark, f"{self.root}/raw/feed_pages", schemas.FEED_PAGE)
 
     @property
     def service_log(self) -> Table:

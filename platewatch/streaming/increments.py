@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from platewatch.operators.execution import materialize
+from platewatch.operators.execution import in_session, materialize
 from platewatch.schemas import LONG, TEXT, columns
 from platewatch.sources.table import Table
 from platewatch.sources.warehouse import Warehouse
@@ -62,6 +62,9 @@ def start_once_per_key(
     at any time; the state holds one small entry per key.
 
     The damaged lines of a ``lenient_stream`` are counted in ``damaged_input`` instead.
+
+    ``handle`` gets its rows in the warehouse's session. In that of a stream with state, Spark turns
+    adaptive execution off, so even the smallest shuffle would take the full number of tasks.
     """
     if DAMAGED_FILE not in stream.columns:
         stream = stream.withColumn(DAMAGED_FILE, F.lit(None).cast(TEXT))
@@ -79,7 +82,7 @@ def start_once_per_key(
 
     def handle_new(updated: DataFrame, number: int) -> None:
         # Spark saves the state only if the increment is read, even when the handler skips it.
-        new = materialize(updated.where("_is_new"))
+        new = in_session(materialize(updated.where("_is_new")), warehouse.spark)
         damaged = new.select(*report.schema.names).dropna()
         if not damaged.isEmpty():
             report.merge(damaged)

@@ -12,6 +12,7 @@ from pyspark.sql.types import StructType
 
 from platewatch.operators.upsert import any_null
 from platewatch.schemas import TEXT, columns
+from platewatch.session import write_folders_unsorted
 from platewatch.sources.files import Files
 
 DAMAGED_FILE = "damaged_file"
@@ -63,6 +64,7 @@ class Landing:
         """Write one delivery for each value of ``label``, not yet visible to the stream."""
         folder = f"{self.folder}/incoming/{uuid.uuid4().hex}"
         labelled = rows.select(*self.schema.names, label.cast("string").alias("label"))
+        write_folders_unsorted(rows.sparkSession)
         labelled.write.partitionBy("label").option("timestampNTZFormat", _MICROSECONDS).json(folder)
         written = self.files.partitions(folder, "label")
         return [Delivery(value, path, self) for value, path in written.items()]

@@ -45,7 +45,8 @@ def answer_requests(
     """Append the answer to each good request to ``answers``.
 
     A request is answered from the warehouse's current inspections. If it comes so late that a
-    newer refresh run has been merged, it is answered from the version before that run's.
+    newer refresh run has been merged, it is answered from the version before that run's. So a
+    refresh need not wait for the requests that were received before it.
     """
     table, inspections = answers(warehouse), warehouse.inspections
 
@@ -58,12 +59,18 @@ def answer_requests(
             return
         good = requests.authorise(new, tokens()).where("answerable")
         runs = runs_of(warehouse.run_log.read()) if warehouse.run_log.exists() else []
-        dated = materialize(good.withColumn("last_run", _last_of(runs)))
+        current = inspections.version()
+        # A refresh that is under way publishes its inspections before it logs its run.
+        if merged := inspections.note(current).get(LAST_RUN):
+            runs.append(merged)
+        dated = good.withColumn("last_run", _last_of(runs))
+        dated = materialize(dated.hint("rebalance", "request_id"))
         parts = []
         for (run,) in dated.select("last_run").distinct().collect():
             searches = requests.answerable(dated.where(F.col("last_run").eqNullSafe(run)))
-            later_runs = {other for other in runs if other > (run or "")}
-            found = requests.answer(searches, index_of(_version_without(inspections, later_runs)))
+            is_late = run != max(runs, default=None)
+            version = _version_up_to(inspections, current, run or "") if is_late else current
+            found = requests.answer(searches, index_of(version))
             parts.append(found.withColumn("last_run", F.lit(run).cast(TIME)))
         if parts:
             table.append(union_all(parts), increments.mark(number))
@@ -77,12 +84,12 @@ def _last_of(runs: list[str]) -> Column:
     return F.array_max(F.filter(constant(runs, "array<string>"), lambda run: run <= received))
 
 
-def _version_without(inspections: Table, later_runs: set[str]) -> int:
-    """The last version before any of ``later_runs``, which must be the newest runs, was merged."""
-    newest = version = inspections.version()
-    while later_runs and version:
+def _version_up_to(inspections: Table, current: int, last_run: str) -> int:
+    """The last version, ``current`` at most, before any run after ``last_run`` was merged."""
+    newest = version = current
+    while version:
         run, version = inspections.note(version).get(LAST_RUN), version - 1
-        if run and run < min(later_runs):
+        if run and run <= last_run:
             break
         newest = version if run else newest
     return newest

@@ -1,3 +1,4 @@
+import gzip
 from itertools import product
 
 import pytest
@@ -50,6 +51,16 @@ def test_a_malformed_export_is_an_error(spark, tmp_path, text):
         read_history(spark, INSPECTIONS, str(tmp_path)).collect()
 
 
+def test_exports_are_written_as_gzipped_csv(spark, tmp_path):
+    rows = [{"inspection_id": str(n), "facility": "Cafe", "source_file": "q1"} for n in range(5000)]
+    history = frame(spark, rows, INSPECTIONS.history).coalesce(1)
+    write_history(history, INSPECTIONS, str(tmp_path / "exports"))
+    (file,) = tmp_path.glob("exports/*/part-*")
+    text = gzip.decompress(file.read_bytes()).decode()
+    assert text.splitlines() == [HEADER, *(f"{n},Cafe{REST}" for n in range(5000))]
+    assert file.stat().st_size < len(text) / 4
+
+
 def test_an_existing_folder_is_not_overwritten(spark, tmp_path):
     with pytest.raises(Exception, match="PATH_ALREADY_EXISTS"):
         write_history(frame(spark, [], INSPECTIONS.history), INSPECTIONS, str(tmp_path))

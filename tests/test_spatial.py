@@ -160,6 +160,15 @@ def test_summary_within_a_radius(spark, layout):
     assert rows_of(found) == expected
 
 
+def test_no_worker_gets_a_copy_of_more_sites_than_a_task_may_be_handed(spark):
+    sites = frame(spark, SITES, SITE)
+    with settings(spark, {ROWS_PER_TASK: str(len(SITES))}):
+        assert index_sites(sites, "name").shared is not None
+    with settings(spark, {ROWS_PER_TASK: str(len(SITES) - 1)}):
+        index = index_sites(sites, "name")
+    assert index.shared is None and index.sites.count() == len(SITES)
+
+
 def test_chains(spark, layout):
     chained = chain_within(frame(spark, SITES, SITE).dropna(subset="longitude"), 0.25)
     found = chained.groupBy("chain").agg(F.sort_array(F.collect_list("name"))).collect()

@@ -25,7 +25,16 @@ from platewatch.schemas import (
 from platewatch.sources.datasets import read
 from platewatch.streaming import feeds, increments, requests
 from platewatch.streaming.landing import Landing
-from tests.helpers import QUERIES, CountingGeocoder, Stop, assert_matches_sql, frame, rows_of
+from tests.helpers import (
+    QUERIES,
+    CountingGeocoder,
+    Stop,
+    assert_matches_sql,
+    frame,
+    plan_of,
+    rows_of,
+    stop_before_publishing,
+)
 
 STREAMS = [name for name, query in QUERIES.items() if query.__module__ == streams.__name__]
 NOON = datetime(2024, 1, 5, 12)
@@ -126,6 +135,37 @@ def test_a_running_stream_sees_new_scores_and_revoked_tokens(spark, odd_dir, war
     assert given == Counter([(1, 70, None), (2, 70, None), (3, 80, NOON)])
 
 
+def test_a_refresh_under_way_counts_only_for_later_requests(
+    spark, odd_dir, warehouse, tmp_path, monkeypatch
+):
+    visit = {"inspection_id": "1", "score": 70}
+    warehouse.inspections.publish(frame(spark, [visit], INSPECTIONS.curated))
+    body = json.dumps([visit | {"score": 80, "date": "1/5/2024"}])
+    pages = frame(spark, [(1, "inspections", NOON, 200, None, body)], FEED_PAGE)
+    with stop_before_publishing(monkeypatch, "stage/run_log"):
+        refresh(warehouse, pages, workspace.recorded_geocoder(spark, odd_dir))
+
+    landing = Landing(spark, str(tmp_path / "landing"), SCORE_REQUEST)
+    deliver(landing, [request(1, NOON - timedelta(hours=1)), request(2, NOON)])
+    tokens = frame(spark, [("t", "app")], API_TOKEN)  # The token is made up for the test.
+    requests.answer_requests(warehouse, landing.stream(), lambda: tokens).awaitTermination()
+    given = rows_of(requests.answers(warehouse).read(), "request_id", "score", "last_run")
+    assert given == Counter([(1, 70, None), (2, 80, NOON)])
+
+
+def test_the_work_on_an_increment_is_planned_adaptively(spark, warehouse, tmp_path):
+    landing, plans = Landing(spark, str(tmp_path / "landing"), SCORE_REQUEST), []
+    deliver(landing, [request(1, NOON)])
+
+    def handle(new, _number):
+        plans.append(plan_of(new.groupBy("kind").count()))
+
+    stream = landing.stream()
+    job = increments.start_once_per_key(warehouse, "plans", stream, "request_id", handle, None)
+    job.awaitTermination()
+    assert len(plans) == 1 and plans[0].startswith("AdaptiveSparkPlan")
+
+
 def test_a_correction_can_make_an_older_inspection_the_latest(spark, warehouse, tmp_path):
     landing = Landing(spark, str(tmp_path / "landing"), INSPECTIONS.extract)
 
