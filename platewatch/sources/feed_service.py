@@ -34,7 +34,7 @@ from platewatch.schemas import (
 )
 from platewatch.session import ship_package
 from platewatch.sources.feed_pages import field_text, parse_pages
-from platewatch.sources.transports import ARCHIVE_PAGE_BYTES, FeedError, HttpTransport, Transport
+from platewatch.sources.transports import ARCHIVE_PAGE_RECORDS, FeedError, HttpTransport, Transport
 from platewatch.sources.web import Reply
 
 
@@ -166,6 +166,6 @@ def write_archive(extracts: DataFrame, kind: RecordKind, archive: str) -> None:
     dated = with_column_once(extracts, "feed_day", parse_date(F.col("date")))
     records = dated.select("feed_day", "extracted_at", F.to_json(fields).alias("record"))
     by_day = records.dropna(subset="feed_day").hint("rebalance", "feed_day")
-    writer = by_day.write.partitionBy("feed_day").option("parquet.block.size", ARCHIVE_PAGE_BYTES)
-    writer.parquet(f"{archive}/{kind.name}")
+    writer = by_day.write.option("parquet.block.row.count.limit", ARCHIVE_PAGE_RECORDS)
+    writer.partitionBy("feed_day").parquet(f"{archive}/{kind.name}")
     extracts.select("extracted_at").distinct().write.parquet(f"{archive}/{kind.name}_extracts")

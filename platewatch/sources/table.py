@@ -18,7 +18,7 @@ from weakref import WeakKeyDictionary
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import StringType, StructType
 
 from platewatch.operators.execution import side_by_side, small_frame
 from platewatch.operators.upsert import prepare_upsert
@@ -234,8 +234,11 @@ class LargeRowTable(Table):
     """A table whose rows may take megabytes each, stored in small row groups.
 
     By default Parquet buffers at least a hundred rows before it looks at their size, and Spark
-    reads thousands of a row group's rows at once.
+    reads thousands of a row group's rows at once. Text gets no statistics: the writer holds each
+    row group's least and greatest value until the file ends, and here that is most of the file.
     """
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
-        return super()._writer(rows).options(**_SMALL_ROW_GROUPS)
+        texts = (field.name for field in self.schema if isinstance(field.dataType, StringType))
+        statistics = {f"parquet.column.statistics.enabled#{name}": False for name in texts}
+        return super()._writer(rows).options(**_SMALL_ROW_GROUPS, **statistics)

@@ -1,7 +1,6 @@
 """Ways to reach the feed service. The feed source uses one in each of its tasks."""
 
 import json
-import math
 import re
 from abc import ABC, abstractmethod
 from collections.abc import Mapping
@@ -19,8 +18,8 @@ from platewatch.sources.web import Reply
 
 # The status given to a page with fewer records than the service counted: HTTP's Partial Content.
 INCOMPLETE = 206
-# The size of an archive's row groups, and about how much of a file one of its pages is.
-ARCHIVE_PAGE_BYTES = 1024**2
+# The most records in a page of an archive, and in a row group that ``write_archive`` makes.
+ARCHIVE_PAGE_RECORDS = 2000
 
 
 class FeedError(RuntimeError):
@@ -82,23 +81,25 @@ class ArchiveTransport(Transport):
 
     Options: ``archive``, the archive's folder, and ``newest_only``. If that is "true", only the
     newest extract at or before ``as_of`` is served, which replays the service as it stood then.
-    A page is a share of one file's row groups. Only the folders of the days asked for are read.
+    A page is a number of records of one row group, so its size does not depend on how well they
+    compress. Only the folders of the days asked for are read.
     """
 
     def pages(self, day: date) -> list[tuple[str, int, int]]:
         system, folder = self._location
         files = system.get_file_info(FileSelector(f"{folder}/feed_day={day}", allow_not_found=True))
-        shares = {
-            file.path: math.ceil(file.size / ARCHIVE_PAGE_BYTES)
-            for file in sorted(files, key=lambda file: file.path)
-            if file.extension == "parquet"
-        }
-        return [(path, share, count) for path, count in shares.items() for share in range(count)]
+        pages = []
+        for path in sorted(file.path for file in files if file.extension == "parquet"):
+            layout = pq.read_metadata(path, filesystem=system)
+            for group in range(layout.num_row_groups):
+                firsts = range(0, layout.row_group(group).num_rows, ARCHIVE_PAGE_RECORDS)
+                pages += [(path, group, first) for first in firsts]
+        return pages
 
     def fetch(self, day: date, page: tuple[str, int, int]) -> Reply:
-        path, share, shares = page
+        path, group, first = page
         with pq.ParquetFile(path, filesystem=self._location[0]) as file:
-            rows = file.read_row_groups(range(share, file.num_row_groups, shares))
+            rows = file.read_row_group(group, use_threads=False).slice(first, ARCHIVE_PAGE_RECORDS)
         if self.options.get("newest_only") == "true":
             rows = rows.filter(pc.equal(rows["extracted_at"], self._newest_extract))
         fields = json.dumps(KINDS[self.options["feed"]].fields, separators=(",", ":"))

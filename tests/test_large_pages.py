@@ -8,8 +8,10 @@ from pyspark.sql import functions as F
 
 from platewatch.jobs import refresh
 from platewatch.operators.execution import materialize
-from platewatch.schemas import FEED_PAGE, GEOCODER_REPLY
+from platewatch.schemas import FEED_PAGE, GEOCODER_REPLY, VIOLATIONS
+from platewatch.sources import feed_service
 from platewatch.sources.geocoders import RecordedGeocoder
+from platewatch.sources.transports import ArchiveTransport
 from tests.helpers import frame, rows_of
 
 RUN = datetime(2024, 1, 31)
@@ -29,6 +31,26 @@ def test_long_pages_are_saved_a_few_to_a_row_group(spark, warehouse):
     assert sum(sizes) == 16 and max(sizes) <= 6
 
 
+def test_the_writer_keeps_no_bodies_as_statistics(spark, warehouse):
+    pages = frame(spark, [page(n, "inspections", 3) for n in range(4)], FEED_PAGE)
+    warehouse.feed_pages.publish(pages.coalesce(1))
+    (file,) = warehouse.feed_pages.read().inputFiles()
+    group = pq.read_metadata(file).row_group(0)
+    assert not group.column(FEED_PAGE.names.index("body")).is_stats_set
+    assert group.column(FEED_PAGE.names.index("extracted_at")).statistics.has_min_max
+
+
+def test_records_that_compress_well_are_served_in_short_pages(spark, tmp_path):
+    record = {"inspection_id": "1", "date": "2024-01-30", "extracted_at": RUN}
+    extracts, archive = frame(spark, [record] * 9000, VIOLATIONS.extract), tmp_path.as_uri()
+    feed_service.write_archive(extracts, VIOLATIONS, archive)
+    pages = feed_service.read_pages(
+        spark, "violations", RUN, transport=ArchiveTransport, archive=archive
+    )
+    sizes = [len(json.loads(row.body)) for row in pages.collect()]
+    assert sum(sizes) == 9000 and max(sizes) <= 2000
+
+
 def test_a_long_page_is_checkpointed_in_pieces_and_loaded_whole(spark, warehouse, monkeypatch):
     saved = []
 
