@@ -4,7 +4,7 @@ Sites are sorted along a space-filling curve and cut into blocks of equal size,
 town or a single crowded address fills many blocks rather than one large one. Each block has a
 bounding box, every few boxes a larger one, and so on. Each level of boxes is a DataFrame, and a
 search goes down one level with an equi-join on the parent's number. At the bottom, the searches
-of a block meet its sites in a task.
+of a block stream past its sites in a task, one Arrow batch at a time.
 
 A table that is measured to be small skips all that and is broadcast as a single block. Every Python
 worker then arranges its own copy, so the table must have no more rows than one task may be handed.
@@ -21,7 +21,9 @@ Working columns begin with an underscore:
 
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from itertools import groupby, pairwise
 
+import numpy as np
 import pyarrow as pa
 from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
@@ -30,7 +32,7 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from platewatch.functions.geo import chord_hundredths, curve_code, unit_vector
-from platewatch.operators.execution import fits_broadcast, materialize, spread
+from platewatch.operators.execution import fits_broadcast, materialize, spread, union_all
 from platewatch.operators.joins import join_lookup, join_salted
 from platewatch.operators.ordering import number_rows
 from platewatch.operators.site_block import AXES, SiteBlock
@@ -121,13 +123,17 @@ class SiteIndex:
     def _search_blocks(
         self, visits: DataFrame, work: Work, schema: StructType, cost: Column
     ) -> DataFrame:
-        key = self.key
+        """A task reads the ``_part`` with a block's sites, and then the one with its visits."""
+        key, sites = self.key, self.sites.drop(*self._details)
+        of_site, of_visit = sites.drop("_box").columns, visits.drop("_box").columns
 
-        def run(searches: pa.Table, sites: pa.Table) -> pa.Table:
-            block = SiteBlock(sites, key)
-            batches = searches.combine_chunks().to_batches()
-            results = [result for batch in batches for result in work(block, batch)]
-            return pa.Table.from_batches(results, to_arrow_schema(schema))
+        def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+            for part, pieces in groupby(_cut_at_parts(batches), lambda rows: rows["_part"][0]):
+                if part.as_py() % 2 == 0:
+                    block = SiteBlock(pa.Table.from_batches(pieces).select(of_site), key)
+                else:
+                    for piece in pieces:
+                        yield from work(block, piece.select(of_visit))
 
         rows_out = F.sum(F.least(cost, F.lit(self.block_size)))
         tasks = F.ceil(rows_out / rows_per_task(visits.sparkSession)).alias("_tasks")
@@ -135,11 +141,21 @@ class SiteIndex:
         shares = join_lookup(visits, demand, ["_box"]).withColumn(
             "_task", F.pmod(F.xxhash64(*visits.columns), "_tasks")
         )
-        copies = join_lookup(self.sites.drop(*self._details), demand, ["_box"]).withColumn(
+        copies = join_lookup(sites, demand, ["_box"]).withColumn(
             "_task", F.explode(F.sequence(F.lit(0), F.col("_tasks") - 1))
         )
-        paired = shares.groupBy("_box", "_task").cogroup(copies.groupBy("_box", "_task"))
-        return paired.applyInArrow(run, schema)
+        part = F.shiftleft(F.col("_box").cast(LONG), 32) + 2 * F.col("_task")
+        parts = [copies.withColumn("_part", part), shares.withColumn("_part", part + 1)]
+        paired = union_all(parts).drop("_box", "_task").repartition(F.shiftright("_part", 1))
+        return paired.sortWithinPartitions("_part", "_layer", "_code").mapInArrow(run, schema)
+
+
+def _cut_at_parts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """The same rows, in batches that each have a single ``_part``."""
+    for batch in batches:
+        starts = np.flatnonzero(np.diff(batch["_part"].to_numpy(), prepend=-1))
+        for start, end in pairwise([*starts, batch.num_rows]):
+            yield batch.slice(start, end - start)
 
 
 def index_sites(

@@ -4,6 +4,7 @@ import random
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -13,6 +14,7 @@ from platewatch.operators.radius import chain_within, summarize_within
 from platewatch.operators.site_block import SiteBlock
 from platewatch.operators.site_index import Period, SiteIndex, index_sites
 from platewatch.operators.snapped_nearest import nearly_nearest_sites
+from platewatch.schemas import LONG, columns
 from platewatch.session import ROWS_PER_TASK
 from tests.helpers import AS_IF_HUGE, frame, plan_of, rows_of, settings
 
@@ -169,6 +171,20 @@ def test_no_worker_gets_a_copy_of_more_sites_than_a_task_may_be_handed(spark):
     assert index.shared is None and index.sites.count() == len(SITES)
 
 
+def test_the_visits_of_a_block_reach_python_one_batch_at_a_time(spark):
+    def work(block, visits):
+        yield pa.record_batch({"visits": [visits.num_rows], "sites": [block.rows.num_rows]})
+
+    batches = {"spark.sql.execution.arrow.maxRecordsPerBatch": "70"}
+    with settings(spark, AS_IF_HUGE | {ROWS_PER_TASK: "2000"} | batches):
+        index = index_sites(frame(spark, SITES, SITE), "name")
+        visits = index.origins(frame(spark, SEARCHES, SEARCH))
+        seen = index.search(visits, work, columns(visits=LONG, sites=LONG), F.lit(1)).collect()
+    sizes = [row.visits for row in seen]
+    assert sum(sizes) == len(SEARCHES) and max(sizes) <= 70
+    assert {row.sites for row in seen} == {index.block_size}
+
+
 def test_chains(spark, layout):
     chained = chain_within(frame(spark, SITES, SITE).dropna(subset="longitude"), 0.25)
     found = chained.groupBy("chain").agg(F.sort_array(F.collect_list("name"))).collect()
