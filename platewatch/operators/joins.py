@@ -7,6 +7,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from platewatch.operators.execution import broadcast_if_small, fits_broadcast, materialize
+from platewatch.session import rows_per_task
 
 # Common keys are found in a sample. Rarer keys than these are left to Spark's own skew handling.
 _SAMPLE_SHARE = 0.01
@@ -60,6 +61,24 @@ def join_salted(rows: DataFrame, table: DataFrame, on: list[str], how: str = "in
     return salted.join(copies.hint("merge"), [*on, "_salt"], how).drop("_salt")
 
 
+def partition_by_key(
+    rows: DataFrame, key: list[str], row_count: int, common_keys: bool = False
+) -> DataFrame:
+    """Shuffle about ``row_count`` rows into tasks of a bounded size, for work by the ``key``.
+
+    Spark sizes tasks by compressed bytes, so millions of rows may end up in one hash table or sort.
+    Aggregations and joins on the result need no further shuffle, unless ``common_keys`` may occur
+    and do. Such a key is split as in ``join_salted``, and Spark combines its parts afterwards.
+    """
+    spark = rows.sparkSession
+    tasks = math.ceil(row_count / rows_per_task(spark))
+    if tasks <= 1:
+        return rows
+    salts = _salts_per_key(rows, key) if common_keys else None
+    salt = [] if salts is None else [F.pmod(F.spark_partition_id(), salts)]
+    return rows.repartition(max(tasks, spark.sparkContext.defaultParallelism), *key, *salt)
+
+
 def _salts_per_key(rows: DataFrame, on: list[str]) -> Column | None:
     """Into how many quarters of a task a row's key is split; None if no key is common."""
     tasks = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

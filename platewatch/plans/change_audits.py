@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from platewatch.functions.parsing import parse_date
 from platewatch.functions.times import DAYS_AHEAD, DAYS_BACK, in_window
 from platewatch.operators.best import greatest_per_key, least_per_key
-from platewatch.operators.execution import small_frame, union_all
+from platewatch.operators.execution import materialize, small_frame, union_all
 from platewatch.operators.joins import join_lookup, split_by_key
 from platewatch.plans import batches, quarantine
 from platewatch.schemas import (
@@ -89,7 +89,7 @@ def merge_change_counts(inspections: DataFrame, extracts: DataFrame) -> DataFram
 
 def withdrawn_violations(violations: DataFrame, extracts: DataFrame) -> DataFrame:
     """Violations missing from the newest sound extract that mentions their inspection."""
-    sound = _checked(VIOLATIONS, extracts).sound
+    sound = materialize(_checked(VIOLATIONS, extracts).sound)
     counted = sound.withColumn("seen_at", batches.batch_time()).drop("batch")
     checks = counted.groupBy("inspection_id").agg(F.max("seen_at").alias("checked_at"))
     known = union_all([counted, violations.select(*VIOLATION_KEY, "num_item_violations")])

@@ -93,12 +93,22 @@ def type_and_count_unreadable(raw: DataFrame, *carried: str) -> DataFrame:
     return typed.withColumn("unreadable_count", F.col("_given") - read).drop("_given")
 
 
-def count_violations(raw: DataFrame, *carried: str) -> DataFrame:
-    """Occurrences per violation key. The flag is typed first, so 'Yes' counts with 'true'."""
-    return raw.groupBy(
+def type_violations(raw: DataFrame, *carried: str) -> DataFrame:
+    """The typed key of each raw violation; an unreadable flag is null."""
+    return raw.select(
         *carried,
         "inspection_id",
         "inspection_item",
         F.coalesce("inspection_type", F.lit(NO_TYPE)).alias("inspection_type"),
         _typed(VIOLATIONS, "foodborne_illness_risk").alias("foodborne_illness_risk"),
-    ).agg(F.count("*").cast(INT).alias("num_item_violations"))
+    )
+
+
+def count_occurrences(typed: DataFrame) -> DataFrame:
+    """The distinct rows of ``type_violations``, each with its ``num_item_violations``."""
+    return typed.groupBy(*typed.columns).agg(F.count("*").cast(INT).alias("num_item_violations"))
+
+
+def count_violations(raw: DataFrame, *carried: str) -> DataFrame:
+    """Occurrences per violation key. The flag is typed first, so 'Yes' counts with 'true'."""
+    return count_occurrences(type_violations(raw, *carried))
