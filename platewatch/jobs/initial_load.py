@@ -4,17 +4,19 @@ from dataclasses import dataclass
 from datetime import datetime
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 
 from platewatch.functions.times import time_literal
 from platewatch.jobs.geocode import list_unlocated, stage_saved_geocodes
 from platewatch.jobs.load import start_load
 from platewatch.jobs.refresh import refresh
+from platewatch.operators.best import greatest_per_key
 from platewatch.operators.execution import side_by_side
+from platewatch.operators.joins import partition_by_key
 from platewatch.plans import batches, geocoding
-from platewatch.plans.batches import Verdict
+from platewatch.plans.batches import Checked, Verdict
 from platewatch.plans.bulk_search import nearest_for_points
-from platewatch.schemas import INSPECTIONS, VIOLATIONS, RecordKind
+from platewatch.schemas import INSPECTIONS, LOCATION_KEY, VIOLATIONS, RecordKind
 from platewatch.sources.csv_files import read_history
 from platewatch.sources.geocoders import Geocoder
 from platewatch.sources.warehouse import Warehouse, register_view
@@ -54,20 +56,34 @@ def _load_table(
 ) -> list[Verdict]:
     history = read_history(warehouse.spark, kind, folder, line_end)
     load = start_load(warehouse, kind, batches.from_history(kind, history))
-    rows = batches.net_changes(kind, load.checked.sound, time_literal(run_time))
+    loaded_at = time_literal(run_time)
 
     def publish() -> None:
         if kind is INSPECTIONS:
-            warehouse.inspections.publish(geocoding.retag(rows, warehouse.saved_geocodes.read()))
+            saved = warehouse.saved_geocodes.read()
+            warehouse.inspections.publish(_located_inspections(load.checked, saved, loaded_at))
             list_unlocated(warehouse)
         else:
-            warehouse.violations.publish(rows)
+            warehouse.violations.publish(batches.net_changes(kind, load.checked.sound, loaded_at))
 
     side_by_side(warehouse.spark, publish, load.report_offenders)
     load.log_verdicts()
     return load.checked.verdicts
 
 
+def _located_inspections(checked: Checked, saved: DataFrame, loaded_at: Column) -> DataFrame:
+    """The newest row of each inspection, with the ``saved`` position of its place.
+
+    Whole rows are shuffled once, by id. Only ids and places go through the join with the geocodes.
+    """
+    key = INSPECTIONS.key
+    by_id = partial(partition_by_key, key=key, row_count=checked.accepted_rows)
+    rows = batches.net_changes(INSPECTIONS, by_id(checked.sound), loaded_at)
+    places = geocoding.retag(checked.sound.select("batch", *key, *LOCATION_KEY), saved)
+    positions = greatest_per_key(by_id(places.drop(*LOCATION_KEY)), key, ["batch"])
+    return rows.join(positions.drop("batch").hint("merge"), key)
+
+
 def rebuild(
     warehouse: Warehouse,
     exports: Exports,

@@ -1,6 +1,7 @@
 """Large loads are shuffled little, and into tasks of a bounded size. Their records are made up."""
 
 from datetime import datetime
+from decimal import Decimal
 
 from pyspark.sql import functions as F
 
@@ -9,7 +10,8 @@ from platewatch.operators.joins import partition_by_key
 from platewatch.plans import batches
 from platewatch.schemas import VIOLATIONS
 from platewatch.session import ROWS_PER_TASK
-from tests.helpers import frame, plan_of, rows_of, settings
+from platewatch.sources.table import Table
+from tests.helpers import AS_IF_HUGE, QUERIES, frame, plan_of, rows_of, settings, write_inputs
 
 RUN = datetime(2022, 1, 1)
 
@@ -45,3 +47,31 @@ def test_a_common_violation_is_split_among_tasks_and_counted_whole(spark):
         assert largest_task(partition_by_key(keys, ["key"], 16_000, common_keys=True)) <= 3000
         counts = rows_of(counted(spark, history), "num_item_violations")
     assert counts == {(8000,): 1, (1,): 8000}
+
+
+def test_the_initial_load_shuffles_whole_inspections_once(spark, tmp_path, monkeypatch, capsys):
+    publish = Table.publish
+
+    def explained(table, rows):
+        if table.path.endswith("curated/inspections"):
+            rows.explain("formatted")
+        publish(table, rows)
+
+    place = {"permit_number": "P", "city": "C", "state": "S", "zipcode": "1"}
+    history = [
+        place | {"inspection_id": str(n), "address": name, "source_file": name}
+        for name, count in {"a": 30, "b": 20, "c": 5}.items()
+        for n in range(count)
+    ]
+    saved = [
+        place | {"address": name, "latitude": Decimal(n), "longitude": Decimal(n)}
+        for n, name in enumerate("ab")
+    ]
+    data_dir = write_inputs(tmp_path, inspection_history=history, initial_geocodes=saved)
+    monkeypatch.setattr(Table, "publish", explained)
+    with settings(spark, AS_IF_HUGE):
+        loaded = QUERIES["initial_load_inspections"](spark, data_dir)
+    assert rows_of(loaded, "address", "latitude") == {("a", 0): 10, ("b", 1): 15, ("c", None): 5}
+    steps = capsys.readouterr().out.split("\n\n")
+    assert len([step for step in steps if ") Exchange" in step and "facility" in step]) == 1
+    assert not [step for step in steps if ") Exchange" in step and "created_ymd" in step]
