@@ -70,6 +70,11 @@ def unit_vector(latitude: Column, longitude: Column) -> list[Column]:
     return [F.cos(north) * F.cos(east), F.cos(north) * F.sin(east), F.sin(north)]
 
 
+def position_of(x: Column, y: Column, z: Column) -> tuple[Column, Column]:
+    """The inverse of ``unit_vector``, with the latitude and the longitude in their ranges."""
+    return F.degrees(F.atan2(z, F.sqrt(x * x + y * y))), F.degrees(F.atan2(y, x))
+
+
 def chord_of(miles: float) -> float:
     """The chord between two positions that are this far apart."""
     return 2 * math.sin(min(miles / EARTH_RADIUS_MILES, math.pi) / 2)
@@ -91,3 +96,19 @@ def curve_code(latitude: Column, longitude: Column) -> Column:
         return F.conv(F.bin(step), 4, 10).cast(LONG)
 
     return spaced_bits(latitude) * 2 + spaced_bits(longitude)
+
+
+def curve_range(latitude: Column, longitude: Column, hundredths: Column) -> Column:
+    """The ``least`` and ``greatest`` code that a position within a rounded distance can have.
+
+    A code grows with both coordinates, so these are two corners of a rectangle around the circle.
+    The range is null if that rectangle comes near a pole or the 180th meridian.
+    """
+    north = F.degrees((hundredths + 1) / (100 * EARTH_RADIUS_MILES))
+    highest = F.abs(latitude) + north
+    east = north / F.cos(F.radians(highest))
+    corners = F.struct(
+        curve_code(latitude - north, longitude - east).alias("least"),
+        curve_code(latitude + north, longitude + east).alias("greatest"),
+    )
+    return F.when((highest < 89.99) & (F.abs(longitude) + east < 179.99), corners)

@@ -23,7 +23,7 @@ class Split(NamedTuple):
 
 
 def split_by_key(rows: DataFrame, table: DataFrame, key: list[str]) -> Split:
-    """Part ``rows``, which hold each key once, by whether ``table`` has their key.
+    """Part ``rows``, which hold no very common key, by whether ``table`` has their key.
 
     This keeps the bulk of a large table out of work that concerns only a few of its rows. It
     takes no shuffle of ``rows`` as long as the keys of ``table`` fit a broadcast.

@@ -23,10 +23,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 
 from platewatch.functions.geo import FARTHEST, as_miles, whole_hundredths
 from platewatch.operators.execution import materialize, union_all
-from platewatch.operators.joins import join_lookup
+from platewatch.operators.joins import join_lookup, split_by_key
 from platewatch.operators.ordering import rank_within
 from platewatch.operators.site_block import AXES, Matches, SiteBlock
-from platewatch.operators.site_index import SiteIndex, holds_origin, least_distance, open_boxes
+from platewatch.operators.site_index import (
+    SiteIndex,
+    holds_origin,
+    least_distance,
+    open_boxes,
+    open_boxes_within,
+)
 from platewatch.schemas import INT, LONG, columns
 from platewatch.session import rows_per_task
 
@@ -92,21 +98,28 @@ class _Join:
         """Visit the home blocks, and then further ones until no search has any left in reach."""
         search_key, visit_key = [self.search_id], [self.search_id, "_box"]
         visited = materialize(self._home_blocks(searches))
-        found = ranked = materialize(self.visit(visited))
+        at_home = ranked = materialize(self.visit(visited))
+        searches = visited.withColumns({"_home": F.col("_box"), "_box": F.lit(0)})
 
-        width = _WIDENING
+        width, elsewhere = _WIDENING, []
         while True:
             visits, unfinished = self._nearest_blocks(self._with_reach(searches, ranked), width)
-            visits = materialize(visits.join(visited, visit_key, "left_anti"))
-            found = found.unionByName(materialize(self.visit(visits)))
+            if elsewhere:
+                visits = materialize(visits.join(visited, visit_key, "left_anti"))
+            elsewhere.append(materialize(self.visit(visits)))
             if unfinished.isEmpty():
-                return self.index.with_site_columns(self._rank(found))
+                return self.index.with_site_columns(self._combine(at_home, union_all(elsewhere)))
             visited = visited.select(*visit_key).unionByName(visits.select(*visit_key))
             searches = materialize(searches.join(unfinished, search_key, "left_semi"))
-            ids = searches.select(*search_key)
+            found, ids = union_all([at_home, *elsewhere]), searches.select(*search_key)
             ranked = self._rank(join_lookup(found, ids, search_key, "left_semi"))
             width *= _WIDENING
 
+    def _combine(self, at_home: DataFrame, elsewhere: DataFrame) -> DataFrame:
+        """The final ranks. Most searches find nothing ``elsewhere`` and keep those they have."""
+        contested, settled = split_by_key(at_home, elsewhere, [self.search_id])
+        return settled.unionByName(materialize(self._rank(contested.unionByName(elsewhere))))
+
     def _home_blocks(self, searches: DataFrame) -> DataFrame:
         """Each search's visit to the block that holds its place on the curve."""
         names = searches.columns
@@ -122,11 +135,10 @@ class _Join:
         return bounded.withColumn("_reach", F.least("_reach", "_last.distance"))
 
     def _nearest_blocks(self, searches: DataFrame, width: int) -> tuple[DataFrame, DataFrame]:
-        """Visits to each search's most promising blocks, and the searches that have more."""
+        """Visits to each search's most promising other blocks, and the searches with more."""
         promise = _precedence(least_distance(), F.col("_first_key"))
         could_count = (
-            (F.col("_promise.distance") <= F.col("_reach"))
-            & (F.col("_last").isNull() | (F.col("_promise") < F.col("_last")))
+            (F.col("_last").isNull() | (F.col("_promise") < F.col("_last")))
             & (F.col("_earliest") <= F.col("_at"))
             & (F.col("_at") < F.col("_latest"))
         )
@@ -134,13 +146,16 @@ class _Join:
         allowed = F.floor((F.col("wanted") / self.index.block_size + 1) * width)
         frontier, unfinished = searches, []
         for level in self.index.levels:
-            boxes = open_boxes(frontier, level).withColumn("_promise", promise).where(could_count)
+            boxes = open_boxes_within(frontier, level, F.col("_reach"))
+            if level is self.index.levels[-1]:
+                boxes = boxes.where(F.col("_box") != F.col("_home"))
+            boxes = boxes.withColumn("_promise", promise).where(could_count)
             boxes = boxes.select(*searches.columns, (place - allowed).alias("_excess"))
             # The first box beyond the allowance is kept only to mark its search as unfinished.
             boxes = materialize(boxes.where(F.col("_excess") <= 1))
             frontier = boxes.where(F.col("_excess") < 1).drop("_excess")
             unfinished.append(boxes.where(F.col("_excess") == 1).select(self.search_id))
-        return frontier.drop("_last"), union_all(unfinished)
+        return frontier.drop("_last", "_home"), union_all(unfinished)
 
     def _rank(self, found: DataFrame) -> DataFrame:
         """Rank each search's sites from all blocks. Long answers take a distributed sort."""

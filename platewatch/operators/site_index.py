@@ -13,6 +13,7 @@ Working columns begin with an underscore:
 
 * ``_x``, ``_y``, ``_z``: a position on the unit sphere; ``_low_x`` to ``_high_z`` bound a box.
 * ``_layer``, ``_code``: the place on the curve. Each layer has a whole curve to itself.
+* ``_least_code``, ``_greatest_code``: they bound the codes in a box.
 * ``_since``, ``_until``: a site's period; ``_earliest`` and ``_latest`` bound those in a box.
 * ``_at``: the moment of a search.
 * ``_box``: the block of a site, the box that a search is about to open, or a box's parent.
@@ -31,8 +32,20 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from platewatch.functions.geo import chord_hundredths, curve_code, unit_vector
-from platewatch.operators.execution import fits_broadcast, materialize, spread, union_all
+from platewatch.functions.geo import (
+    chord_hundredths,
+    curve_code,
+    curve_range,
+    position_of,
+    unit_vector,
+)
+from platewatch.operators.execution import (
+    fits_broadcast,
+    materialize,
+    spread,
+    union_all,
+    with_column_once,
+)
 from platewatch.operators.joins import join_lookup, join_salted
 from platewatch.operators.ordering import number_rows
 from platewatch.operators.site_block import AXES, SiteBlock
@@ -88,11 +101,14 @@ class SiteIndex:
         return materialize(placed.withColumn("_box", F.lit(0)))
 
     def with_site_columns(self, found: DataFrame) -> DataFrame:
-        """Add to rows with a ``_site`` and its key the site's other ``columns``."""
+        """Add to rows with a ``_site`` and its key the site's other ``columns``.
+
+        ``found`` is read twice, so it should be cheap to compute.
+        """
         if not self._details:
             return found
-        details = self.sites.select("_site", *self._details)
-        return join_salted(materialize(found), details, ["_site"])
+        details = self.sites.select("_site", *self.columns.names)
+        return join_salted(found.drop(self.key), details, ["_site"])
 
     @property
     def _details(self) -> list[str]:
@@ -197,7 +213,9 @@ def _geometry() -> dict[str, Column]:
     position = F.col("latitude"), F.col("longitude")
     off_globe = position[0].isNull() | position[1].isNull()
     vector = (F.when(off_globe, _OFF_GLOBE).otherwise(axis) for axis in unit_vector(*position))
-    return {**dict(zip(AXES, vector)), "_code": F.coalesce(curve_code(*position), F.lit(_LARGEST))}
+    # A latitude beyond a pole gets the code of the place from which its distances are measured.
+    code = curve_code(*position_of(*unit_vector(*position)))
+    return {**dict(zip(AXES, vector)), "_code": F.coalesce(code, F.lit(_LARGEST))}
 
 
 def _levels(
@@ -213,6 +231,8 @@ def _levels(
         .agg(
             F.min(key).alias("_first_key"),
             F.min(F.struct("_layer", "_code")).alias("_start"),
+            F.min("_code").alias("_least_code"),
+            F.max("_code").alias("_greatest_code"),
             F.min("_since").alias("_earliest"),
             F.max("_until").alias("_latest"),
             *(F.min(axis).alias(f"_low{axis}") for axis in AXES),
@@ -232,6 +252,18 @@ def open_boxes(frontier: DataFrame, level: DataFrame) -> DataFrame:
     return children.drop("_box").withColumnRenamed("_child", "_box")
 
 
+def open_boxes_within(frontier: DataFrame, level: DataFrame, reach: Column) -> DataFrame:
+    """``open_boxes``, without the boxes that can have no site within ``reach`` of the search.
+
+    The curve jumps, so a box may enclose whole towns that belong to others. Its codes tell.
+    """
+    codes = curve_range(*position_of(*map(F.col, AXES)), reach)
+    boxes = open_boxes(with_column_once(frontier, "_codes", codes), level)
+    overlaps = F.expr("_least_code <= _codes.greatest AND _codes.least <= _greatest_code")
+    near = (F.col("_codes").isNull() | overlaps) & (least_distance() <= reach)
+    return boxes.where(near).drop("_codes")
+
+
 def holds_origin() -> Column:
     """True for the one box of a level whose stretch of the curve holds the search."""
     place = F.struct("_layer", "_code")

@@ -150,6 +150,37 @@ def test_only_keys_and_positions_of_sites_pass_through_the_blocks(spark, monkeyp
     assert steps and not [step for step in steps if "score" in step]
 
 
+def test_searches_that_end_at_home_visit_no_other_block_and_keep_their_ranks(spark, monkeypatch):
+    visits, reranked, search, rank = [], [], SiteIndex.search, nearest._Join._rank
+
+    def watched_search(index, rows, *arguments, **options):
+        visits.append(rows.count())
+        return search(index, rows, *arguments, **options)
+
+    def watched_rank(join, found):
+        reranked.append(found.count())
+        return rank(join, found)
+
+    monkeypatch.setattr(SiteIndex, "search", watched_search)
+    monkeypatch.setattr(nearest._Join, "_rank", watched_rank)
+    chance = random.Random(3)
+    places = [(n, chance.uniform(-40, 40), chance.uniform(-40, 40)) for n in range(2000)]
+    with settings(spark, {ROWS_PER_TASK: "1200"}):
+        index = index_sites(frame(spark, places, SITE), "name", shown=["name"])
+        found = nearest_sites(index, frame(spark, [(*p, 1, 0) for p in places], SEARCH), "id")
+    assert as_answers(found) == {(n, 1): (0, n) for n in range(2000)}
+    # A search at the very first site of a block starts in the one before; there are six such.
+    assert visits == [2000, 6] and reranked == [12]
+
+
+def test_a_site_with_a_latitude_beyond_the_pole_is_found_where_it_lies(spark):
+    places = [(n, 80.0, n / 10) for n in range(40)] + [(40, 100.0, -177.95)]
+    with settings(spark, {ROWS_PER_TASK: "20"}):
+        index = index_sites(frame(spark, places, SITE), "name", shown=["name"])
+        found = nearest_sites(index, frame(spark, [(0, 80.0, 2.05, 1, 0)], SEARCH), "id")
+    assert as_answers(found) == {(0, 1): (0, 40)}
+
+
 def test_summary_within_a_radius(spark, layout):
     sites = frame(spark, SITES, SITE).dropna(subset="longitude")
     found = summarize_within(sites, "score", frame(spark, SEARCHES, SEARCH), "id", 1.5)
