@@ -1,7 +1,9 @@
 """Control over when and how widely a DataFrame is computed."""
 
 import json
+import math
 import uuid
+from collections import Counter
 from collections.abc import Callable, Iterable
 from concurrent.futures import ThreadPoolExecutor
 from functools import reduce
@@ -13,7 +15,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import ArrayType, DataType, MapType, StringType, StructType
 
-from platewatch.session import broadcast_limit, shared_folder
+from platewatch.session import (
+    OPEN_FILES,
+    broadcast_limit,
+    rows_per_task,
+    shared_folder,
+    streamed_shuffle_tasks,
+)
 
 
 def materialize(rows: DataFrame) -> DataFrame:
@@ -68,6 +76,33 @@ def spread(rows: DataFrame, large_rows: bool = False) -> DataFrame:
     return rows.repartition(cores)
 
 
+def partition_by_folder(rows: DataFrame, column: str, together: list[str]) -> DataFrame:
+    """Lay ``rows`` out so that they can be streamed into a folder per text of ``column``.
+
+    A task that runs out of open files sorts the rest of its input. If a large one would, the
+    folders are dealt out among new tasks, large folders in several parts. Rows that came in one
+    task and are equal in ``together`` stay in one part, so that they still compress well.
+    """
+    spark, folder = rows.sparkSession, F.coalesce(column, F.lit(""))
+    limit, open_files = rows_per_task(spark), int(spark.conf.get(OPEN_FILES))
+    sorts = (F.count_distinct(folder) >= open_files) & (F.count("*") > limit)
+    if rows.groupBy(F.spark_partition_id()).agg(sorts.alias("sorts")).where("sorts").isEmpty():
+        return rows
+    counts = Counter(dict(rows.groupBy(folder).count().collect()))
+    tasks = streamed_shuffle_tasks(spark)
+    part_rows = max(limit, counts.total() / tasks)
+    shares, parts = [], 0
+    for name, count in counts.most_common():
+        share = math.ceil(count / part_rows)
+        shares.append((name, parts, share))
+        parts += share
+    layout = small_frame(spark, shares, StructType.fromDDL("_name string, _first int, _share int"))
+    part = F.col("_first") + F.pmod(F.hash(*together, F.spark_partition_id()), "_share")
+    placed = rows.join(F.broadcast(layout), folder == F.col("_name"))
+    dealt = placed.withColumn("_task", part % tasks).repartitionById(min(parts, tasks), "_task")
+    return dealt.select(*rows.columns)
+
+
 def with_column_once(rows: DataFrame, name: str, costly: Column) -> DataFrame:
     """Like ``withColumn``, but later filters on the column do not evaluate it again.
 

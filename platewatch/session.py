@@ -59,6 +59,11 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(spark.conf.get(BROADCAST_BYTES, str(64 * 1024**2)))
 
 
+def streamed_shuffle_tasks(spark: SparkSession) -> int:
+    """The most tasks that a shuffle can feed without holding each sender's rows in memory."""
+    return int(spark.conf.get("spark.shuffle.sort.bypassMergeThreshold", "200"))
+
+
 def write_folders_unsorted(spark: SparkSession) -> None:
     """Let the tasks of a write with ``partitionBy`` keep a file open in each of several folders.
 

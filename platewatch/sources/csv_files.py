@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, DataFrameReader, DataFrameWriter, SparkSessio
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from platewatch.operators.execution import partition_by_folder
 from platewatch.schemas import SAVED_GEOCODE, RecordKind
 from platewatch.session import write_folders_unsorted
 from platewatch.sources.files import Files
@@ -47,8 +48,9 @@ def _reader(spark: SparkSession, schema: StructType, line_end: str) -> DataFrame
 def write_history(history: DataFrame, kind: RecordKind, folder: str) -> None:
     """Write raw rows to a new ``folder``, one gzipped export for each ``source_file``."""
     write_folders_unsorted(history.sparkSession)
-    writer = _writer(history.select(*kind.history.names)).options(**_FAST_GZIP)
-    writer.partitionBy("source_file").csv(folder)
+    rows = history.select(*kind.history.names)
+    by_export = partition_by_folder(rows, "source_file", together=["inspection_id"])
+    _writer(by_export).options(**_FAST_GZIP).partitionBy("source_file").csv(folder)
 
 
 def read_history(

@@ -1,11 +1,14 @@
 """Writing a folder per batch takes no sort of a task's whole input."""
 
+from collections import Counter
+
 import pytest
 from pyspark.sql import functions as F
 
 from platewatch.jobs.load import stage
 from platewatch.plans.batches import from_history
 from platewatch.schemas import VIOLATIONS
+from platewatch.session import ROWS_PER_TASK
 from platewatch.sources.csv_files import read_history, write_history
 from platewatch.sources.warehouse import Warehouse
 from platewatch.streaming.landing import Landing
@@ -55,6 +58,40 @@ def test_more_batches_than_open_files_lose_no_row(plain_session, tmp_path):
     assert rows_of(read_history(plain_session, VIOLATIONS, folder)) == rows_of(rows)
 
 
+def test_a_large_task_with_many_exports_never_runs_out_of_open_files(plain_session, tmp_path):
+    plain_session.conf.set(ROWS_PER_TASK, "50")
+    records = [{"inspection_id": str(n), "source_file": f"{n % 210}.csv"} for n in range(420)]
+    rows, folder = frame(plain_session, records, VIOLATIONS.history), tmp_path / "exports"
+    write_history(rows.coalesce(1), VIOLATIONS, str(folder))
+    files_per_task = Counter(file.name.split("-")[1] for file in folder.glob("*/part-*"))
+    assert Counter(files_per_task.values()) == {1: 190, 2: 10}
+    assert rows_of(read_history(plain_session, VIOLATIONS, str(folder))) == rows_of(rows)
+
+
+def test_a_large_export_among_many_is_split_and_keeps_every_row(plain_session, tmp_path):
+    plain_session.conf.set(ROWS_PER_TASK, "100")
+    names = [*(f"{n}.csv" for n in range(20)), "", None, *["large"] * 200]
+    records = [{"inspection_id": str(n), "source_file": name} for n, name in enumerate(names)]
+    records = [*records, {"source_file": "0.csv"}] * 2
+    rows, folder = frame(plain_session, records, VIOLATIONS.history), tmp_path / "exports"
+    write_history(rows.coalesce(1), VIOLATIONS, str(folder))
+    assert len(list(folder.glob("source_file=large/part-*"))) == 4
+    written = read_history(plain_session, VIOLATIONS, str(folder))
+    assert rows_of(written) == rows_of(rows.fillna("", "source_file"))
+
+
+def test_many_exports_are_not_shuffled_if_each_task_has_few(plain_session, tmp_path):
+    plain_session.conf.set(ROWS_PER_TASK, "50")
+    rows = history(plain_session, files=15)
+    rows.write.parquet(str(tmp_path / "first"))
+    rows.withColumn("source_file", F.upper("source_file")).write.parquet(str(tmp_path / "second"))
+    plain_session.conf.set("spark.sql.files.minPartitionNum", "2")
+    both = plain_session.read.parquet(str(tmp_path / "first"), str(tmp_path / "second"))
+    write_history(both, VIOLATIONS, str(tmp_path / "exports"))
+    assert "Exchange" not in last_plan(plain_session)
+    assert len(list(tmp_path.glob("exports/*/part-*"))) == 30
+
+
 def test_a_session_keeps_its_own_number_of_open_files(plain_session, tmp_path):
     plain_session.conf.set(OPEN_FILES, "2")
     write_history(history(plain_session, files=3), VIOLATIONS, str(tmp_path / "exports"))
