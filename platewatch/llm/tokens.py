@@ -1,17 +1,21 @@
 """Turn documents into token ids, cut into pieces that fit a training sequence."""
 
+import json
+from collections.abc import Callable
 from functools import lru_cache, partial
 from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from platewatch.llm import ragged
-from platewatch.llm.words import WordCache, Words, text_function
+from platewatch.llm import ragged, word_forms
+from platewatch.llm.id_cache import IdCache
+from platewatch.llm.words import Words, as_bytes, text_function
 
 # Ids are stored end to end in a binary column, as little-endian unsigned 32-bit numbers.
 ID_TYPE = np.dtype("<u4")
@@ -30,7 +34,8 @@ def token_pieces(
     that. ``start`` counts the document's ids before a piece.
 
     Set ``by_word`` for a tokenizer that drops white space and never looks across it. Each distinct
-    word is then encoded once, which gives the same ids several times as fast.
+    word is then encoded once, which gives the same ids several times as fast. Where the tokenizer
+    allows it, words that differ only in case or in the punctuation around them count as one.
 
     A null or empty text is ``end_id`` alone. Each row gives pieces, whatever its id; other columns
     are not read, and an empty table gives an empty result. The tokenizer file is read here and
@@ -40,8 +45,7 @@ def token_pieces(
     end, piece_bytes = np.array(end_id, ID_TYPE).tobytes(), capacity * ID_TYPE.itemsize
 
     def cut(batch: list[bytes]) -> pa.Array:
-        encode = _encode_by_word if by_word else _encode_each
-        documents = (ids + end for ids in encode(definition.value, batch))
+        documents = (ids + end for ids in _encoder(definition.value, by_word)(batch))
         pieces = [
             [ids[start : start + piece_bytes] for start in range(0, len(ids), piece_bytes)]
             for ids in documents
@@ -59,6 +63,21 @@ def token_pieces(
 
 
 @lru_cache(maxsize=1)
+def _encoder(definition: bytes, by_word: bool) -> Callable[[list[bytes]], list[bytes]]:
+    """A function from texts to their ids. A worker keeps it, and its words, from task to task."""
+    tokenizer = _tokenizer(definition)
+    if not by_word:
+        return partial(_encode_each, tokenizer)
+    settings, encode_words = json.loads(definition), partial(_encode_words, tokenizer)
+    if not word_forms.splits_like_clip(settings):
+        return partial(_encode_by_word, IdCache(encode_words))
+    for_plain = _tokenizer(json.dumps(word_forms.for_plain_words(settings)).encode())
+    encode_plain = partial(_encode_plain, for_plain, word_forms.word_ends(settings))
+    known = IdCache(partial(_encode_by_form, encode_plain, encode_words))
+    added = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    return lambda texts: _encode_by_word(known, word_forms.respell(texts, added))
+
+
 def _tokenizer(definition: bytes) -> Tokenizer:
     tokenizer = Tokenizer.from_buffer(definition)
     tokenizer.no_truncation()
@@ -66,41 +85,51 @@ def _tokenizer(definition: bytes) -> Tokenizer:
     return tokenizer
 
 
-@lru_cache(maxsize=1)
-def _word_cache(definition: bytes) -> WordCache:
-    return WordCache(partial(_encode_words, definition))
-
-
-def _encode(definition: bytes, text: bytes) -> np.ndarray:
+def _encode(tokenizer: Tokenizer, text: bytes) -> np.ndarray:
     texts = [text.decode(errors="replace")]
-    [encoding] = _tokenizer(definition).encode_batch_fast(texts, add_special_tokens=False)
+    [encoding] = tokenizer.encode_batch_fast(texts, add_special_tokens=False)
     return np.array(encoding.ids, ID_TYPE)
 
 
-def _encode_each(definition: bytes, texts: list[bytes]) -> list[bytes]:
-    return [_encode(definition, text).tobytes() for text in texts]
+def _encode_each(tokenizer: Tokenizer, texts: list[bytes]) -> list[bytes]:
+    return [_encode(tokenizer, text).tobytes() for text in texts]
 
 
-def _encode_words(definition: bytes, words: list[bytes]) -> list[bytes]:
+def _encode_words(tokenizer: Tokenizer, words: pa.Array) -> pa.Array:
     """Like ``_encode_each``, but with one call for many words, which a separator keeps apart."""
-    separator, encoded = _encode(definition, _SEPARATOR.encode()), []
+    separator, encoded = _encode(tokenizer, _SEPARATOR.encode()), []
     for first in range(0, len(words), _WORDS_PER_CALL):
-        group = words[first : first + _WORDS_PER_CALL]
-        ids = _encode(definition, f" {_SEPARATOR} ".encode().join(group))
+        group = as_bytes(words[first : first + _WORDS_PER_CALL])
+        ids = _encode(tokenizer, f" {_SEPARATOR} ".encode().join(group))
         cuts = np.flatnonzero(ids == separator).tolist() if len(separator) == 1 else []
         if len(cuts) == len(group) - 1:
             encoded += [ids[cut + 1 : end].tobytes() for cut, end in pairwise([-1, *cuts, None])]
         else:
-            encoded += _encode_each(definition, group)
-    return encoded
+            encoded += _encode_each(tokenizer, group)
+    return pa.array(encoded, pa.large_binary())
+
+
+def _encode_plain(tokenizer: Tokenizer, ends_word: np.ndarray, words: pa.Array) -> pa.Array:
+    """Like ``_encode_words``, for words that need no separator because their last id tells."""
+    firsts = range(0, len(words), _WORDS_PER_CALL)
+    groups = [b" ".join(as_bytes(words[first : first + _WORDS_PER_CALL])) for first in firsts]
+    ids = b"".join(_encode_each(tokenizer, groups))
+    ends = np.flatnonzero(ends_word[np.frombuffer(ids, ID_TYPE)]) + 1
+    if len(ends) != len(words):
+        return pa.array(_encode_each(tokenizer, as_bytes(words)), pa.large_binary())
+    buffers = [None, pa.py_buffer(np.append(0, ends) * ID_TYPE.itemsize), pa.py_buffer(ids)]
+    return pa.Array.from_buffers(pa.large_binary(), len(words), buffers)
+
+
+def _encode_by_form(encode_plain: Callable, encode_others: Callable, words: pa.Array) -> pa.Array:
+    plain = word_forms.are_plain(words)
+    others = pc.invert(plain)
+    ids = pc.replace_with_mask(words, plain, encode_plain(words.filter(plain)))
+    return pc.replace_with_mask(ids, others, encode_others(words.filter(others)))
 
 
-def _encode_by_word(definition: bytes, texts: list[bytes]) -> list[bytes]:
+def _encode_by_word(known: IdCache, texts: list[bytes]) -> list[bytes]:
     words = Words(texts, lower=False)
     vocabulary, codes = words.encoded()
-    encoded = _word_cache(definition)(vocabulary)
-    lengths = np.fromiter(map(len, encoded), np.int64) // ID_TYPE.itemsize
-    places = ragged.ranges(ragged.bounds_of(lengths)[codes], lengths[codes])
-    ids = np.frombuffer(b"".join(encoded), ID_TYPE)[places]
-    bounds = ragged.bounds_of(lengths[codes])[words.bounds]
-    return [ids[start:end].tobytes() for start, end in pairwise(bounds.tolist())]
+    ids = known(vocabulary).take(codes)
+    return as_bytes(pc.binary_join(ragged.as_lists(words.bounds, ids), pa.scalar(b"", ids.type)))
